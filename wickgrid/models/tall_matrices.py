@@ -1,0 +1,74 @@
+"""Least squares and principal components of a matrix with any number of rows and few columns, each in one pass."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wickgrid.models.triangular_factor import MAX_WIDTH, factor_of_sparse_rows, narrow_columns, sparse_rows
+from wickgrid.operators.joins import lookup_join
+from wickgrid.sources.scratch import collect_at_most, small_table, stage
+
+# Singular values below this fraction of the largest are rounding noise: the columns are dependent.
+_RANK_TOLERANCE = 1e-12
+
+
+def _columns_of_tall(cells: DataFrame) -> list[int]:
+    columns = narrow_columns(cells)
+    if columns is None:
+        raise ValueError(f"the matrix is not tall: it has more than {MAX_WIDTH} columns")
+    return columns
+
+
+def fit_least_squares(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """Fit ``labels`` (``i, v``) as a linear function of the clean cells ``features``: ``term, coefficient, rmse``.
+
+    A term is a column's index or the word intercept. Rows without a label are ignored. If several fits are equally
+    good, the one with the shortest coefficient vector is taken.
+    """
+    examples = stage(labels.select("i", F.col("v").alias("label"), F.lit(1.0).alias("one")))
+    labelled = stage(lookup_join(features, examples.select("i"), ["i"], "semi"))
+    columns = _columns_of_tall(labelled)
+    factor = factor_of_sparse_rows(examples.join(sparse_rows(labelled), "i", "left"), columns, ["one", "label"])
+    n_examples = factor[0, 0] ** 2
+    fitted = []
+    if n_examples:
+        design, target = np.delete(factor, 1, axis=1), factor[:, 1]
+        coefficients = np.linalg.lstsq(design, target, rcond=_RANK_TOLERANCE)[0]
+        rmse = float(np.linalg.norm(design @ coefficients - target) / math.sqrt(n_examples))
+        fitted = [(str(term), value, rmse) for term, value in zip(["intercept", *columns], coefficients.tolist())]
+    return small_table(features.sparkSession, fitted, "term string, coefficient double, rmse double")
+
+
+def fit_principal_components(cells: DataFrame, n_components: int = 3) -> DataFrame:
+    """The column means and main directions of clean cells, as ``j, mean, directions``; absent cells count as 0.
+
+    Each direction is signed so that its largest entry is positive. Directions beyond the number of columns are 0.
+    """
+    columns = _columns_of_tall(cells)
+    model = []
+    if columns:
+        # With a column of ones in front, the factor's first row holds the means and the rest is that of centered data.
+        factor = factor_of_sparse_rows(sparse_rows(cells).withColumn("one", F.lit(1.0)), columns, ["one"])
+        means = factor[0, 1:] / factor[0, 0]
+        directions = np.zeros((n_components, len(columns)))
+        for direction, found in zip(directions, np.linalg.svd(factor[1:, 1:]).Vh):
+            direction[:] = found * np.sign(found[np.argmax(np.abs(found) >= np.abs(found).max() - 1e-12)])
+        model = list(zip(columns, means.tolist(), directions.T.tolist()))
+    return small_table(cells.sparkSession, model, "j bigint, mean double, directions array<double>")
+
+
+def project_rows(cells: DataFrame, model: DataFrame, n_components: int = 3) -> DataFrame:
+    """Each row's centered coordinates ``pc1, pc2, ...`` under a model from :func:`fit_principal_components`.
+
+    Centering becomes one constant per component, so the matrix stays sparse.
+    """
+    terms = collect_at_most(model, MAX_WIDTH, "columns in the model")
+    coordinates = [
+        (F.sum(F.col("v") * F.col("directions")[n]) - sum(term.mean * term.directions[n] for term in terms)).alias(f"pc{n + 1}")
+        for n in range(n_components)
+    ]
+    return cells.join(F.broadcast(model), "j").groupBy("i").agg(*coordinates)
