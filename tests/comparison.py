@@ -7,7 +7,10 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from wickgrid.operators.matrix import CELL_SCHEMA
+from wickgrid.sources.scratch import small_table
 
 
 def open_tables(folder: str) -> duckdb.DuckDBPyConnection:
@@ -19,7 +22,11 @@ def open_tables(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _in_order(table: pa.Table) -> pa.Table:
-    exact = {f.name: table[f.name] for f in table.schema if not pa.types.is_floating(f.type) and not pa.types.is_nested(f.type)}
+    exact = {
+        f.name: table[f.name]
+        for f in table.schema
+        if not pa.types.is_floating(f.type) and not pa.types.is_nested(f.type)
+    }
     coarse = {f.name: table[f.name].cast(pa.float32()) for f in table.schema if pa.types.is_floating(f.type)}
     keys = pa.table({**exact, **coarse, "row": np.arange(len(table))})
     return table.take(keys.sort_by([(name, "ascending") for name in [*exact, *coarse]])["row"])
@@ -52,3 +59,27 @@ def assert_rows(result: DataFrame, expected: list[tuple], absolute: float = 1e-9
     actual = result.toArrow()
     records = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
     assert_same_table(actual, pa.Table.from_pylist(records, actual.schema), absolute)
+
+
+def fetch(folder: str, statement: str) -> list[tuple]:
+    with open_tables(folder) as database:
+        return database.sql(statement).fetchall()
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def as_cells(spark: SparkSession, dense: object) -> DataFrame:
+    """The nonzero entries of a two-dimensional array as cells."""
+    return small_table(spark, [(i, j, float(v)) for (i, j), v in np.ndenumerate(np.array(dense)) if v], CELL_SCHEMA)
+
+
+def as_dense(cells: list[tuple]) -> tuple[np.ndarray, list[int], list[int]]:
+    """Cells with unique coordinates as an array over the rows and columns in use, and those indices."""
+    i, j, v = zip(*cells)
+    (rows, row), (columns, column) = np.unique(i, return_inverse=True), np.unique(j, return_inverse=True)
+    dense = np.zeros((len(rows), len(columns)))
+    dense[row, column] = v
+    return dense, rows.tolist(), columns.tolist()

@@ -50,7 +50,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     try:
         if options.pop("job") == "candles":
-            settings = CandleSettings(**{field.name: options.pop(field.name) for field in dataclasses.fields(CandleSettings)})
+            names = [field.name for field in dataclasses.fields(CandleSettings)]
+            settings = CandleSettings(**{name: options.pop(name) for name in names})
             run_candle_job(open_session(), settings=settings, **options)
         else:
             run_product_job(open_session(), **options)

@@ -7,3 +7,10 @@ class BadInputError(ValueError):
 
 class NotConvergedError(RuntimeError):
     """An iterative job used up its steps before reaching the requested accuracy."""
+
+
+def require_positive(**settings: int) -> None:
+    """Fail unless each named setting is at least 1."""
+    for name, value in settings.items():
+        if value < 1:
+            raise ValueError(f"{name} must be at least 1, not {value}")

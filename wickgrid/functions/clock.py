@@ -16,6 +16,8 @@ DAY_MS = 24 * HOUR_MS
 
 # Seventeen digits, yyyyMMddHHmmssSSS. Year 0 and second 60 are ruled out here because Spark would accept them.
 _MOMENT_DIGITS = r"\A(?!0000)[0-9]{12}[0-5][0-9]{4}\z"
+# The start and length of its year, month, day, hour, minute, and seconds with milliseconds.
+_MOMENT_FIELDS = [(1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 5)]
 
 
 def millis(amount: Column | int) -> Column:
@@ -52,11 +54,9 @@ def interval_start(ts: Column, width_ms: Column | int) -> Column:
 
 def parse_moment(text: Column) -> Column:
     """Read yyyyMMddHHmmssSSS; null unless the text is a real time. Spark's pattern parser cannot read this form."""
-    year, month, day, hour, minute = (
-        text.substr(start, length).cast("int") for start, length in [(1, 4), (5, 2), (7, 2), (9, 2), (11, 2)]
-    )
-    seconds = text.substr(13, 5).cast("int") * F.expr("0.001BD")
-    return F.when(text.rlike(_MOMENT_DIGITS), F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds))
+    *up_to_minute, milliseconds = (text.substr(start, length).try_cast("int") for start, length in _MOMENT_FIELDS)
+    whole_minute = F.try_make_timestamp_ntz(*up_to_minute, F.lit(0))
+    return F.when(text.rlike(_MOMENT_DIGITS), whole_minute + millis(milliseconds))
 
 
 def format_moment(ts: Column) -> Column:

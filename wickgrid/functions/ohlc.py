@@ -49,4 +49,5 @@ def merged_state() -> list[Column]:
 
 def prices() -> list[Column]:
     """Open, high, low and close of a candle state."""
-    return [F.col("first_trade.price").alias("open"), F.col("high"), F.col("low"), F.col("last_trade.price").alias("close")]
+    sources = ["first_trade.price", "high", "low", "last_trade.price"]
+    return [F.col(source).alias(name) for source, name in zip(sources, PRICE_COLUMNS)]

@@ -12,11 +12,13 @@ _LONGEST_NAME = 200
 
 # Endings by which Spark takes a file for compressed or half copied.
 _TELLING_ENDING = r"\.(?=(?i:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd|_COPYING_)\z)"
+# Nearly all names need no escaping, and this one test spares them the rest.
+_PLAIN_NAME = rf"\A(?!_)[\w-]++(?:(?!{_TELLING_ENDING})\.[\w-]*+)?\z"
 
 
 def is_blank(line: Column) -> Column:
-    """Whether a line is empty or holds only spaces and tabs."""
-    return F.btrim(line, F.lit(" \t")) == ""
+    """Whether a line is empty or holds only spaces and tabs. The first test spares nearly all lines the second."""
+    return (line < "!") & (F.btrim(line, F.lit(" \t")) == "")
 
 
 def matches_whole(text: Column, pattern: str) -> Column:
@@ -38,10 +40,15 @@ def escape_file_name(name: Column) -> Column:
     for unsafe, code in [(r"\+", "%20"), (r"\*", "%2A"), (r"\A_", "%5F"), (r"\A\.", "%2E"), (_TELLING_ENDING, "%2E")]:
         escaped = F.regexp_replace(escaped, unsafe, code)
     shortened = F.concat(escaped.substr(1, _LONGEST_NAME - 65), F.lit("~"), F.sha2(name, 256))
-    return F.when(name == "", "~").when(F.length(escaped) > _LONGEST_NAME, shortened).otherwise(escaped)
+    return (
+        F.when((F.octet_length(name) <= _LONGEST_NAME) & name.rlike(_PLAIN_NAME), name)
+        .when(name == "", "~")
+        .when(F.length(escaped) > _LONGEST_NAME, shortened)
+        .otherwise(escaped)
+    )
 
 
 def unescape_file_name(name: Column) -> Column:
     """Undo percent-encoding, be it that of :func:`escape_file_name` or that of a path in a URI."""
     decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name == "~", "").otherwise(F.coalesce(decoded, name))
+    return F.when(name.contains("%"), F.coalesce(decoded, name)).when(name == "~", "").otherwise(name)

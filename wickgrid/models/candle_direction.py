@@ -59,8 +59,10 @@ def fit_direction_model(examples: DataFrame) -> DataFrame:
     )
     features = array_to_vector(F.array(*(F.col(name) * scale for name, scale in PRIOR_SCALES.items())))
     training = weighted.select(F.col("rises").cast("double").alias("label"), features.alias("features"), "weight")
-    model = LogisticRegression(weightCol="weight", regParam=1 / measured["n_examples"], standardization=False).fit(training)
-    terms = [(name, float(value) * scale) for (name, scale), value in zip(PRIOR_SCALES.items(), model.coefficients.toArray())]
+    regression = LogisticRegression(weightCol="weight", regParam=1 / measured["n_examples"], standardization=False)
+    model = regression.fit(training)
+    coefficients = model.coefficients.toArray() * list(PRIOR_SCALES.values())
+    terms = zip(PRIOR_SCALES, coefficients.tolist())
     return small_table(spark, [(_INTERCEPT, model.intercept), *terms], "term string, coefficient double")
 
 

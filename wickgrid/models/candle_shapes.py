@@ -13,7 +13,7 @@ FEATURES = ("body", "upper_wick", "lower_wick")
 MAX_CLUSTERS = 64
 # Body and upper wick lie within -1 to 1 and 0 to 1, so a grid of this fineness has fewer than 9,000 squares.
 _GRID = 64
-_N_STARTS = 12
+_N_STARTS = 24
 
 
 def candle_shapes(candles: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def _starting_centers(points: np.ndarray, weights: np.ndarray, n_clusters: int)
     """The best of several k-means++ runs on weighted grid squares; a poor local optimum is discarded here, cheaply."""
 
     def distances(centers: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centers) ** 2).sum(axis=2)
+        return sum(np.subtract.outer(*axis) ** 2 for axis in zip(points.T, centers.T))
 
     def run(random: np.random.Generator) -> np.ndarray:
         centers = random.choice(points, 1, p=weights / weights.sum())
@@ -62,7 +62,9 @@ def _starting_centers(points: np.ndarray, weights: np.ndarray, n_clusters: int)
     return min(runs, key=lambda centers: weights @ distances(centers).min(axis=1))
 
 
-def fit_shape_centers(shapes: DataFrame, n_clusters: int = 8, tolerance: float = 1e-3, max_iterations: int = 50) -> DataFrame:
+def fit_shape_centers(
+    shapes: DataFrame, n_clusters: int = 8, tolerance: float = 1e-3, max_iterations: int = 50
+) -> DataFrame:
     """Learn the centers, as ``cluster_no`` and the three fractions, numbered from the most falling to the most rising.
 
     Lloyd's iterations run over all candles, one aggregation each, until no center moves by more than ``tolerance``.
@@ -78,7 +80,8 @@ def fit_shape_centers(shapes: DataFrame, n_clusters: int = 8, tolerance: float =
             if np.abs(centers - before).max() <= tolerance:
                 break
     numbered = [(number, *center) for number, center in enumerate(sorted(centers.tolist()))]
-    return small_table(shapes.sparkSession, numbered, "cluster_no int, body double, upper_wick double, lower_wick double")
+    schema = "cluster_no int, body double, upper_wick double, lower_wick double"
+    return small_table(shapes.sparkSession, numbered, schema)
 
 
 def label_shapes(shapes: DataFrame, centers: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ class LowRankModel:
     def save(self, path: str) -> None:
         store(self.rows, f"{path}/rows")
         store(self.columns, f"{path}/columns")
-        store(small_table(self.rows.sparkSession, [(self.mean, self.scale)], "mean double, scale double"), f"{path}/scale")
+        scale = small_table(self.rows.sparkSession, [(self.mean, self.scale)], "mean double, scale double")
+        store(scale, f"{path}/scale")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LowRankModel:
@@ -68,7 +69,8 @@ def _refit(known: PreparedMatrix, other_side: DataFrame, penalty: float) -> Data
 
     products = ", ".join(f"sum({min(a, b)} * {max(a, b)})" for a in inputs for b in inputs)
     targets = ", ".join(f"sum({a} * (v - bias))" for a in inputs)
-    sums = known.terms(other_side).groupBy("i").agg(F.expr(f"array({products}) AS products"), F.expr(f"array({targets}) AS targets"))
+    equations = [F.expr(f"array({products}) AS products"), F.expr(f"array({targets}) AS targets")]
+    sums = known.terms(other_side).groupBy("i").agg(*equations)
     solved = sums.select("i", ridge("products", "targets").alias("solved"))
     return solved.selectExpr("i", *(f"solved[{n}] AS {name}" for n, name in enumerate(terms)))
 

@@ -3,75 +3,43 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickgrid.errors import NotConvergedError
-from wickgrid.functions.numbers import hashed_uniform
-from wickgrid.models.triangular_factor import factor_of_columns, factor_of_sparse_rows, narrow_columns, sparse_rows
+from wickgrid.models.subspace import leading_eigenvectors
+from wickgrid.models.triangular_factor import RANK_TOLERANCE, factor_of_sparse_rows, narrow_columns, sparse_rows
 from wickgrid.operators.matrix import transpose
 from wickgrid.operators.prepared_matrix import PreparedMatrix
 from wickgrid.sources.scratch import small_table, stage
 
-# Up to this width, one dense pass over the rows is cheaper than a dozen sparse ones.
-ONE_PASS_WIDTH = 512
-_EXTRA_VECTORS = 11
-_NOISE = 1e-12
-_SCHEMA = "component int, j bigint, sigma double, loading double"
 
-
-def truncated_svd(cells: DataFrame, rank: int = 5, tolerance: float = 0.02, max_iterations: int = 200) -> DataFrame:
+def truncated_svd(cells: DataFrame, rank: int = 5, tolerance: float = 0.02) -> DataFrame:
     """``component, j, sigma, loading`` for the ``rank`` largest nonzero singular values of clean cells.
 
-    A narrow matrix is factorized exactly in one pass. For a wide one, a block of vectors that stays on the cluster is
-    multiplied by the matrix and its transpose until each squared value has a relative residual within ``tolerance``.
+    A narrow matrix is factorized exactly in one pass. A wide one is multiplied with a block of vectors until each
+    squared singular value has a relative residual within ``tolerance``.
     """
     cells = stage(cells)
-    columns = narrow_columns(cells, ONE_PASS_WIDTH)
-    if columns is None:
-        return _subspace_iteration(cells, rank, tolerance, max_iterations)
+    columns = narrow_columns(cells)
+    return _by_iteration(cells, rank, tolerance) if columns is None else _in_one_pass(cells, columns, rank)
+
+
+def _in_one_pass(cells: DataFrame, columns: list[int], rank: int) -> DataFrame:
     _, sigmas, vectors = np.linalg.svd(factor_of_sparse_rows(sparse_rows(cells), columns))
     loadings = [
         (component, j, sigma, loading)
-        for component, (sigma, vector) in enumerate(zip(sigmas[:rank].tolist(), vectors.tolist()), start=1)
-        if sigma > _NOISE * sigmas[0]
-        for j, loading in zip(columns, vector)
+        for component, (sigma, vector) in enumerate(zip(sigmas[:rank].tolist(), vectors), start=1)
+        if sigma > RANK_TOLERANCE * sigmas[0]
+        for j, loading in zip(columns, vector.tolist())
     ]
-    return small_table(cells.sparkSession, loadings, _SCHEMA)
-
+    return small_table(cells.sparkSession, loadings, "component int, j bigint, sigma double, loading double")
 
-def _mixed(weights: np.ndarray) -> list[Column]:
-    """The columns ``x0, x1, ...`` of a block, multiplied from the right by a small matrix."""
-    sums = [" + ".join(f"x{n} * {weight!r}D" for n, weight in enumerate(column)) for column in weights.T.tolist()]
-    return [F.expr(f"{total} AS x{n}") for n, total in enumerate(sums)]
 
-
-def _orthonormalizer(factor: np.ndarray) -> np.ndarray:
-    """The matrix that turns a block with this factor into an orthonormal basis of its span."""
-    _, lengths, directions = np.linalg.svd(factor, full_matrices=False)
-    kept = lengths > _NOISE * lengths[0]
-    return directions[kept].T / lengths[kept]
-
-
-def _subspace_iteration(cells: DataFrame, rank: int, tolerance: float, max_iterations: int) -> DataFrame:
-    start = [hashed_uniform(F.lit(n), "i").alias(f"x{n}") for n in range(rank + _EXTRA_VECTORS)]
-    block = stage(cells.select(F.col("j").alias("i")).distinct().select("i", *start))
+def _by_iteration(cells: DataFrame, rank: int, tolerance: float) -> DataFrame:
+    columns = transpose(cells).select("i").distinct()
     with PreparedMatrix(cells) as forward, PreparedMatrix(transpose(cells)) as backward:
-        for _ in range(max_iterations):
-            image = stage(backward.times(forward.times(block)))
-            side_by_side = block.join(image.toDF("i", *(f"{name}_image" for name in image.columns[1:])), "i")
-            of_block, of_image = np.hsplit(factor_of_columns(side_by_side.drop("i")), 2)
-            if not of_image.any():
-                return small_table(cells.sparkSession, [], _SCHEMA)
-
-            basis = _orthonormalizer(of_block)
-            squares, rotation = np.linalg.eigh(basis.T @ of_block.T @ of_image @ basis)
-            best = [n for n in np.argsort(-squares)[:rank] if squares[n] > _NOISE * squares.max()]
-            squares, weights = squares[best], basis @ rotation[:, best]
-            residuals = np.linalg.norm(of_image @ weights - of_block @ weights * squares, axis=0)
-            if (residuals <= tolerance * squares).all():
-                loadings = block.select("i", F.posexplode(F.array(*_mixed(weights))).alias("n", "loading"))
-                sigma = F.get(F.lit(np.sqrt(squares).tolist()), "n").alias("sigma")
-                return loadings.select((F.col("n") + 1).alias("component"), F.col("i").alias("j"), sigma, "loading")
-            block = image.select("i", *_mixed(_orthonormalizer(of_image)))
-    raise NotConvergedError(f"the singular vectors still move after {max_iterations} iterations")
+        squares, vectors = leading_eigenvectors(forward, backward, columns, rank, tolerance)
+    side_by_side = F.array(*vectors.columns[1:]).cast("array<double>")
+    sigma = F.sqrt(F.get(F.lit(squares).cast("array<double>"), "n")).alias("sigma")
+    loadings = vectors.select(F.col("i").alias("j"), F.posexplode(side_by_side).alias("n", "loading"))
+    return loadings.select((F.col("n") + 1).alias("component"), "j", sigma, "loading")

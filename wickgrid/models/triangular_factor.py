@@ -13,14 +13,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A factor of this width takes 32 MB.
-MAX_WIDTH = 2048
-_MERGE_TASKS = 8
+from wickgrid import tuning
+
+# Singular values below this fraction of the largest are rounding noise: the columns are dependent.
+RANK_TOLERANCE = 1e-12
+_MERGE_TASKS = 32
 _CHUNK_ROWS = 4096
 
 
-def narrow_columns(cells: DataFrame, limit: int = MAX_WIDTH) -> list[int] | None:
-    """The sorted column indices in use, or ``None`` if there are more than ``limit``."""
+def narrow_columns(cells: DataFrame) -> list[int] | None:
+    """The sorted column indices in use, or ``None`` if there are too many for a dense factor."""
+    limit = tuning.DENSE_COLUMNS.of(cells)
     found = cells.select("j").distinct().orderBy("j").limit(limit + 1).collect()
     return [j for (j,) in found] if len(found) <= limit else None
 
@@ -36,7 +39,9 @@ def _tree_factor(rows: DataFrame, width: int, densify: Callable[[pa.RecordBatch]
     def per_task(to_dense: Callable[[pa.RecordBatch], np.ndarray]) -> Callable:
         def factorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             chunks = (batch.slice(at, _CHUNK_ROWS) for batch in batches for at in range(0, len(batch), _CHUNK_ROWS))
-            yield pa.record_batch({"values": [_fold(map(to_dense, chunks), width).ravel()]})
+            factor = _fold(map(to_dense, chunks), width)
+            if factor.any():
+                yield pa.record_batch({"values": [factor.ravel()]})
 
         return factorize
 
@@ -44,7 +49,7 @@ def _tree_factor(rows: DataFrame, width: int, densify: Callable[[pa.RecordBatch]
         return batch["values"].flatten().to_numpy().reshape(-1, width)
 
     factors = rows.mapInArrow(per_task(densify), "values array<double>")
-    regrouped = factors.withColumn("task", F.spark_partition_id()).repartition(_MERGE_TASKS, "task")
+    regrouped = factors.withColumn("task", F.spark_partition_id() % _MERGE_TASKS).repartition("task")
     merged = regrouped.mapInArrow(per_task(stacked), "values array<double>")
     return _fold(map(stacked, merged.toArrow().to_batches()), width)
 
@@ -69,7 +74,8 @@ def factor_of_sparse_rows(rows: DataFrame, columns: Sequence[int], leading: Sequ
             dense[:, place] = batch[name].to_numpy()
         entries = batch["entries"].flatten()
         row = np.repeat(np.arange(len(batch)), batch["entries"].value_lengths().fill_null(0).to_numpy())
-        dense[row, len(leading) + np.searchsorted(indices, entries.field("j").to_numpy())] = entries.field("v").to_numpy()
+        column = len(leading) + np.searchsorted(indices, entries.field("j").to_numpy())
+        dense[row, column] = entries.field("v").to_numpy()
         return dense
 
     return _tree_factor(rows.select(*leading, "entries"), width, densify) if width else np.zeros((0, 0))

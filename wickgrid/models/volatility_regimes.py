@@ -2,7 +2,7 @@
 
 Baum-Welch is spread over blocks of candles. NumPy runs the forward-backward pass on many blocks at once, Spark adds
 their statistics up per symbol, and the new parameters are joined back. A block sees some candles on both sides of it;
-the chain forgets anything further away, so a long history needs no sequential pass.
+the chain all but forgets anything further away, so a long history needs no sequential pass.
 """
 
 from __future__ import annotations
@@ -15,81 +15,96 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickgrid.functions.numbers import floor_div
-from wickgrid.operators.joins import hot_keys, lookup_join, pinned
+from wickgrid.operators.joins import hot_keys, lookup_join, pinned_hot_keys
 from wickgrid.operators.series import candle_series, with_position
-from wickgrid.sources.scratch import checkpoint_measuring, stage
+from wickgrid.sources.scratch import stage, stage_measuring
 
 _BLOCK_CANDLES = 512
 _CONTEXT_CANDLES = 64
+_BLOCKS_PER_SLICE = 256
+_BLOCKS_PER_PASS = 1024
 _MIN_VARIANCE = 1e-4
-# Before any data, a state is expected to last about this many candles.
+# Before any data, a state is expected to last this many candles, and turbulence to lie this far above the mean.
 _PRIOR_SPELL = 10
-_STATES = ("calm", "turbulent")
-_STATISTICS = ("log_likelihood", "squares", *(f"{kind}_{state}" for kind in ("n", "sum", "moves", "stays") for state in _STATES))
+_PRIOR_OFFSETS = {"calm": 0.0, "turbulent": 1.0}
+_STATES = tuple(_PRIOR_OFFSETS)
+# Expected values per state: candles, their summed observations, steps out of the state, and steps that stay in it.
+_PER_STATE = [f"{kind}_{state}" for kind in ("n", "sum", "steps", "stays") for state in _STATES]
+_STATISTICS = ("log_likelihood", "squares", *_PER_STATE)
 
 
 def range_blocks(candles: DataFrame) -> DataFrame:
     """Stage each symbol's candle ranges as blocks; ``own`` tells a block's candles from those it sees as context."""
+
+    def block_at(shift: int) -> Column:
+        return floor_div(F.col("position") + shift, _BLOCK_CANDLES)
+
     ranges = candles.select("symbol", "moment", F.abs(F.col("high") - F.col("low")).alias("range"))
-    position = F.col("position")
-    reached = F.sequence(*(floor_div(position + shift, _BLOCK_CANDLES) for shift in (-_CONTEXT_CANDLES, _CONTEXT_CANDLES)))
+    reached = F.sequence(block_at(-_CONTEXT_CANDLES), block_at(_CONTEXT_CANDLES))
     copies = with_position(ranges, candle_series()).withColumn("block", F.explode(reached))
-    own = (F.col("block") == floor_div(position, _BLOCK_CANDLES)).alias("own")
-    blocks = copies.groupBy("symbol", "block").agg(F.sort_array(F.collect_list(F.struct("moment", "range", own))).alias("rows"))
-    return stage(blocks.select("symbol", "block", "rows.moment", "rows.range", "rows.own").where(F.array_contains("own", True)))
+    rows = F.sort_array(F.collect_list(F.struct("moment", "range", (F.col("block") == block_at(0)).alias("own"))))
+    blocks = copies.groupBy("symbol", "block").agg(rows.alias("rows")).where(F.array_contains("rows.own", True))
+    return stage(blocks.select("symbol", "block", "rows.moment", "rows.range", "rows.own"))
+
+
+def _forward_backward(emission: np.ndarray, stay: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """On arrays of time by state by block: the chances of being in a state and of keeping it, and the evidence."""
+    forward, backward, evidence = np.empty_like(emission), np.ones_like(emission), np.empty_like(emission[:, :1])
+    expected = (1 - stay)[::-1] / (1 - stay).sum(axis=0)
+    for t in range(len(emission)):
+        evidence[t] = (expected * emission[t]).sum(axis=0)
+        forward[t] = expected * emission[t] / evidence[t]
+        expected = forward[t] * stay + (forward[t] * (1 - stay))[::-1]
+    for t in range(len(emission) - 1, 0, -1):
+        ahead = emission[t] * backward[t] / evidence[t]
+        backward[t - 1] = stay * ahead + (1 - stay) * ahead[::-1]
+    return forward * backward, forward[:-1] * stay * (emission * backward / evidence)[1:], evidence
 
 
-def _forward_backward(batch: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Each candle's probability of turbulence, flattened, and each block's statistics over its own candles."""
+def _expectations(batch: pa.RecordBatch) -> tuple[pa.ListArray, list[np.ndarray]]:
+    """For blocks that carry their model: each candle's chance of turbulence, and statistics of their own candles."""
 
     def per_state(kind: str) -> np.ndarray:
         return np.stack([batch[f"{kind}_{state}"].to_numpy() for state in _STATES])
 
-    lengths = batch["range"].value_lengths().to_numpy()
+    def padded(name: str) -> np.ndarray:
+        values = np.zeros(present.shape)
+        values[present] = batch[name].flatten().to_numpy(zero_copy_only=False)
+        return values.T[:, None]
+
+    lengths, variance = batch["range"].value_lengths().to_numpy(), batch["variance"].to_numpy()
     present = np.arange(lengths.max()) < lengths[:, None]
-    ranges, own = np.zeros(present.shape), np.zeros(present.shape)
-    ranges[present], own[present] = (batch[name].flatten().to_numpy(zero_copy_only=False) for name in ("range", "own"))
-    # From here on, the axes are time, state and block.
-    x, own = np.log(ranges.T + batch["floor"].to_numpy())[:, None], own.T[:, None]
-    stay, variance = per_state("stay"), batch["variance"].to_numpy()
+    x, own = np.log(padded("range") + batch["floor"].to_numpy()), padded("own")
     density = np.exp(-((x - per_state("mean")) ** 2) / (2 * variance)) / np.sqrt(variance)
-    emission = np.where(present.T[:, None], density + 1e-100, 1.0)
+    being, keeping, evidence = _forward_backward(np.where(present.T[:, None], density + 1e-100, 1.0), per_state("stay"))
+
+    per_candle = [(values * own).sum(axis=0) for values in (np.log(evidence), x * x, being, being * x)]
+    per_step = [(values * own[1:]).sum(axis=0) for values in (being[:-1], keeping)]
+    turbulence = pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), being[:, 1].T[present].clip(0, 1))
+    return turbulence, list(np.vstack(per_candle + per_step))
 
-    forward, backward, evidence = np.empty_like(emission), np.ones_like(emission), np.empty_like(x)
-    expected = (1 - stay)[::-1] / (1 - stay).sum(axis=0)
-    for t in range(len(x)):
-        evidence[t] = (expected * emission[t]).sum(axis=0)
-        forward[t] = expected * emission[t] / evidence[t]
-        expected = forward[t] * stay + (forward[t] * (1 - stay))[::-1]
-    for t in range(len(x) - 1, 0, -1):
-        ahead = emission[t] * backward[t] / evidence[t]
-        backward[t - 1] = stay * ahead + (1 - stay) * ahead[::-1]
 
-    posterior = forward * backward
-    stays = forward[:-1] * stay * (emission * backward / evidence)[1:]
-    summands = [np.log(evidence) * own, x * x * own, posterior * own, posterior * x * own, posterior[:-1] * own[1:], stays * own[1:]]
-    return posterior[:, 1].T[present].clip(0, 1), [row for summand in summands for row in summand.sum(axis=0)]
+def _in_passes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, _BLOCKS_PER_PASS) for batch in batches for at in range(0, len(batch), _BLOCKS_PER_PASS))
 
 
 def _block_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        columns = [batch["symbol"], batch["floor"], *_forward_backward(batch)[1]]
-        yield pa.record_batch(columns, names=["symbol", "floor", *_STATISTICS])
+    for batch in _in_passes(batches):
+        _, statistics = _expectations(batch)
+        yield pa.record_batch([batch["symbol"], batch["floor"], *statistics], names=["symbol", "floor", *_STATISTICS])
 
 
-def _block_posteriors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        offsets = np.append(0, np.cumsum(batch["range"].value_lengths()))
-        posteriors = pa.ListArray.from_arrays(offsets, _forward_backward(batch)[0])
-        yield batch.select(["symbol", "moment", "own"]).append_column("p_turbulent", posteriors)
+def _block_turbulence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _in_passes(batches):
+        turbulence, _ = _expectations(batch)
+        yield batch.select(["symbol", "moment", "own"]).append_column("p_turbulent", turbulence)
 
 
 def _starting_model(blocks: DataFrame) -> DataFrame:
-    """States at half and at one and a half times the symbol's mean range; the floor keeps flat candles finite."""
-    typical = blocks.select("symbol", F.explode("range").alias("range")).groupBy("symbol").agg(F.avg("range").alias("range"))
-    size = F.when(F.col("range") > 0, F.col("range")).otherwise(1.0)
-    return typical.select(
-        "symbol",
+    """States below and above the symbol's mean range. ``floor`` is added to all ranges to give flat candles a log."""
+    ranges = blocks.select("symbol", F.explode("range").alias("range"))
+    size = F.when(F.avg("range") > 0, F.avg("range")).otherwise(1.0)
+    return ranges.groupBy("symbol").agg(
         (size / 10).alias("floor"),
         F.log(size * 0.6).alias("mean_calm"),
         F.log(size * 1.6).alias("mean_turbulent"),
@@ -98,42 +113,44 @@ def _starting_model(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _maximize(statistics: DataFrame) -> DataFrame:
-    totals = statistics.groupBy("symbol", "floor").agg(*(F.sum(name).alias(name) for name in _STATISTICS))
+def _best_model(statistics: DataFrame) -> DataFrame:
+    """The parameters that fit each symbol's statistics best. Faint priors keep a state that is never seen defined."""
+    sums = [F.sum(name).alias(name) for name in _STATISTICS]
+    totals = statistics.groupBy("symbol").agg(F.max("floor").alias("floor"), *sums)
     n_candles = F.col("n_calm") + F.col("n_turbulent")
     overall = (F.col("sum_calm") + F.col("sum_turbulent")) / n_candles
 
-    def mean(state: str, prior_offset: float) -> Column:
-        return (F.col(f"sum_{state}") + 0.01 * (overall + prior_offset)) / (F.col(f"n_{state}") + 0.01)
-
-    calm, turbulent = mean("calm", 0.0), mean("turbulent", 1.0)
-    explained = sum(m * (2 * F.col(f"sum_{state}") - m * F.col(f"n_{state}")) for state, m in zip(_STATES, (calm, turbulent)))
+    means, stays, unexplained = [], [], F.col("squares")
+    for state, offset in _PRIOR_OFFSETS.items():
+        n, total, n_steps, n_stays = (F.col(f"{kind}_{state}") for kind in ("n", "sum", "steps", "stays"))
+        mean = (total + 0.01 * (overall + offset)) / (n + 0.01)
+        unexplained -= mean * (2 * total - mean * n)
+        means.append(mean)
+        stays.append(((n_stays + _PRIOR_SPELL - 1) / (n_steps + _PRIOR_SPELL)).alias(f"stay_{state}"))
     return totals.select(
         "symbol",
         "floor",
-        F.least(calm, turbulent).alias("mean_calm"),
-        F.greatest(calm, turbulent).alias("mean_turbulent"),
-        F.greatest((F.col("squares") - explained) / n_candles, F.lit(_MIN_VARIANCE)).alias("variance"),
-        *(
-            ((F.col(f"stays_{state}") + _PRIOR_SPELL - 1) / (F.col(f"moves_{state}") + _PRIOR_SPELL)).alias(f"stay_{state}")
-            for state in _STATES
-        ),
+        F.least(*means).alias("mean_calm"),
+        F.greatest(*means).alias("mean_turbulent"),
+        F.greatest(unexplained / n_candles, F.lit(_MIN_VARIANCE)).alias("variance"),
+        *stays,
         "log_likelihood",
         n_candles.alias("n_candles"),
     )
 
 
-def fit_regimes(blocks: DataFrame, tolerance: float = 2e-4, max_iterations: int = 30) -> DataFrame:
+def fit_regimes(blocks: DataFrame, tolerance: float = 1e-3, max_iterations: int = 30) -> DataFrame:
     """Learn each symbol's state means, their shared variance and the chance that each state lasts another candle.
 
     Learning stops once the log likelihood per candle gains less than ``tolerance``.
     """
-    hot = pinned(hot_keys(blocks, ["symbol"], rows_per_slice=1_000))
+    hot = pinned_hot_keys(blocks, ["symbol"], _BLOCKS_PER_SLICE)
     schema = ", ".join(["symbol string", *(f"{name} double" for name in ("floor", *_STATISTICS))])
     model, previous_fit = _starting_model(blocks), -np.inf
     for _ in range(max_iterations):
-        statistics = lookup_join(blocks.drop("moment"), model, ["symbol"], hot=hot).mapInArrow(_block_statistics, schema)
-        model, measured = checkpoint_measuring(_maximize(statistics), fit=F.sum("log_likelihood") / F.sum("n_candles"))
+        with_model = lookup_join(blocks.drop("moment"), model, ["symbol"], hot=hot)
+        improved = _best_model(with_model.mapInArrow(_block_statistics, schema))
+        model, measured = stage_measuring(improved, fit=F.sum("log_likelihood") / F.sum("n_candles"))
         if measured["fit"] is None or measured["fit"] - previous_fit < tolerance:
             break
         previous_fit = measured["fit"]
@@ -142,8 +159,9 @@ def fit_regimes(blocks: DataFrame, tolerance: float = 2e-4, max_iterations: int
 
 def label_regimes(blocks: DataFrame, model: DataFrame) -> DataFrame:
     """Each candle's ``symbol, moment``, its likelier ``regime`` in hindsight, and ``p_turbulent``."""
-    with_model = lookup_join(blocks, model, ["symbol"], hot=hot_keys(blocks, ["symbol"], rows_per_slice=1_000))
+    with_model = lookup_join(blocks, model, ["symbol"], hot=hot_keys(blocks, ["symbol"], _BLOCKS_PER_SLICE))
     schema = "symbol string, moment array<timestamp_ntz>, own array<boolean>, p_turbulent array<double>"
-    candles = with_model.mapInArrow(_block_posteriors, schema).select("symbol", F.inline(F.arrays_zip("moment", "own", "p_turbulent")))
+    labelled = with_model.mapInArrow(_block_turbulence, schema)
+    candles = labelled.select("symbol", F.inline(F.arrays_zip("moment", "own", "p_turbulent"))).where("own")
     regime = F.when(F.col("p_turbulent") > 0.5, "turbulent").otherwise("calm")
-    return candles.where("own").select("symbol", "moment", regime.alias("regime"), "p_turbulent")
+    return candles.select("symbol", "moment", regime.alias("regime"), "p_turbulent")

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickgrid import tuning
 from wickgrid.functions.numbers import floor_div
-from wickgrid.operators.joins import sized_lookup_join
+from wickgrid.operators.joins import SizedLookup
 from wickgrid.operators.matrix import is_inside, is_usable_cell
-from wickgrid.operators.series import STRETCH_ROWS, Series, max_before
+from wickgrid.operators.series import Series, max_before
 
 
-def audit_trade_files(judged: DataFrame, stretch_lines: int = STRETCH_ROWS) -> DataFrame:
-    """Sum up each file of judged trade lines: its header, good lines, time span and steps backward in time."""
+def audit_trade_files(parsed: DataFrame) -> DataFrame:
+    """Sum up each file of parsed trade lines: its header, good lines, time span and steps backward in time."""
     line_no, ts = F.col("line_no"), F.col("ts")
-    files = Series(["file_name"], ["line_no"], floor_div(line_no, stretch_lines))
-    times = judged.select("file_name", "header_ok", "line_no", "ts")
+    files = Series(["file_name"], ["line_no"], floor_div(line_no, tuning.STRETCH_ROWS.of(parsed)))
+    times = parsed.select("file_name", "header_ok", "line_no", "ts")
     paired = max_before(times, files, previous=F.when(ts.isNotNull(), F.struct(line_no, ts)))
     return paired.groupBy("file_name", "header_ok").agg(
         F.count_if(line_no > 1).alias("n_lines"),
@@ -35,7 +36,7 @@ def profile_matrices(cells: DataFrame, shapes: DataFrame) -> DataFrame:
     summed = cells.groupBy("matrix", *(F.when(usable, F.col(index)).alias(index) for index in "ij")).agg(
         F.count_if(~usable).alias("n_unusable"), F.coalesce(F.sum(F.when(usable, v)), F.lit(0.0)).alias("v")
     )
-    shaped = sized_lookup_join(summed, shapes, ["matrix"], "left")
+    shaped = SizedLookup(shapes, ["matrix"]).join(summed, "left")
     strays = F.when(F.col("n_rows").isNotNull(), (v != 0) & ~is_inside(F.col("n_rows"), F.col("n_cols")))
     lines = (
         shaped.select("*", F.posexplode(F.array("i", "j")).alias("axis", "index"))

@@ -10,8 +10,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickgrid.errors import require_positive
 from wickgrid.functions import ohlc
-from wickgrid.functions.clock import DAY_MS, FIVE_MINUTES_MS, HOUR_MS, MINUTE_MS, interval_start, midnight, millis, millis_between
+from wickgrid.functions.clock import (
+    DAY_MS,
+    FIVE_MINUTES_MS,
+    HOUR_MS,
+    MINUTE_MS,
+    interval_start,
+    midnight,
+    millis,
+    millis_between,
+)
 from wickgrid.functions.numbers import floor_div
 from wickgrid.operators.trades import distinct_trades, in_dates, in_session, sized_trades, symbol_matches, usable_trades
 
@@ -22,35 +32,33 @@ SESSION_END = "2300"
 
 @dataclass(frozen=True)
 class CandleSettings:
-    """Which trades count and how wide a candle is. Dates are yyyyMMdd, times HHmm, and both ends are exclusive."""
+    """Which trades count and how wide a candle is. Dates are yyyyMMdd, times HHmm, and both ends are exclusive.
+
+    ``securities`` is a Java regular expression for the whole symbol, perhaps in double quotes; ``None`` keeps all.
+    """
 
     width_ms: int = 300000
-    securities: str = ".*"
+    securities: str | None = None
     date_from: str = "19000101"
     date_to: str = "20200101"
     time_from: str = SESSION_START
     time_to: str = SESSION_END
 
     def __post_init__(self) -> None:
-        if self.width_ms < 1:
-            raise ValueError(f"width_ms must be at least 1, not {self.width_ms}")
+        require_positive(width_ms=self.width_ms)
         for name, n_digits in [("date_from", 8), ("date_to", 8), ("time_from", 4), ("time_to", 4)]:
             if not re.fullmatch(f"[0-9]{{{n_digits}}}", getattr(self, name)):
                 raise ValueError(f"{name} must be {n_digits} digits, not {getattr(self, name)!r}")
 
     def keeps(self) -> Column:
         """Whether a trade passes the date, session and symbol filters."""
-        return (
-            in_dates(self.date_from, self.date_to)
-            & in_session(self.time_from, self.time_to)
-            & symbol_matches(self.securities)
-        )
+        in_time = in_dates(self.date_from, self.date_to) & in_session(self.time_from, self.time_to)
+        return in_time if self.securities is None else in_time & symbol_matches(self.securities)
 
 
 def bucket_trades(trades: DataFrame, width_ms: int) -> DataFrame:
     """Add ``moment``, the start of each trade's interval, counted from that day's midnight. Rows without a time go."""
-    if width_ms < 1:
-        raise ValueError(f"width_ms must be at least 1, not {width_ms}")
+    require_positive(width_ms=width_ms)
     # Spark's window is cheaper but counts from the epoch, which is the same only if the width divides the day.
     if DAY_MS % width_ms == 0:
         moment = F.window("ts", f"{width_ms} milliseconds")["start"]
@@ -63,9 +71,9 @@ def candle_states(trades: DataFrame, width_ms: int, *extra: Column) -> DataFrame
     """One mergeable candle state per ``symbol, moment``, with any ``extra`` aggregates.
 
     Each task reduces its trades to one row per candle before the only shuffle, so a liquid symbol costs no more to
-    move than a thin one.
+    move than a thin one. The time leads the key because feeds come nearly sorted by it, which speeds the local sort.
     """
-    return bucket_trades(trades, width_ms).groupBy("symbol", "moment").agg(*ohlc.state_of_trades(), *extra)
+    return bucket_trades(trades, width_ms).groupBy("moment", "symbol").agg(*ohlc.state_of_trades(), *extra)
 
 
 def merge_states(states: DataFrame, more: DataFrame) -> DataFrame:

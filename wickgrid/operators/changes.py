@@ -13,7 +13,8 @@ VERSIONED_CELL = ("i", "j", "v", "issued", "update_id")
 def latest_fixes(fixes: DataFrame) -> DataFrame:
     """Each deal's last usable fix, as ``deal_id, fix_id, new_price``; a null price cancels the deal."""
     amends = (F.col("kind") == "amend") & is_finite("new_price")
-    usable = fixes.where((F.col("kind") == "cancel") | amends).withColumn("new_price", F.when(amends, F.col("new_price")))
+    priced = fixes.withColumn("new_price", F.when(amends, F.col("new_price")))
+    usable = priced.where((F.col("kind") == "cancel") | F.col("new_price").isNotNull())
     latest = usable.groupBy("deal_id").agg(F.max(F.struct("issued", "fix_id", "new_price")).alias("fix"))
     return latest.select("deal_id", "fix.fix_id", "fix.new_price")
 

@@ -29,9 +29,11 @@ def spread_candles(trades: DataFrame, near: str, far: str, width_ms: int = FIVE_
     """
     expiries = {"near": near, "far": far}
     legs = filter_symbols(usable_trades(trades), f"{ROOT_PATTERN}(?:{re.escape(near)}|{re.escape(far)})")
-    instants = legs.groupBy(_root(), trade_date(), "ts").agg(
-        *(F.max(F.when(F.col("symbol").endswith(expiry), ohlc.trade_point())).alias(leg) for leg, expiry in expiries.items())
-    )
+    last_trades = [
+        F.max(F.when(F.col("symbol").endswith(expiry), ohlc.trade_point())).alias(leg)
+        for leg, expiry in expiries.items()
+    ]
+    instants = legs.groupBy(_root(), trade_date(), "ts").agg(*last_trades)
     rows, days = cut_evenly(instants, ["root", "trade_date"], ["ts"])
     known = max_before(rows, days, **{f"{leg}_before": F.col(leg) for leg in expiries})
     near_price, far_price = (F.coalesce(leg, f"{leg}_before")["price"] for leg in expiries)
@@ -54,7 +56,8 @@ def continuous_candles(trades: DataFrame, width_ms: int = HOUR_MS) -> DataFrame:
 
     Ties go to the smallest symbol, and prices are not adjusted when the lead changes.
     """
-    states = candle_states(sized_trades(filter_symbols(trades, FUTURE_PATTERN)), width_ms, F.sum("volume").alias("volume"))
+    futures = sized_trades(filter_symbols(trades, FUTURE_PATTERN))
+    states = candle_states(futures, width_ms, F.sum("volume").alias("volume"))
     # One row per future and day, holding that day's candles: the trades are aggregated once for both purposes.
     daily = states.groupBy(_root(), "symbol", F.unix_date(F.col("moment").cast("date")).alias("day")).agg(
         F.sum("volume").alias("volume"), F.collect_list(F.struct("moment", *ohlc.prices())).alias("candles")

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickgrid.operators.joins import hot_keys, lookup_join, pinned
+from wickgrid.operators.joins import lookup_join, pinned_hot_keys
 from wickgrid.operators.matrix import clean_cells, sum_partials
 from wickgrid.sources.scratch import stage, stage_measuring
 
@@ -27,9 +25,9 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.stack(F.lit(2), "i", "j", "j", "i").alias("i", "j"), *edges.drop("i", "j").columns)
 
 
-def annotate_ends(edges: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
+def annotate_ends(edges: DataFrame, nodes: DataFrame, value: str, n_edges: int | None = None) -> DataFrame:
     """Look both ends of each edge up in a table of ``i`` and ``value``, giving ``value_i`` and ``value_j``."""
-    hubs = pinned(hot_keys(edges.select(F.explode(F.array("i", "j")).alias("i")), ["i"]))
+    hubs = pinned_hot_keys(both_ways(edges), ["i"], n_rows=n_edges)
     for end in "ij":
         lookup = nodes.select(F.col("i").alias(end), F.col(value).alias(f"{value}_{end}"))
         edges = lookup_join(edges, lookup, [end], hot=hubs.withColumnRenamed("i", end))
@@ -64,9 +62,8 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     pairs = stage(_simple(edges))
     degrees = stage(both_ways(pairs).groupBy("i").agg(F.count("*").alias("degree")))
     ends = [F.struct(F.col(f"degree_{end}").alias("degree"), F.col(end).alias("node")) for end in "ij"]
-    upward = stage(
-        annotate_ends(pairs, degrees, "degree").select(F.least(*ends).node.alias("i"), F.greatest(*ends).node.alias("j"))
-    )
+    lower, higher = F.least(*ends)["node"], F.greatest(*ends)["node"]
+    upward = stage(annotate_ends(pairs, degrees, "degree").select(lower.alias("i"), higher.alias("j")))
     above = upward.groupBy("i").agg(F.collect_list("j").alias("above"))
     triangles = annotate_ends(upward, above, "above").select(
         "i", "j", F.explode(F.array_intersect("above_i", "above_j")).alias("k")
@@ -77,6 +74,24 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     )
 
 
+def _contract(edges: DataFrame, step: int = 0) -> DataFrame:
+    """``i, label`` for each node with a neighbor, where two nodes share a label exactly if a path joins them."""
+    pairs, size = stage_measuring(_simple(edges), n_edges=F.count("*"))
+    if not size["n_edges"]:
+        return pairs.withColumnRenamed("j", "label")
+    choices = both_ways(pairs).withColumn("j", F.explode(F.array("i", "j")))
+    merged = stage(choices.groupBy("i").agg(F.min_by("j", F.xxhash64("j", F.lit(step))).alias("label")))
+    smaller = annotate_ends(pairs, merged, "label", size["n_edges"]).selectExpr("label_i AS i", "label_j AS j")
+    return _relabel(merged, _contract(smaller, step + 1), 2 * size["n_edges"])
+
+
+def _relabel(nodes: DataFrame, coarser: DataFrame, n_nodes: int) -> DataFrame:
+    """Replace each node's label with that label's own label in a coarser graph, where it has one."""
+    popular = pinned_hot_keys(nodes, ["label"], n_rows=n_nodes)
+    joined = lookup_join(nodes, coarser.selectExpr("i AS label", "label AS coarser"), ["label"], "left", popular)
+    return joined.select("i", F.coalesce("coarser", "label").alias("label"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest node of its ``component`` and that component's ``n_nodes``, ignoring direction.
 
@@ -84,24 +99,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest hash, which shrinks any graph by a constant factor. The number of steps is logarithmic even for one long
     path, and each step works on less data than the last.
     """
-    edges = stage(edges.select("i", "j"))
-    merges = []
-    remaining = edges
-    for step in itertools.count():
-        remaining, size = stage_measuring(_simple(remaining), n_edges=F.count("*"))
-        if not size["n_edges"]:
-            break
-        choices = remaining.select(F.stack(F.lit(4), "i", "i", "i", "j", "j", "i", "j", "j").alias("i", "j"))
-        merges.append(stage(choices.groupBy("i").agg(F.min_by("j", F.xxhash64("j", F.lit(step))).alias("label"))))
-        remaining = annotate_ends(remaining, merges[-1], "label").selectExpr("label_i AS i", "label_j AS j")
-
-    labels = None
-    for merge in reversed([nodes_of(edges).withColumn("label", F.col("i")), *merges]):
-        if labels is not None:
-            later = lookup_join(merge, labels.selectExpr("i AS label", "label AS final"), ["label"], "left")
-            merge = later.select("i", F.coalesce("final", "label").alias("label"))
-        labels = merge
-    labels = stage(labels)
+    edges, size = stage_measuring(edges.select("i", "j"), n_edges=F.count("*"))
+    labels = stage(_relabel(nodes_of(edges).withColumn("label", F.col("i")), _contract(edges), 2 * size["n_edges"]))
     components = labels.groupBy("label").agg(F.min("i").alias("component"), F.count("*").alias("n_nodes"))
     return lookup_join(labels, components, ["label"]).select(F.col("i").alias("node"), "component", "n_nodes")
 
@@ -113,7 +112,7 @@ def estimate_power_row_sizes(edges: DataFrame, power: int = 3, sketch_bits: int
     the edges. The work is linear in the edges however dense the power is. The default error is about 2.3%.
     """
     edges = stage(edges.select("i", "j"))
-    hubs = pinned(hot_keys(edges, ["j"]))
+    hubs = pinned_hot_keys(edges, ["j"])
     reach = edges.groupBy("i").agg(F.hll_sketch_agg("j", sketch_bits).alias("sketch"))
     for _ in range(power - 1):
         onward = lookup_join(edges, reach.withColumnRenamed("i", "j"), ["j"], hot=hubs)

@@ -20,7 +20,8 @@ def moving_average_bands(candles: DataFrame, length: int = 20, deviations: float
 
     full = look_back(candles, candle_series(), length - 1, statistics).where(F.col("position") >= length - 1)
     mean, margin = F.col("mean_close"), deviations * F.col("deviation")
-    return full.select("symbol", "moment", mean, (mean + margin).alias("upper_band"), (mean - margin).alias("lower_band"))
+    bands = [(mean + margin).alias("upper_band"), (mean - margin).alias("lower_band")]
+    return full.select("symbol", "moment", mean, *bands)
 
 
 def macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
@@ -32,7 +33,8 @@ def macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) ->
     if signal in (fast, slow):
         raise ValueError("the signal span must differ from the other two")
     close, is_first = F.col("close"), F.col("position") == 0
-    decays = {name: 1 - 2 / (span + 1) for name, span in [("ema_fast", fast), ("ema_slow", slow), ("ema_signal", signal)]}
+    spans = {"ema_fast": fast, "ema_slow": slow, "ema_signal": signal}
+    decays = {name: 1 - 2 / (span + 1) for name, span in spans.items()}
     terms = {name: (decay, F.when(is_first, close).otherwise(close * (1 - decay))) for name, decay in decays.items()}
     averages = decayed_sums(with_position(candles, candle_series()), ["symbol"], **terms)
     averages = averages.withColumns({name: F.when(is_first, close).otherwise(F.col(name)) for name in decays})

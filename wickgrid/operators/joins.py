@@ -7,35 +7,40 @@ that key to every slice. All other keys join as usual, and the result is always
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, FractionalType
 
+from wickgrid import tuning
 from wickgrid.session import shuffle_width
 from wickgrid.sources.scratch import stage_measuring
 
 # Only this many of the heaviest keys are sliced, which bounds the broadcast. Any other key holds a smaller share of
 # the rows than one in this many.
 MAX_HOT_KEYS = 10_000
-LOOKUP_ROWS_PER_SLICE = 100_000
-# Two slices of this size meet in a task and give about a million pairs.
-PAIR_ROWS_PER_SLICE = 1_000
-MAX_BROADCAST_ROWS = 1_000_000
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_slice: int | None = None) -> DataFrame:
     """The keys with more rows than one slice should hold, and the ``n_slices`` that each needs."""
-    rows_per_slice = rows_per_slice or LOOKUP_ROWS_PER_SLICE
+    rows_per_slice = rows_per_slice or tuning.LOOKUP_SLICE_ROWS.of(rows)
     heavy = rows.groupBy(*on).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > rows_per_slice)
     n_slices = F.least(F.ceil(F.col("n_rows") / rows_per_slice), F.lit(4 * shuffle_width(rows.sparkSession)))
     return heavy.orderBy(F.desc("n_rows"), *on).limit(MAX_HOT_KEYS).select(*on, n_slices.cast("int").alias("n_slices"))
 
 
-def pinned(hot: DataFrame) -> DataFrame:
-    """Compute :func:`hot_keys` now, for use in many joins. If there are none, Catalyst drops the slicing step."""
-    return hot.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
+def pinned_hot_keys(
+    rows: DataFrame, on: Sequence[str], rows_per_slice: int | None = None, n_rows: int | None = None
+) -> DataFrame:
+    """Compute :func:`hot_keys` now, for use in many joins. If there are none, Catalyst drops the lookup of them.
+
+    If ``n_rows`` is known and one slice could hold them all, nothing needs counting.
+    """
+    hot = hot_keys(rows, on, rows_per_slice)
+    if n_rows is not None and n_rows <= (rows_per_slice or tuning.LOOKUP_SLICE_ROWS.of(rows)):
+        hot = hot.limit(0)
+    return rows.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
 
 
 def _n_slices() -> Column:
@@ -71,20 +76,22 @@ def lookup_join(
     return into_slices(rows, hot, on).join(onto_slices(lookup, hot, on), [*on, "slice"], how).drop("slice")
 
 
-def sized_lookup(lookup: DataFrame, on: Sequence[str], how: str = "inner") -> Callable[[DataFrame], DataFrame]:
-    """Stage and count a narrow lookup table, and return the cheapest safe way of joining rows to it.
+class SizedLookup:
+    """A lookup table with few rows per key, staged and measured so that a small one can be broadcast."""
 
-    A small one is broadcast, so the rows are never shuffled. A larger one goes through :func:`lookup_join`.
-    """
-    lookup, size = stage_measuring(lookup, n_rows=F.count("*"))
-    if size["n_rows"] <= MAX_BROADCAST_ROWS:
-        return lambda rows: rows.join(F.broadcast(lookup), list(on), how)
-    return lambda rows: lookup_join(rows, lookup, on, how)
+    def __init__(self, lookup: DataFrame, on: Sequence[str]):
+        row_bytes = F.octet_length(F.to_json(F.struct(*lookup.columns)))
+        self._lookup, size = stage_measuring(lookup, n_bytes=F.sum(row_bytes))
+        self._on, self._is_small = list(on), (size["n_bytes"] or 0) <= tuning.BROADCAST_BYTES.of(lookup)
 
+    def join(self, rows: DataFrame, how: str = "inner", repeats_matter: bool = True) -> DataFrame:
+        """Join rows without shuffling them if the table is small, and by :func:`lookup_join` if it is not.
 
-def sized_lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join one table by :func:`sized_lookup`."""
-    return sized_lookup(lookup, on, how)(rows)
+        Exact copies would all fall into one slice, so they are dropped before a shuffle unless they matter.
+        """
+        if self._is_small:
+            return rows.join(F.broadcast(self._lookup), self._on, how)
+        return lookup_join(rows if repeats_matter else rows.distinct(), self._lookup, self._on, how)
 
 
 def product_join(left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_slice: int | None = None) -> DataFrame:
@@ -92,7 +99,7 @@ def product_join(left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_
 
     A hot key becomes a grid of left slices by right slices, so its terms are produced by many tasks.
     """
-    rows_per_slice = rows_per_slice or PAIR_ROWS_PER_SLICE
+    rows_per_slice = rows_per_slice or tuning.PRODUCT_SLICE_ROWS.of(left)
     hot_left, hot_right = hot_keys(left, on, rows_per_slice), hot_keys(right, on, rows_per_slice)
     left_grid = onto_slices(into_slices(left, hot_left, on, "left_slice"), hot_right, on, "right_slice")
     right_grid = onto_slices(into_slices(right, hot_right, on, "right_slice"), hot_left, on, "left_slice")

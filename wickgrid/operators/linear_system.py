@@ -6,7 +6,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickgrid.errors import NotConvergedError
@@ -25,15 +25,32 @@ class Solution:
     n_sweeps: int
 
 
-def _sweep(matrix: PreparedMatrix, state: DataFrame, n: int) -> DataFrame:
-    """Add Jacobi iterate ``n + 1`` and its residual to a state that holds ``x0, r0`` to ``xn, rn``.
+def _kept(name: str) -> Column:
+    """Aggregate: a row's own value of a vector column. The diagonal cell carries it through the product."""
+    return F.expr(f"sum(if(i = j, {name}, 0)) AS {name}")
 
-    The diagonal cells carry the earlier columns along, so the state enters the plan only once.
+
+def _row_facts(cells: DataFrame, rhs: DataFrame) -> DataFrame:
+    """For each unknown ``i``: its ``diagonal``, the absolute sum of the ``others`` in its row, and ``b``."""
+    of_rows = cells.selectExpr("i", "if(i = j, v, 0) AS diagonal", "if(i = j, 0, abs(v)) AS others", "0D AS b")
+    entries = of_rows.union(cells.selectExpr("j", "0D", "0D", "0D")).union(rhs.selectExpr("i", "0D", "0D", "v"))
+    return entries.groupBy("i").agg(*(F.sum(name).alias(name) for name in ("diagonal", "others", "b")))
+
+
+def _sweeps(matrix: PreparedMatrix, state: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Extend an iterate ``x0`` and its residual ``r0`` by a cycle of Jacobi iterates ``x1, r1, x2, ...``.
+
+    Also returns the inner products of all those residuals.
     """
-    carried = [f"sum(if(i = j, {name}, 0)) AS {name}" for name in state.columns if name != "i"]
-    step = f"r{n} / diagonal"
-    advanced = [f"sum(if(i = j, x{n} + {step}, 0)) AS x{n + 1}", f"sum(if(i = j, 0, -v * {step})) AS r{n + 1}"]
-    return matrix.terms(state).groupBy("i").agg(*map(F.expr, carried + advanced))
+    for n in range(_SWEEPS_PER_CYCLE):
+        step = f"r{n} / diagonal"
+        x = F.expr(f"sum(if(i = j, x{n} + {step}, 0)) AS x{n + 1}")
+        r = F.expr(f"sum(if(i = j, 0, -v * {step})) AS r{n + 1}")
+        state = matrix.terms(state).groupBy("i").agg(*map(_kept, state.drop("i").columns), x, r)
+    size = _SWEEPS_PER_CYCLE + 1
+    pairs = ", ".join(f"sum(r{min(m, n)} * r{max(m, n)})" for m in range(size) for n in range(size))
+    state, measured = checkpoint_measuring(state, products=F.expr(f"array({pairs})"))
+    return state, np.array(measured["products"], dtype=float).reshape(size, size)
 
 
 def _best_mix(products: np.ndarray) -> np.ndarray:
@@ -43,6 +60,19 @@ def _best_mix(products: np.ndarray) -> np.ndarray:
     return weights / weights.sum()
 
 
+def _restart(matrix: PreparedMatrix, state: DataFrame, weights: np.ndarray) -> tuple[DataFrame, float]:
+    """Make a mix of the iterates the new ``x0``, and return the state with its largest absolute residual.
+
+    The residual is recomputed from the equations, so that neither mixing nor drift can flatter it.
+    """
+    mix = sum(weight * F.col(f"x{n}") for n, weight in enumerate(weights.tolist()))
+    terms = matrix.terms(state.select("i", "diagonal", "b", mix.alias("x0")))
+    residual = F.expr("sum(if(i = j, b, 0) - v * x0) AS r0")
+    restarted = terms.groupBy("i").agg(*map(_kept, ["diagonal", "b", "x0"]), residual)
+    restarted, measured = checkpoint_measuring(restarted, largest=F.max(F.abs("r0")))
+    return restarted, measured["largest"]
+
+
 def solve(cells: DataFrame, rhs: DataFrame, tolerance: float = 1e-6, max_sweeps: int = 10_000) -> Solution | None:
     """Solve ``cells * x = rhs``, both clean, to within ``tolerance`` times the largest entry of ``rhs`` in every row.
 
@@ -51,41 +81,23 @@ def solve(cells: DataFrame, rhs: DataFrame, tolerance: float = 1e-6, max_sweeps:
     most of the sweeps when the dominance is slight. A mix is taken only if it is the best so far.
     """
     cells = stage(cells)
-    entries = (
-        cells.selectExpr("i", "if(i = j, v, 0) AS diagonal", "if(i = j, 0, abs(v)) AS others", "0D AS b")
-        .union(cells.selectExpr("j", "0D", "0D", "0D"))
-        .union(rhs.selectExpr("i", "0D", "0D", "v"))
-    )
-    rows, checked = stage_measuring(
-        entries.groupBy("i").agg(*(F.sum(name).alias(name) for name in ("diagonal", "others", "b"))),
-        n_weak=F.count_if(F.abs("diagonal") <= F.col("others")),
-        largest=F.max(F.abs("b")),
-    )
+    n_weak = F.count_if(F.abs("diagonal") <= F.col("others"))
+    rows, checked = stage_measuring(_row_facts(cells, rhs), n_weak=n_weak, largest=F.max(F.abs("b")))
     if checked["n_weak"]:
         return None
 
-    goal = tolerance * (checked["largest"] or 0.0)
-    iterates = range(_SWEEPS_PER_CYCLE + 1)
-    inner_products = F.array(*(F.expr(f"sum(r{min(m, n)} * r{max(m, n)})") for m in iterates for n in iterates))
-    state, shortest = rows.selectExpr("i", "diagonal", "b", "0D AS x0", "b AS r0"), math.inf
+    state, residual = rows.selectExpr("i", "diagonal", "b", "0D AS x0", "b AS r0"), checked["largest"] or 0.0
+    goal, shortest, n_sweeps = tolerance * residual, math.inf, 0
     with PreparedMatrix(cells) as matrix:
-        for n_sweeps in range(_SWEEPS_PER_CYCLE, max_sweeps + 1, _SWEEPS_PER_CYCLE):
-            for n in iterates[:-1]:
-                state = _sweep(matrix, state, n)
-            state, seen = checkpoint_measuring(state, residual=F.max(F.abs(f"r{iterates[-1]}")), products=inner_products)
-            weights = np.eye(len(iterates))[-1]
-            if (seen["residual"] or 0.0) > goal:
-                products = np.reshape(seen["products"], (len(iterates), -1))
+        while not residual <= goal:
+            n_sweeps += _SWEEPS_PER_CYCLE
+            if n_sweeps > max_sweeps or math.isnan(residual):
+                raise NotConvergedError(f"the residual is {residual}, not within {goal}")
+            state, products = _sweeps(matrix, state)
+            weights = np.eye(len(products))[-1]
+            if products[-1, -1] > 0:
                 mix = _best_mix(products)
-                if 0 <= mix @ products @ mix < 0.99 * shortest:
-                    weights, shortest = mix, mix @ products @ mix
-            x = sum(float(weight) * F.col(f"x{n}") for n, weight in zip(iterates, weights))
-            # The residual is recomputed from the equations, so that neither mixing nor drift can flatter it.
-            equations = matrix.terms(state.select("i", "diagonal", "b", x.alias("x0"))).groupBy("i")
-            carried = [F.expr(f"sum(if(i = j, {name}, 0)) AS {name}") for name in ("diagonal", "b", "x0")]
-            state, seen = checkpoint_measuring(
-                equations.agg(*carried, F.expr("sum(if(i = j, b, 0) - v * x0) AS r0")), residual=F.max(F.abs("r0"))
-            )
-            if (residual := seen["residual"] or 0.0) <= goal:
-                return Solution(state.selectExpr("i", "x0 AS x"), residual, n_sweeps)
-    raise NotConvergedError(f"the residual is still above {goal} after {max_sweeps} sweeps")
+                if (length := abs(mix @ products @ mix)) < 0.99 * shortest:
+                    weights, shortest = mix, length
+            state, residual = _restart(matrix, state, weights)
+    return Solution(state.selectExpr("i", "x0 AS x"), residual, n_sweeps)

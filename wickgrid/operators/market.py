@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wickgrid.functions.clock import DAY_MS, FIVE_MINUTES_MS, HOUR_MS, millis
 from wickgrid.operators.candles import bucket_trades, candle_states, closes
-from wickgrid.operators.joins import product_join, sized_lookup_join
+from wickgrid.operators.joins import SizedLookup, lookup_join, product_join
 from wickgrid.operators.trades import TRADE_KEY, distinct_trades, filter_symbols, trade_date, usable_trades
 from wickgrid.sources.scratch import stage
 
@@ -34,7 +34,7 @@ def liquidity_ranking(trades: DataFrame, width_ms: int = FIVE_MINUTES_MS) -> Dat
         (F.col("n_trades") / all_trades).alias("trade_share"),
         (F.sum("level_trades").over(so_far) / all_trades).alias("cumulative_share"),
     )
-    return symbols.join(ranks, "n_trades").select(*symbols.columns, *ranks.columns[1:])
+    return lookup_join(symbols, ranks, ["n_trades"]).select(*symbols.columns, *ranks.columns[1:])
 
 
 def daily_top_movers(trades: DataFrame, top: int = 10) -> DataFrame:
@@ -72,16 +72,16 @@ def price_spikes(
         {"ref_moment": F.lag("moment").over(same_day), "ref_close": F.lag("last_trade.price").over(same_day)}
     )
     suspects = intervals.where((F.col("ref_close") >= min_close) & (strays("high") | strays("low")))
-    matched = sized_lookup_join(
-        bucket_trades(usable, width_ms), suspects.select("symbol", "moment", "ref_moment", "ref_close"), ["symbol", "moment"]
-    )
+    lookup = SizedLookup(suspects.select("symbol", "moment", "ref_moment", "ref_close"), ["symbol", "moment"])
+    matched = lookup.join(bucket_trades(usable, width_ms), repeats_matter=False)
     return matched.where(strays("price")).select(*TRADE_KEY, "ref_moment", "ref_close").distinct()
 
 
 def log_returns(trades: DataFrame, width_ms: int = HOUR_MS) -> DataFrame:
     """``symbol, moment, log_return`` for each interval that, like the one just before it, has a positive close."""
     positive = stage(closes(trades, width_ms).where(F.col("close") > 0))
-    before = positive.select("symbol", (F.col("moment") + millis(width_ms)).alias("moment"), F.col("close").alias("before"))
+    next_moment = (F.col("moment") + millis(width_ms)).alias("moment")
+    before = positive.select("symbol", next_moment, F.col("close").alias("before"))
     log_return = F.log(F.col("close") / F.col("before")).alias("log_return")
     return positive.join(before, ["symbol", "moment"]).select("symbol", "moment", log_return)
 
@@ -90,7 +90,7 @@ def return_correlations(trades: DataFrame, against: str, min_hours: int = 5) ->
     """Correlate each symbol's hourly returns with those of each other symbol, ``future``, that matches ``against``.
 
     This is the sparse product of the symbols-by-hours matrix with the hours-by-futures matrix, accumulating moments
-    instead of a plain sum. A pair is judged on its ``n_hours`` shared hours; a constant side gives a null correlation.
+    instead of a plain sum. Only the ``n_hours`` that a pair shares count; a constant side gives a null correlation.
     """
     returns = stage(log_returns(trades))
     left = returns.withColumnRenamed("log_return", "x")
@@ -105,17 +105,18 @@ def return_correlations(trades: DataFrame, against: str, min_hours: int = 5) ->
 def daily_price_quantiles(trades: DataFrame, quantiles: Mapping[str, float], rank_error: float = 0.002) -> DataFrame:
     """Estimate the named quantiles of each symbol's daily prices from mergeable summaries. Repeated rows all count."""
     estimates = F.percentile_approx("price", list(quantiles.values()), int(1 / rank_error))
-    days = usable_trades(trades).groupBy("symbol", trade_date()).agg(F.count("*").alias("n_rows"), estimates.alias("found"))
+    dated = usable_trades(trades).groupBy("symbol", trade_date())
+    days = dated.agg(F.count("*").alias("n_rows"), estimates.alias("found"))
     return days.withColumns({name: F.col("found")[index] for index, name in enumerate(quantiles)}).drop("found")
 
 
-def distinct_deal_counts(trades: DataFrame, sketch_bits: int = 14) -> DataFrame:
+def distinct_deal_counts(trades: DataFrame, sketch_bits: int = 13) -> DataFrame:
     """Count rows and estimate distinct deals per symbol and date, with totals over either and both marked by null.
 
-    Each row enters one HyperLogLog sketch, and the totals are unions of those. The default error is about 0.8%.
+    Each row enters one theta sketch, and all results are unions of those; the default error is about 1.1%. Unlike that
+    of Spark's HyperLogLog sketch, the estimate depends on the set of deals alone and not on their order.
     """
     dated = trades.where(F.col("symbol").isNotNull() & F.col("ts").isNotNull()).groupBy("symbol", trade_date())
-    days = dated.agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("deal_id", sketch_bits).alias("deals"))
-    return days.cube("symbol", "trade_date").agg(
-        F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("deals")).alias("n_deals")
-    )
+    days = dated.agg(F.count("*").alias("n_rows"), F.theta_sketch_agg("deal_id", sketch_bits).alias("deals"))
+    n_deals = F.theta_sketch_estimate(F.theta_union_agg("deals", sketch_bits))
+    return days.cube("symbol", "trade_date").agg(F.sum("n_rows").alias("n_rows"), n_deals.alias("n_deals"))

@@ -16,7 +16,8 @@ def _initial_flow(edges: DataFrame, min_share: float) -> DataFrame:
     """Undirected weights, plus a loop as heavy as each node's heaviest edge, as pruned shares of each row."""
     symmetric = stage(sum_partials(both_ways(edges)))
     loops = symmetric.groupBy("i").agg(F.max("v").alias("v")).select("i", F.col("i").alias("j"), "v")
-    kept = row_shares(symmetric.where("i != j").union(loops)).where((F.col("v") >= min_share) | (F.col("i") == F.col("j")))
+    shares = row_shares(symmetric.where("i != j").union(loops))
+    kept = shares.where((F.col("v") >= min_share) | (F.col("i") == F.col("j")))
     return kept.withColumn("v", F.col("v") / F.sum("v").over(Window.partitionBy("i")))
 
 
@@ -35,7 +36,11 @@ def _next_flow(flow: DataFrame, inflation: float, min_share: float) -> DataFrame
 
 
 def markov_clusters(
-    edges: DataFrame, inflation: float = 2.0, min_share: float = 0.02, tolerance: float = 1e-3, max_iterations: int = 100
+    edges: DataFrame,
+    inflation: float = 2.0,
+    min_share: float = 0.02,
+    tolerance: float = 1e-3,
+    max_iterations: int = 100,
 ) -> DataFrame:
     """Each ``node`` with the smallest node of its ``cluster``, the cluster's ``n_nodes`` and its ``attractor``.
 

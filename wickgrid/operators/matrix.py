@@ -19,10 +19,14 @@ class Shape(NamedTuple):
     n_rows: int
     n_cols: int
 
-    def times(self, right: Shape) -> Shape:
-        """The shape of a product; fails unless the operands conform."""
+    def require_conforming(self, right: Shape) -> None:
+        """Fail unless a matrix of this shape can be multiplied by one of the other."""
         if self.n_cols != right.n_rows:
             raise ValueError(f"cannot multiply {self.n_rows}x{self.n_cols} by {right.n_rows}x{right.n_cols}")
+
+    def times(self, right: Shape) -> Shape:
+        """The shape of the product with a conforming matrix."""
+        self.require_conforming(right)
         return Shape(self.n_rows, right.n_cols)
 
 

@@ -58,7 +58,9 @@ def shape_fault(left: Shape | None, right: Shape | None) -> str | None:
     return "shape_mismatch" if left.n_cols != right.n_rows else None
 
 
-def validate_operands(tagged: DataFrame, left: Shape | None, right: Shape | None, tags: str = DEFAULT_TAGS) -> DataFrame:
+def validate_operands(
+    tagged: DataFrame, left: Shape | None, right: Shape | None, tags: str = DEFAULT_TAGS
+) -> DataFrame:
     """Audit the output of :func:`union_operands`: ``tag, n_cells, n_duplicate, n_misfiled, n_out_of_range``.
 
     The last two are null for a foreign tag, and the last also for an operand whose shape is unknown. Shapes that are

@@ -9,7 +9,7 @@ from wickgrid.functions.clock import FIVE_MINUTES_MS, millis
 from wickgrid.functions.numbers import in_tenths
 from wickgrid.functions.ohlc import PRICE_COLUMNS
 from wickgrid.operators.archive import is_consistent
-from wickgrid.operators.joins import sized_lookup_join
+from wickgrid.operators.joins import SizedLookup
 from wickgrid.operators.series import candle_series, look_back
 from wickgrid.sources.scratch import stage
 
@@ -34,7 +34,8 @@ def _pattern_tests(width_ms: int) -> dict[str, Column]:
         return follows(now, before) & moves(now, sign) & moves(before, -sign) & covers
 
     def extends(candle: Column, other: Column, sign: int) -> Column:
-        return follows(candle, other) & moves(candle, sign) & moves(other, sign) & beyond(candle.close, other.close, sign)
+        both_move = moves(candle, sign) & moves(other, sign)
+        return follows(candle, other) & both_move & beyond(candle.close, other.close, sign)
 
     return {
         "doji": now.high - now.low > 10 * body,
@@ -55,7 +56,8 @@ def candlestick_patterns(candles: DataFrame, width_ms: int = FIVE_MINUTES_MS) ->
     sound = candles.withColumns({name: in_tenths(name) for name in PRICE_COLUMNS}).where(is_consistent())
     own_day = F.col("now.moment").cast("date")
     days = F.array_distinct(F.array(own_day, (F.col("now.moment") + millis(2 * width_ms)).cast("date")))
-    copies = sound.select("symbol", "moment", F.struct("moment", *PRICE_COLUMNS).alias("now")).withColumn("day", F.explode(days))
+    packed = sound.select("symbol", "moment", F.struct("moment", *PRICE_COLUMNS).alias("now"))
+    copies = packed.withColumn("day", F.explode(days))
     in_order = Window.partitionBy("symbol", "day").orderBy("moment")
     triples = copies.withColumns({"before": F.lag("now", 1).over(in_order), "earlier": F.lag("now", 2).over(in_order)})
     found = F.explode(F.array(*(F.when(test, name) for name, test in _pattern_tests(width_ms).items())))
@@ -73,10 +75,12 @@ def similar_windows(candles: DataFrame, length: int = 12, top: int = 3) -> DataF
         closes = F.array(*(F.lag("close", back).over(window) for back in reversed(range(length))))
         return {"closes": closes, "start_moment": F.lag("moment", length - 1).over(window)}
 
-    rows = look_back(candles.select("symbol", "moment", in_tenths("close").alias("close")), candle_series(), length - 1, run_ending_here)
+    tenths = candles.select("symbol", "moment", in_tenths("close").alias("close"))
+    rows = look_back(tenths, candle_series(), length - 1, run_ending_here)
     runs = stage(rows.where(F.col("position") >= length - 1).select("symbol", "position", "start_moment", "closes"))
     latest = runs.groupBy("symbol").agg(F.max(F.struct("position", "closes")).alias("latest"))
-    candidates = sized_lookup_join(runs, latest, ["symbol"]).where(F.col("position") <= F.col("latest.position") - length)
+    ends_before_latest = F.col("position") <= F.col("latest.position") - length
+    candidates = SizedLookup(latest, ["symbol"]).join(runs).where(ends_before_latest)
     gaps = [F.col("closes")[index] - F.col("latest.closes")[index] for index in range(length)]
     distance = sum((gap - gaps[0]) * (gap - gaps[0]) for gap in gaps)
     place = F.row_number().over(Window.partitionBy("symbol").orderBy("distance", "start_moment"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wickgrid.functions.clock import DAY_MS, HOUR_MS
 from wickgrid.operators.candles import closes
 from wickgrid.operators.joins import lookup_join
-from wickgrid.sources.scratch import stage, stage_measuring
+from wickgrid.sources.scratch import stage_measuring
 
 
 def net_positions(holdings: DataFrame) -> DataFrame:
@@ -30,7 +30,8 @@ def daily_values(holdings: DataFrame, trades: DataFrame) -> DataFrame:
     calendar = F.lit(sorted(found["days"])).cast("array<int>")
     day_no = F.array_position(calendar, F.unix_date("trade_date")).cast("int")
     next_day_no = F.lead("day_no", default=len(found["days"]) + 1).over(Window.partitionBy("symbol").orderBy("day_no"))
-    runs = daily.withColumn("day_no", day_no).withColumn("marks", F.array_repeat("close", next_day_no - F.col("day_no")))
+    until_next_close = F.array_repeat("close", next_day_no - F.col("day_no"))
+    runs = daily.withColumn("day_no", day_no).withColumn("marks", until_next_close)
     unpriced = F.array_repeat(F.lit(None).cast("double"), F.min("day_no") - 1)
     priced = F.flatten(F.sort_array(F.collect_list(F.struct("day_no", "marks")))["marks"])
     marks = runs.groupBy("symbol").agg(F.concat(unpriced, priced).alias("marks"))
@@ -63,10 +64,5 @@ def value_at_risk(holdings: DataFrame, trades: DataFrame, one_in: int = 20) -> D
     history = losses.groupBy("portfolio_id").agg(F.collect_list("loss").alias("losses"))
     quiet_hours = F.array_repeat(F.lit(0.0), F.least(n_hours - F.size("losses"), F.lit(n_worst)))
     tails = history.withColumn("worst", F.slice(F.sort_array(F.concat("losses", quiet_hours), asc=False), 1, n_worst))
-    return tails.select(
-        "portfolio_id",
-        F.array_min("worst").alias("value_at_risk"),
-        F.try_divide(F.aggregate("worst", F.lit(0.0), lambda total, loss: total + loss), F.size("worst")).alias(
-            "expected_shortfall"
-        ),
-    )
+    mean = F.try_divide(F.aggregate("worst", F.lit(0.0), lambda total, loss: total + loss), F.size("worst"))
+    return tails.select("portfolio_id", F.array_min("worst").alias("value_at_risk"), mean.alias("expected_shortfall"))

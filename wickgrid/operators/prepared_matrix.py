@@ -8,7 +8,7 @@ from types import TracebackType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickgrid.operators.joins import hot_keys, into_slices, onto_slices, pinned
+from wickgrid.operators.joins import into_slices, onto_slices, pinned_hot_keys
 from wickgrid.session import shuffle_width
 from wickgrid.sources.scratch import stage_measuring
 
@@ -27,10 +27,10 @@ class PreparedMatrix:
     def __init__(self, cells: DataFrame):
         staged, size = stage_measuring(cells, n_cells=F.count("*"))
         n_tasks = max(
-            min(size["n_cells"] // _FEWEST_CELLS_PER_TASK + 1, shuffle_width(cells.sparkSession)),
+            min(size["n_cells"] // _FEWEST_CELLS_PER_TASK + 2, shuffle_width(cells.sparkSession)),
             math.ceil(size["n_cells"] / _MOST_CELLS_PER_TASK),
         )
-        self._hot = pinned(hot_keys(staged, ["j"]))
+        self._hot = pinned_hot_keys(staged, ["j"], n_rows=size["n_cells"])
         sliced = into_slices(staged, self._hot, ["j"])
         self._cells = sliced.repartition(n_tasks, "j", "slice").sortWithinPartitions("j", "slice")
 

@@ -19,7 +19,7 @@ _MIN_TILE_CELLS = 128
 
 
 def cell_products(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Every term ``left[i, k] * right[k, j]`` of a product, as ``i, k, j, v``. A hot ``k`` is spread over many tasks."""
+    """Every term ``left[i, k] * right[k, j]`` of a product, as ``i, k, j, v``. Many tasks share a hot ``k``."""
     terms = product_join(
         left.select("i", F.col("j").alias("k"), F.col("v").alias("left_v")),
         right.select(F.col("i").alias("k"), "j", F.col("v").alias("right_v")),
@@ -35,7 +35,8 @@ def sparse_product(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def block_partials(left: DataFrame, right: DataFrame, block_size: int) -> DataFrame:
     """The first pass of the block product of clean cells: each inner block's share ``i, j, bk, v`` of each cell."""
-    return tile_products(pair_tiles(tile_matrix(left, block_size), tile_matrix(right, block_size), block_size), block_size)
+    pairs = pair_tiles(tile_matrix(left, block_size), tile_matrix(right, block_size), block_size)
+    return tile_products(pairs, block_size)
 
 
 def fills_tiles(cells: DataFrame, block_size: int) -> bool:
@@ -112,7 +113,7 @@ def gram_matrix(cells: DataFrame) -> DataFrame:
     The norms ride along with the cells, which spares two joins of the much larger result.
     """
     normed = stage(with_column_norms(nonzero_cells(cells)))
-    first, second = (normed.select("i", *(F.col(name).alias(f"{name}{n}") for name in ("j", "v", "norm"))) for n in (1, 2))
+    first, second = (normed.selectExpr("i", f"j AS j{n}", f"v AS v{n}", f"norm AS norm{n}") for n in (1, 2))
     pairs = product_join(first, second, ["i"]).where(F.col("j1") <= F.col("j2")).groupBy("j1", "j2")
     sums = pairs.agg(F.sum(F.col("v1") * F.col("v2")).alias("v"), F.max(F.col("norm1") * F.col("norm2")).alias("norms"))
     cosine = F.when(F.col("j1") == F.col("j2"), 1.0).otherwise(F.try_divide("v", "norms"))

@@ -25,10 +25,18 @@ from wickgrid.operators.series import cut_evenly
 from wickgrid.operators.trades import distinct_trades, trade_date
 
 _DAY = ["symbol", "trade_date"]
-_CASE_FIELDS = ("end", "high", "low", "n_completed", "next_open", "next_high", "next_low")
-_CASES_TYPE = (
-    "array<struct<end:bigint,high:double,low:double,n_completed:bigint,next_open:double,next_high:double,next_low:double>>"
-)
+_STRETCH = [*_DAY, "stretch"]
+# A case: the index at which the entering candle ends and the stretch's extremes up to there, then the number of candles
+# completed after it and the candle that is left unfinished, if any.
+_CASE = {
+    "end": "bigint",
+    "high": "double",
+    "low": "double",
+    "n_completed": "bigint",
+    "next_open": "double",
+    "next_high": "double",
+    "next_low": "double",
+}
 
 
 def _candle_ends(prices: np.ndarray, divisor: float) -> np.ndarray:
@@ -56,6 +64,7 @@ def _cases(prices: np.ndarray, divisor: float) -> pa.StructArray:
     widens = (high[1:] > high[:-1]) | (low[1:] < low[:-1])
     end = np.concatenate([[-1, 0], np.flatnonzero(undecided & widens) + 1])
 
+    # Pointer doubling follows the chain of candles from every possible start at once.
     ends = np.append(_candle_ends(prices, divisor), n)
     n_completed = (ends < n).astype(np.int64)
     last_start = np.where(ends < n, ends + 1, np.arange(n + 1))
@@ -65,14 +74,15 @@ def _cases(prices: np.ndarray, divisor: float) -> pa.StructArray:
     trailing = [prices, np.maximum.accumulate(prices[::-1])[::-1], np.minimum.accumulate(prices[::-1])[::-1]]
     start = last_start[end + 1]
     unfinished = [pa.array(values.take(start, mode="clip"), mask=start == n) for values in trailing]
-    return pa.StructArray.from_arrays([end, high[end], low[end], n_completed[end + 1], *unfinished], _CASE_FIELDS)
+    return pa.StructArray.from_arrays([end, high[end], low[end], n_completed[end + 1], *unfinished], list(_CASE))
 
 
 def _walk(summaries: Iterator[dict], divisor: float) -> Iterator[dict]:
     """For stretches in order: the number of the first candle in each, and where the entering one ends, if it does."""
     day = None
     for summary in summaries:
-        if day != (day := [summary[name] for name in _DAY]):
+        previous_day, day = day, [summary[name] for name in _DAY]
+        if day != previous_day:
             candle_no, open_price, high, low = 1, None, None, None
         fresh, *possible = summary.pop("cases")
         case = fresh
@@ -120,43 +130,55 @@ def _piece(start: Column, number: Column) -> Column:
     )
 
 
-def range_candles(trades: DataFrame, divisor: float = 200) -> DataFrame:
-    """Cut each symbol's day into candles that end once ``high - low > abs(open) / divisor``, numbered from 1.
+def _stretches(trades: DataFrame) -> DataFrame:
+    """One row per stretch of a symbol's day, with the ``times`` and ``prices`` of its trades in order."""
+    dated = distinct_trades(trades).withColumn("trade_date", trade_date())
+    rows, days = cut_evenly(dated, _DAY, ["ts", "deal_id", "price"])
+    in_order = F.sort_array(F.collect_list(F.struct(*days.order, "ts", "price")))
+    gathered = rows.groupBy(*_DAY, days.stretch.alias("stretch")).agg(in_order.alias("trades"))
+    return gathered.select(*_STRETCH, F.col("trades.ts").alias("times"), F.col("trades.price").alias("prices"))
 
-    ``is_complete`` is false only for a day's last candle if it never got that far.
-    """
-    if divisor < 2:
-        raise ValueError(f"divisor must be at least 2, not {divisor}")
 
-    @F.arrow_udf(_CASES_TYPE)
+def _entries(stretches: DataFrame, divisor: float) -> DataFrame:
+    """The first two passes: each stretch's ``first_no`` and ``entering_end``."""
+    schema = StructType.fromDDL("symbol string, trade_date date, stretch bigint, first_no bigint, entering_end bigint")
+    fields = to_arrow_schema(schema)
+
+    @F.arrow_udf(f"array<struct<{','.join(map(':'.join, _CASE.items()))}>>")
     def cases(prices: pa.Array) -> pa.Array:
         return _as_lists([_cases(stretch.values.to_numpy(), divisor) for stretch in prices])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps = _walk((summary for batch in batches for summary in batch.to_pylist()), divisor)
         while chunk := list(islice(steps, 10_000)):
-            yield pa.RecordBatch.from_pylist(chunk, entry_fields)
+            yield pa.RecordBatch.from_pylist(chunk, fields)
+
+    summaries = stretches.select(*_STRETCH, cases("prices").alias("cases"))
+    return summaries.repartition(*_DAY).sortWithinPartitions(*_STRETCH).mapInArrow(walk, schema)
+
+
+def _pieces(entered: DataFrame, divisor: float) -> DataFrame:
+    """The third pass: each stretch cut into the candles, or parts of candles, that it holds."""
 
     @F.arrow_udf("array<int>")
     def completions(prices: pa.Array, entering_ends: pa.Array) -> pa.Array:
         pairs = zip(prices, entering_ends.to_pylist())
         return _as_lists([_completions(stretch.values.to_numpy(), end, divisor) for stretch, end in pairs])
 
-    entry_schema = StructType.fromDDL("symbol string, trade_date date, stretch bigint, first_no bigint, entering_end bigint")
-    entry_fields = to_arrow_schema(entry_schema)
-    rows, days = cut_evenly(distinct_trades(trades).withColumn("trade_date", trade_date()), _DAY, ["ts", "deal_id", "price"])
-    in_order = F.sort_array(F.collect_list(F.struct(*days.order, "ts", "price")))
-    stretches = (
-        rows.groupBy(*_DAY, days.stretch.alias("stretch"))
-        .agg(in_order.alias("trades"))
-        .select(*_DAY, "stretch", F.col("trades.ts").alias("times"), F.col("trades.price").alias("prices"))
-    )
-    summaries = stretches.select(*_DAY, "stretch", cases("prices").alias("cases"))
-    entries = summaries.repartition(*_DAY).sortWithinPartitions(*_DAY, "stretch").mapInArrow(walk, entry_schema)
-
-    cut = stretches.join(entries, [*_DAY, "stretch"]).withColumn("completions", completions("prices", "entering_end"))
+    cut = entered.withColumn("completions", completions("prices", "entering_end"))
     starts = F.array_prepend(F.transform("completions", lambda end: end + 1), 0)
-    pieces = cut.select(*_DAY, "stretch", F.inline(F.transform(F.array_remove(starts, F.size("prices")), _piece)))
+    return cut.select(*_STRETCH, F.inline(F.transform(F.array_remove(starts, F.size("prices")), _piece)))
+
+
+def range_candles(trades: DataFrame, divisor: float = 200) -> DataFrame:
+    """Cut each symbol's day into candles that end once ``high - low > abs(open) / divisor``, numbered from 1.
+
+    ``is_complete`` is false only for a day's last candle if it never got that far.
+    """
+    if divisor < 2:
+        raise ValueError(f"divisor must be at least 2, not {divisor}")
+    stretches = _stretches(trades)
+    pieces = _pieces(stretches.join(_entries(stretches, divisor), _STRETCH), divisor)
     return pieces.groupBy(*_DAY, "candle_no").agg(
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),

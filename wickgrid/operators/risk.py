@@ -18,7 +18,8 @@ def realized_volatility(candles: DataFrame) -> DataFrame:
     """
     positive = candles.where(F.least(*PRICE_COLUMNS) > 0).withColumn("trade_date", F.col("moment").cast("date"))
     previous = F.lag("close").over(Window.partitionBy("symbol", "trade_date").orderBy("moment"))
-    moves = positive.withColumns({"step": F.log(F.col("close") / previous), "span": F.log(F.col("high") / F.col("low"))})
+    step, span = F.log(F.col("close") / previous), F.log(F.col("high") / F.col("low"))
+    moves = positive.withColumns({"step": step, "span": span})
     return moves.groupBy("symbol", "trade_date").agg(
         F.count("*").alias("n_candles"),
         F.sqrt(F.sum(F.col("step") * F.col("step"))).alias("close_vol"),

@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wickgrid import tuning
 from wickgrid.functions.numbers import floor_div
 from wickgrid.sources.scratch import stage
 
-STRETCH_ROWS = 1 << 16
 BLOCK_ROWS = 256
 # The natural logarithm of the smallest positive double.
 _LOG_UNDERFLOW = -745.0
@@ -43,7 +43,7 @@ def even_cuts(rows: DataFrame, value: Column, n_parts: int) -> list[int]:
 
 
 def cut_evenly(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Series]:
-    """Cut series into stretches of at most ``STRETCH_ROWS`` rows, however their rows crowd together in time.
+    """Cut series into stretches of a bounded number of rows, however their rows crowd together in time.
 
     A day holds only so many candles, but any share of the trades may fall into one second. The rows are therefore
     sorted across the cluster and cut by their rank.
@@ -57,7 +57,7 @@ def as_sorted(rows: DataFrame, keys: Sequence[str] = ()) -> tuple[DataFrame, Ser
     Range bounds come from a sample, so the rows are staged to make all their readers see the same ranks.
     """
     ranked = stage(rows.withColumn("rank", F.monotonically_increasing_id()))
-    return ranked, Series(keys, ["rank"], floor_div(F.col("rank"), STRETCH_ROWS))
+    return ranked, Series(keys, ["rank"], floor_div(F.col("rank"), tuning.STRETCH_ROWS.of(rows)))
 
 
 def _scan_before(
@@ -73,13 +73,13 @@ def _scan_before(
     stretch_key = [*series.keys, "stretch"]
     earlier_stretches = before(Window.partitionBy(*series.keys).orderBy("stretch"))
     earlier_rows = before(Window.partitionBy(*stretch_key).orderBy(*series.order))
-    marked = rows.withColumns({"stretch": series.stretch, **values})
+    # Left to itself, Catalyst adds this filter to one side of the join only, and the sides then share no shuffle.
+    marked = rows.withColumns({"stretch": series.stretch, **values}).where(F.col("stretch").isNotNull())
     summaries = marked.groupBy(*stretch_key).agg(*(aggregate(name).alias(name) for name in values))
-    carried = summaries.select(
-        *stretch_key, F.struct(*(aggregate(name).over(earlier_stretches).alias(name) for name in values)).alias("carried")
-    )
+    of_earlier_stretches = F.struct(*(aggregate(name).over(earlier_stretches).alias(name) for name in values))
+    carried = summaries.select(*stretch_key, of_earlier_stretches.alias("carried"))
     totals = {name: combine(F.col("carried")[name], aggregate(name).over(earlier_rows)) for name in values}
-    return marked.join(carried, stretch_key, "left").withColumns(totals).drop("stretch", "carried")
+    return marked.join(carried, stretch_key).withColumns(totals).drop("stretch", "carried")
 
 
 def sum_before(rows: DataFrame, series: Series, **values: Column) -> DataFrame:
@@ -134,7 +134,8 @@ def decayed_sums(rows: DataFrame, keys: Sequence[str], **terms: tuple[float, Col
     totals = weighted.groupBy(*block_key).agg(F.count("*").alias("n"), *(F.sum(name).alias(name) for name in terms))
     handed_on = totals.where(F.col("n") == BLOCK_ROWS).withColumn("gap", F.explode(F.sequence(F.lit(0), F.lit(reach))))
     arriving = [
-        F.sum(F.col(name) * F.pow(F.lit(decay), F.col("gap") * BLOCK_ROWS)).alias(name) for name, decay in decays.items()
+        F.sum(F.col(name) * F.pow(F.lit(decay), F.col("gap") * BLOCK_ROWS)).alias(name)
+        for name, decay in decays.items()
     ]
     later_block = (F.col("block") + F.col("gap") + 1).alias("block")
     carried = handed_on.groupBy(*keys, later_block).agg(F.struct(*arriving).alias("carried"))

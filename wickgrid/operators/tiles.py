@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickgrid.errors import require_positive
 from wickgrid.functions.numbers import floor_div
 from wickgrid.operators.joins import product_join
 from wickgrid.operators.matrix import Shape
@@ -24,8 +25,7 @@ _CELLS_PER_OUTPUT_BATCH = 1 << 18
 
 def block_size_for(left: Shape, right: Shape, groups: int = 1) -> int:
     """The tile side that cuts the product's smallest dimension into ``groups`` blocks, as far as memory allows."""
-    if groups < 1:
-        raise ValueError(f"groups must be at least 1, not {groups}")
+    require_positive(groups=groups)
     return min(max(min(*left, *right) // groups, 1), MAX_BLOCK_SIZE)
 
 
@@ -76,7 +76,9 @@ def tile_pair_workload(left_tiles: DataFrame, right_tiles: DataFrame, block_size
     return pairs.select("bi", "bk", "bj", *sizes, F.expr(n_terms).cast("long").alias("n_terms"))
 
 
-def _dense_tiles(tiles: pa.ListArray, outer: str, inner: str, block_size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _dense_tiles(
+    tiles: pa.ListArray, outer: str, inner: str, block_size: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each tile as the ``outer`` indices that it uses and a dense array with one row for each of them."""
     cells, offsets = tiles.values, tiles.offsets.to_numpy()
     outers, inners, values = (cells.field(name).to_numpy() for name in (outer, inner, "v"))

@@ -64,6 +64,17 @@ def distinct_trades(rows: DataFrame) -> DataFrame:
     return usable_trades(rows).select(*TRADE_KEY).distinct()
 
 
+def unseen_trades(rows: DataFrame, seen: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each trade that is in ``rows`` but not in ``seen`` once, with any aggregates over its rows.
+
+    One aggregation does this. A distinct and an anti join would shuffle the rows twice, as the key holds a double.
+    """
+    known = seen.select(*TRADE_KEY, F.lit(True).alias("is_seen"))
+    both = usable_trades(rows).unionByName(known, allowMissingColumns=True)
+    trades = both.groupBy(*TRADE_KEY).agg(F.count("is_seen").alias("n_seen"), *aggregates)
+    return trades.where(F.col("n_seen") == 0).drop("n_seen")
+
+
 def sized_trades(rows: DataFrame) -> DataFrame:
     """Each trade with a positive ``volume`` once; ``is_buy`` tells whether any of its rows has the side B."""
     sized = usable_trades(rows).where(F.col("volume") > 0)
@@ -93,8 +104,11 @@ def symbol_matches(pattern: str) -> Column:
 
 def _first_day_from(digits: str) -> Column:
     """Midnight of the first real date whose yyyyMMdd is not below ``digits``, which need not be a date itself."""
-    days = range(1, datetime.date.max.toordinal() + 1)
-    earlier = bisect.bisect_left(days, digits, key=lambda day: datetime.date.fromordinal(day).isoformat().replace("-", ""))
+
+    def digits_of(day: int) -> str:
+        return datetime.date.fromordinal(day).isoformat().replace("-", "")
+
+    earlier = bisect.bisect_left(range(1, datetime.date.max.toordinal() + 1), digits, key=digits_of)
     return F.date_add(F.expr("DATE '0001-01-01'"), earlier).cast("timestamp_ntz")
 
 

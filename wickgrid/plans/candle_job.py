@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-import dataclasses
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession
+import math
+import operator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from dataclasses import fields
+from functools import reduce
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from wickgrid.errors import require_positive
 from wickgrid.functions import ohlc
-from wickgrid.functions.clock import interval_start
-from wickgrid.operators.candles import CandleSettings, build_candles
-from wickgrid.operators.trades import TRADE_KEY, usable_trades
+from wickgrid.functions.clock import MINUTE_MS, interval_start
+from wickgrid.operators.candles import CandleSettings, build_candles, candle_states
+from wickgrid.operators.trades import usable_trades
 from wickgrid.plans.settings import MAX_JOBS, require_pattern
 from wickgrid.session import run_side_by_side
 from wickgrid.sources.candle_files import write_candles, write_candles_by_symbol
@@ -39,6 +44,7 @@ def run_candle_job(
     There are at most ``num_files`` files in all or, with ``by_symbol``, for each symbol. Bad files and lines go to the
     table ``<output_folder>.quarantine``; a ``strict`` run fails on them instead and writes nothing.
     """
+    require_positive(num_files=num_files)
     require_pattern(spark, settings.securities)
     Storage(spark, output_folder).require_absent(output_folder)
     trades = read_trades(spark, trades_folder, quarantine_beside(output_folder, strict))
@@ -46,15 +52,40 @@ def run_candle_job(
     write(build_candles(trades, settings), output_folder, num_files)
 
 
+def _grain_ms(*jobs: CandleSettings) -> int:
+    """The widest candle from which all the jobs' candles can be rolled up and which their filters never cut."""
+    return math.gcd(MINUTE_MS, *(job.width_ms for job in jobs))
+
+
 def candles_per_job(trades: DataFrame, jobs: Mapping[int, CandleSettings]) -> DataFrame:
-    """The candles of several jobs from one scan and one shuffle, each row led by its ``job_id``."""
-    wanted = [
-        F.when(job.keeps(), F.struct(F.lit(job_id).cast("long").alias("job_id"), F.lit(job.width_ms).cast("long").alias("width")))
-        for job_id, job in jobs.items()
-    ]
-    copies = usable_trades(trades).select(*TRADE_KEY, F.inline(F.array(*wanted))).where(F.col("job_id").isNotNull())
-    grouped = copies.groupBy("job_id", "symbol", interval_start(F.col("ts"), F.col("width")).alias("moment"))
-    return grouped.agg(*ohlc.state_of_trades()).select("job_id", "symbol", "moment", *ohlc.prices())
+    """The candles of several jobs from one scan, each row led by its ``job_id``.
+
+    The trades that any job wants are reduced to fine candles first, so only those are copied to each job.
+    """
+    wanted = usable_trades(trades).where(reduce(operator.or_, (job.keeps() for job in jobs.values())))
+    fine = candle_states(wanted, _grain_ms(*jobs.values())).withColumnRenamed("moment", "ts")
+    takers = [F.when(job.keeps(), F.struct(F.lit(job_id), F.lit(job.width_ms))) for job_id, job in jobs.items()]
+    copies = fine.select("*", F.inline(F.array(*takers).cast("array<struct<job_id:bigint,width_ms:bigint>>")))
+    moment = interval_start(F.col("ts"), F.col("width_ms")).alias("moment")
+    states = copies.where(F.col("job_id").isNotNull()).groupBy("job_id", "symbol", moment).agg(*ohlc.merged_state())
+    return states.select("job_id", "symbol", "moment", *ohlc.prices())
+
+
+def _shared_scans(jobs: Mapping[int, CandleSettings]) -> Iterator[dict[int, CandleSettings]]:
+    """Groups of jobs with the same grain, so that one very fine job does not slow the others down."""
+    by_grain = defaultdict(list)
+    for job_id, job in sorted(jobs.items()):
+        by_grain[_grain_ms(job)].append((job_id, job))
+    for alike in by_grain.values():
+        for start in range(0, len(alike), _JOBS_PER_SCAN):
+            yield dict(alike[start : start + _JOBS_PER_SCAN])
+
+
+def _settings_of(spark: SparkSession, job: Row) -> CandleSettings:
+    given = {field.name: job[field.name] for field in fields(CandleSettings) if job[field.name] is not None}
+    settings = CandleSettings(**{"securities": ".*", **given})
+    require_pattern(spark, settings.securities)
+    return settings
 
 
 def run_candle_jobs(trades: DataFrame, jobs: DataFrame, output_root: str) -> DataFrame:
@@ -67,19 +98,18 @@ def run_candle_jobs(trades: DataFrame, jobs: DataFrame, output_root: str) -> Dat
     Storage(spark, output_root).require_absent(output_root)
     accepted, num_files, rejected = {}, {}, []
     for job in collect_at_most(jobs, MAX_JOBS, "candle jobs"):
-        given = {field.name: job[field.name] for field in dataclasses.fields(CandleSettings) if job[field.name] is not None}
+        num_files[job.job_id] = max(job.num_files or 1, 1)
         try:
-            settings = CandleSettings(**given)
-            require_pattern(spark, settings.securities)
+            accepted[job.job_id] = _settings_of(spark, job)
         except ValueError as error:
             rejected.append((job.job_id, str(error)))
-        else:
-            accepted[job.job_id], num_files[job.job_id] = settings, max(job.num_files or 1, 1)
     store(small_table(spark, rejected, "job_id bigint, reason string"), f"{output_root}/rejected")
 
-    candles, in_order = small_table(spark, [], _JOB_CANDLES), sorted(accepted.items())
-    for start in range(0, len(in_order), _JOBS_PER_SCAN):
-        candles = candles.union(stage(candles_per_job(trades, dict(in_order[start : start + _JOBS_PER_SCAN])), "job_id"))
+    def build(group: Mapping[int, CandleSettings]) -> DataFrame:
+        return stage(candles_per_job(trades, group), "job_id")
+
+    built = run_side_by_side(spark, build, _shared_scans(accepted))
+    candles = reduce(DataFrame.union, built, small_table(spark, [], _JOB_CANDLES))
 
     def deliver(job_id: int) -> None:
         write_candles(candles.where(F.col("job_id") == job_id), f"{output_root}/candles/{job_id}", num_files[job_id])

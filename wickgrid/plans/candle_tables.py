@@ -12,17 +12,17 @@ from wickgrid.functions import ohlc
 from wickgrid.functions.clock import FIVE_MINUTES_MS
 from wickgrid.operators.candles import candle_states, candles_of
 from wickgrid.operators.changes import latest_fixes
-from wickgrid.operators.joins import sized_lookup_join
-from wickgrid.operators.trades import TRADE_KEY, TRADE_SCHEMA, distinct_trades, trade_date, usable_trades
+from wickgrid.operators.joins import SizedLookup
+from wickgrid.operators.trades import TRADE_KEY, TRADE_SCHEMA, trade_date, unseen_trades, usable_trades
 from wickgrid.sources.stored_table import StoredTable
 
 _KEY = ["symbol", "moment"]
 _KEY_SCHEMA = "symbol string, moment timestamp_ntz"
 
 
-def dated_table(spark: SparkSession, path: str, values: str) -> StoredTable:
+def dated_table(spark: SparkSession, path: str, values: str, wide_loads: bool = False) -> StoredTable:
     """A table of ``symbol, moment`` and some value columns, split by the date of ``moment``."""
-    return StoredTable(spark, path, f"{_KEY_SCHEMA}, {values}", F.col("moment").cast("date"))
+    return StoredTable(spark, path, f"{_KEY_SCHEMA}, {values}", F.col("moment").cast("date"), wide_loads)
 
 
 class DailyCandleTable:
@@ -42,7 +42,7 @@ class DailyCandleTable:
         load = load_date.isoformat()
         if load not in self._ledger.loads():
             seen = self._ledger.read(self._ledger.partitions_of(usable_trades(trades)))
-            self._ledger.append(load, distinct_trades(trades).join(seen, list(TRADE_KEY), "anti"))
+            self._ledger.append(load, unseen_trades(trades, seen))
 
         touched = self._ledger.partitions(load)
         states = candle_states(self._ledger.read_load(load), self._width_ms, F.count("*").alias("n_trades"))
@@ -90,8 +90,8 @@ class RestatedCandles:
 
     def __init__(self, spark: SparkSession, root: str, width_ms: int = FIVE_MINUTES_MS):
         self._width_ms = width_ms
-        self.table = dated_table(spark, f"{root}/candles", ohlc.PRICES_SCHEMA)
-        self._log = dated_table(spark, f"{root}/restatements", f"outcome string, {ohlc.PRICES_SCHEMA}")
+        self.table = dated_table(spark, f"{root}/candles", ohlc.PRICES_SCHEMA, wide_loads=True)
+        self._log = dated_table(spark, f"{root}/restatements", f"outcome string, {ohlc.PRICES_SCHEMA}", wide_loads=True)
 
     def create(self, trades: DataFrame) -> None:
         """Store the candles of the uncorrected trades."""
@@ -111,7 +111,8 @@ class RestatedCandles:
         return changes
 
     def _differences(self, trades: DataFrame, fixes: DataFrame) -> DataFrame:
-        matched = sized_lookup_join(usable_trades(trades).select(*TRADE_KEY), latest_fixes(fixes), ["deal_id"], "left")
+        lookup = SizedLookup(latest_fixes(fixes), ["deal_id"])
+        matched = lookup.join(usable_trades(trades).select(*TRADE_KEY), "left", repeats_matter=False)
         is_fixed = F.col("fix_id").isNotNull()
         corrected = matched.withColumn("price", F.when(is_fixed, F.col("new_price")).otherwise(F.col("price")))
         states = candle_states(corrected, self._width_ms, F.max(is_fixed).alias("is_touched")).where("is_touched")

@@ -2,31 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickgrid.functions.numbers import floor_div, is_significant
 from wickgrid.operators.changes import apply_updates
-from wickgrid.operators.joins import sized_lookup
+from wickgrid.operators.joins import SizedLookup
 from wickgrid.operators.matrix import CELL_SCHEMA, clean_cells, drop_near_zero
 from wickgrid.operators.product import sparse_product
 from wickgrid.sources.scratch import stage
 from wickgrid.sources.stored_table import StoredTable
 
-_ROWS_PER_BAND = 4096
+_ROWS_PER_BAND = 8192
 _N_PARTITIONS = 256
 
 
-def row_band() -> Column:
-    """The partition of a stored cell. Neighboring rows share one, so a local change rewrites little of the table."""
-    return F.pmod(floor_div(F.col("i"), _ROWS_PER_BAND), F.lit(_N_PARTITIONS))
+def banded_table(spark: SparkSession, path: str, schema: str) -> StoredTable:
+    """A table of cells in which neighboring rows share a partition, so that a local change rewrites little of it."""
+    band = F.pmod(floor_div(F.col("i"), _ROWS_PER_BAND), F.lit(_N_PARTITIONS))
+    return StoredTable(spark, path, schema, band, wide_loads=True)
 
 
 class MatrixTable:
     """Named matrices into which a change log is merged, in any order and any number of times."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, f"matrix string, {CELL_SCHEMA}, issued timestamp_ntz, update_id bigint", row_band())
+        self.table = banded_table(spark, path, f"matrix string, {CELL_SCHEMA}, issued timestamp_ntz, update_id bigint")
 
     def create(self, cells: DataFrame) -> None:
         """Store the starting ``matrix, i, j, v`` cells."""
@@ -45,8 +46,8 @@ class StoredProduct:
     """A product that is refreshed in place when cells of its operands change, and a log of the cells that moved."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = StoredTable(spark, f"{root}/product", CELL_SCHEMA, row_band())
-        self._log = StoredTable(spark, f"{root}/changes", "i bigint, j bigint, old_v double, new_v double", row_band())
+        self.table = banded_table(spark, f"{root}/product", CELL_SCHEMA)
+        self._log = banded_table(spark, f"{root}/changes", "i bigint, j bigint, old_v double, new_v double")
 
     def create(self, left: DataFrame, right: DataFrame) -> None:
         """Store the product of two tables of clean cells."""
@@ -69,12 +70,16 @@ class StoredProduct:
         outcome = F.when(F.col("old_v") == 0, "inserted").when(F.col("new_v") == 0, "deleted").otherwise("updated")
         return changes.where(is_significant(F.col("new_v") - F.col("old_v"))).withColumn("outcome", outcome)
 
-    def _differences(self, left: DataFrame, right: DataFrame, left_changes: DataFrame, right_changes: DataFrame) -> DataFrame:
-        mark_rows = sized_lookup(left_changes.select("i", F.lit(True).alias("row_changed")).distinct(), ["i"], "left")
-        mark_columns = sized_lookup(right_changes.select("j", F.lit(True).alias("column_changed")).distinct(), ["j"], "left")
-        left, right = stage(mark_rows(left.select("i", "j", "v"))), stage(mark_columns(right.select("i", "j", "v")))
-        rows = sparse_product(left.where("row_changed"), right)
-        columns = sparse_product(left.where("row_changed IS NULL"), right.where("column_changed"))
-        new = drop_near_zero(rows.union(columns)).withColumnRenamed("v", "new_v")
-        old = mark_columns(mark_rows(self.table.read())).where("row_changed OR column_changed").selectExpr("i", "j", "v AS old_v")
+    def _differences(
+        self, left: DataFrame, right: DataFrame, left_changes: DataFrame, right_changes: DataFrame
+    ) -> DataFrame:
+        rows = SizedLookup(left_changes.select("i", F.lit(True).alias("row_changed")).distinct(), ["i"])
+        columns = SizedLookup(right_changes.select("j", F.lit(True).alias("column_changed")).distinct(), ["j"])
+        left = stage(rows.join(left.select("i", "j", "v"), "left"))
+        right = stage(columns.join(right.select("i", "j", "v"), "left"))
+        new_rows = sparse_product(left.where("row_changed"), right)
+        new_columns = sparse_product(left.where("row_changed IS NULL"), right.where("column_changed"))
+        new = drop_near_zero(new_rows.union(new_columns)).withColumnRenamed("v", "new_v")
+        marked = columns.join(rows.join(self.table.read(), "left"), "left")
+        old = marked.where("row_changed OR column_changed").selectExpr("i", "j", "v AS old_v")
         return old.join(new, ["i", "j"], "full").fillna(0.0, ["old_v", "new_v"]).where("old_v != new_v")

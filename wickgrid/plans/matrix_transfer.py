@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickgrid.operators.joins import sized_lookup_join
+from wickgrid.operators.joins import SizedLookup
 from wickgrid.operators.matrix import Matrix, clean_cells, drop_near_zero, is_inside
 from wickgrid.sources import matrix_files
 from wickgrid.sources.matrix_files import DEFAULT_FLOAT_FORMAT, LINE_PLACE, TAGGED_CELL
@@ -22,18 +22,20 @@ def ingest_matrix_folders(spark: SparkSession, input_root: str, output_root: str
     """
     Storage(spark, output_root).require_absent(output_root)
     folders = matrix_files.matrix_folders(spark, input_root)
-    lines = matrix_files.judge_cell_lines(matrix_files.read_data_lines(spark, folders))
+    lines = matrix_files.parse_cell_lines(matrix_files.read_data_lines(spark, folders))
     cells, rejects = separate_rejects(lines, [*TAGGED_CELL, *LINE_PLACE], LINE_PLACE)
     shapes = store(matrix_files.read_shapes(spark, folders), f"{output_root}/shapes")
 
     inside = is_inside(F.col("n_rows"), F.col("n_cols"))
     status = F.when(F.col("n_rows").isNull(), "no_shape").when(inside, "ok").otherwise("out_of_range").alias("status")
-    judged = sized_lookup_join(cells, shapes, ["folder"], "left").select(*LINE_PLACE, status, *TAGGED_CELL)
+    checked = SizedLookup(shapes, ["folder"]).join(cells, "left").select(*LINE_PLACE, status, *TAGGED_CELL)
     bad_lines = store(rejects, f"{output_root}/quarantine").select(*LINE_PLACE, F.col("reason").alias("status"))
-    return store(judged, f"{output_root}/cells", "folder").unionByName(bad_lines, allowMissingColumns=True)
+    return store(checked, f"{output_root}/cells", "folder").unionByName(bad_lines, allowMissingColumns=True)
 
 
-def export_matrix(matrix: Matrix, path: str, tag: str, float_format: str = DEFAULT_FLOAT_FORMAT, num_files: int = 1) -> None:
-    """Write a typed matrix as a folder that a strict product job accepts: inside its shape, each cell once, no zeros."""
+def export_matrix(
+    matrix: Matrix, path: str, tag: str, float_format: str = DEFAULT_FLOAT_FORMAT, num_files: int = 1
+) -> None:
+    """Write a typed matrix as a folder that a strict product job accepts: in range, each cell once, no zeros."""
     cells = drop_near_zero(clean_cells(matrix.cells.where(is_inside(*matrix.shape))))
     matrix_files.write_matrix(Matrix(cells, matrix.shape), path, tag, float_format, num_files)

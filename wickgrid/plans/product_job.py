@@ -1,32 +1,26 @@
-"""From matrix folders to the folder of their product: one run, or a whole table of requests."""
+"""From two matrix folders to the folder of their product."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickgrid.errors import require_positive
 from wickgrid.operators.matrix import Matrix, Shape
-from wickgrid.operators.operands import DEFAULT_TAGS, Tags, operand_fault, shape_fault, split_operands
+from wickgrid.operators.operands import DEFAULT_TAGS, Tags, operand_fault, split_operands
 from wickgrid.operators.product import multiply
-from wickgrid.plans.settings import MAX_JOBS, require_float_format
-from wickgrid.session import run_side_by_side
+from wickgrid.plans.settings import require_float_format
 from wickgrid.sources import matrix_files
 from wickgrid.sources.matrix_files import DEFAULT_FLOAT_FORMAT, LINE_PLACE, TAGGED_CELL
 from wickgrid.sources.quarantine import quarantine_beside, quarantine_or_fail, separate_rejects
-from wickgrid.sources.scratch import collect_at_most, small_table, stage
+from wickgrid.sources.scratch import stage
 from wickgrid.sources.storage import Storage
 
-_OUTCOMES = "job_id bigint, status string, n_rows bigint, n_cols bigint, n_cells bigint, abs_sum double"
-
-_log = logging.getLogger(__name__)
-
 
-def _staged_product(tagged: DataFrame, shapes: Sequence[Shape], tags: str, groups: int) -> Matrix:
-    left, right = map(Matrix, split_operands(tagged, tags), shapes)
-    product = multiply(left, right, method="auto", groups=groups)
+def multiply_tagged(tagged: DataFrame, left: Shape, right: Shape, tags: str, groups: int) -> Matrix:
+    """Route tagged cells to their operands and stage the product, by tiles if the operands are dense enough."""
+    left_cells, right_cells = split_operands(tagged, tags)
+    product = multiply(Matrix(left_cells, left), Matrix(right_cells, right), method="auto", groups=groups)
     return Matrix(stage(product.cells), product.shape)
 
 
@@ -47,85 +41,16 @@ def run_product_job(
     table ``<output_folder>.quarantine``; a ``strict`` run fails on them instead and writes nothing.
     """
     result_tag = Tags.parse(tags).result
+    require_positive(groups=groups, num_files=num_files)
     require_float_format(spark, float_format)
     Storage(spark, output_folder).require_absent(output_folder)
     left, right = (matrix_files.read_shape(spark, folder) for folder in (left_folder, right_folder))
-    left.times(right)
+    left.require_conforming(right)
 
-    lines = matrix_files.judge_cell_lines(matrix_files.read_data_lines(spark, [left_folder, right_folder]))
-    judged = lines.withColumn("reason", F.coalesce("reason", operand_fault(left, right, tags)))
-    cells, rejects = separate_rejects(judged, TAGGED_CELL, LINE_PLACE)
+    lines = matrix_files.parse_cell_lines(matrix_files.read_data_lines(spark, [left_folder, right_folder]))
+    parsed = lines.withColumn("reason", F.coalesce("reason", operand_fault(left, right, tags)))
+    cells, rejects = separate_rejects(parsed, TAGGED_CELL, LINE_PLACE)
     quarantine_or_fail(rejects, quarantine_beside(output_folder, strict))
-    product = _staged_product(cells, [left, right], tags, groups)
+    product = multiply_tagged(cells, left, right, tags, groups)
     matrix_files.write_matrix(product, output_folder, result_tag, float_format, num_files)
     return product
-
-
-def _tags_of(request: Row) -> str:
-    return DEFAULT_TAGS if request.tag_letters is None else request.tag_letters
-
-
-def _status(request: Row) -> str:
-    """The first thing wrong with a request that carries the facts of its folders, or ok."""
-    try:
-        tags = Tags.parse(_tags_of(request))
-    except ValueError:
-        return "bad_tags"
-    left, right = (shape and Shape(*shape) for shape in (request.left_shape, request.right_shape))
-    if fault := shape_fault(left, right):
-        return fault
-    return next((fault for fault in ("bad_line", "foreign_tag", "out_of_range") if fault in request.faults), "ok")
-
-
-def _with_folder_facts(requests: DataFrame, shapes: DataFrame, cells: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Add both shapes and the set of ``faults`` in the lines to each request, judged from one summary per folder and tag."""
-    for side in ("left", "right"):
-        shape = F.struct(*Shape._fields).alias(f"{side}_shape")
-        requests = requests.join(shapes.select(F.col("folder").alias(f"{side}_folder"), shape), f"{side}_folder", "left")
-    extents = cells.groupBy("folder", "tag").agg(
-        F.min(F.least("i", "j")).alias("lowest"), F.max("i").alias("last_row"), F.max("j").alias("last_col")
-    )
-    summaries = extents.unionByName(rejects.select("folder", "reason").distinct(), allowMissingColumns=True)
-
-    letters, tag = F.coalesce("tag_letters", F.lit(DEFAULT_TAGS)), F.col("tag")
-    shape = F.when(tag == letters.substr(1, 1), F.col("left_shape")).when(tag == letters.substr(2, 1), F.col("right_shape"))
-    spills = (F.col("lowest") < 0) | (F.col("last_row") >= shape.n_rows) | (F.col("last_col") >= shape.n_cols)
-    fault = F.when(tag.isNull(), F.col("reason")).when(shape.isNull(), "foreign_tag").when(spills, "out_of_range")
-    uses = requests.withColumn("folder", F.explode(F.array("left_folder", "right_folder"))).join(summaries, "folder", "left")
-    return uses.groupBy(*requests.columns).agg(F.collect_set(fault).alias("faults"))
-
-
-def _float_format_of(spark: SparkSession, request: Row) -> str:
-    try:
-        require_float_format(spark, request.float_format or DEFAULT_FLOAT_FORMAT)
-    except ValueError as error:
-        _log.warning("request %s is written with the default format: %s", request.job_id, error)
-        return DEFAULT_FLOAT_FORMAT
-    return request.float_format or DEFAULT_FLOAT_FORMAT
-
-
-def run_product_requests(requests: DataFrame, input_root: str, output_root: str) -> DataFrame:
-    """Run a table of ``job_id, left_folder, right_folder, tag_letters, float_format, n_groups, num_files``.
-
-    The folders lie in ``input_root`` and are parsed once, however many requests name them. Each sound request's product
-    goes to ``output_root/<job_id>``; an unsound one gets its reason as ``status`` and disturbs no other.
-    """
-    spark = requests.sparkSession
-    named = collect_at_most(requests.select("left_folder", "right_folder"), MAX_JOBS, "product requests")
-    folders = [f"{input_root}/{name}" for name in sorted({name for pair in named for name in pair})]
-    lines = matrix_files.judge_cell_lines(matrix_files.read_data_lines(spark, folders))
-    cells, rejects = separate_rejects(lines, [*TAGGED_CELL, "folder"], LINE_PLACE)
-    examined = _with_folder_facts(requests, matrix_files.read_shapes(spark, folders), cells, rejects)
-
-    def run(request: Row) -> tuple:
-        if (status := _status(request)) != "ok":
-            return request.job_id, status, None, None, None, None
-        tagged = cells.where(F.col("folder").isin(request.left_folder, request.right_folder))
-        tags, shapes = _tags_of(request), [Shape(*request.left_shape), Shape(*request.right_shape)]
-        product = _staged_product(tagged, shapes, tags, groups=max(request.n_groups or 1, 1))
-        folder, num_files = f"{output_root}/{request.job_id}", max(request.num_files or 1, 1)
-        matrix_files.write_matrix(product, folder, Tags.parse(tags).result, _float_format_of(spark, request), num_files)
-        n_cells, abs_sum = product.cells.agg(F.count("*"), F.sum(F.abs("v"))).first()
-        return request.job_id, status, *product.shape, n_cells, abs_sum or 0.0
-
-    return small_table(spark, run_side_by_side(spark, run, collect_at_most(examined, MAX_JOBS, "product requests")), _OUTCOMES)

@@ -1,4 +1,4 @@
-"""Checks on job settings that only the JVM can judge, made before any data is read."""
+"""Checks on job settings that only the JVM can make, run before any data is read."""
 
 from __future__ import annotations
 
@@ -18,9 +18,9 @@ def _require_usable(spark: SparkSession, expression: str, setting: str, complain
         raise ValueError(f"{complaint}: {setting!r}") from error
 
 
-def require_pattern(spark: SparkSession, securities: str) -> None:
+def require_pattern(spark: SparkSession, securities: str | None) -> None:
     """Fail unless a symbol pattern, once unquoted, is a Java regular expression."""
-    _require_usable(spark, "regexp_like(text, :setting)", unquote_pattern(securities), "invalid symbol pattern")
+    _require_usable(spark, "regexp_like(text, :setting)", unquote_pattern(securities or ""), "invalid symbol pattern")
 
 
 def require_float_format(spark: SparkSession, float_format: str) -> None:

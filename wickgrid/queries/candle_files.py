@@ -18,6 +18,8 @@ from wickgrid.sources.tables import load_table
 from wickgrid.sources.text_files import read_in_file_order
 
 _LINE_SQL = "concat_ws(',', symbol, moment, open, high, low, close)"
+_BY_SYMBOL_SQL = f"""
+SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY moment) AS position, {_LINE_SQL} AS line"""
 
 CANDLES_FROM_CSV_FILES_SQL = "FROM " + sql.candle_fields(
     sql.candles(300_000, f"{sql.IN_SESSION} AND {sql.IN_DEFAULT_DATES}", sql.FILE_TRADES)
@@ -31,6 +33,11 @@ def candles_from_csv_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return candle_files.read_candle_fields(spark, output)
 
 
+DAY_SESSION_LINES_BY_SYMBOL_SQL = f"{_BY_SYMBOL_SQL} FROM " + sql.candle_fields(
+    sql.candles(300_000, f"hour(ts) >= 10 AND hour(ts) < 18 AND {sql.IN_DEFAULT_DATES}", sql.FILE_TRADES)
+)
+
+
 def candle_files_by_symbol(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The candle job for the day session, delivered in up to two numbered files per symbol."""
     output, settings = new_folder(spark, "candles"), CandleSettings(time_to="1800")
@@ -116,9 +123,7 @@ def write_candles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return candle_files.read_candle_fields(spark, output)
 
 
-WRITE_CANDLES_BY_SYMBOL_SQL = f"""
-SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY moment) AS position, {_LINE_SQL} AS line
-FROM {sql.candle_fields(sql.ARCHIVE)}"""
+WRITE_CANDLES_BY_SYMBOL_SQL = f"{_BY_SYMBOL_SQL} FROM {sql.candle_fields(sql.ARCHIVE)}"
 
 
 def write_candles_by_symbol(spark: SparkSession, sf_dir: str) -> DataFrame:

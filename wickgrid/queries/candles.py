@@ -99,7 +99,7 @@ GROUP BY 1, 2, 3"""
 
 
 def volume_candles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Candles of 500 contracts each, which make liquid and thin instruments comparable."""
+    """Candles with a volume of about 500 each, which make liquid and thin instruments comparable."""
     return activity_candles.volume_candles(inputs.trades(spark, sf_dir), candle_volume=500)
 
 

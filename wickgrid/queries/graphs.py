@@ -47,7 +47,8 @@ pairs AS MATERIALIZED (SELECT i, j FROM edges WHERE i != j UNION SELECT j, i FRO
 closed AS (
     SELECT a.i, count(*) AS n FROM pairs a JOIN pairs b ON a.i = b.i AND a.j < b.j
     JOIN pairs c ON c.i = a.j AND c.j = b.j GROUP BY ALL)
-SELECT i AS node, count(*) AS degree, coalesce(n, 0) AS n_triangles FROM pairs LEFT JOIN closed USING (i) GROUP BY ALL"""
+SELECT i AS node, count(*) AS degree, coalesce(n, 0) AS n_triangles
+FROM pairs LEFT JOIN closed USING (i) GROUP BY ALL"""
 
 
 def triangle_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -86,7 +87,8 @@ def matrix_power_walk(spark: SparkSession, sf_dir: str) -> DataFrame:
 _PAGERANK_STEP_SQL = """SELECT node, 0.85::DOUBLE * coalesce(received, 0) + (0.15::DOUBLE + 0.85::DOUBLE
         * (SELECT coalesce(sum(score), 0) FROM previous ANTI JOIN edges ON node = i)) / count(*) OVER () AS score
     FROM nodes LEFT JOIN (
-        SELECT j AS node, sum(score * share) AS received FROM previous JOIN edges ON node = i GROUP BY j) USING (node)"""
+        SELECT j AS node, sum(score * share) AS received FROM previous JOIN edges ON node = i GROUP BY j
+    ) USING (node)"""
 PAGERANK_SQL = f"""
 WITH {_GRAPH_SQL}, step0 AS (SELECT node, 1 / count(*) OVER () AS score FROM nodes),
 {_repeated(_PAGERANK_STEP_SQL, 20)}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickgrid.functions.text import escape_file_name
 from wickgrid.operators import operands
 from wickgrid.operators.matrix import Matrix, Shape, nonzero_cells
-from wickgrid.plans import matrix_transfer, product_job
+from wickgrid.plans import matrix_transfer, product_job, product_requests
 from wickgrid.queries import inputs
 from wickgrid.queries import sql_parts as sql
 from wickgrid.session import shuffle_width
@@ -19,7 +19,7 @@ from wickgrid.sources.tables import load_table
 from wickgrid.sources.text_files import read_in_file_order
 
 _INSIDE_SQL = "(i >= 0 AND j >= 0 AND i < n_rows AND j < n_cols)"
-_MAIN_CELLS_SQL = f"(FROM {sql.JUDGED_CELL_LINES} WHERE is_cell AND folder IN ('main_a', 'main_b'))"
+_MAIN_CELLS_SQL = f"(FROM {sql.PARSED_CELL_LINES} WHERE is_cell AND folder IN ('main_a', 'main_b'))"
 _HOME_SQL = "CASE tag WHEN 'A' THEN 'main_a' WHEN 'B' THEN 'main_b' END"
 
 MULTIPLY_MATRIX_FOLDERS_SQL = f"""
@@ -43,8 +43,8 @@ WITH jobs AS (
         a.n_rows AS m, a.n_cols AS k, b.n_rows AS k2, b.n_cols AS n
     FROM product_jobs LEFT JOIN matrix_shapes a ON a.matrix = left_folder
     LEFT JOIN matrix_shapes b ON b.matrix = right_folder),
-lines AS MATERIALIZED (FROM jobs LEFT JOIN {sql.JUDGED_CELL_LINES} ON folder IN (left_folder, right_folder)),
-judged AS (
+lines AS MATERIALIZED (FROM jobs LEFT JOIN {sql.PARSED_CELL_LINES} ON folder IN (left_folder, right_folder)),
+checked AS (
     SELECT job_id, m, n, CASE
         WHEN length(tags) != 3 OR len(list_distinct([tags[1], tags[2], tags[3]])) != 3 THEN 'bad_tags'
         WHEN k IS NULL OR k2 IS NULL THEN 'no_shape'
@@ -59,21 +59,22 @@ products AS (
     WHERE a.tag = a.tags[1] AND b.tag = b.tags[2] GROUP BY a.job_id, a.i, b.j HAVING size > 1e-9)
 SELECT job_id, status, if(status = 'ok', m, NULL) AS n_rows, if(status = 'ok', n, NULL) AS n_cols,
     if(status = 'ok', count(size), NULL) AS n_cells, if(status = 'ok', coalesce(sum(size), 0), NULL) AS abs_sum
-FROM judged LEFT JOIN products USING (job_id) GROUP BY job_id, status, m, n"""
+FROM checked LEFT JOIN products USING (job_id) GROUP BY job_id, status, m, n"""
 
 
 def run_product_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run a table of product requests, each with its own tags and format; an invalid one fails alone."""
     on_disk = {name: escape_file_name(F.col(name)) for name in ("left_folder", "right_folder")}
     requests = load_table(spark, sf_dir, "product_jobs").withColumns(on_disk)
-    return product_job.run_product_requests(requests, inputs.matrix_root(spark, sf_dir), new_folder(spark, "products"))
+    root = inputs.matrix_root(spark, sf_dir)
+    return product_requests.run_product_requests(requests, root, new_folder(spark, "products"))
 
 
 INGEST_MATRIX_FOLDERS_SQL = f"""
 SELECT folder, file_name, line_no,
     CASE WHEN NOT is_cell THEN 'bad_line' WHEN matrix IS NULL THEN 'no_shape' WHEN {_INSIDE_SQL} THEN 'ok'
         ELSE 'out_of_range' END AS status, tag, i, j, v
-FROM {sql.JUDGED_CELL_LINES} LEFT JOIN matrix_shapes ON matrix = folder"""
+FROM {sql.PARSED_CELL_LINES} LEFT JOIN matrix_shapes ON matrix = folder"""
 
 
 def ingest_matrix_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,7 +85,8 @@ def ingest_matrix_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 EXPORT_MATRIX_FOLDER_SQL = f"""
 SELECT row_number() OVER (ORDER BY i, j) AS position, {sql.cell_text("A", 6)} AS line
-FROM {sql.CLEAN_CELLS} JOIN matrix_shapes USING (matrix) WHERE matrix = 'sparse_a' AND {_INSIDE_SQL} AND abs(v) > 1e-9"""
+FROM {sql.CLEAN_CELLS} JOIN matrix_shapes USING (matrix)
+WHERE matrix = 'sparse_a' AND {_INSIDE_SQL} AND abs(v) > 1e-9"""
 
 
 def export_matrix_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -126,14 +128,15 @@ def format_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     return matrix_files.format_cells(nonzero_cells(inputs.cells(spark, sf_dir, "dense_b")), tag="B")
 
 
-UNION_OPERANDS_SQL = f"SELECT tag, i, j, v, if(folder = 'main_a', 'left', 'right') AS filed_under FROM {_MAIN_CELLS_SQL}"
+UNION_OPERANDS_SQL = f"""
+SELECT tag, i, j, v, if(folder = 'main_a', 'left', 'right') AS filed_under FROM {_MAIN_CELLS_SQL}"""
 
 
 def union_operands(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cells of both operands' folders as one tagged table, repeats included."""
-    cells = matrix_files.judge_cell_lines(load_table(spark, sf_dir, "matrix_lines")).where(F.col("tag").isNotNull())
-    left, right = (cells.where(F.col("folder") == name).select(*matrix_files.TAGGED_CELL) for name in ("main_a", "main_b"))
-    return operands.union_operands(left, right)
+    cells = matrix_files.parse_cell_lines(load_table(spark, sf_dir, "matrix_lines")).where(F.col("tag").isNotNull())
+    left, right = (cells.where(F.col("folder") == name) for name in ("main_a", "main_b"))
+    return operands.union_operands(left, right).select(*matrix_files.TAGGED_CELL, "filed_under")
 
 
 SPLIT_OPERANDS_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickgrid.functions.numbers import count_below
 from wickgrid.operators.changes import apply_updates
-from wickgrid.operators.joins import sized_lookup_join
+from wickgrid.operators.joins import SizedLookup
 from wickgrid.operators.matrix import nonzero_cells
 from wickgrid.operators.series import even_cuts
 from wickgrid.plans.matrix_tables import MatrixTable, StoredProduct
@@ -41,7 +41,7 @@ def matrix_cell_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge a log of inserts, overwrites and deletes, in several loads and out of time order, into stored matrices."""
     cells, updates = load_table(spark, sf_dir, "matrix_cells"), load_table(spark, sf_dir, "cell_updates")
     table = MatrixTable(spark, new_folder(spark, "matrix-table"))
-    table.create(sized_lookup_join(cells, updates.select("matrix").distinct(), ["matrix"], "semi"))
+    table.create(SizedLookup(updates.select("matrix").distinct(), ["matrix"]).join(cells, "semi"))
     load_no = count_below(even_cuts(updates, F.col("update_id"), _N_LOADS), F.col("update_id"))
     for number in range(_N_LOADS):
         table.load(f"updates {number}", updates.where(load_no == number))

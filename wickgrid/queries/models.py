@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickgrid.models import candle_direction, candle_shapes, completion, range_forecast, svd, tall_matrices
+from wickgrid.models import candle_direction, candle_shapes, completion, least_squares, range_forecast, svd
 from wickgrid.models import volatility_regimes as regimes
+from wickgrid.models.principal_components import fit_principal_components, project_rows
 from wickgrid.operators.matrix import clean_cells, first_column
 from wickgrid.queries import inputs
 from wickgrid.sources.scratch import new_folder, stage, store
@@ -15,14 +16,14 @@ from wickgrid.sources.scratch import new_folder, stage, store
 def least_squares_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit a linear model to a tall matrix and a vector of labels."""
     features, labels = inputs.cells(spark, sf_dir, "tall"), inputs.cells(spark, sf_dir, "target")
-    return tall_matrices.fit_least_squares(clean_cells(features), first_column(labels))
+    return least_squares.fit_least_squares(clean_cells(features), first_column(labels))
 
 
 def principal_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn the three main directions of a tall matrix and project every row onto them."""
     cells = stage(clean_cells(inputs.cells(spark, sf_dir, "tall")))
-    model = store(tall_matrices.fit_principal_components(cells), new_folder(spark, "principal-components"))
-    return tall_matrices.project_rows(cells, model)
+    model = store(fit_principal_components(cells), new_folder(spark, "principal-components"))
+    return project_rows(cells, model)
 
 
 def truncated_svd(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def predict_candle_direction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn from the candles before 2019-11-15 whether the next one will rise, and score all later candles."""
     examples = stage(candle_direction.direction_examples(inputs.archived_candles(spark, sf_dir)))
     is_training = F.expr("moment < TIMESTAMP_NTZ '2019-11-15'")
-    model = store(candle_direction.fit_direction_model(examples.where(is_training)), new_folder(spark, "direction-model"))
+    fitted = candle_direction.fit_direction_model(examples.where(is_training))
+    model = store(fitted, new_folder(spark, "direction-model"))
     return candle_direction.score_directions(examples.where(~is_training), model)
 
 

@@ -180,4 +180,5 @@ FROM names LEFT JOIN cells USING (matrix) LEFT JOIN matrix_shapes USING (matrix)
 
 def matrix_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sum up every stored matrix: unusable and stray cells, size, skew and norms."""
-    return audits.profile_matrices(load_table(spark, sf_dir, "matrix_cells"), load_table(spark, sf_dir, "matrix_shapes"))
+    cells, shapes = load_table(spark, sf_dir, "matrix_cells"), load_table(spark, sf_dir, "matrix_shapes")
+    return audits.profile_matrices(cells, shapes)

@@ -20,7 +20,7 @@ OHLC = f"first(price ORDER BY ts, deal_id, price) AS open, max(price) AS high, m
 IN_SESSION = "hour(ts) >= 10 AND hour(ts) < 23"
 IN_DEFAULT_DATES = "ts >= '1900-01-01' AND ts < '2020-01-01'"
 
-JUDGED_TRADE_LINES = r"""(
+PARSED_TRADE_LINES = r"""(
     WITH headers AS (
         SELECT file_name, [if(name = '#SYMBOL', 'SYMBOL', name) FOR name IN string_split(line, ',')] AS names
         FROM trade_lines WHERE line_no = 1),
@@ -45,18 +45,19 @@ JUDGED_TRADE_LINES = r"""(
             ELSE 'good' END AS verdict
     FROM fields)"""
 
-FILE_TRADES = f"(SELECT symbol, ts, deal_id, price FROM {JUDGED_TRADE_LINES} WHERE verdict = 'good')"
+FILE_TRADES = f"(SELECT symbol, ts, deal_id, price FROM {PARSED_TRADE_LINES} WHERE verdict = 'good')"
 
 CLEAN_CELLS = """(SELECT matrix, i, j, sum(v) AS v FROM matrix_cells
     WHERE i IS NOT NULL AND j IS NOT NULL AND isfinite(v) GROUP BY ALL)"""
 
-LATEST_UPDATES = """(SELECT matrix, i, j, coalesce(v, 0) AS v, update_id FROM cell_updates WHERE v IS NULL OR isfinite(v)
+LATEST_UPDATES = """(SELECT matrix, i, j, coalesce(v, 0) AS v, update_id
+    FROM cell_updates WHERE v IS NULL OR isfinite(v)
     QUALIFY row_number() OVER (PARTITION BY matrix, i, j ORDER BY issued DESC, update_id DESC) = 1)"""
 
 UPDATED_CELLS = f"""(SELECT matrix, i, j, coalesce(u.v, c.v) AS v, update_id
     FROM {CLEAN_CELLS} c FULL JOIN {LATEST_UPDATES} u USING (matrix, i, j))"""
 
-JUDGED_CELL_LINES = r"""(
+PARSED_CELL_LINES = r"""(
     SELECT folder, file_name, line_no, is_cell, if(is_cell, parts[1], NULL) AS tag,
         if(is_cell, try_cast(parts[2] AS BIGINT), NULL) AS i, if(is_cell, try_cast(parts[3] AS BIGINT), NULL) AS j,
         if(is_cell, try_cast(parts[4] AS DOUBLE), NULL) AS v

@@ -112,7 +112,8 @@ LEFT JOIN {sql.TRADES} t ON f.deal_id = t.deal_id AND issued BETWEEN ts AND ts +
 
 def stream_match_fixes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Match the stream of corrections with the stream of trades, exposing corrections that find no recent deal."""
-    fixes, trades = TableFeed.in_order_of(load_table(spark, sf_dir, "trade_fixes"), "issued"), _trade_feed(spark, sf_dir)
+    fixes = TableFeed.in_order_of(load_table(spark, sf_dir, "trade_fixes"), "issued")
+    trades = _trade_feed(spark, sf_dir)
     job = FixMatcher(spark, new_folder(spark, "fix-matches"))
     replay(job, [fixes, trades], job.interleave(fixes.stream, trades.stream))
     return job.read()

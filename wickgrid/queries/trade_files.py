@@ -31,18 +31,18 @@ def ingest_trade_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return TradeIngest(spark, root).read()
 
 
-def _judged_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return trade_files.judge_trade_lines(trade_files.bind_headers(load_table(spark, sf_dir, "trade_lines")))
+def _parsed_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return trade_files.parse_trade_lines(trade_files.bind_headers(load_table(spark, sf_dir, "trade_lines")))
 
 
 QUARANTINE_TRADE_LINES_SQL = f"""
-SELECT file_name, line_no, verdict AS reason, line FROM {sql.JUDGED_TRADE_LINES}
+SELECT file_name, line_no, verdict AS reason, line FROM {sql.PARSED_TRADE_LINES}
 WHERE verdict NOT IN ('good', 'header', 'blank')"""
 
 
 def quarantine_trade_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store every trade line that can't be used, with its place and reason, so that it can be repaired."""
-    rejected = _judged_lines(spark, sf_dir).where("reason IS NOT NULL")
+    rejected = _parsed_lines(spark, sf_dir).where("reason IS NOT NULL")
     return store(rejected.select("file_name", "line_no", "reason", "line"), new_folder(spark, "quarantine"))
 
 
@@ -50,10 +50,10 @@ AUDIT_TRADE_FILES_SQL = f"""
 SELECT file_name, header_ok, count(*) - 1 AS n_lines, count(good_ts) AS n_good, min(good_ts) AS first_ts,
     max(good_ts) AS last_ts, count(*) FILTER (good_ts < previous) AS n_backward
 FROM (SELECT *, lag(good_ts IGNORE NULLS) OVER (PARTITION BY file_name ORDER BY line_no) AS previous
-    FROM (SELECT *, if(verdict = 'good', ts, NULL) AS good_ts FROM {sql.JUDGED_TRADE_LINES}))
+    FROM (SELECT *, if(verdict = 'good', ts, NULL) AS good_ts FROM {sql.PARSED_TRADE_LINES}))
 GROUP BY ALL"""
 
 
 def audit_trade_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check each delivered file: usable header, good lines, time span, and whether it is sorted as promised."""
-    return audits.audit_trade_files(_judged_lines(spark, sf_dir))
+    return audits.audit_trade_files(_parsed_lines(spark, sf_dir))

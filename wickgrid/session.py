@@ -23,7 +23,9 @@ def open_session(name: str = "wickgrid", settings: Mapping[str, str] | None = No
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def run_side_by_side(spark: SparkSession, job: Callable[[Any], Any], items: Iterable[Any], at_once: int = 8) -> list[Any]:
+def run_side_by_side(
+    spark: SparkSession, job: Callable[[Any], Any], items: Iterable[Any], at_once: int = 8
+) -> list[Any]:
     """Submit one independent Spark job per item, several at a time, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(at_once) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickgrid.errors import require_positive
 from wickgrid.functions.clock import epoch_millis, format_moment
 from wickgrid.functions.numbers import count_below
 from wickgrid.functions.ohlc import PRICE_COLUMNS
@@ -40,14 +41,14 @@ def write_candles_by_symbol(candles: DataFrame, path: str, num_files: int = 1) -
     The numbers stand for spans of time with about equally many candles, the same for all symbols. The files are
     spread over all tasks, so a small ``num_files`` does not narrow the job.
     """
-    if num_files < 1:
-        raise ValueError(f"num_files must be at least 1, not {num_files}")
+    require_positive(num_files=num_files)
     if num_files > 1:
         candles = stage(candles)
     time = epoch_millis(F.col("moment"))
     file_no = count_below(even_cuts(candles, time, num_files), time)
-    name = F.format_string("%s-r-%05d", escape_file_name(F.col("symbol")), file_no)
-    write_named_files(candles, path, name, ["moment"], F.concat_ws(",", *_fields()))
+    digits = F.lpad(file_no.cast("string"), max(len(str(num_files)), 5), "0")
+    name = F.concat(escape_file_name(F.col("symbol")), F.lit("-r-"), digits)
+    write_named_files(candles, path, [name], "moment", F.concat_ws(",", *_fields()))
 
 
 def read_candle_fields(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Restore files from tables that archive them line by line, so that the file-based jobs can run on an archive.
 
-One task writes one file, so a very long file is restored as several pieces: ``NAME``, ``NAME+2000000`` and so on,
+One task writes one file, so a very long file is restored as several pieces: ``NAME``, ``NAME+500000`` and so on,
 where the number counts the lines before the piece.
 """
 
@@ -9,43 +9,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickgrid import tuning
 from wickgrid.functions.numbers import floor_div
 from wickgrid.functions.text import escape_file_name, unescape_file_name
 from wickgrid.sources.text_files import write_named_files
 
-LINES_PER_PIECE = 2_000_000
-
 
 def _piece_name(lines_per_piece: int) -> Column:
     lines_before = floor_div(F.col("line_no") - 1, lines_per_piece) * lines_per_piece
-    return F.concat_ws("+", escape_file_name(F.col("file_name")), F.when(lines_before > 0, lines_before.cast("string")))
+    suffix = F.when(lines_before > 0, lines_before.cast("string"))
+    return F.concat_ws("+", escape_file_name(F.col("file_name")), suffix).alias("name")
 
 
-def restore_trade_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def restore_trade_files(lines: DataFrame, folder: str) -> None:
     """Write ``file_name, line_no, line`` rows as a folder of CSV files. Every piece starts with its file's header."""
-    name = _piece_name(lines_per_piece).alias("name")
+    lines_per_piece = tuning.PIECE_LINES.of(lines)
+    name = _piece_name(lines_per_piece)
     line_no = F.col("line_no")
     later_pieces = lines.where((line_no > lines_per_piece) & ((line_no - 1) % lines_per_piece == 0))
     headers = later_pieces.select("file_name", name).join(lines.where(line_no == 1), "file_name").drop("file_name")
     pieces = lines.select(name, "line_no", "line").unionByName(headers)
-    write_named_files(pieces, folder, F.col("name"), ["line_no"], F.col("line"))
+    write_named_files(pieces, folder, [F.col("name")], "line_no", F.col("line"))
 
 
-def restore_matrix_folders(
-    lines: DataFrame, shapes: DataFrame, root: str, lines_per_piece: int = LINES_PER_PIECE
-) -> None:
+def restore_matrix_folders(lines: DataFrame, shapes: DataFrame, root: str) -> None:
     """Write ``folder, file_name, line_no, line`` and ``matrix, n_rows, n_cols`` rows as matrix folders in ``root``."""
-    data = lines.select(
-        F.concat(escape_file_name(F.col("folder")), F.lit("/data/"), _piece_name(lines_per_piece)).alias("name"),
-        "line_no",
-        "line",
-    )
-    sizes = shapes.select(
-        F.concat(escape_file_name(F.col("matrix")), F.lit("/size")).alias("name"),
-        F.lit(1).alias("line_no"),
-        F.concat_ws("\t", "n_rows", "n_cols").alias("line"),
-    )
-    write_named_files(data.unionByName(sizes), root, F.col("name"), ["line_no"], F.col("line"))
+    piece = _piece_name(tuning.PIECE_LINES.of(lines))
+    data = lines.select("folder", F.lit("data").alias("entry"), piece, "line_no", "line")
+    sizes = shapes.select("matrix", F.lit("size"), F.lit("."), F.lit(1), F.concat_ws("\t", "n_rows", "n_cols"))
+    name = [escape_file_name(F.col("folder")), F.col("entry"), F.col("name")]
+    write_named_files(data.union(sizes), root, name, "line_no", F.col("line"))
 
 
 def archived_places(rows: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ _CELL_LINE = rf"\A[^ \t]++[ \t]++{_INDEX}[ \t]++{_INDEX}[ \t]++{_DECIMAL}(?:[ \t
 _SIZE_LINE = r"\A(-?[0-9]+)[ \t]+(-?[0-9]+)(?:[ \t]|\z)"
 
 
-def judge_cell_lines(lines: DataFrame) -> DataFrame:
+def parse_cell_lines(lines: DataFrame) -> DataFrame:
     """Add ``tag, i, j, v`` to the lines that are cells, and the ``reason`` bad_line to the other nonblank ones.
 
     Fields are separated by runs of spaces or tabs, and those after the fourth are ignored.
@@ -63,13 +63,14 @@ def read_shape(spark: SparkSession, folder: str) -> Shape:
     if not Storage(spark, folder).exists(f"{folder}/size"):
         raise ValueError(f"{folder} has no size file")
     shape = spark.read.text(f"{folder}/size").select(*_shape_fields(F.col("value"))).first()
-    if shape is None or None in shape:
+    if shape is None or None in tuple(shape):
         raise ValueError(f"{folder}/size does not start with the numbers of rows and columns")
     return Shape(*shape)
 
 
 def _shape_fields(line: Column) -> list[Column]:
-    return [F.regexp_extract(line, _SIZE_LINE, n + 1).try_cast("long").alias(name) for n, name in enumerate(Shape._fields)]
+    groups = enumerate(Shape._fields, start=1)
+    return [F.regexp_extract(line, _SIZE_LINE, group).try_cast("long").alias(name) for group, name in groups]
 
 
 def matrix_folders(spark: SparkSession, root: str) -> list[str]:
@@ -83,7 +84,7 @@ def read_matrix(spark: SparkSession, path: str, quarantine: str | None = None) -
     Bad lines go to the table at ``quarantine``. Without one the read is strict and fails on them.
     """
     shape = read_shape(spark, path)
-    cells, rejects = separate_rejects(judge_cell_lines(read_data_lines(spark, [path])), TAGGED_CELL, LINE_PLACE)
+    cells, rejects = separate_rejects(parse_cell_lines(read_data_lines(spark, [path])), TAGGED_CELL, LINE_PLACE)
     quarantine_or_fail(rejects, quarantine)
     return Matrix(cells, shape)
 
@@ -93,7 +94,9 @@ def cell_line(tag: str = DEFAULT_RESULT_TAG, float_format: str = DEFAULT_FLOAT_F
     return F.concat_ws("\t", F.lit(tag), "i", "j", F.format_string(float_format, "v")).alias("line")
 
 
-def format_cells(cells: DataFrame, tag: str = DEFAULT_RESULT_TAG, float_format: str = DEFAULT_FLOAT_FORMAT) -> DataFrame:
+def format_cells(
+    cells: DataFrame, tag: str = DEFAULT_RESULT_TAG, float_format: str = DEFAULT_FLOAT_FORMAT
+) -> DataFrame:
     """Render cells as the lines of a data file."""
     return cells.select(cell_line(tag, float_format))
 

@@ -12,14 +12,14 @@ from wickgrid.errors import BadInputError
 from wickgrid.sources.scratch import stage
 
 
-def separate_rejects(judged: DataFrame, values: Sequence[str], place: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def separate_rejects(parsed: DataFrame, values: Sequence[str], place: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split lines by their ``reason`` into the ``values`` of good ones and ``place, reason, line`` of rejected ones.
 
     The text is parsed once, into a staged table that is far smaller than the text because good lines lose theirs.
     """
     rejected = F.col("reason").isNotNull()
     evidence = [F.when(rejected, F.col(name)).alias(name) for name in [*place, "line"] if name not in values]
-    staged = stage(judged.select(*values, "reason", *evidence))
+    staged = stage(parsed.select(*values, "reason", *evidence))
     good = staged.where(~rejected & F.col(values[0]).isNotNull()).select(*values)
     return good, staged.where(rejected).select(*place, "reason", "line")
 

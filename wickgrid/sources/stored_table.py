@@ -22,10 +22,14 @@ _PART = "part"
 
 
 class StoredTable:
-    """Rows of ``schema`` under ``path``, split by ``partition``: an expression giving a non-null date or number."""
+    """Rows of ``schema`` under ``path``, split by ``partition``: an expression giving a non-null date or number.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column):
-        self._spark, self._path, self._schema = spark, path, schema
+    Set ``wide_loads`` if a load spans many partitions. Its rows are then regrouped before the write, because each task
+    would otherwise leave a small file in every partition.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column, wide_loads: bool = False):
+        self._spark, self._path, self._schema, self._wide_loads = spark, path, schema, wide_loads
         self._partition = partition.cast("string")
         self._storage = Storage(spark, path)
         self._loads: dict[str, dict[str, str]] = {}
@@ -76,7 +80,10 @@ class StoredTable:
         if load in self.loads():
             return
         folder = f"data/{uuid.uuid4().hex}"
-        rows.withColumn(_PART, self._partition).write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
+        labelled = rows.withColumn(_PART, self._partition)
+        if self._wide_loads:
+            labelled = labelled.hint("rebalance", _PART)
+        labelled.write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
         names = self._storage.children(f"{self._path}/{folder}")
         written = [name.removeprefix(f"{_PART}=") for name in names if name.startswith(f"{_PART}=")]
         receipt = {"load": load, "folder": folder, "retired": sorted(partitions), "written": written}

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickgrid.functions.text import unescape_file_name
-from wickgrid.operators.joins import sized_lookup_join
+from wickgrid.operators.joins import SizedLookup
 from wickgrid.session import shuffle_width
 from wickgrid.sources.storage import Storage
 
@@ -52,7 +52,7 @@ def number_lines(
     facts = {"file_name": path_part(1), "lines_before": F.sum("n_lines").over(in_order) - F.col("n_lines")}
     if header:
         facts["header"] = header(F.first("first_line").over(in_order))
-    joined = sized_lookup_join(lines, splits.withColumns(facts).drop("first_line"), ["path", "split"], "left")
+    joined = SizedLookup(splits.withColumns(facts).drop("first_line"), ["path", "split"]).join(lines, "left")
 
     offset = F.col("row_id") - F.col("first_id")
     line_no = F.when((offset >= 0) & (offset < F.col("n_lines")), F.col("lines_before") + offset + 1).otherwise(
@@ -82,28 +82,28 @@ def read_in_file_order(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, [folder], series=path_part(2)).select(F.col("line_no").alias("position"), "line")
 
 
-def write_named_files(rows: DataFrame, folder: str, name: Column, order: Sequence[str], line: Column) -> None:
-    """Write each row's ``line`` to the file ``folder/name``, sorted by ``order``. An existing folder is refused.
+def write_named_files(rows: DataFrame, folder: str, name: Sequence[Column], order: str, line: Column) -> None:
+    """Write each row's ``line`` to the file that it names inside a new ``folder``, sorted by the column ``order``.
 
-    ``name`` is a relative path whose parts went through ``escape_file_name``. Spark cannot name its output files, so
-    the tasks write one partition folder per file, and the finished files are then renamed into place.
+    ``name`` lists the parts of a relative path, each of which went through ``escape_file_name``; the last may be a dot
+    for a shorter path. Spark cannot name its output files, so the tasks write one partition folder per file, and the
+    finished files are renamed into place.
     """
     spark = rows.sparkSession
     storage = Storage(spark, folder)
     storage.require_absent(folder)
-    # Spark would escape % and / once more, which could push a folder name past the file system's limit.
-    parent, base = (F.translate(F.regexp_extract(name, r"\A(.*/)?(.*)\z", group), "%/", "@,") for group in (1, 2))
-    labelled = rows.select(F.concat(F.lit(","), parent).alias("parent"), base.alias("base"), *order, line.alias("value"))
-    arranged = labelled.repartition(shuffle_width(spark), "parent", "base").sortWithinPartitions("parent", "base", *order)
+    levels = [f"level{depth}" for depth in range(len(name))]
+    # Spark would escape each % once more, which could push a folder name past the file system's limit.
+    labels = [F.replace(part, F.lit("%"), F.lit("@")).alias(level) for part, level in zip(name, levels)]
+    by_file = rows.select(*labels, order, line.alias("value")).repartition(shuffle_width(spark), *levels)
 
     def target_of(written: str) -> str:
-        parent_folder, base_folder = written.split("/")[-3:-1]
-        relative = parent_folder.removeprefix("parent=") + base_folder.removeprefix("base=")
-        return folder + relative.translate(str.maketrans("@,", "%/"))
+        parts = written.split("/")[-1 - len(levels) : -1]
+        return "/".join([folder, *(part.partition("=")[2].replace("@", "%") for part in parts)]).removesuffix("/.")
 
     with storage.staging_folder(folder) as staging, ThreadPoolExecutor(_RENAME_THREADS) as pool:
-        arranged.select("parent", "base", "value").write.partitionBy("parent", "base").text(staging)
-        sources = storage.files_below(staging, "*/*/part-*")
+        by_file.sortWithinPartitions(*levels, order).drop(order).write.partitionBy(*levels).text(staging)
+        sources = storage.files_below(staging, "*/" * len(levels) + "part-*")
         targets = [target_of(source) for source in sources]
         list(pool.map(storage.make_folder, {posixpath.dirname(target) for target in targets}))
         list(pool.map(storage.move, sources, targets))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wickgrid.functions.clock import parse_moment
 from wickgrid.functions.text import is_blank
-from wickgrid.operators.joins import sized_lookup_join
+from wickgrid.operators.joins import SizedLookup
 from wickgrid.operators.trades import TRADE_KEY
 from wickgrid.sources.quarantine import quarantine_or_fail, separate_rejects
 from wickgrid.sources.text_files import read_lines
@@ -40,10 +40,10 @@ def header_layout(line: Column) -> Column:
 def bind_headers(lines: DataFrame) -> DataFrame:
     """Give each row of a ``file_name, line_no, line`` table the layout of its file's line 1, as ``header``."""
     headers = lines.where(F.col("line_no") == 1).select("file_name", header_layout(F.col("line")).alias("header"))
-    return sized_lookup_join(lines, headers, ["file_name"], "left")
+    return SizedLookup(headers, ["file_name"]).join(lines, "left")
 
 
-def judge_trade_lines(lines: DataFrame) -> DataFrame:
+def parse_trade_lines(lines: DataFrame) -> DataFrame:
     """Parse lines that carry their ``header`` into ``file_name, line_no, line, header_ok, reason`` and a trade.
 
     A good line has a trade and no reason; a rejected one has the first reason that applies and no trade. Blank lines
@@ -81,7 +81,7 @@ def judge_trade_lines(lines: DataFrame) -> DataFrame:
 
 def trades_and_rejects(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse lines that carry their ``header`` once, into trades and ``file_name, line_no, reason, line``."""
-    return separate_rejects(judge_trade_lines(lines), TRADE_KEY, ["file_name", "line_no"])
+    return separate_rejects(parse_trade_lines(lines), TRADE_KEY, ["file_name", "line_no"])
 
 
 def read_trades(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:

@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 from wickgrid.functions import ohlc
 from wickgrid.functions.clock import FIVE_MINUTES_MS, MINUTE_MS, epoch_millis, millis
 from wickgrid.operators.activity_candles import burst_fragments, bursts_of, fuse_within_days
-from wickgrid.operators.candles import CandleSettings, bucket_trades, candle_states, candles_of, merge_states, sliding_states
-from wickgrid.operators.trades import TRADE_KEY, TRADE_SCHEMA, usable_trades
+from wickgrid.operators.candles import (
+    CandleSettings,
+    bucket_trades,
+    candle_states,
+    candles_of,
+    merge_states,
+    sliding_states,
+)
+from wickgrid.operators.trades import TRADE_KEY, usable_trades
 from wickgrid.plans.candle_tables import dated_table
 from wickgrid.sources.scratch import stage
 from wickgrid.sources.stored_table import StoredTable
 from wickgrid.streaming.job import StreamingJob
+from wickgrid.streaming.trades import side_table
 
 
 class LiveCandles(StreamingJob):
@@ -35,7 +43,9 @@ class LiveCandles(StreamingJob):
 class SlidingCandles(StreamingJob):
     """Overlapping candles of ``width_ms`` that start every ``step_ms`` and may cross midnight."""
 
-    def __init__(self, spark: SparkSession, root: str, width_ms: int = 3 * FIVE_MINUTES_MS, step_ms: int = FIVE_MINUTES_MS):
+    def __init__(
+        self, spark: SparkSession, root: str, width_ms: int = 3 * FIVE_MINUTES_MS, step_ms: int = FIVE_MINUTES_MS
+    ):
         super().__init__(spark, root)
         self._width_ms, self._step_ms = width_ms, step_ms
         self.table = dated_table(spark, f"{root}/candles", ohlc.STATE_SCHEMA)
@@ -67,15 +77,15 @@ class BurstCandles(StreamingJob):
 class FinalCandles(StreamingJob):
     """Candles that are published once, ``grace_ms`` after their end, and never revised. Later rows are set aside.
 
-    The stream must come in order of ``received``. A row is late by its own two times. A watermark would instead judge
-    it by the batches before it, so the published prices would depend on how the stream happened to be cut.
+    The stream must come in order of ``received``. A row is late by its own two times. A watermark would instead decide
+    by the batches before it, so the published prices would depend on how the stream happened to be cut.
     """
 
     def __init__(self, spark: SparkSession, root: str, width_ms: int = MINUTE_MS, grace_ms: int = 10 * MINUTE_MS):
         super().__init__(spark, root)
         self._width_ms, self._grace_ms = width_ms, grace_ms
         self.table = dated_table(spark, f"{root}/published", ohlc.PRICES_SCHEMA)
-        self.late = StoredTable(spark, f"{root}/late", f"{TRADE_SCHEMA}, received timestamp_ntz", F.col("received").cast("date"))
+        self.late = side_table(spark, f"{root}/late")
         self._open = dated_table(spark, f"{root}/open", ohlc.STATE_SCHEMA)
 
     def _deadline(self) -> Column:
@@ -93,7 +103,8 @@ class FinalCandles(StreamingJob):
 
     def finish(self) -> None:
         """Publish the candles that are still open, once the input has ended for good."""
-        self._publish(f"end after {len(self._open.loads())} loads", self._open.read(), F.lit(True))
+        if self._open.partitions():
+            self._publish(f"end after {self._open.loads()[-1]}", self._open.read(), F.lit(True))
 
     def _publish(self, load: str, states: DataFrame, is_due: Column) -> None:
         # The open candles change last, so that a replay after a crash starts from the same ones.

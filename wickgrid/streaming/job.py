@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 class StreamingJob(ABC):
-    """A job that keeps everything under ``root``; a new instance on the same root resumes where the last one stopped."""
+    """A job that keeps everything under ``root``; a new instance on the same root carries on from there."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root

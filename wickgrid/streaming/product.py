@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickgrid.operators.matrix import CELL_SCHEMA, drop_near_zero, is_usable_cell, nonzero_cells, sum_partials
 from wickgrid.operators.product import cell_products
-from wickgrid.plans.matrix_tables import row_band
+from wickgrid.plans.matrix_tables import banded_table
 from wickgrid.sources.scratch import stage
-from wickgrid.sources.stored_table import StoredTable
 from wickgrid.streaming.job import StreamingJob
 
 
@@ -18,7 +17,7 @@ class LiveProduct(StreamingJob):
     def __init__(self, spark: SparkSession, root: str, right: DataFrame):
         super().__init__(spark, root)
         self._right = stage(nonzero_cells(right))
-        self.table = StoredTable(spark, f"{root}/product", CELL_SCHEMA, row_band())
+        self.table = banded_table(spark, f"{root}/product", CELL_SCHEMA)
 
     def process(self, batch: DataFrame, load: str) -> None:
         touched = self.table.partitions_of(batch.where(is_usable_cell()))

@@ -17,11 +17,12 @@ _N_PARTITIONS = 8
 
 def _advance(board: DataFrame, new_days: DataFrame) -> DataFrame:
     """Merge daily candle states into board rows. The previous close takes part as a candle of that one trade."""
-    previous = board.where(F.col("previous_trade").isNotNull()).select("symbol", F.col("previous_trade").alias("last_trade"))
+    previous = board.select("symbol", F.col("previous_trade").alias("last_trade")).dropna()
     known = board.drop("previous_trade").unionByName(new_days).unionByName(previous, allowMissingColumns=True)
     days = known.groupBy("symbol", F.col("last_trade.ts").cast("date").alias("day")).agg(*ohlc.merged_state())
     latest_first = Window.partitionBy("symbol").orderBy(F.desc("day"))
-    ranked = days.withColumns({"age": F.row_number().over(latest_first), "previous_trade": F.lead("last_trade").over(latest_first)})
+    age, previous_trade = F.row_number().over(latest_first), F.lead("last_trade").over(latest_first)
+    ranked = days.withColumns({"age": age, "previous_trade": previous_trade})
     return ranked.where(F.col("age") == 1).select(*board.columns)
 
 

@@ -41,7 +41,9 @@ class TableFeed:
             self._storage.move(waiting, f"{self._root}/watched/{batch_no}")
 
 
-def replay(job: StreamingJob, feeds: Sequence[TableFeed], stream: DataFrame | None = None, n_batches: int = N_BATCHES) -> None:
+def replay(
+    job: StreamingJob, feeds: Sequence[TableFeed], stream: DataFrame | None = None, n_batches: int = N_BATCHES
+) -> None:
     """Deliver the feeds batch by batch. The stream is stopped after each batch and resumed from its checkpoint."""
     for batch_no in range(n_batches):
         for feed in feeds:
@@ -49,11 +51,6 @@ def replay(job: StreamingJob, feeds: Sequence[TableFeed], stream: DataFrame | No
         job.catch_up(feeds[0].stream if stream is None else stream)
 
 
-def replay_trades(job: StreamingJob, trades: DataFrame) -> None:
-    """Replay a trade table in the order in which its rows were ``received``."""
-    replay(job, [TableFeed.in_order_of(trades, "received")])
-
-
 def deliver_archived_files(lines: DataFrame, watched: str, n_batches: int = N_BATCHES) -> Iterator[int]:
     """Restore archived trade files and move them into a watched folder, pausing after each batch of whole files."""
     spark = lines.sparkSession

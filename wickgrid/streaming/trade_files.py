@@ -50,7 +50,9 @@ class TradeFileJob(StreamingJob):
 class FileCandles(TradeFileJob):
     """Keeps the candles of all delivered files current."""
 
-    def __init__(self, spark: SparkSession, root: str, settings: CandleSettings = CandleSettings(), strict: bool = False):
+    def __init__(
+        self, spark: SparkSession, root: str, settings: CandleSettings = CandleSettings(), strict: bool = False
+    ):
         super().__init__(spark, root, strict)
         self._candles = LiveCandles(spark, root, settings)
 
@@ -66,7 +68,8 @@ class TradeIngest(TradeFileJob):
 
     def __init__(self, spark: SparkSession, root: str, strict: bool = False):
         super().__init__(spark, root, strict)
-        self.table = StoredTable(spark, f"{root}/trades", f"{TRADE_SCHEMA}, trade_date date, n_lines bigint", F.col("trade_date"))
+        schema = f"{TRADE_SCHEMA}, trade_date date, n_lines bigint"
+        self.table = StoredTable(spark, f"{root}/trades", schema, F.col("trade_date"))
 
     def process_trades(self, trades: DataFrame, load: str) -> None:
         def add_lines(stored: DataFrame, lines: DataFrame) -> DataFrame:

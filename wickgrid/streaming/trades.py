@@ -9,15 +9,29 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickgrid import tuning
 from wickgrid.functions.clock import DAY_MS, millis
-from wickgrid.operators.joins import LOOKUP_ROWS_PER_SLICE, product_join
-from wickgrid.operators.trades import TRADE_KEY, TRADE_SCHEMA, distinct_trades, is_usable, trade_date, usable_trades
+from wickgrid.operators.joins import product_join
+from wickgrid.operators.trades import (
+    TRADE_KEY,
+    TRADE_SCHEMA,
+    distinct_trades,
+    is_usable,
+    trade_date,
+    unseen_trades,
+    usable_trades,
+)
 from wickgrid.sources.stored_table import StoredTable
 from wickgrid.streaming.job import StreamingJob
 
 _FIX = ("fix_id", "deal_id", "kind", "issued")
 
 
+def side_table(spark: SparkSession, path: str) -> StoredTable:
+    """A table for rows of the trade feed that a job sets aside, split by their day of arrival."""
+    return StoredTable(spark, path, f"{TRADE_SCHEMA}, received timestamp_ntz", F.col("received").cast("date"))
+
+
 class DistinctTrades(StreamingJob):
     """Appends each trade once, with when it was ``first_received``, however much later its copies come.
 
@@ -27,15 +41,12 @@ class DistinctTrades(StreamingJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.table = StoredTable(spark, f"{root}/trades", f"{TRADE_SCHEMA}, first_received timestamp_ntz", trade_date())
-        self.unusable = StoredTable(
-            spark, f"{root}/unusable", f"{TRADE_SCHEMA}, received timestamp_ntz", F.col("received").cast("date")
-        )
+        self.unusable = side_table(spark, f"{root}/unusable")
 
     def process(self, batch: DataFrame, load: str) -> None:
         self.unusable.append(load, batch.where(~is_usable()).select(*TRADE_KEY, "received"))
-        usable = usable_trades(batch)
-        arrived = usable.groupBy(*TRADE_KEY).agg(F.min("received").alias("first_received"))
-        self.table.append(load, arrived.join(self.table.read(self.table.partitions_of(usable)), list(TRADE_KEY), "anti"))
+        seen = self.table.read(self.table.partitions_of(usable_trades(batch)))
+        self.table.append(load, unseen_trades(batch, seen, F.min("received").alias("first_received")))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -58,7 +69,8 @@ class FixMatcher(StreamingJob):
         fix_schema = "fix_id bigint, deal_id bigint, kind string, issued timestamp_ntz"
         self._fixes = StoredTable(spark, f"{root}/fixes", fix_schema, F.col("issued").cast("date"))
         self._trades = StoredTable(spark, f"{root}/trades", TRADE_SCHEMA, trade_date())
-        self._matches = StoredTable(spark, f"{root}/matches", f"fix_id bigint, {TRADE_SCHEMA}", trade_date())
+        match_schema = f"fix_id bigint, kind string, {TRADE_SCHEMA}"
+        self._matches = StoredTable(spark, f"{root}/matches", match_schema, trade_date())
 
     @staticmethod
     def interleave(fixes: DataFrame, trades: DataFrame) -> DataFrame:
@@ -76,9 +88,11 @@ class FixMatcher(StreamingJob):
 
     def _match(self, fixes: DataFrame, trades: DataFrame) -> DataFrame:
         in_window = F.col("issued").between(F.col("ts"), F.col("ts") + millis(self._window_ms))
-        return product_join(fixes, trades, ["deal_id"], LOOKUP_ROWS_PER_SLICE).where(in_window).select("fix_id", *TRADE_KEY)
+        same_deal = product_join(fixes, trades, ["deal_id"], tuning.LOOKUP_SLICE_ROWS.of(fixes))
+        return same_deal.where(in_window).select("fix_id", "kind", *TRADE_KEY)
 
     def read(self) -> DataFrame:
         """``fix_id, deal_id, kind`` with each matching trade, or with nulls while a fix has found none."""
-        fixes = self._fixes.read().drop("issued").distinct()
-        return fixes.join(self._matches.read().drop("deal_id").distinct(), "fix_id", "left")
+        fixes, matches = self._fixes.read().drop("issued").distinct(), self._matches.read()
+        unmatched = fixes.join(matches.select("fix_id").distinct(), "fix_id", "anti")
+        return unmatched.unionByName(matches.distinct(), allowMissingColumns=True)
