@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, assert_same_table, plan_of
 from wickgrid.operators import joins, series
+from wickgrid.operators.matrix import transpose
 from wickgrid.operators.prepared_matrix import PreparedMatrix
+from wickgrid.operators.product import cell_products
 from wickgrid.queries import candle_analysis, candles, market, products
 from wickgrid.sources import scratch
 from wickgrid.sources.scratch import small_table
@@ -57,6 +59,13 @@ def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(skewed):
     assert_same_table(joins.product_join(skewed, other, ["key"]).toArrow(), skewed.join(other, "key").toArrow())
 
 
+def test_a_small_input_with_a_large_product_is_not_merged_into_one_task(spark):
+    column = spark.range(3_000).selectExpr("id AS i", "0L AS j", "1D AS v").distinct()
+    terms = cell_products(column, transpose(column.where("i < 2500")))
+    per_task = [count for _, count in terms.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 7_500_000 and max(per_task) < sum(per_task) / 2
+
+
 @pytest.mark.usefixtures("tiny_limits")
 def test_stretches_stay_small_when_all_rows_share_one_instant(spark):
     crowd = spark.range(100).selectExpr("'A' AS symbol", "0 AS ts", "id")

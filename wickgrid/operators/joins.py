@@ -97,10 +97,13 @@ class SizedLookup:
 def product_join(left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_slice: int | None = None) -> DataFrame:
     """The inner join at the heart of a matrix product, where a key may be hot on either side or on both.
 
-    A hot key becomes a grid of left slices by right slices, so its terms are produced by many tasks.
+    A hot key becomes a grid of left slices by right slices, so its terms are produced by many tasks. The number of
+    tasks is fixed here; adaptive execution would merge them by their input, which says nothing about their output.
     """
     rows_per_slice = rows_per_slice or tuning.PRODUCT_SLICE_ROWS.of(left)
     hot_left, hot_right = hot_keys(left, on, rows_per_slice), hot_keys(right, on, rows_per_slice)
     left_grid = onto_slices(into_slices(left, hot_left, on, "left_slice"), hot_right, on, "right_slice")
     right_grid = onto_slices(into_slices(right, hot_right, on, "right_slice"), hot_left, on, "left_slice")
-    return left_grid.join(right_grid, [*on, "left_slice", "right_slice"]).drop("left_slice", "right_slice")
+    square, n_tasks = [*on, "left_slice", "right_slice"], shuffle_width(left.sparkSession)
+    terms = left_grid.repartition(n_tasks, *square).join(right_grid.repartition(n_tasks, *square), square)
+    return terms.drop("left_slice", "right_slice")

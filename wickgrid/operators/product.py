@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wickgrid.functions.numbers import NEAR_ZERO, floor_div
 from wickgrid.operators.joins import lookup_join, product_join
 from wickgrid.operators.matrix import Matrix, Shape, drop_near_zero, nonzero_cells, sum_partials
-from wickgrid.operators.tiles import block_size_for, pair_tiles, tile_matrix, tile_products
+from wickgrid.operators.tiles import block_size_for, combined_tile_products, pair_tiles, tile_matrix, tile_products
 from wickgrid.sources.scratch import stage
 
 # NumPy does a multiplication some hundred times faster than a join emits a term, but a tile pair has a fixed cost.
@@ -33,10 +33,13 @@ def sparse_product(left: DataFrame, right: DataFrame) -> DataFrame:
     return sum_partials(cell_products(left, right))
 
 
+def _tile_pairs(left: DataFrame, right: DataFrame, block_size: int) -> DataFrame:
+    return pair_tiles(tile_matrix(left, block_size), tile_matrix(right, block_size), block_size)
+
+
 def block_partials(left: DataFrame, right: DataFrame, block_size: int) -> DataFrame:
     """The first pass of the block product of clean cells: each inner block's share ``i, j, bk, v`` of each cell."""
-    pairs = pair_tiles(tile_matrix(left, block_size), tile_matrix(right, block_size), block_size)
-    return tile_products(pairs, block_size)
+    return tile_products(_tile_pairs(left, right, block_size), block_size)
 
 
 def fills_tiles(cells: DataFrame, block_size: int) -> bool:
@@ -68,7 +71,9 @@ def multiply(
     if method == "cells":
         partials = cell_products(left_cells, right_cells)
     elif method == "tiles":
-        partials = block_partials(left_cells, right_cells, block_size)
+        # With only two inner blocks there is too little to combine to pay for a further shuffle.
+        products = combined_tile_products if left.shape.n_cols > 2 * block_size else tile_products
+        partials = products(_tile_pairs(left_cells, right_cells, block_size), block_size)
     else:
         raise ValueError(f"method must be 'cells', 'tiles' or 'auto', not {method!r}")
     return Matrix(drop_near_zero(sum_partials(partials), eps), shape)

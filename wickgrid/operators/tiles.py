@@ -6,6 +6,9 @@ Spark cuts the operands into square tiles and pairs them up; NumPy multiplies ea
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,10 @@ from wickgrid.operators.matrix import Shape
 # A full tile of this side is one row of about 10 MB.
 MAX_BLOCK_SIZE = 512
 _CELLS_PER_SLICE = 1 << 18
-_CELLS_PER_OUTPUT_BATCH = 1 << 18
+_VALUES_PER_BATCH = 1 << 17
+_INNER_BLOCKS_PER_RUN = 64
+_CONTRIBUTIONS = "i bigint, j bigint, bk bigint, v double"
+_PACKED_PATCHES = "bi bigint, bj bigint, bk bigint, rows binary, columns binary, values binary"
 
 
 def block_size_for(left: Shape, right: Shape, groups: int = 1) -> int:
@@ -76,43 +82,88 @@ def tile_pair_workload(left_tiles: DataFrame, right_tiles: DataFrame, block_size
     return pairs.select("bi", "bk", "bj", *sizes, F.expr(n_terms).cast("long").alias("n_terms"))
 
 
-def _dense_tiles(
-    tiles: pa.ListArray, outer: str, inner: str, block_size: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+class _Patch(NamedTuple):
+    """A contribution to result tile ``bi, bj``: dense ``values`` at some of its local ``rows`` and ``columns``."""
+
+    bi: int
+    bj: int
+    bk: int
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+
+def _dense_tiles(tiles: pa.ListArray, outer: str, inner: str, block_size: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Each tile as the ``outer`` indices that it uses and a dense array with one row for each of them."""
-    cells, offsets = tiles.values, tiles.offsets.to_numpy()
-    outers, inners, values = (cells.field(name).to_numpy() for name in (outer, inner, "v"))
-    for start, end in zip(offsets[:-1], offsets[1:]):
-        in_use = np.zeros(block_size, dtype=bool)
-        in_use[outers[start:end]] = True
-        used = np.flatnonzero(in_use)
-        dense = np.zeros((len(used), block_size))
-        dense[(np.cumsum(in_use) - 1)[outers[start:end]], inners[start:end]] = values[start:end]
-        yield used, dense
+    for tile in tiles:
+        outers, inners, values = (tile.values.field(name).to_numpy() for name in (outer, inner, "v"))
+        in_use = np.bincount(outers) > 0
+        dense = np.zeros((in_use.sum(), block_size))
+        dense[in_use.cumsum()[outers] - 1, inners] = values
+        yield np.flatnonzero(in_use), dense
+
+
+def _multiplied(pairs: Iterator[pa.RecordBatch], block_size: int) -> Iterator[_Patch]:
+    for batch in pairs:
+        places = zip(*(batch[name].to_pylist() for name in ("bi", "bj", "bk")))
+        lefts = _dense_tiles(batch["left"], "li", "lj", block_size)
+        rights = _dense_tiles(batch["right"], "lj", "li", block_size)
+        for place, (rows, left), (columns, right) in zip(places, lefts, rights):
+            yield _Patch(*place, rows, columns, left @ right.T)
+
+
+def _added(packed: Iterator[pa.RecordBatch], block_size: int) -> Iterator[_Patch]:
+    """Add up each run of packed patches that belong to the same result tile."""
+    records = (record for batch in packed for record in batch.to_pylist())
+    for place, parts in groupby(records, itemgetter("bi", "bj")):
+        total = np.zeros((block_size, block_size))
+        for part in parts:
+            rows, columns = np.frombuffer(part["rows"], np.intp), np.frombuffer(part["columns"], np.intp)
+            total[np.ix_(rows, columns)] += np.frombuffer(part["values"]).reshape(len(rows), len(columns))
+        yield _Patch(*place, 0, np.arange(block_size), np.arange(block_size), total)
+
+
+def _in_chunks(patches: Iterator[_Patch]) -> Iterator[list[_Patch]]:
+    chunk, n_values = [], 0
+    for patch in patches:
+        chunk.append(patch)
+        n_values += patch.values.size
+        if n_values >= _VALUES_PER_BATCH:
+            yield chunk
+            chunk, n_values = [], 0
+    if chunk:
+        yield chunk
+
+
+def _packed(patches: Iterator[_Patch]) -> Iterator[pa.RecordBatch]:
+    for chunk in _in_chunks(patches):
+        records = [(*patch[:3], *(array.tobytes() for array in patch[3:])) for patch in chunk]
+        yield pa.record_batch(list(zip(*records)), names=_Patch._fields)
+
+
+def _as_cells(patches: Iterator[_Patch], block_size: int) -> Iterator[pa.RecordBatch]:
+    def nonzero(patch: _Patch) -> tuple[np.ndarray, ...]:
+        row, column = np.nonzero(patch.values)
+        i, j = patch.bi * block_size + patch.rows[row], patch.bj * block_size + patch.columns[column]
+        return i, j, np.full(len(i), patch.bk), patch.values[row, column]
+
+    for chunk in _in_chunks(patches):
+        yield pa.record_batch(list(map(np.concatenate, zip(*map(nonzero, chunk)))), names=["i", "j", "bk", "v"])
 
 
 def tile_products(pairs: DataFrame, block_size: int) -> DataFrame:
     """Multiply every tile pair, giving inner block ``bk``'s nonzero contributions as ``i, j, bk, v``."""
+    return pairs.mapInArrow(lambda batches: _as_cells(_multiplied(batches, block_size), block_size), _CONTRIBUTIONS)
 
-    def as_batch(products: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        return pa.record_batch([np.concatenate(column) for column in zip(*products)], names=["i", "j", "bk", "v"])
-
-    def multiply_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, n_pending = [], 0
-        for batch in batches:
-            blocks = zip(*(batch[name].to_pylist() for name in ("bi", "bk", "bj")))
-            lefts = _dense_tiles(batch["left"], "li", "lj", block_size)
-            rights = _dense_tiles(batch["right"], "lj", "li", block_size)
-            for (bi, bk, bj), (rows, left), (columns, right) in zip(blocks, lefts, rights):
-                product = left @ right.T
-                row, column = np.nonzero(product)
-                i, j = rows[row] + bi * block_size, columns[column] + bj * block_size
-                pending.append((i, j, np.full(len(i), bk, dtype=np.int64), product[row, column]))
-                n_pending += len(i) + block_size
-                if n_pending >= _CELLS_PER_OUTPUT_BATCH:
-                    yield as_batch(pending)
-                    pending, n_pending = [], 0
-        if pending:
-            yield as_batch(pending)
-
-    return pairs.mapInArrow(multiply_pairs, "i bigint, j bigint, bk bigint, v double")
+
+def combined_tile_products(pairs: DataFrame, block_size: int) -> DataFrame:
+    """Like :func:`tile_products`, but with the contributions of many inner blocks already added, as ``i, j, v``.
+
+    A product is shuffled as one packed row and added by NumPy, which is far cheaper than doing so cell by cell. A task
+    adds only a bounded run of inner blocks per tile, so a long inner dimension with a small result stays parallel.
+    """
+    packed = pairs.mapInArrow(lambda batches: _packed(_multiplied(batches, block_size)), _PACKED_PATCHES)
+    run = floor_div(F.col("bk"), _INNER_BLOCKS_PER_RUN)
+    by_tile = packed.repartition("bi", "bj", run).sortWithinPartitions("bi", "bj")
+    cells = by_tile.mapInArrow(lambda batches: _as_cells(_added(batches, block_size), block_size), _CONTRIBUTIONS)
+    return cells.drop("bk")
