@@ -6,6 +6,8 @@ import argparse
 import dataclasses
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from wickgrid.operators.candles import CandleSettings
 from wickgrid.operators.operands import DEFAULT_TAGS
 from wickgrid.plans.candle_job import run_candle_job
@@ -45,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. Bad settings, bad input under ``--strict`` and an existing output end it with status 1."""
+    """Run one job. Bad settings, missing input, an existing output or, if strict, a bad line give status 1."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     try:
@@ -55,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             run_candle_job(open_session(), settings=settings, **options)
         else:
             run_product_job(open_session(), **options)
-    except (ValueError, FileExistsError) as error:
+    except (ValueError, FileExistsError, AnalysisException) as error:
         parser.exit(1, f"wickgrid: {error}\n")
 
 

@@ -51,3 +51,9 @@ def prices() -> list[Column]:
     """Open, high, low and close of a candle state."""
     sources = ["first_trade.price", "high", "low", "last_trade.price"]
     return [F.col(source).alias(name) for source, name in zip(sources, PRICE_COLUMNS)]
+
+
+def prices_in_order_of(price: str, order: str) -> list[Column]:
+    """Aggregates for open, high, low and close where one column alone orders the rows. These need no local sort."""
+    aggregates = [F.min_by(price, order), F.max(price), F.min(price), F.max_by(price, order)]
+    return [aggregate.alias(name) for aggregate, name in zip(aggregates, PRICE_COLUMNS)]

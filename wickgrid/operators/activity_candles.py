@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickgrid.functions import ohlc
@@ -13,21 +13,21 @@ from wickgrid.operators.series import cut_evenly, sum_before
 from wickgrid.operators.trades import sized_trades, trade_date
 
 
-def _span() -> list[Column]:
-    return [F.col("first_trade.ts").alias("first_ts"), F.col("last_trade.ts").alias("last_ts")]
-
-
 def volume_candles(trades: DataFrame, candle_volume: int) -> DataFrame:
     """Start a new candle each time a symbol's volume of the day passes a multiple of ``candle_volume``.
 
     Trades are never split, so ``candle_no`` starts at 0 and may skip numbers.
     """
     dated = sized_trades(trades).drop("is_buy").withColumn("trade_date", trade_date())
-    rows, days = cut_evenly(dated, ["symbol", "trade_date"], ["ts", "deal_id", "price", "volume"])
+    rows, days = cut_evenly(dated, ["symbol", "trade_date"], ["ts", "deal_id", "price", "volume"], drop=["deal_id"])
     candle_no = floor_div(F.col("volume_before"), candle_volume).alias("candle_no")
     grouped = sum_before(rows, days, volume_before=F.col("volume")).groupBy(*days.keys, candle_no)
-    states = grouped.agg(*ohlc.state_of_trades(), F.sum("volume").alias("volume"))
-    return states.select(*days.keys, "candle_no", *_span(), *ohlc.prices(), "volume")
+    return grouped.agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        *ohlc.prices_in_order_of("price", "rank"),
+        F.sum("volume").alias("volume"),
+    )
 
 
 def burst_fragments(trades: DataFrame, quiet_ms: int = MINUTE_MS) -> DataFrame:
@@ -57,4 +57,4 @@ def bursts_of(daily: DataFrame, quiet_ms: int = MINUTE_MS) -> DataFrame:
     first, last = F.col("first_trade.ts"), F.col("last_trade.ts")
     near_midnight = (first - millis(quiet_ms)).cast("date") != (last + millis(quiet_ms)).cast("date")
     states = daily.where(~near_midnight).unionByName(_fuse(daily.where(near_midnight), quiet_ms, ["symbol"]))
-    return states.select("symbol", *_span(), *ohlc.prices())
+    return states.select("symbol", first.alias("first_ts"), last.alias("last_ts"), *ohlc.prices())

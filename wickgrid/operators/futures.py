@@ -38,17 +38,8 @@ def spread_candles(trades: DataFrame, near: str, far: str, width_ms: int = FIVE_
     known = max_before(rows, days, **{f"{leg}_before": F.col(leg) for leg in expiries})
     near_price, far_price = (F.coalesce(leg, f"{leg}_before")["price"] for leg in expiries)
     spreads = known.select("root", "ts", (near_price - far_price).alias("spread")).where(F.col("spread").isNotNull())
-    return (
-        bucket_trades(spreads, width_ms)
-        .groupBy("root", "moment")
-        .agg(
-            F.min_by("spread", "ts").alias("open"),
-            F.max("spread").alias("high"),
-            F.min("spread").alias("low"),
-            F.max_by("spread", "ts").alias("close"),
-            F.count("*").alias("n_points"),
-        )
-    )
+    intervals = bucket_trades(spreads, width_ms).groupBy("root", "moment")
+    return intervals.agg(*ohlc.prices_in_order_of("spread", "ts"), F.count("*").alias("n_points"))
 
 
 def continuous_candles(trades: DataFrame, width_ms: int = HOUR_MS) -> DataFrame:

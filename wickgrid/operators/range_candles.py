@@ -133,7 +133,7 @@ def _piece(start: Column, number: Column) -> Column:
 def _stretches(trades: DataFrame) -> DataFrame:
     """One row per stretch of a symbol's day, with the ``times`` and ``prices`` of its trades in order."""
     dated = distinct_trades(trades).withColumn("trade_date", trade_date())
-    rows, days = cut_evenly(dated, _DAY, ["ts", "deal_id", "price"])
+    rows, days = cut_evenly(dated, _DAY, ["ts", "deal_id", "price"], drop=["deal_id"])
     in_order = F.sort_array(F.collect_list(F.struct(*days.order, "ts", "price")))
     gathered = rows.groupBy(*_DAY, days.stretch.alias("stretch")).agg(in_order.alias("trades"))
     return gathered.select(*_STRETCH, F.col("trades.ts").alias("times"), F.col("trades.price").alias("prices"))

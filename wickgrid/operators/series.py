@@ -42,13 +42,15 @@ def even_cuts(rows: DataFrame, value: Column, n_parts: int) -> list[int]:
     return (shares and rows.agg(F.percentile_approx(value, shares, 1_000)).first()[0]) or []
 
 
-def cut_evenly(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Series]:
+def cut_evenly(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], drop: Sequence[str] = ()
+) -> tuple[DataFrame, Series]:
     """Cut series into stretches of a bounded number of rows, however their rows crowd together in time.
 
     A day holds only so many candles, but any share of the trades may fall into one second. The rows are therefore
-    sorted across the cluster and cut by their rank.
+    sorted across the cluster and cut by their rank. Columns that serve only the sort can be named in ``drop``.
     """
-    return as_sorted(rows.orderBy(*keys, *order), keys)
+    return as_sorted(rows.orderBy(*keys, *order).drop(*drop), keys)
 
 
 def as_sorted(rows: DataFrame, keys: Sequence[str] = ()) -> tuple[DataFrame, Series]:

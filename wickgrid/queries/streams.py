@@ -94,7 +94,7 @@ def stream_sliding_candles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 STREAM_BURST_CANDLES_SQL = f"""
 SELECT symbol, min(ts) AS first_ts, max(ts) AS last_ts, {sql.OHLC}
-FROM (SELECT *, count(*) FILTER (pause > 60000000) OVER (PARTITION BY symbol ORDER BY ts) AS burst
+FROM (SELECT *, sum(if(pause > 60000000, 1, 0)) OVER (PARTITION BY symbol ORDER BY ts) AS burst
     FROM (SELECT *, epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY symbol ORDER BY ts) AS pause FROM {sql.TRADES}))
 GROUP BY symbol, burst"""
 

@@ -43,7 +43,7 @@ def restore_matrix_folders(lines: DataFrame, shapes: DataFrame, root: str) -> No
 
 def archived_places(rows: DataFrame) -> DataFrame:
     """Translate ``folder, file_name, line_no`` in restored matrix folders back to the archive's names and numbers."""
-    lines_before = F.coalesce(F.regexp_extract("file_name", r"\+([0-9]+)\z", 1).try_cast("long"), F.lit(0))
+    lines_before = F.coalesce(F.split_part("file_name", F.lit("+"), F.lit(2)).try_cast("long"), F.lit(0))
     return rows.withColumns(
         {
             "folder": unescape_file_name(F.col("folder")),

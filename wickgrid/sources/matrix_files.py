@@ -75,7 +75,7 @@ def _shape_fields(line: Column) -> list[Column]:
 
 def matrix_folders(spark: SparkSession, root: str) -> list[str]:
     """The paths of the matrix folders directly inside ``root``."""
-    return [f"{root}/{name}" for name in Storage(spark, root).children(root) if not name.startswith(("_", "."))]
+    return [f"{root}/{name}" for name in Storage(spark, root).children(root)]
 
 
 def read_matrix(spark: SparkSession, path: str, quarantine: str | None = None) -> Matrix:

@@ -21,10 +21,11 @@ class Storage:
         return self._files.exists(self._path(path))
 
     def children(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it doesn't exist."""
+        """The sorted names in a folder, without those that Spark treats as hidden."""
         if not self.exists(folder):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
+            raise FileNotFoundError(f"{folder} does not exist")
+        names = (status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def files_below(self, folder: str, pattern: str) -> list[str]:
         """The full paths inside a folder that match a glob pattern."""

@@ -84,8 +84,7 @@ class StoredTable:
         if self._wide_loads:
             labelled = labelled.hint("rebalance", _PART)
         labelled.write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
-        names = self._storage.children(f"{self._path}/{folder}")
-        written = [name.removeprefix(f"{_PART}=") for name in names if name.startswith(f"{_PART}=")]
+        written = [name.removeprefix(f"{_PART}=") for name in self._storage.children(f"{self._path}/{folder}")]
         receipt = {"load": load, "folder": folder, "retired": sorted(partitions), "written": written}
         self._storage.write_marker(self._next_receipt(), json.dumps(receipt))
 

@@ -87,7 +87,7 @@ def write_named_files(rows: DataFrame, folder: str, name: Sequence[Column], orde
 
     ``name`` lists the parts of a relative path, each of which went through ``escape_file_name``; the last may be a dot
     for a shorter path. Spark cannot name its output files, so the tasks write one partition folder per file, and the
-    finished files are renamed into place.
+    finished files are renamed into place. As usual, a file ``_SUCCESS`` marks the folder complete.
     """
     spark = rows.sparkSession
     storage = Storage(spark, folder)
@@ -102,8 +102,10 @@ def write_named_files(rows: DataFrame, folder: str, name: Sequence[Column], orde
         return "/".join([folder, *(part.partition("=")[2].replace("@", "%") for part in parts)]).removesuffix("/.")
 
     with storage.staging_folder(folder) as staging, ThreadPoolExecutor(_RENAME_THREADS) as pool:
-        by_file.sortWithinPartitions(*levels, order).drop(order).write.partitionBy(*levels).text(staging)
+        in_order = by_file.sortWithinPartitions(*levels, order).drop(order)
+        in_order.write.option("maxRecordsPerFile", 0).partitionBy(*levels).text(staging)
         sources = storage.files_below(staging, "*/" * len(levels) + "part-*")
         targets = [target_of(source) for source in sources]
         list(pool.map(storage.make_folder, {posixpath.dirname(target) for target in targets}))
         list(pool.map(storage.move, sources, targets))
+    storage.write_marker(f"{folder}/_SUCCESS", "")
