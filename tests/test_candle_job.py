@@ -91,7 +91,7 @@ def test_files_by_symbol_are_numbered_in_time_order(spark, trades, tmp_path):
     names = [path.name for path in visible_files(tmp_path / "out")]
     assert names == ["AAH1-r-00000", "AAH1-r-00001", "BBH1-r-00001", "XAAH1-r-00000"]
     assert lines_in(tmp_path / "out") == DAY_SESSION_CANDLES
-    assert not list((tmp_path / "out").glob("_staging*"))
+    assert [path.name for path in (tmp_path / "out").glob("_*")] == ["_SUCCESS"]
 
 
 def test_every_symbol_gets_its_own_safely_named_files(spark, any_tables):
@@ -127,6 +127,13 @@ def test_bad_input_is_quarantined_or_fails_a_strict_run(spark, trades, tmp_path,
     )
 
 
+def test_a_missing_input_is_reported_and_nothing_is_written(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["candles", str(tmp_path / "nowhere"), str(tmp_path / "out")])
+    assert "does not exist" in capsys.readouterr().err
+    assert not list(tmp_path.iterdir())
+
+
 def test_an_existing_output_is_refused_and_left_alone(spark, trades, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["candles", str(trades), str(trades)])
