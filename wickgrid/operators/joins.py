@@ -84,6 +84,10 @@ class SizedLookup:
         self._lookup, size = stage_measuring(lookup, n_bytes=F.sum(row_bytes))
         self._on, self._is_small = list(on), (size["n_bytes"] or 0) <= tuning.BROADCAST_BYTES.of(lookup)
 
+    def hinted(self) -> DataFrame:
+        """The table, marked for broadcast if it is small, for a plain join with rows that have no hot key."""
+        return F.broadcast(self._lookup) if self._is_small else self._lookup
+
     def join(self, rows: DataFrame, how: str = "inner", repeats_matter: bool = True) -> DataFrame:
         """Join rows without shuffling them if the table is small, and by :func:`lookup_join` if it is not.
 

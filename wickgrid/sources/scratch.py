@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-import re
-import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_SETTING = "spark.checkpoint.dir"
+from wickgrid.sources.storage import Storage
+
+# The folder behind each table that ``stage`` made in this process. Nothing else can be released.
+_STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_WORKSPACE: ContextVar[list[DataFrame] | None] = ContextVar("workspace", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a single-machine session may fall back to a temporary one."""
-    configured = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wickgrid-"))
-    return spark.sparkContext.getCheckpointDir()
+    """The cluster's checkpoint folder or, if none is set, a folder in its warehouse. Every executor reaches both."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/wickgrid-scratch").rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -34,12 +34,43 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once into a Parquet table, which later plans can prune and whose true size they know."""
-    return store(rows, new_folder(rows.sparkSession, "stage"), *partition_by)
+    path = new_folder(rows.sparkSession, "stage")
+    staged = store(rows, path, *partition_by)
+    _STAGED[staged] = path
+    if (made := _WORKSPACE.get()) is not None:
+        made.append(staged)
+    return staged
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete staged tables that no plan will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if path := _STAGED.pop(table, None):
+            Storage(table.sparkSession, path).remove_own_folder(path)
+
+
+@contextmanager
+def workspace() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release on exit all tables staged inside, except those passed to the function that this yields."""
+    made: list[DataFrame] = []
+    enclosing, token = _WORKSPACE.get(), _WORKSPACE.set(made)
+
+    def keep(staged: DataFrame) -> DataFrame:
+        made.remove(staged)
+        if enclosing is not None:
+            enclosing.append(staged)
+        return staged
+
+    try:
+        yield keep
+    finally:
+        _WORKSPACE.reset(token)
+        release(*made)
 
 
 def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it. An existing path is refused."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

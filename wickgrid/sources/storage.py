@@ -20,6 +20,10 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and root, so that it means the same on every machine."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def children(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that Spark treats as hidden."""
         if not self.exists(folder):
@@ -63,11 +67,15 @@ class Storage:
             stream.close()
         self.move(draft, path)
 
+    def remove_own_folder(self, path: str) -> None:
+        """Delete a folder whose random name this run chose. It is the only way this library deletes anything."""
+        self._files.delete(self._path(path), True)
+
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
-        """A fresh hidden path inside ``parent``, removed on exit. It is the only thing this library ever deletes."""
+        """A fresh hidden path inside ``parent``, removed on exit."""
         path = f"{parent}/_staging-{uuid.uuid4().hex}"
         try:
             yield path
         finally:
-            self._files.delete(self._path(path), True)
+            self.remove_own_folder(path)

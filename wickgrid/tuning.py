@@ -20,7 +20,7 @@ class Limit:
 
 
 # The largest lookup table that is broadcast, by its measured size as JSON text, which overstates its size in memory.
-BROADCAST_BYTES = Limit("spark.wickgrid.broadcastBytes", 256 << 20)
+BROADCAST_BYTES = Limit("spark.wickgrid.broadcastBytes", 64 << 20)
 # A join key with more rows than this is cut into slices.
 LOOKUP_SLICE_ROWS = Limit("spark.wickgrid.lookupSliceRows", 100_000)
 # The same for the inner index of a product, where two slices meet in a task and give up to a million terms.
