@@ -20,6 +20,8 @@ from wickgrid.sources.scratch import stage_measuring
 # Only this many of the heaviest keys are sliced, which bounds the broadcast. Any other key holds a smaller share of
 # the rows than one in this many.
 MAX_HOT_KEYS = 10_000
+# A broadcast is built in the application's own heap, in several copies, and may take this fraction of it at most.
+_BROADCAST_HEAP_SHARE = 1 / 48
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_slice: int | None = None) -> DataFrame:
@@ -76,17 +78,23 @@ def lookup_join(
     return into_slices(rows, hot, on).join(onto_slices(lookup, hot, on), [*on, "slice"], how).drop("slice")
 
 
+def _broadcast_limit(rows: DataFrame) -> float:
+    heap_bytes = rows.sparkSession._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return min(tuning.BROADCAST_BYTES.of(rows), _BROADCAST_HEAP_SHARE * heap_bytes)
+
+
 class SizedLookup:
     """A lookup table with few rows per key, staged and measured so that a small one can be broadcast."""
 
-    def __init__(self, lookup: DataFrame, on: Sequence[str]):
+    def __init__(self, lookup: DataFrame, on: Sequence[str], **measures: Column):
         row_bytes = F.octet_length(F.to_json(F.struct(*lookup.columns)))
-        self._lookup, size = stage_measuring(lookup, n_bytes=F.sum(row_bytes))
-        self._on, self._is_small = list(on), (size["n_bytes"] or 0) <= tuning.BROADCAST_BYTES.of(lookup)
+        self.table, self.measured = stage_measuring(lookup, n_rows=F.count("*"), n_bytes=F.sum(row_bytes), **measures)
+        self.n_rows, self._on = self.measured["n_rows"], list(on)
+        self._is_small = (self.measured["n_bytes"] or 0) <= _broadcast_limit(lookup)
 
     def hinted(self) -> DataFrame:
         """The table, marked for broadcast if it is small, for a plain join with rows that have no hot key."""
-        return F.broadcast(self._lookup) if self._is_small else self._lookup
+        return F.broadcast(self.table) if self._is_small else self.table
 
     def join(self, rows: DataFrame, how: str = "inner", repeats_matter: bool = True) -> DataFrame:
         """Join rows without shuffling them if the table is small, and by :func:`lookup_join` if it is not.
@@ -94,8 +102,18 @@ class SizedLookup:
         Exact copies would all fall into one slice, so they are dropped before a shuffle unless they matter.
         """
         if self._is_small:
-            return rows.join(F.broadcast(self._lookup), self._on, how)
-        return lookup_join(rows if repeats_matter else rows.distinct(), self._lookup, self._on, how)
+            return rows.join(F.broadcast(self.table), self._on, how)
+        return lookup_join(rows if repeats_matter else rows.distinct(), self.table, self._on, how)
+
+
+def rows_matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose integer ``key`` occurs in a batch.
+
+    The scan skips what lies outside the batch's range of keys. The rest is not shuffled if the keys can be broadcast.
+    """
+    keys = SizedLookup(batch.select(key).distinct(), [key], lowest=F.min(key), highest=F.max(key))
+    in_range = F.col(key).between(F.lit(keys.measured["lowest"]), F.lit(keys.measured["highest"]))
+    return keys.join(stored.where(in_range), "semi")
 
 
 def product_join(left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_slice: int | None = None) -> DataFrame:

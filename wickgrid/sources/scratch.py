@@ -42,10 +42,11 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     return staged
 
 
-def release(*tables: DataFrame) -> None:
-    """Delete staged tables that no plan will read again. Any other DataFrame is left alone."""
+def release(*tables: DataFrame | None) -> None:
+    """Delete staged tables that no plan will read again. Anything else is left alone."""
     for table in tables:
-        if path := _STAGED.pop(table, None):
+        if table in _STAGED:
+            path = _STAGED.pop(table)
             Storage(table.sparkSession, path).remove_own_folder(path)
 
 
