@@ -18,7 +18,7 @@ TINY_LIMITS = {
     tuning.LOOKUP_SLICE_ROWS: 4,
     tuning.PRODUCT_SLICE_ROWS: 3,
     tuning.STRETCH_ROWS: 7,
-    tuning.PIECE_LINES: 40,
+    tuning.CHAIN_BLOCK_ROWS: 100,
     tuning.DENSE_COLUMNS: 1,
 }
 
@@ -126,7 +126,13 @@ def _trade_lines(rng: random.Random) -> list[tuple]:
         rows += [(name, number, line) for number, line in enumerate(lines, start=1)]
     good = "QVXH0,20191224100000000,1.5,1"
     for number, header in enumerate(
-        ["", good, "symbol,moment,price_deal,id_deal", "SYMBOL,#SYMBOL,MOMENT,PRICE_DEAL,ID_DEAL"]
+        [
+            "",
+            good,
+            "symbol,moment,price_deal,id_deal",
+            "SYMBOL,#SYMBOL,MOMENT,PRICE_DEAL,ID_DEAL",
+            "\ufeffSYMBOL,MOMENT,PRICE_DEAL,ID_DEAL",
+        ]
     ):
         rows += [
             (f"bad{number}.csv", 1, header),
@@ -244,7 +250,7 @@ _CANDLE_JOBS = [
 _PRODUCT_JOBS = [
     (1, "_left one", "007", None, None, None, None),
     (2, "007", "_left one", "ABR", "%.1e", 5, 3),
-    (3, "both", "both", "XYZ", "%d", 0, 0),
+    (3, "both", "both", "XYZ", "%+8.2f%%", 1, 1),
     (4, "_left one", "empty", None, None, None, None),
     (5, "_left one", "007", "ABA", None, None, None),
     (6, "_left one", "007", "", None, None, None),
@@ -254,6 +260,10 @@ _PRODUCT_JOBS = [
     (10, "main_a", "main_b", None, None, None, None),
     (11, "both", "spilled", None, None, None, None),
     (12, "_left one", "spilled", None, None, None, None),
+    (13, "both", "both", "XYZ", "%d", None, None),
+    (14, "nowhere", "007", None, None, 0, None),
+    (15, "_left one", "007", None, "%f %f", None, -1),
+    (16, "_left one", "007", "AB", "%d", 0, 0),
 ]
 
 

@@ -79,9 +79,9 @@ def test_command_line_with_quoted_pattern_and_a_width_that_does_not_divide_the_d
     ]
 
 
-def test_compressed_files_and_windows_line_ends_are_read(spark, trades, tmp_path):
+def test_compressed_files_byte_order_marks_and_windows_line_ends_are_read(spark, trades, tmp_path):
     (trades / "b.csv").write_text("SYMBOL,MOMENT,PRICE_DEAL,ID_DEAL\n")
-    (trades / "c.csv.gz").write_bytes(gzip.compress(NARROW_FILE.replace("\n", "\r\n").encode()))
+    (trades / "c.csv.gz").write_bytes(gzip.compress(NARROW_FILE.replace("\n", "\r\n").encode("utf-8-sig")))
     run_candle_job(spark, str(trades), str(tmp_path / "out"), DAY_SESSION, strict=True)
     assert lines_in(tmp_path / "out") == DAY_SESSION_CANDLES
 

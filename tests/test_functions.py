@@ -71,7 +71,14 @@ def test_file_names_are_safe_and_reversible(spark, names):
 
 def test_long_names_are_shortened_but_stay_different(spark):
     first, second = evaluate(spark, "string", ["я" * 200 + "1", "я" * 200 + "2"], escape_file_name)
-    assert first != second and len(first) == len(second) == 200
+    assert first != second and len(first) == len(second) == 240
+
+
+def test_a_name_stays_whole_whenever_it_fits(spark):
+    names = ["я" * 40, "я" * 120, "_/ +%" + "\U0001f600" * 50, "x" * 240]
+    escaped = evaluate(spark, "string", names, escape_file_name)
+    assert escaped[1:] == [names[1], "%5F%2F%20%2B%25" + "\U0001f600" * 50, names[3]]
+    assert evaluate(spark, "string", escaped, unescape_file_name) == names
 
 
 @pytest.mark.parametrize(

@@ -13,6 +13,7 @@ from wickgrid.errors import BadInputError
 from wickgrid.plans.matrix_transfer import ingest_matrix_folders
 from wickgrid.plans.product_job import run_product_job
 from wickgrid.plans.product_requests import run_product_requests
+from wickgrid.sources.line_archive import restore_matrix_folders
 from wickgrid.sources.scratch import small_table
 from wickgrid.sources.tables import SCHEMAS
 
@@ -111,17 +112,18 @@ def test_each_request_is_written_in_its_own_way_and_failures_write_nothing(spark
         (1, "a", "unit", "ABR", "%.5f", 3, 2),
         (2, "a", "zero", None, None, None, None),
         (3, "zero", "a", "BAC", None, 1, 1),
+        (4, "a", "unit", None, "%d", None, None),
+        (5, "a", "unit", None, None, None, 0),
     ]
     outcomes = run_product_requests(
         small_table(spark, requests, SCHEMAS["product_jobs"]), str(tmp_path / "in"), str(tmp_path / "out")
     )
 
-    assert_rows(
-        outcomes.drop("abs_sum"), [(1, "ok", 3, 3, 9), (2, "ok", 3, 2, 0), (3, "shape_mismatch", None, None, None)]
-    )
+    failures = [(*failure, None, None, None) for failure in enumerate(["shape_mismatch", *["bad_setting"] * 2], start=3)]
+    assert_rows(outcomes.drop("abs_sum"), [(1, "ok", 3, 3, 9), (2, "ok", 3, 2, 0), *failures])
     assert contents(tmp_path / "out" / "1") == ("3\t3", lines_of("R", SQUARE, "%.5f"))
     assert contents(tmp_path / "out" / "2") == ("3\t2", [])
-    assert not (tmp_path / "out" / "3").exists()
+    assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["1", "2"]
 
 
 def test_ingest_splits_by_folder_and_keeps_bad_text(spark, tmp_path):
@@ -134,3 +136,15 @@ def test_ingest_splits_by_folder_and_keeps_bad_text(spark, tmp_path):
     assert_rows(
         spark.read.parquet(str(tmp_path / "out" / "quarantine")), [("a", "cells", 2, "bad_line", "made-up junk")]
     )
+
+
+def test_a_very_long_archived_file_keeps_its_name_and_line_numbers_in_the_stored_tables(spark, tmp_path):
+    line = "CASE id WHEN 500005 THEN 'made-up junk' ELSE concat('A ', id, ' 0 1') END AS line"
+    lines = spark.range(1, 500_011).selectExpr("'a b' AS folder", "'f+1' AS file_name", "id AS line_no", line)
+    restore_matrix_folders(lines, small_table(spark, [], SCHEMAS["matrix_shapes"]), str(tmp_path / "in"))
+    assert [path.name for path in (tmp_path / "in").glob("*/data/*")] == ["f%2B1"]
+
+    ingest_matrix_folders(spark, str(tmp_path / "in"), str(tmp_path / "out"), escaped_names=True)
+    cells, quarantine = (spark.read.parquet(str(tmp_path / "out" / name)) for name in ("cells", "quarantine"))
+    assert_rows(cells.where("line_no = i").groupBy("folder", "file_name").count(), [("a b", "f+1", 500_009)])
+    assert_rows(quarantine, [("a b", "f+1", 500_005, "bad_line", "made-up junk")])

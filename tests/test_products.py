@@ -7,10 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.comparison import as_cells, assert_rows, assert_same_table
+from wickgrid.errors import BadInputError
 from wickgrid.operators import operands
 from wickgrid.operators.matrix import CELL_SCHEMA, Matrix, Shape
 from wickgrid.operators.product import fills_tiles, multiply, multiply_chain
 from wickgrid.operators.tiles import MAX_BLOCK_SIZE, block_size_for
+from wickgrid.plans.operand_checks import audit_operands, route_operands
 from wickgrid.sources.scratch import small_table
 
 
@@ -62,10 +64,24 @@ def test_a_foreign_tag_fails_the_split(spark):
         operands.split_operands(tagged)[0].collect()
 
 
-def test_the_audit_warns_of_an_unknown_shape_and_still_reports(spark, caplog):
+def test_foreign_cells_are_quarantined_or_fail_a_strict_split(spark, tmp_path):
+    tagged = small_table(spark, [("A", 0, 0, 1.0), ("Z", 0, 1, 2.0), ("B", 1, 1, 3.0)], f"tag string, {CELL_SCHEMA}")
+    left, right = route_operands(tagged, str(tmp_path))
+    assert (left.collect(), right.collect()) == ([(0, 0, 1.0)], [(1, 1, 3.0)])
+    assert_rows(spark.read.parquet(str(tmp_path)).drop("run"), [("Z", 0, 1, 2.0, "foreign_tag")])
+    with pytest.raises(BadInputError, match="foreign_tag"):
+        route_operands(tagged, None)
+
+
+@pytest.mark.parametrize(("right", "status"), [(Shape(3, 2), "ok"), (Shape(7, 2), "shape_mismatch"), (None, "no_shape")])
+def test_the_audit_stores_its_verdict_on_the_shapes_and_still_reports(spark, tmp_path, right, status):
     left = small_table(
         spark, [("A", 0, 0, 1.0)] * 3 + [("A", 5, 0, 1.0), ("B", 0, 0, 1.0)], f"tag string, {CELL_SCHEMA}"
     )
-    report = operands.validate_operands(operands.union_operands(left, left.limit(0)), Shape(2, 2), None)
-    assert_rows(report, [("A", 4, 1, 0, 1), ("B", 1, 0, 1, None)])
-    assert "no_shape" in caplog.text
+    tagged = operands.union_operands(left, left.limit(0))
+    report = audit_operands(tagged, Shape(2, 3), right, str(tmp_path), strict=status == "ok")
+    assert_rows(report, [("A", 4, 1, 0, 1), ("B", 1, 0, 1, right and 0)])
+    assert spark.read.parquet(str(tmp_path / "shapes")).collect() == [(status, (2, 3), right)]
+    if status != "ok":
+        with pytest.raises(BadInputError, match=status):
+            audit_operands(tagged, Shape(2, 3), right, str(tmp_path / "strict"), strict=True)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from datetime import datetime, timedelta
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -17,6 +19,7 @@ from wickgrid.operators.prepared_matrix import PreparedMatrix
 from wickgrid.operators.product import cell_products
 from wickgrid.queries import candle_analysis, candles, market, products
 from wickgrid.sources import scratch
+from wickgrid.sources.ordered_files import write_sorted_files
 from wickgrid.sources.scratch import small_table
 from wickgrid.sources.text_files import read_lines
 
@@ -148,11 +151,30 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in scratch.stage(spark.range(3)).inputFiles())
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_falls_back_to_a_local_folder(master):
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(cluster)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]", "local[2]"])
+def test_without_a_checkpoint_folder_the_warehouse_is_used_and_never_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs://cluster/warehouse"}, sparkContext=context)
+    assert scratch.shared_folder(session).startswith("hdfs://cluster/warehouse/")
+
+
+def test_only_tables_that_were_staged_and_not_kept_are_deleted(spark, tmp_path):
+    with scratch.workspace() as keep:
+        stored = scratch.store(spark.range(3), str(tmp_path / "mine"))
+        with scratch.workspace() as keep_inside:
+            tables = [stored, keep_inside(scratch.stage(stored)), scratch.stage(stored)]
+        tables.append(keep(scratch.stage(tables[1])))
+        scratch.release(stored, None)
+    files = [Path(urlparse(table.inputFiles()[0]).path) for table in tables]
+    assert [file.exists() for file in files] == [True, False, False, True]
+
+
+def test_one_file_is_sorted_and_formatted_by_many_tasks(spark, tmp_path):
+    rows = spark.range(50_000).selectExpr("xxhash64(id) AS key")
+    write_sorted_files(rows, str(tmp_path / "out"), ["key"], F.concat_ws(",", "key", F.spark_partition_id()), 1)
+    (file,) = (tmp_path / "out").glob("part-*")
+    keys, tasks = zip(*(map(int, line.split(",")) for line in file.read_text().splitlines()))
+    assert list(keys) == sorted(key for (key,) in rows.collect()) and len(set(tasks)) == 8
 
 
 def test_fetching_too_many_rows_fails_instead_of_truncating(spark):

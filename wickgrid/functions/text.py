@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # File systems allow 255 bytes per name; this leaves room for suffixes and checksum files.
-_LONGEST_NAME = 200
+_LONGEST_NAME = 240
 
 # Endings by which Spark takes a file for compressed or half copied.
 _TELLING_ENDING = r"\.(?=(?i:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd|_COPYING_)\z)"
@@ -31,20 +31,26 @@ def matches_whole(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern}{closing})\z")
 
 
+def _made_safe(url_encoded: Column) -> Column:
+    for unsafe, code in [(r"\+", "%20"), (r"\*", "%2A"), (r"\A_", "%5F"), (r"\A\.", "%2E"), (_TELLING_ENDING, "%2E")]:
+        url_encoded = F.regexp_replace(url_encoded, unsafe, code)
+    return url_encoded
+
+
 def escape_file_name(name: Column) -> Column:
     """Percent-encode any text into a name that is safe everywhere and that Spark neither hides nor decompresses.
 
-    Different texts give different names. A text too long for a name keeps its start and ends in a digest.
+    Different texts give different names. Where the ASCII spelling would be too long, characters beyond ASCII stay as
+    they are. Only a text that does not fit even then keeps its start and ends in a digest.
     """
-    escaped = F.url_encode(name)
-    for unsafe, code in [(r"\+", "%20"), (r"\*", "%2A"), (r"\A_", "%5F"), (r"\A\.", "%2E"), (_TELLING_ENDING, "%2E")]:
-        escaped = F.regexp_replace(escaped, unsafe, code)
-    shortened = F.concat(escaped.substr(1, _LONGEST_NAME - 65), F.lit("~"), F.sha2(name, 256))
+    in_ascii = _made_safe(F.url_encode(name))
+    in_unicode = F.url_decode(F.regexp_replace(in_ascii, "%(?=[0-7])", "%25"))
     return (
         F.when((F.octet_length(name) <= _LONGEST_NAME) & name.rlike(_PLAIN_NAME), name)
         .when(name == "", "~")
-        .when(F.length(escaped) > _LONGEST_NAME, shortened)
-        .otherwise(escaped)
+        .when(F.length(in_ascii) <= _LONGEST_NAME, in_ascii)
+        .when(F.octet_length(in_unicode) <= _LONGEST_NAME, in_unicode)
+        .otherwise(F.concat(in_ascii.substr(1, _LONGEST_NAME - 65), F.lit("~"), F.sha2(name, 256)))
     )
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +12,6 @@ from wickgrid.operators.matrix import Shape, is_inside
 # The tags of the left operand, the right operand and the result.
 DEFAULT_TAGS = "ABC"
 
-_log = logging.getLogger(__name__)
-
 
 class Tags(NamedTuple):
     """The characters that mark left, right and result cells."""
@@ -63,11 +60,8 @@ def validate_operands(
 ) -> DataFrame:
     """Audit the output of :func:`union_operands`: ``tag, n_cells, n_duplicate, n_misfiled, n_out_of_range``.
 
-    The last two are null for a foreign tag, and the last also for an operand whose shape is unknown. Shapes that are
-    unknown or don't conform are logged rather than raised, because an audit should still report on the cells.
+    The last two are null for a foreign tag, and the last also for an operand whose shape is unknown.
     """
-    if fault := shape_fault(left, right):
-        _log.warning("the operands cannot be multiplied (%s): %s and %s", fault, left, right)
     left_tag, right_tag, _ = Tags.parse(tags)
     tag = F.col("tag")
     home = F.when(tag == left_tag, "left").when(tag == right_tag, "right")

@@ -47,7 +47,7 @@ def run_candle_job(
     require_positive(num_files=num_files)
     require_pattern(spark, settings.securities)
     Storage(spark, output_folder).require_absent(output_folder)
-    trades = read_trades(spark, trades_folder, quarantine_beside(output_folder, strict))
+    trades = read_trades(spark, trades_folder, quarantine_beside(output_folder, strict), settings.keeps())
     write = write_candles_by_symbol if by_symbol else write_candles
     write(build_candles(trades, settings), output_folder, num_files)
 

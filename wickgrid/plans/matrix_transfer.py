@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickgrid.functions.text import unescape_file_name
 from wickgrid.operators.joins import SizedLookup
 from wickgrid.operators.matrix import Matrix, clean_cells, drop_near_zero, is_inside
 from wickgrid.sources import matrix_files
@@ -14,23 +15,32 @@ from wickgrid.sources.scratch import store
 from wickgrid.sources.storage import Storage
 
 
-def ingest_matrix_folders(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
+def ingest_matrix_folders(
+    spark: SparkSession, input_root: str, output_root: str, escaped_names: bool = False
+) -> DataFrame:
     """Load every matrix folder in ``input_root`` into the new tables ``cells``, ``shapes`` and ``quarantine``.
 
     ``cells`` is split by folder and keeps each cell's place, tag and ``status``: ok, out_of_range or no_shape. Returns
-    those cells together with the places of the quarantined lines, whose status is bad_line.
+    those cells together with the places of the quarantined lines, whose status is bad_line. Set
+    ``escaped_names`` for folders restored from an archive, so that the tables get the archive's own names.
     """
+
+    def as_named(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.withColumns({name: unescape_file_name(F.col(name)) for name in columns if escaped_names})
+
     Storage(spark, output_root).require_absent(output_root)
     folders = matrix_files.matrix_folders(spark, input_root)
-    lines = matrix_files.parse_cell_lines(matrix_files.read_data_lines(spark, folders))
+    lines = matrix_files.parse_cell_lines(as_named(matrix_files.read_data_lines(spark, folders), "folder", "file_name"))
     cells, rejects = separate_rejects(lines, [*TAGGED_CELL, *LINE_PLACE], LINE_PLACE)
-    shapes = store(matrix_files.read_shapes(spark, folders), f"{output_root}/shapes")
+    shapes = store(as_named(matrix_files.read_shapes(spark, folders), "folder"), f"{output_root}/shapes")
 
     inside = is_inside(F.col("n_rows"), F.col("n_cols"))
     status = F.when(F.col("n_rows").isNull(), "no_shape").when(inside, "ok").otherwise("out_of_range").alias("status")
     checked = SizedLookup(shapes, ["folder"]).join(cells, "left").select(*LINE_PLACE, status, *TAGGED_CELL)
     bad_lines = store(rejects, f"{output_root}/quarantine").select(*LINE_PLACE, F.col("reason").alias("status"))
-    return store(checked, f"{output_root}/cells", "folder").unionByName(bad_lines, allowMissingColumns=True)
+    # Spark reads an empty partition value back as null.
+    stored = store(checked, f"{output_root}/cells", "folder").fillna({"folder": ""})
+    return stored.unionByName(bad_lines, allowMissingColumns=True)
 
 
 def export_matrix(

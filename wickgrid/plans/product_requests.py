@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +17,6 @@ from wickgrid.sources.scratch import collect_at_most, small_table
 
 _OUTCOMES = "job_id bigint, status string, n_rows bigint, n_cols bigint, n_cells bigint, abs_sum double"
 
-_log = logging.getLogger(__name__)
-
 
 def _folder_summaries(cells: DataFrame, rejects: DataFrame) -> DataFrame:
     """The range of indices under each tag of each folder, and a row without a tag for a folder with bad lines."""
@@ -30,7 +26,7 @@ def _folder_summaries(cells: DataFrame, rejects: DataFrame) -> DataFrame:
     return extents.unionByName(rejects.select("folder", "reason").distinct(), allowMissingColumns=True)
 
 
-def _with_status(requests: DataFrame, shapes: DataFrame, summaries: DataFrame) -> DataFrame:
+def _with_status(requests: DataFrame, shapes: DataFrame, summaries: DataFrame, bad_formats: list[str]) -> DataFrame:
     """Give each request its ``left_shape``, ``right_shape`` and ``status``: the first thing wrong with it, or ok."""
     for side in ("left", "right"):
         declared = shapes.select("folder", F.struct(*Shape._fields)).toDF(f"{side}_folder", f"{side}_shape")
@@ -43,6 +39,7 @@ def _with_status(requests: DataFrame, shapes: DataFrame, summaries: DataFrame) -
     spills = (F.col("lowest") < 0) | (F.col("last_row") >= shape.n_rows) | (F.col("last_col") >= shape.n_cols)
     status = (
         F.when((F.length(letters) != 3) | (n_different != 3), "bad_tags")
+        .when((F.least("n_groups", "num_files") < 1) | F.col("float_format").isin(bad_formats), "bad_setting")
         .when(left.isNull() | right.isNull(), "no_shape")
         .when(left.n_cols != right.n_rows, "shape_mismatch")
         .when(F.bool_or(F.col("reason").isNotNull()), "bad_line")
@@ -54,13 +51,12 @@ def _with_status(requests: DataFrame, shapes: DataFrame, summaries: DataFrame) -
     return uses.join(summaries, "folder", "left").groupBy(*requests.columns).agg(status.alias("status"))
 
 
-def _float_format_of(spark: SparkSession, request: Row) -> str:
+def _is_bad_format(spark: SparkSession, float_format: str) -> bool:
     try:
-        require_float_format(spark, request.float_format)
-    except ValueError as error:
-        _log.warning("request %s is written with the default format: %s", request.job_id, error)
-        return DEFAULT_FLOAT_FORMAT
-    return request.float_format
+        require_float_format(spark, float_format)
+    except ValueError:
+        return True
+    return False
 
 
 def _outcome(request: Row, cells: DataFrame, output_root: str) -> tuple:
@@ -69,14 +65,9 @@ def _outcome(request: Row, cells: DataFrame, output_root: str) -> tuple:
         return request.job_id, request.status, None, None, None, None
     tagged = cells.where(F.col("folder").isin(request.left_folder, request.right_folder))
     left, right = Shape(*request.left_shape), Shape(*request.right_shape)
-    product = multiply_tagged(tagged, left, right, request.tag_letters, groups=max(request.n_groups, 1))
-    matrix_files.write_matrix(
-        product,
-        f"{output_root}/{request.job_id}",
-        Tags.parse(request.tag_letters).result,
-        _float_format_of(cells.sparkSession, request),
-        max(request.num_files, 1),
-    )
+    product = multiply_tagged(tagged, left, right, request.tag_letters, request.n_groups)
+    folder, tag = f"{output_root}/{request.job_id}", Tags.parse(request.tag_letters).result
+    matrix_files.write_matrix(product, folder, tag, request.float_format, request.num_files)
     n_cells, abs_sum = product.cells.agg(F.count("*"), F.sum(F.abs("v"))).first()
     return request.job_id, request.status, *product.shape, n_cells, abs_sum or 0.0
 
@@ -89,13 +80,16 @@ def run_product_requests(requests: DataFrame, input_root: str, output_root: str)
     """
     spark = requests.sparkSession
     defaults = {"tag_letters": DEFAULT_TAGS, "float_format": DEFAULT_FLOAT_FORMAT, "n_groups": 1, "num_files": 1}
-    named = collect_at_most(requests.select("left_folder", "right_folder"), MAX_JOBS, "product requests")
-    folders = [f"{input_root}/{name}" for name in sorted({name for pair in named for name in pair})]
+    requests = requests.fillna(defaults)
+    named = collect_at_most(requests, MAX_JOBS, "product requests")
+    names = {name for request in named for name in (request.left_folder, request.right_folder)}
+    folders = [f"{input_root}/{name}" for name in sorted(names)]
+    bad_formats = [text for text in {request.float_format for request in named} if _is_bad_format(spark, text)]
 
     lines = matrix_files.parse_cell_lines(matrix_files.read_data_lines(spark, folders))
     cells, rejects = separate_rejects(lines, [*TAGGED_CELL, "folder"], LINE_PLACE)
     shapes = matrix_files.read_shapes(spark, folders)
-    checked = _with_status(requests.fillna(defaults), shapes, _folder_summaries(cells, rejects))
+    checked = _with_status(requests, shapes, _folder_summaries(cells, rejects), bad_formats)
     listed = collect_at_most(checked, MAX_JOBS, "product requests")
     outcomes = run_side_by_side(spark, lambda request: _outcome(request, cells, output_root), listed)
     return small_table(spark, outcomes, _OUTCOMES)

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from wickgrid.functions.text import escape_file_name
 from wickgrid.operators import operands
 from wickgrid.operators.matrix import Matrix, Shape, nonzero_cells
-from wickgrid.plans import matrix_transfer, product_job, product_requests
+from wickgrid.plans import matrix_transfer, operand_checks, product_job, product_requests
 from wickgrid.queries import inputs
 from wickgrid.queries import sql_parts as sql
 from wickgrid.session import shuffle_width
 from wickgrid.sources import matrix_files
-from wickgrid.sources.line_archive import archived_places
 from wickgrid.sources.scratch import new_folder
 from wickgrid.sources.tables import load_table
 from wickgrid.sources.text_files import read_in_file_order
@@ -40,20 +39,24 @@ def multiply_matrix_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
 RUN_PRODUCT_REQUESTS_SQL = f"""
 WITH jobs AS (
     SELECT job_id, left_folder, right_folder, coalesce(tag_letters, 'ABC') AS tags,
-        a.n_rows AS m, a.n_cols AS k, b.n_rows AS k2, b.n_cols AS n
+        a.n_rows AS m, a.n_cols AS k, b.n_rows AS k2, b.n_cols AS n,
+        least(n_groups, num_files) < 1 OR NOT regexp_full_match(
+            regexp_replace(float_format, '%[%n]', '', 'g'), '[^%]*(%[-+ 0,(]*[0-9]*([.][0-9]+)?[eEfgGsS])?[^%]*'
+        ) AS has_bad_setting
     FROM product_jobs LEFT JOIN matrix_shapes a ON a.matrix = left_folder
     LEFT JOIN matrix_shapes b ON b.matrix = right_folder),
 lines AS MATERIALIZED (FROM jobs LEFT JOIN {sql.PARSED_CELL_LINES} ON folder IN (left_folder, right_folder)),
 checked AS (
     SELECT job_id, m, n, CASE
         WHEN length(tags) != 3 OR len(list_distinct([tags[1], tags[2], tags[3]])) != 3 THEN 'bad_tags'
+        WHEN has_bad_setting THEN 'bad_setting'
         WHEN k IS NULL OR k2 IS NULL THEN 'no_shape'
         WHEN k != k2 THEN 'shape_mismatch'
         WHEN bool_or(NOT is_cell) THEN 'bad_line'
         WHEN bool_or(tag NOT IN (tags[1], tags[2])) THEN 'foreign_tag'
         WHEN bool_or(i < 0 OR j < 0 OR if(tag = tags[1], i >= m OR j >= k, i >= k OR j >= n)) THEN 'out_of_range'
         ELSE 'ok' END AS status
-    FROM lines GROUP BY job_id, tags, m, k, k2, n),
+    FROM lines GROUP BY job_id, tags, has_bad_setting, m, k, k2, n),
 products AS (
     SELECT a.job_id, abs(sum(a.v * b.v)) AS size FROM lines a JOIN lines b ON a.job_id = b.job_id AND a.j = b.i
     WHERE a.tag = a.tags[1] AND b.tag = b.tags[2] GROUP BY a.job_id, a.i, b.j HAVING size > 1e-9)
@@ -80,7 +83,7 @@ FROM {sql.PARSED_CELL_LINES} LEFT JOIN matrix_shapes ON matrix = folder"""
 def ingest_matrix_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all matrix folders into one typed cell table, keeping the origin of every cell."""
     root = inputs.matrix_root(spark, sf_dir)
-    return archived_places(matrix_transfer.ingest_matrix_folders(spark, root, new_folder(spark, "matrix-table")))
+    return matrix_transfer.ingest_matrix_folders(spark, root, new_folder(spark, "matrix-table"), escaped_names=True)
 
 
 EXPORT_MATRIX_FOLDER_SQL = f"""
@@ -144,8 +147,8 @@ SELECT i, j, v, if(tag = 'A', 'left', 'right') AS operand FROM {_MAIN_CELLS_SQL}
 
 
 def split_operands(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Route the cells tagged A or B to their ``operand``, whichever folder they were filed in."""
-    left, right = operands.split_operands(union_operands(spark, sf_dir).where(F.col("tag").isin("A", "B")))
+    """Route each cell to its ``operand`` by its tag, whichever folder it was filed in; foreign ones are quarantined."""
+    left, right = operand_checks.route_operands(union_operands(spark, sf_dir), new_folder(spark, "quarantine"))
     return left.withColumn("operand", F.lit("left")).union(right.withColumn("operand", F.lit("right")))
 
 
@@ -159,4 +162,5 @@ LEFT JOIN matrix_shapes ON matrix = {_HOME_SQL} GROUP BY tag"""
 
 def validate_operands(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Audit both operands before a product: misfiled cells, indices out of range, repeats and foreign tags."""
-    return operands.validate_operands(union_operands(spark, sf_dir), *inputs.shapes(spark, sf_dir, "main_a", "main_b"))
+    left, right = inputs.shapes(spark, sf_dir, "main_a", "main_b")
+    return operand_checks.audit_operands(union_operands(spark, sf_dir), left, right, new_folder(spark, "operand-audit"))

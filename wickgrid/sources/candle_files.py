@@ -10,10 +10,10 @@ from wickgrid.functions.clock import epoch_millis, format_moment
 from wickgrid.functions.numbers import count_below
 from wickgrid.functions.ohlc import PRICE_COLUMNS
 from wickgrid.functions.text import escape_file_name
-from wickgrid.operators.candles import sort_candles
 from wickgrid.operators.series import even_cuts
+from wickgrid.sources.ordered_files import write_named_files, write_sorted_files
 from wickgrid.sources.scratch import stage
-from wickgrid.sources.text_files import read_lines, write_named_files
+from wickgrid.sources.text_files import read_lines
 
 # Prices are delivered with one decimal. Java's formatter takes decimal halves away from zero and keeps the sign.
 PRICE_FORMAT = "%.1f"
@@ -32,7 +32,7 @@ def format_candles(candles: DataFrame) -> DataFrame:
 
 def write_candles(candles: DataFrame, path: str, num_files: int = 1) -> None:
     """Write at most ``num_files`` files, ordered by symbol and moment across files. An existing path is refused."""
-    sort_candles(candles, num_files).select(F.concat_ws(",", *_fields())).write.text(path)
+    write_sorted_files(candles, path, ["symbol", "moment"], F.concat_ws(",", *_fields()), num_files)
 
 
 def write_candles_by_symbol(candles: DataFrame, path: str, num_files: int = 1) -> None:
@@ -48,7 +48,7 @@ def write_candles_by_symbol(candles: DataFrame, path: str, num_files: int = 1) -
     file_no = count_below(even_cuts(candles, time, num_files), time)
     digits = F.lpad(file_no.cast("string"), max(len(str(num_files)), 5), "0")
     name = F.concat(escape_file_name(F.col("symbol")), F.lit("-r-"), digits)
-    write_named_files(candles, path, [name], "moment", F.concat_ws(",", *_fields()))
+    write_named_files(candles, path, name, "moment", F.concat_ws(",", *_fields()))
 
 
 def read_candle_fields(spark: SparkSession, path: str) -> DataFrame:

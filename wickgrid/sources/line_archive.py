@@ -1,53 +1,33 @@
-"""Restore files from tables that archive them line by line, so that the file-based jobs can run on an archive.
-
-One task writes one file, so a very long file is restored as several pieces: ``NAME``, ``NAME+500000`` and so on,
-where the number counts the lines before the piece.
-"""
+"""Restore files from tables that archive them line by line, so that the file-based jobs can run on an archive."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickgrid import tuning
-from wickgrid.functions.numbers import floor_div
-from wickgrid.functions.text import escape_file_name, unescape_file_name
-from wickgrid.sources.text_files import write_named_files
+from wickgrid.functions.text import escape_file_name
+from wickgrid.sources.ordered_files import write_named_files
+
+_BYTE_ORDER_MARK = "﻿"
 
 
-def _piece_name(lines_per_piece: int) -> Column:
-    lines_before = floor_div(F.col("line_no") - 1, lines_per_piece) * lines_per_piece
-    suffix = F.when(lines_before > 0, lines_before.cast("string"))
-    return F.concat_ws("+", escape_file_name(F.col("file_name")), suffix).alias("name")
+def _restored_line() -> Column:
+    """Readers drop one byte-order mark at the start of a file, so a first line that has one as text gets another."""
+    line = F.col("line")
+    needs_mark = (F.col("line_no") == 1) & line.startswith(_BYTE_ORDER_MARK)
+    return F.when(needs_mark, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
 
 
-def restore_trade_files(lines: DataFrame, folder: str) -> None:
-    """Write ``file_name, line_no, line`` rows as a folder of CSV files. Every piece starts with its file's header."""
-    lines_per_piece = tuning.PIECE_LINES.of(lines)
-    name = _piece_name(lines_per_piece)
-    line_no = F.col("line_no")
-    later_pieces = lines.where((line_no > lines_per_piece) & ((line_no - 1) % lines_per_piece == 0))
-    headers = later_pieces.select("file_name", name).join(lines.where(line_no == 1), "file_name").drop("file_name")
-    pieces = lines.select(name, "line_no", "line").unionByName(headers)
-    write_named_files(pieces, folder, [F.col("name")], "line_no", F.col("line"))
+def restore_trade_files(lines: DataFrame, folder: str, subfolder: Column | None = None) -> None:
+    """Write ``file_name, line_no, line`` rows as a folder of whole CSV files, each perhaps in a ``subfolder``."""
+    name = F.concat_ws("/", F.lit(subfolder), escape_file_name(F.col("file_name")))
+    write_named_files(lines, folder, name, "line_no", _restored_line())
 
 
 def restore_matrix_folders(lines: DataFrame, shapes: DataFrame, root: str) -> None:
     """Write ``folder, file_name, line_no, line`` and ``matrix, n_rows, n_cols`` rows as matrix folders in ``root``."""
-    piece = _piece_name(tuning.PIECE_LINES.of(lines))
-    data = lines.select("folder", F.lit("data").alias("entry"), piece, "line_no", "line")
-    sizes = shapes.select("matrix", F.lit("size"), F.lit("."), F.lit(1), F.concat_ws("\t", "n_rows", "n_cols"))
-    name = [escape_file_name(F.col("folder")), F.col("entry"), F.col("name")]
-    write_named_files(data.union(sizes), root, name, "line_no", F.col("line"))
-
-
-def archived_places(rows: DataFrame) -> DataFrame:
-    """Translate ``folder, file_name, line_no`` in restored matrix folders back to the archive's names and numbers."""
-    lines_before = F.coalesce(F.split_part("file_name", F.lit("+"), F.lit(2)).try_cast("long"), F.lit(0))
-    return rows.withColumns(
-        {
-            "folder": unescape_file_name(F.col("folder")),
-            "file_name": unescape_file_name(F.substring_index("file_name", "+", 1)),
-            "line_no": F.col("line_no") + lines_before,
-        }
-    )
+    entry = F.concat(F.lit("data/"), escape_file_name(F.col("file_name"))).alias("entry")
+    data = lines.select("folder", entry, "line_no", "line")
+    sizes = shapes.select("matrix", F.lit("size"), F.lit(1), F.concat_ws("\t", "n_rows", "n_cols"))
+    name = F.concat_ws("/", escape_file_name(F.col("folder")), "entry")
+    write_named_files(data.union(sizes), root, name, "line_no", _restored_line())

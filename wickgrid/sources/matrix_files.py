@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wickgrid.functions.numbers import is_finite
 from wickgrid.functions.text import is_blank
-from wickgrid.operators.matrix import Matrix, Shape, sort_cells
+from wickgrid.operators.matrix import Matrix, Shape
+from wickgrid.sources.ordered_files import write_sorted_files
 from wickgrid.sources.quarantine import quarantine_or_fail, separate_rejects
 from wickgrid.sources.storage import Storage
 from wickgrid.sources.text_files import path_part, read_lines
@@ -116,5 +117,5 @@ def write_matrix(
     """Write a new matrix folder with at most ``num_files`` data files, in row-major order across files."""
     spark = matrix.cells.sparkSession
     Storage(spark, path).require_absent(path)
-    format_cells(sort_cells(matrix.cells, num_files), tag, float_format).write.text(f"{path}/data")
+    write_sorted_files(matrix.cells, f"{path}/data", ["i", "j"], cell_line(tag, float_format), num_files)
     write_shape(spark, path, matrix.shape)

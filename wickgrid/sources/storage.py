@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -31,11 +30,6 @@ class Storage:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def files_below(self, folder: str, pattern: str) -> list[str]:
-        """The full paths inside a folder that match a glob pattern."""
-        literal = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder)
-        return [status.getPath().toString() for status in self._files.globStatus(self._path(f"{literal}/{pattern}"))]
-
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 

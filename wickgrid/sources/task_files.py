@@ -16,6 +16,8 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 
+_BUFFER_BYTES = 1 << 20
+
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, inside = re.fullmatch(r"([\w+.-]+):(//[^/]*)?(/.*)", path, re.DOTALL).groups()
@@ -34,7 +36,7 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
     folder = posixpath.dirname(target)
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     files.create_dir(folder)
-    with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+    with files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
         yield stream
     files.move(draft, target)
 
@@ -43,3 +45,11 @@ def open_file(path: str) -> pa.NativeFile:
     """Read a file as a stream, decompressing it if its name says that it is compressed."""
     files, source = _locate(path)
     return files.open_input_stream(source)
+
+
+def copy_range(path: str, start: int, end: int, target: pa.NativeFile) -> None:
+    """Append the bytes of a file from ``start`` to before ``end`` to an open one."""
+    files, source = _locate(path)
+    with files.open_input_file(source) as stream:
+        for position in range(start, end, _BUFFER_BYTES):
+            target.write(stream.read_at(min(_BUFFER_BYTES, end - position), position))

@@ -1,21 +1,16 @@
-"""Text files with what Spark's text source lacks: line numbers on the way in, file names and order on the way out."""
+"""Read text files with what Spark's text source lacks: line numbers, and each file's header beside its lines."""
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickgrid.functions.text import unescape_file_name
 from wickgrid.operators.joins import SizedLookup
-from wickgrid.session import shuffle_width
-from wickgrid.sources.storage import Storage
 
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
-_RENAME_THREADS = 8
 
 
 def scan_lines(files: DataFrame) -> DataFrame:
@@ -80,32 +75,3 @@ def read_lines(
 def read_in_file_order(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder as ``position, line``, counting from 1 through its files in the order of their names."""
     return read_lines(spark, [folder], series=path_part(2)).select(F.col("line_no").alias("position"), "line")
-
-
-def write_named_files(rows: DataFrame, folder: str, name: Sequence[Column], order: str, line: Column) -> None:
-    """Write each row's ``line`` to the file that it names inside a new ``folder``, sorted by the column ``order``.
-
-    ``name`` lists the parts of a relative path, each of which went through ``escape_file_name``; the last may be a dot
-    for a shorter path. Spark cannot name its output files, so the tasks write one partition folder per file, and the
-    finished files are renamed into place. As usual, a file ``_SUCCESS`` marks the folder complete.
-    """
-    spark = rows.sparkSession
-    storage = Storage(spark, folder)
-    storage.require_absent(folder)
-    levels = [f"level{depth}" for depth in range(len(name))]
-    # Spark would escape each % once more, which could push a folder name past the file system's limit.
-    labels = [F.replace(part, F.lit("%"), F.lit("@")).alias(level) for part, level in zip(name, levels)]
-    by_file = rows.select(*labels, order, line.alias("value")).repartition(shuffle_width(spark), *levels)
-
-    def target_of(written: str) -> str:
-        parts = written.split("/")[-1 - len(levels) : -1]
-        return "/".join([folder, *(part.partition("=")[2].replace("@", "%") for part in parts)]).removesuffix("/.")
-
-    with storage.staging_folder(folder) as staging, ThreadPoolExecutor(_RENAME_THREADS) as pool:
-        in_order = by_file.sortWithinPartitions(*levels, order).drop(order)
-        in_order.write.option("maxRecordsPerFile", 0).partitionBy(*levels).text(staging)
-        sources = storage.files_below(staging, "*/" * len(levels) + "part-*")
-        targets = [target_of(source) for source in sources]
-        list(pool.map(storage.make_folder, {posixpath.dirname(target) for target in targets}))
-        list(pool.map(storage.move, sources, targets))
-    storage.write_marker(f"{folder}/_SUCCESS", "")

@@ -79,16 +79,25 @@ def parse_trade_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def trades_and_rejects(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse lines that carry their ``header`` once, into trades and ``file_name, line_no, reason, line``."""
-    return separate_rejects(parse_trade_lines(lines), TRADE_KEY, ["file_name", "line_no"])
+def trades_and_rejects(lines: DataFrame, wanted: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parse lines that carry their ``header`` once, into trades and ``file_name, line_no, reason, line``.
+
+    Trades that are not ``wanted`` are dropped before anything is staged.
+    """
+    parsed = parse_trade_lines(lines)
+    if wanted is not None:
+        parsed = parsed.where(F.col("reason").isNotNull() | wanted)
+    return separate_rejects(parsed, TRADE_KEY, ["file_name", "line_no"])
 
 
-def read_trades(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
-    """Read a folder of trade files as ``symbol, ts, deal_id, price``, repeats included.
+def read_trades(
+    spark: SparkSession, path: str, quarantine: str | None = None, wanted: Column | None = None
+) -> DataFrame:
+    """Read a folder of trade files as ``symbol, ts, deal_id, price``, repeats included: all, or those ``wanted``.
 
-    Bad files and lines go to the table at ``quarantine``. Without one the read is strict and fails on them.
+    Bad files and lines go to the table at ``quarantine``. Without one the read is strict and fails on them. A file may
+    start with a byte-order mark, which is no part of its header.
     """
-    trades, rejects = trades_and_rejects(read_lines(spark, [path], header=header_layout))
+    trades, rejects = trades_and_rejects(read_lines(spark, [path], header=header_layout), wanted)
     quarantine_or_fail(rejects, quarantine)
     return trades

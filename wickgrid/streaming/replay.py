@@ -56,10 +56,9 @@ def deliver_archived_files(lines: DataFrame, watched: str, n_batches: int = N_BA
     spark = lines.sparkSession
     storage = Storage(spark, watched)
     waiting = f"{watched}.waiting"
-    restore_trade_files(lines, waiting)
+    restore_trade_files(lines, waiting, subfolder=F.pmod(F.xxhash64("file_name"), F.lit(n_batches)))
     storage.make_folder(watched)
-    names = storage.children(waiting)
     for batch_no in range(n_batches):
-        for name in names[batch_no * len(names) // n_batches : (batch_no + 1) * len(names) // n_batches]:
-            storage.move(f"{waiting}/{name}", f"{watched}/{name}")
+        if storage.exists(f"{waiting}/{batch_no}"):
+            storage.move(f"{waiting}/{batch_no}", f"{watched}/{batch_no}")
         yield batch_no

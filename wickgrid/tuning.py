@@ -19,15 +19,15 @@ class Limit:
         return int(rows.sparkSession.conf.get(self.key, str(self.default)))
 
 
-# The largest lookup table that is broadcast, by its measured size as JSON text, which overstates its size in memory.
-BROADCAST_BYTES = Limit("spark.wickgrid.broadcastBytes", 64 << 20)
+# The largest lookup table that is broadcast, by its measured size as JSON text. A small heap lowers it further.
+BROADCAST_BYTES = Limit("spark.wickgrid.broadcastBytes", 256 << 20)
 # A join key with more rows than this is cut into slices.
 LOOKUP_SLICE_ROWS = Limit("spark.wickgrid.lookupSliceRows", 100_000)
 # The same for the inner index of a product, where two slices meet in a task and give up to a million terms.
 PRODUCT_SLICE_ROWS = Limit("spark.wickgrid.productSliceRows", 1_000)
 # The most trades or lines of one series that a task scans in order.
 STRETCH_ROWS = Limit("spark.wickgrid.stretchRows", 65_536)
-# The most lines that one task writes when it restores an archived file.
-PIECE_LINES = Limit("spark.wickgrid.pieceLines", 500_000)
+# The most candles of one symbol that a hidden Markov model handles at once.
+CHAIN_BLOCK_ROWS = Limit("spark.wickgrid.chainBlockRows", 4_096)
 # Up to this many columns, a matrix is factorized in one dense pass; beyond it, by repeated sparse products.
 DENSE_COLUMNS = Limit("spark.wickgrid.denseColumns", 512)
