@@ -45,6 +45,11 @@ def hhmm(ts: Column) -> Column:
     return F.hour(ts) * 100 + F.minute(ts)
 
 
+def hour_label(ts: Column) -> Column:
+    """The date and hour of a time as text, such as 2019-12-24T09."""
+    return F.concat(ts.cast("date").cast("string"), F.lit("T"), F.lpad(F.hour(ts).cast("string"), 2, "0"))
+
+
 def interval_start(ts: Column, width_ms: Column | int) -> Column:
     """The latest time not after ``ts`` that is a multiple of the width after the same day's midnight."""
     day = midnight(ts)

@@ -76,9 +76,9 @@ def candle_states(trades: DataFrame, width_ms: int, *extra: Column) -> DataFrame
     return bucket_trades(trades, width_ms).groupBy("moment", "symbol").agg(*ohlc.state_of_trades(), *extra)
 
 
-def merge_states(states: DataFrame, more: DataFrame) -> DataFrame:
-    """Combine two tables of candle states into the states that all their trades together would give."""
-    return states.unionByName(more).groupBy("symbol", "moment").agg(*ohlc.merged_state())
+def merge_states(states: DataFrame) -> DataFrame:
+    """Combine the states of each candle into the state that all their trades together would give."""
+    return states.groupBy("symbol", "moment").agg(*ohlc.merged_state())
 
 
 def candles_of(states: DataFrame, *extra: Column | str) -> DataFrame:

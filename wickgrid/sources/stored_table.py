@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -19,10 +19,12 @@ from wickgrid.sources.storage import Storage
 
 MAX_PARTITIONS_PER_LOAD = 1_000_000
 _PART = "part"
+# A folding table merges its last loads whenever their number is a multiple of one of these.
+FOLD_SPANS = (512, 64, 8)
 
 
 class StoredTable:
-    """Rows of ``schema`` under ``path``, split by ``partition``: an expression giving a non-null date or number.
+    """Rows of ``schema`` under ``path``, split by ``partition``: an expression giving a non-null date, hour or number.
 
     Set ``wide_loads`` if a load spans many partitions. Its rows are then regrouped before the write, because each task
     would otherwise leave a small file in every partition.
@@ -77,15 +79,18 @@ class StoredTable:
 
     def replace(self, load: str, partitions: Iterable[str], rows: DataFrame) -> None:
         """Retire some partitions and add rows in one step, unless the load is already in."""
-        if load in self.loads():
-            return
+        if load not in self.loads():
+            self._commit(load, rows, retired=sorted(partitions))
+
+    def _commit(self, load: str, rows: DataFrame, retired: Sequence[str] = (), absorbed: Sequence[str] = ()) -> None:
+        """Write rows that take the place of the ``retired`` partitions and of what the ``absorbed`` loads wrote."""
         folder = f"data/{uuid.uuid4().hex}"
         labelled = rows.withColumn(_PART, self._partition)
         if self._wide_loads:
             labelled = labelled.hint("rebalance", _PART)
         labelled.write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
         written = [name.removeprefix(f"{_PART}=") for name in self._storage.children(f"{self._path}/{folder}")]
-        receipt = {"load": load, "folder": folder, "retired": sorted(partitions), "written": written}
+        receipt = {"load": load, "folder": folder, "retired": retired, "absorbed": absorbed, "written": written}
         self._storage.write_marker(self._next_receipt(), json.dumps(receipt))
 
     def _scan(self, folders: list[str]) -> DataFrame:
@@ -101,6 +106,44 @@ class StoredTable:
             written = {label: f"{self._path}/{receipt['folder']}/{_PART}={label}" for label in receipt["written"]}
             for label in receipt["retired"]:
                 self._folders.pop(label, None)
+            for absorbed in receipt.get("absorbed", []):
+                for label, folder in self._loads[absorbed].items():
+                    self._folders[label].remove(folder)
+                self._loads[absorbed] = {}
             for label, folder in written.items():
                 self._folders.setdefault(label, []).append(folder)
             self._loads[receipt["load"]] = written
+
+
+class FoldingTable(StoredTable):
+    """A table of aggregates that takes an upsert at the cost of the upsert's own rows.
+
+    ``combine`` must reduce any rows to one per key, in whatever grouping it is applied. A load only adds its partial
+    aggregates, and readers combine them. Every eighth load also absorbs the seven before it, every 64th the last 63 and
+    every 512th the last 511, so a row is rewritten at most three times.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: Column,
+        combine: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, path, schema, partition)
+        self._combine = combine
+
+    def upsert(self, load: str, partials: DataFrame) -> None:
+        """Fold partial aggregates into the table, unless the load is already in."""
+        loads = self.loads()
+        if load in loads:
+            return
+        absorbed = next((loads[1 - span :] for span in FOLD_SPANS if (len(loads) + 1) % span == 0), [])
+        if absorbed:
+            recent = self._scan([folder for name in absorbed for folder in self._loads[name].values()])
+            partials = self._combine(recent.unionByName(partials))
+        self._commit(load, partials, absorbed=absorbed)
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        return self._combine(super().read(partitions))

@@ -19,22 +19,27 @@ from wickgrid.operators.candles import (
 from wickgrid.operators.trades import TRADE_KEY, usable_trades
 from wickgrid.plans.candle_tables import dated_table
 from wickgrid.sources.scratch import stage
-from wickgrid.sources.stored_table import StoredTable
+from wickgrid.sources.stored_table import FoldingTable
 from wickgrid.streaming.job import StreamingJob
 from wickgrid.streaming.trades import side_table
 
 
+def _state_table(spark: SparkSession, root: str) -> FoldingTable:
+    schema = f"symbol string, moment timestamp_ntz, {ohlc.STATE_SCHEMA}"
+    return FoldingTable(spark, f"{root}/candles", schema, F.col("moment").cast("date"), merge_states)
+
+
 class LiveCandles(StreamingJob):
     """Candles that are revised whenever a trade for them arrives, however late."""
 
     def __init__(self, spark: SparkSession, root: str, settings: CandleSettings = CandleSettings()):
         super().__init__(spark, root)
         self._settings = settings
-        self.table = dated_table(spark, f"{root}/candles", ohlc.STATE_SCHEMA)
+        self.table = _state_table(spark, root)
 
     def process(self, batch: DataFrame, load: str) -> None:
         kept = usable_trades(batch).where(self._settings.keeps())
-        self.table.merge(load, candle_states(kept, self._settings.width_ms), merge_states)
+        self.table.upsert(load, candle_states(kept, self._settings.width_ms))
 
     def read(self) -> DataFrame:
         return candles_of(self.table.read())
@@ -48,10 +53,10 @@ class SlidingCandles(StreamingJob):
     ):
         super().__init__(spark, root)
         self._width_ms, self._step_ms = width_ms, step_ms
-        self.table = dated_table(spark, f"{root}/candles", ohlc.STATE_SCHEMA)
+        self.table = _state_table(spark, root)
 
     def process(self, batch: DataFrame, load: str) -> None:
-        self.table.merge(load, sliding_states(usable_trades(batch), self._width_ms, self._step_ms), merge_states)
+        self.table.upsert(load, sliding_states(usable_trades(batch), self._width_ms, self._step_ms))
 
     def read(self) -> DataFrame:
         return candles_of(self.table.read())
@@ -63,12 +68,14 @@ class BurstCandles(StreamingJob):
     def __init__(self, spark: SparkSession, root: str, quiet_ms: int = MINUTE_MS):
         super().__init__(spark, root)
         self._quiet_ms = quiet_ms
-        schema = f"symbol string, {ohlc.STATE_SCHEMA}"
-        self.table = StoredTable(spark, f"{root}/bursts", schema, F.col("first_trade.ts").cast("date"))
+        schema, day = f"symbol string, {ohlc.STATE_SCHEMA}", F.col("first_trade.ts").cast("date")
+        self.table = FoldingTable(spark, f"{root}/bursts", schema, day, self._fuse)
+
+    def _fuse(self, fragments: DataFrame) -> DataFrame:
+        return fuse_within_days(fragments, self._quiet_ms)
 
     def process(self, batch: DataFrame, load: str) -> None:
-        fragments = burst_fragments(usable_trades(batch), self._quiet_ms)
-        self.table.merge(load, fragments, lambda stored, new: fuse_within_days(stored.unionByName(new), self._quiet_ms))
+        self.table.upsert(load, self._fuse(burst_fragments(usable_trades(batch), self._quiet_ms)))
 
     def read(self) -> DataFrame:
         return bursts_of(self.table.read(), self._quiet_ms)
@@ -99,7 +106,7 @@ class FinalCandles(StreamingJob):
         (now,) = batch.agg(epoch_millis(F.max("received"))).first()
         arrived = rows.where(on_time).groupBy("symbol", "moment").agg(*ohlc.state_of_trades())
         is_due = F.lit(False) if now is None else epoch_millis(self._deadline()) <= now
-        self._publish(load, stage(merge_states(self._open.read(), arrived)), is_due)
+        self._publish(load, stage(merge_states(self._open.read().unionByName(arrived))), is_due)
 
     def finish(self) -> None:
         """Publish the candles that are still open, once the input has ended for good."""

@@ -1,8 +1,8 @@
 """What all streaming jobs here share: state in stored tables, and progress in a Spark checkpoint.
 
 A trade may come days late and must still count, so no watermark could ever evict state from Spark's state store. Each
-batch is instead aggregated on its own and merged into the table partitions that it touches. The batch number names the
-load, so a batch that Spark replays after a crash is applied once.
+batch is instead aggregated on its own and folded into a stored table, at the cost of its own rows. The batch number
+names the load, so a batch that Spark replays after a crash is applied once.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wickgrid.sources.scratch import workspace
+
 
 class StreamingJob(ABC):
     """A job that keeps everything under ``root``; a new instance on the same root carries on from there."""
@@ -28,9 +30,13 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as of the last completed batch."""
 
+    def _process_numbered(self, batch: DataFrame, batch_id: int) -> None:
+        with workspace():
+            self.process(batch, f"batch {batch_id}")
+
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Follow a stream. ``trigger`` is passed to Spark, for example ``processingTime="1 minute"``."""
-        writer = stream.writeStream.foreachBatch(lambda batch, batch_id: self.process(batch, f"batch {batch_id}"))
+        writer = stream.writeStream.foreachBatch(self._process_numbered)
         writer = writer.option("checkpointLocation", f"{self.root}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -3,26 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wickgrid.operators.matrix import CELL_SCHEMA, drop_near_zero, is_usable_cell, nonzero_cells, sum_partials
-from wickgrid.operators.product import cell_products
-from wickgrid.plans.matrix_tables import banded_table
+from wickgrid.operators.joins import rows_matching
+from wickgrid.operators.matrix import CELL_SCHEMA, drop_near_zero, nonzero_cells, sum_partials, transpose
+from wickgrid.operators.product import sparse_product
 from wickgrid.sources.scratch import stage
+from wickgrid.sources.stored_table import FoldingTable
 from wickgrid.streaming.job import StreamingJob
 
 
 class LiveProduct(StreamingJob):
-    """A product is linear in its left operand, so each batch's terms are added to the stored sums of their rows."""
+    """A product is linear in its left operand, so the product of each batch is added to the stored sums."""
 
     def __init__(self, spark: SparkSession, root: str, right: DataFrame):
         super().__init__(spark, root)
-        self._right = stage(nonzero_cells(right))
-        self.table = banded_table(spark, f"{root}/product", CELL_SCHEMA)
+        self._right = stage(nonzero_cells(right).sortWithinPartitions("i"))
+        self.table = FoldingTable(spark, f"{root}/product", CELL_SCHEMA, F.lit(0), sum_partials)
 
     def process(self, batch: DataFrame, load: str) -> None:
-        touched = self.table.partitions_of(batch.where(is_usable_cell()))
-        terms = cell_products(nonzero_cells(batch), self._right).drop("k")
-        self.table.replace(load, touched, sum_partials(self.table.read(touched).unionByName(terms)))
+        met = rows_matching(self._right, transpose(batch), "i")
+        self.table.upsert(load, sparse_product(nonzero_cells(batch), met))
 
     def read(self) -> DataFrame:
         """The product so far. Only here are tiny cells dropped; the stored sums keep them, as they may still grow."""

@@ -9,6 +9,7 @@ from wickgrid.functions import ohlc
 from wickgrid.functions.clock import DAY_MS
 from wickgrid.operators.candles import candle_states
 from wickgrid.operators.trades import usable_trades
+from wickgrid.sources.scratch import stage
 from wickgrid.sources.stored_table import StoredTable
 from wickgrid.streaming.job import StreamingJob
 
@@ -35,7 +36,7 @@ class QuoteBoard(StreamingJob):
         self.table = StoredTable(spark, f"{root}/board", schema, F.pmod(F.xxhash64("symbol"), F.lit(_N_PARTITIONS)))
 
     def process(self, batch: DataFrame, load: str) -> None:
-        self.table.merge(load, candle_states(usable_trades(batch), DAY_MS).drop("moment"), _advance)
+        self.table.merge(load, stage(candle_states(usable_trades(batch), DAY_MS).drop("moment")), _advance)
 
     def read(self) -> DataFrame:
         last_ts = F.col("last_trade.ts")

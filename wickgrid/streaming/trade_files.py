@@ -15,11 +15,12 @@ from wickgrid.sources.text_files import number_lines, scan_lines
 from wickgrid.sources.trade_files import header_layout, trades_and_rejects
 from wickgrid.streaming.candles import LiveCandles
 from wickgrid.streaming.job import StreamingJob
+from wickgrid.streaming.trades import hourly_table
 
 
 def watch_trade_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder's files as a stream. No file is too old: by default Spark skips those a week behind."""
-    return scan_lines(spark.readStream.option("maxFileAge", "36500d").text(folder))
+    """The lines of the files below a folder as a stream. None is too old, though Spark would skip those a week behind."""
+    return scan_lines(spark.readStream.option("maxFileAge", "36500d").text(folder, recursiveFileLookup=True))
 
 
 class TradeFileJob(StreamingJob):
@@ -64,12 +65,12 @@ class FileCandles(TradeFileJob):
 
 
 class TradeIngest(TradeFileJob):
-    """Keeps one typed row per trade, split by ``trade_date``; ``n_lines`` counts the lines that delivered it."""
+    """Keeps one typed row per trade, split by ``trade_date`` and hour; ``n_lines`` counts the lines that gave it."""
 
     def __init__(self, spark: SparkSession, root: str, strict: bool = False):
         super().__init__(spark, root, strict)
         schema = f"{TRADE_SCHEMA}, trade_date date, n_lines bigint"
-        self.table = StoredTable(spark, f"{root}/trades", schema, F.col("trade_date"))
+        self.table = hourly_table(spark, f"{root}/trades", schema)
 
     def process_trades(self, trades: DataFrame, load: str) -> None:
         def add_lines(stored: DataFrame, lines: DataFrame) -> DataFrame:

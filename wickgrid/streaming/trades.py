@@ -10,17 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickgrid import tuning
-from wickgrid.functions.clock import DAY_MS, millis
-from wickgrid.operators.joins import product_join
-from wickgrid.operators.trades import (
-    TRADE_KEY,
-    TRADE_SCHEMA,
-    distinct_trades,
-    is_usable,
-    trade_date,
-    unseen_trades,
-    usable_trades,
-)
+from wickgrid.functions.clock import DAY_MS, HOUR_MS, hour_label, millis
+from wickgrid.operators.joins import product_join, rows_matching
+from wickgrid.operators.trades import TRADE_KEY, TRADE_SCHEMA, distinct_trades, is_usable, unseen_trades, usable_trades
 from wickgrid.sources.stored_table import StoredTable
 from wickgrid.streaming.job import StreamingJob
 
@@ -32,45 +24,51 @@ def side_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, f"{TRADE_SCHEMA}, received timestamp_ntz", F.col("received").cast("date"))
 
 
+def hourly_table(spark: SparkSession, path: str, schema: str, time: str = "ts") -> StoredTable:
+    """A table split by the date and hour of a time column, so that a batch touches little more than its own time."""
+    return StoredTable(spark, path, schema, hour_label(F.col(time)), wide_loads=True)
+
+
 class DistinctTrades(StreamingJob):
     """Appends each trade once, with when it was ``first_received``, however much later its copies come.
 
-    A batch is compared only with the stored trades of its own dates. Rows that are no trade go to ``unusable``.
+    A batch is compared only with the stored trades of its hours and deals. Rows that are no trade go to ``unusable``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.table = StoredTable(spark, f"{root}/trades", f"{TRADE_SCHEMA}, first_received timestamp_ntz", trade_date())
+        self.table = hourly_table(spark, f"{root}/trades", f"{TRADE_SCHEMA}, first_received timestamp_ntz")
         self.unusable = side_table(spark, f"{root}/unusable")
 
     def process(self, batch: DataFrame, load: str) -> None:
         self.unusable.append(load, batch.where(~is_usable()).select(*TRADE_KEY, "received"))
-        seen = self.table.read(self.table.partitions_of(usable_trades(batch)))
+        seen = rows_matching(self.table.read(self.table.partitions_of(usable_trades(batch))), batch, "deal_id")
         self.table.append(load, unseen_trades(batch, seen, F.min("received").alias("first_received")))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-def _shifted(dates: Iterable[str], days: range) -> set[str]:
-    return {str(datetime.date.fromisoformat(date) + datetime.timedelta(shift)) for date in dates for shift in days}
+def _shifted(labels: Iterable[str], hours: range) -> set[str]:
+    starts = map(datetime.datetime.fromisoformat, labels)
+    return {(start + datetime.timedelta(hours=n)).isoformat(timespec="hours") for start in starts for n in hours}
 
 
 class FixMatcher(StreamingJob):
     """Pairs each correction with the trades of its deal that were made at most ``window_ms`` before it was issued.
 
     Either side may arrive first, by any margin, which a watermarked stream join cannot allow. Both sides are stored by
-    date, and what is new on each is joined with just the dates of the other that the window can reach.
+    hour. What is new on each meets just the rows of the other with its deals, in the hours that the window can reach.
     """
 
     def __init__(self, spark: SparkSession, root: str, window_ms: int = DAY_MS):
         super().__init__(spark, root)
         self._window_ms = window_ms
         fix_schema = "fix_id bigint, deal_id bigint, kind string, issued timestamp_ntz"
-        self._fixes = StoredTable(spark, f"{root}/fixes", fix_schema, F.col("issued").cast("date"))
-        self._trades = StoredTable(spark, f"{root}/trades", TRADE_SCHEMA, trade_date())
+        self._fixes = hourly_table(spark, f"{root}/fixes", fix_schema, "issued")
+        self._trades = hourly_table(spark, f"{root}/trades", TRADE_SCHEMA)
         match_schema = f"fix_id bigint, kind string, {TRADE_SCHEMA}"
-        self._matches = StoredTable(spark, f"{root}/matches", match_schema, trade_date())
+        self._matches = StoredTable(spark, f"{root}/matches", match_schema, F.col("ts").cast("date"))
 
     @staticmethod
     def interleave(fixes: DataFrame, trades: DataFrame) -> DataFrame:
@@ -80,11 +78,13 @@ class FixMatcher(StreamingJob):
     def process(self, batch: DataFrame, load: str) -> None:
         self._fixes.append(load, batch.where(F.col("fix_id").isNotNull()).select(*_FIX).distinct())
         self._trades.append(load, distinct_trades(batch))
-        reach = math.ceil(self._window_ms / DAY_MS)
+        reach = math.ceil(self._window_ms / HOUR_MS)
+        new_fixes, new_trades = self._fixes.read_load(load), self._trades.read_load(load)
         near_trades = self._trades.read(_shifted(self._fixes.partitions(load), range(-reach, 1)))
         near_fixes = self._fixes.read(_shifted(self._trades.partitions(load), range(reach + 1)))
-        of_new_fixes = self._match(self._fixes.read_load(load), near_trades)
-        self._matches.append(load, of_new_fixes.union(self._match(near_fixes, self._trades.read_load(load))).distinct())
+        of_new_fixes = self._match(new_fixes, rows_matching(near_trades, new_fixes, "deal_id"))
+        of_new_trades = self._match(rows_matching(near_fixes, new_trades, "deal_id"), new_trades)
+        self._matches.append(load, of_new_fixes.union(of_new_trades).distinct())
 
     def _match(self, fixes: DataFrame, trades: DataFrame) -> DataFrame:
         in_window = F.col("issued").between(F.col("ts"), F.col("ts") + millis(self._window_ms))
