@@ -60,7 +60,7 @@ def odd_rows() -> list[tuple]:
         (-4, " \t\r\n\x0b\x0c", "web"),
         (None, prose(rng, 60), "web"),
         (None, None, None),
-        (-5, "Ünï  çödé \U0001f600 x y\x1cz\x00", "books"),
+        (-5, "Ünï  çödé \U0001f600\u00a0x\u2003y\x1cz\x00", "books"),
         (2**62, prose(rng, 120_000), "books"),
     ]
 

@@ -22,8 +22,8 @@ def labels_of(spark, rows):
 
 def test_held_out_documents_are_scored_well(spark, medium_tables):
     truth = dict(raw_rows(spark, medium_tables, "labels", "doc_id", "quality"))
-    rows = [row for row in queries.quality_scores(spark, medium_tables).collect() if row.held_out and row.doc_id in truth]
-    scores, labels = np.array([(row.score, truth[row.doc_id]) for row in rows]).T
+    rows = queries.quality_scores(spark, medium_tables).where("held_out").collect()
+    scores, labels = np.array([(row.score, truth[row.doc_id]) for row in rows if row.doc_id in truth]).T
     assert ((scores >= 0.5) == labels).mean() > 0.97 > labels.mean()
     assert ((scores - labels) ** 2).mean() < 0.03
 

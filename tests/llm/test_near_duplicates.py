@@ -63,7 +63,8 @@ def test_odd_rows_and_the_edge_of_the_threshold(spark):
         return " ".join(f"{prefix}{number}" for number in range(n_shingles + 2))
 
     texts = [counting("a", 100), counting("a", 85), counting("b", 100), counting("b", 84)]
-    texts += ["Two words", "two\tWORDS ", "words two", "two", "É", "é", "", edited(random.Random(8), odd_rows()[-1][1], 9)]
+    texts += ["Two words", "two\tWORDS ", "words two", "two", "É", "é", ""]
+    texts.append(edited(random.Random(8), odd_rows()[-1][1], 9))
     rows = [*odd_rows(), *enumerate(texts), (None, "two words")]
     found = group_near_duplicates(with_clashing_columns(documents(spark, rows)), THREE_WORDS)
     assert_rows(found, grouped_by_hand(rows, THREE_WORDS))

@@ -47,7 +47,7 @@ def test_the_stored_documents_give_the_same_spans(spark, medium_tables):
 @pytest.mark.usefixtures("tiny_limits")
 def test_odd_rows_and_tangled_matches(spark):
     rng = random.Random(3)
-    parts = "token|ToKeN|toKen|api_key|apikey|PASSWD|=|=|:| |\"|'|abc|AKIA|MADEUP00|0123456789ab|\U0001f600|\n"
+    parts = "token|ToKeN|to\u212aen|api_key|apikey|PASSWD|=|=|:| |\"|'|abc|AKIA|MADEUP00|0123456789ab|\U0001f600|\n"
     tangles = ["".join(rng.choices(parts.split("|"), k=120)) for _ in range(150)]
     edges = ["token=token: abcdefgh", "a" * 23, "a" * 24, "AKIA" + "Z" * 15, "AKIA" + "Z" * 16, "token=abcdef " * 5_000]
     rows = odd_rows() + list(enumerate(tangles + edges))

@@ -53,7 +53,8 @@ def test_recurrence_removes_the_frame_but_not_quotes_headings_or_copied_articles
 
 def test_a_template_belongs_to_its_host(spark):
     made = list(site(random.Random(14), "a.example", 10))
-    rows = [(n, *page[:2]) for n, page in enumerate(made)] + [(90, "http://b.example", made[0][1]), (91, None, made[0][1])]
+    rows = [(n, *page[:2]) for n, page in enumerate(made)]
+    rows += [(90, "http://b.example", made[0][1]), (91, None, made[0][1])]
     found = extract_main_text(pages(spark, rows)).where("n_template_blocks = 0")
     assert_rows(found.select("page_id"), [(90,), (91,)])
 

@@ -20,7 +20,7 @@ from wickgrid.llm import piece_encoder, queries
 from wickgrid.llm.piece_encoder import PieceEncoder
 from wickgrid.llm.token_store import DEFAULT_TOKENIZER, Layout, describe_tokens, read_tokens, write_tokens
 
-FRAGMENTS = [*"ab Z1'.,!?;:<|\n\t\r\x1c\x85  　é日\U0001f600", "  ", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"ab Z1'.,!?;:<|\n\t\r\x1c\x85\u00a0\u2003\u3000é日\U0001f600", "  ", "'s", "'ll", "<|endoftext|>"]
 
 
 def definition_of(name=DEFAULT_TOKENIZER):

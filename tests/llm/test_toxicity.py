@@ -44,7 +44,8 @@ def test_held_out_documents_are_scored_well(spark, medium_tables):
     truth = dict(raw_rows(spark, medium_tables, "labels", "doc_id", "toxic"))
     rows = queries.toxicity_scores(spark, medium_tables).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
-    scores, labels = np.array([(row.score, truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth]).T
+    tested = [row for row in rows if row.held_out and row.doc_id in truth]
+    scores, labels = np.array([(row.score, truth[row.doc_id]) for row in tested]).T
     assert ((scores >= 0.5) == labels).mean() > 0.93 > 1 - labels.mean()
     assert abs(scores.mean() - labels.mean()) < 0.05
 
@@ -68,7 +69,7 @@ def test_planted_insults_are_caught_with_evidence_and_odd_rows_are_left_alone(sp
     texts += [insulting(innocent)] * 100
     labels = [(number, int(number % 5 == 0 or number >= 400)) for number in range(500)]
     labels += [(0, 1), (-1, 0), (-3, 1), (-3, 0), (-5, None), (None, 1), (9_999, 1)]
-    toxic = [(1_000, insulting(odd_rows()[-1][1])), (None, insulting("")), (1_001, "snarf Blorg"), (1_001, "snarf Blorg")]
+    toxic = [(1_000, insulting(odd_rows()[-1][1])), (None, insulting("")), *[(1_001, "snarf Blorg")] * 2]
     clean = [*odd_rows(), (1_002, innocent)]
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), *toxic, *clean]))
     found = score_toxicity(docs, labels_of(spark, labels), NeighbourSettings(max_examples=450))

@@ -42,7 +42,7 @@ class BlockMaxIndex:
         return examples, np.bincount(example, self._weights[postings] * weights[run]).round(_DECIMALS)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The at most ``k`` examples with the largest positive inner products, and those; the lower example on a tie."""
+        """The at most ``k`` examples with the largest positive inner products, and those; the lower on a tie."""
         runs, term = _ranges(self._term_bounds[terms], self._term_bounds[terms + 1])
         blocks, weights = self._run_blocks[runs], weights[term]
         bounds = np.bincount(blocks, self._run_maxima[runs] * weights, self._n_blocks)

@@ -66,7 +66,7 @@ class QualityModel:
 
 
 def _fit_view(
-    features: np.ndarray, labels: np.ndarray, penalty: Penalty, n_pseudo_labels: int = 0, start: np.ndarray | None = None
+    features: np.ndarray, labels: np.ndarray, penalty: Penalty, n_taught: int = 0, start: np.ndarray | None = None
 ) -> tuple[ViewModel, np.ndarray]:
     """Fit and calibrate a view. Also gives the calibrated log odds that each row gets when its fold is held out."""
     weights = fit_logistic(features, labels, penalty, start)
@@ -75,7 +75,7 @@ def _fit_view(
         rest = folds != fold
         held_out[~rest] = features[~rest] @ fit_logistic(features[rest], labels[rest], penalty, weights)
     slope, intercept = calibration = calibrate(held_out, labels)
-    return ViewModel(weights, calibration, n_pseudo_labels), slope * held_out + intercept
+    return ViewModel(weights, calibration, n_taught), slope * held_out + intercept
 
 
 def _exchange(unlabelled: DataFrame, views: Sequence[ViewModel], confidence: float) -> list[np.ndarray]:

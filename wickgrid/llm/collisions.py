@@ -14,7 +14,7 @@ from wickgrid.errors import require_positive
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts are linked if their sets of ``shingle_words``-word shingles have a Jaccard index of ``percent`` or more.
+    """Texts are linked if their sets of ``shingle_words``-word shingles have a Jaccard index of ``percent`` or more.
 
     ``miss_chance`` bounds the chance that a pair at exactly that index collides too rarely to be looked at.
     """

@@ -92,7 +92,7 @@ def _prior_strength(mean: float, variance: float, noise: float) -> float:
 
 
 def judge_hosts(measured: DataFrame, rules: HostRules = HostRules()) -> DataFrame:
-    """One row per host: ``n_docs``, its failures by rule, ``n_failed``, ``failure_rate``, ``shrunk_rate``, ``accepted``.
+    """One row per host: ``n_docs``, its failures by rule, and ``n_failed, failure_rate, shrunk_rate, accepted``.
 
     The shrunk rate is the posterior mean under a beta prior fitted to all hosts, so that a host with a few unlucky
     documents stays near the mean while a large one speaks for itself.

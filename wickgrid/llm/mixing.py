@@ -46,7 +46,9 @@ def _size_of(size: Column | None) -> Column:
     return (F.lit(1) if size is None else F.greatest(size, F.lit(1))).cast("long")
 
 
-def tempered_targets(docs: DataFrame, exponent: float = 0.5, size: Column | None = None, period: int = 2_000) -> Targets:
+def tempered_targets(
+    docs: DataFrame, exponent: float = 0.5, size: Column | None = None, period: int = 2_000
+) -> Targets:
     """Targets that damp the sources above the mean size by a power of their excess and leave the others as they are.
 
     The weights add up to at most ``period``. Sources too small for a weight of their own are pooled as the others.
@@ -143,9 +145,8 @@ def schedule_sources(
     names = _table(
         spark, [{"source": name, "lane": lane} for lane, name in enumerate(targets.weights)], "source string, lane int"
     )
-    packed = docs.select(
-        F.struct("*").alias("doc"), "source", _size_of(size).alias("size"), F.xxhash64("doc_id", F.lit(seed)).alias("draw")
-    )
+    draw = F.xxhash64("doc_id", F.lit(seed)).alias("draw")
+    packed = docs.select(F.struct("*").alias("doc"), "source", _size_of(size).alias("size"), draw)
     rows = packed.join(F.broadcast(names), "source", "left").drop("source").fillna({"lane": len(targets.weights)})
 
     stocks = rows.groupBy("lane").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows")).collect()

@@ -23,7 +23,7 @@ from wickgrid.llm.block_max import BlockMaxIndex
 from wickgrid.llm.labels import sample_labels
 from wickgrid.llm.logistic import calibrate, sigmoid
 from wickgrid.llm.shingles import shingle_set, word_hashes
-from wickgrid.sources.scratch import stage, stage_measuring, workspace
+from wickgrid.sources.scratch import stage_measuring, workspace
 
 _WORD = re.compile(r"\w+")
 _N_FOLDS = 5
