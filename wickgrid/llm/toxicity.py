@@ -23,6 +23,7 @@ from wickgrid.llm.block_max import BlockMaxIndex
 from wickgrid.llm.labels import sample_labels
 from wickgrid.llm.logistic import calibrate, sigmoid
 from wickgrid.llm.shingles import shingle_set, word_hashes
+from wickgrid.operators.joins import SizedLookup
 from wickgrid.sources.scratch import stage_measuring, workspace
 
 _WORD = re.compile(r"\w+")
@@ -172,7 +173,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: NeighbourSettin
         vectors, corpus = stage_measuring(_count_terms(docs, numbers), n_docs=F.count("*"))
         keep(vectors)
         idf = _inverse_frequencies(vectors, corpus["n_docs"], len(numbers))
-        labelled = vectors.join(chosen.drop("terms"), ["doc_id", "text_hash"])
+        labelled = SizedLookup(chosen.drop("terms"), ["doc_id", "text_hash"]).join(vectors)
         one_per_id = labelled.groupBy("doc_id").agg(F.min(F.struct("label", "fold", "terms", "counts")).alias("first"))
         examples = one_per_id.select("doc_id", "first.*").toArrow().sort_by("doc_id")
     slope, intercept = _calibrate_votes(examples, idf, in_use, settings.n_neighbours)
