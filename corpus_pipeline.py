@@ -5,6 +5,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wickgrid.llm.co_training import drop_low_quality
@@ -12,6 +14,7 @@ from wickgrid.llm.decontamination import drop_leaks
 from wickgrid.llm.mixing import mix_sources, tempered_targets
 from wickgrid.llm.near_duplicates import drop_near_duplicates
 from wickgrid.llm.queries import store_and_describe
+from wickgrid.session import open_session
 from wickgrid.sources.scratch import new_folder
 from wickgrid.sources.tables import load_table
 
@@ -61,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         apply_stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("tables", help="the folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(open_session("corpus pipeline"), arguments.tables, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
