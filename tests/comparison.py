@@ -73,7 +73,8 @@ def plan_of(result: DataFrame) -> str:
 
 def as_cells(spark: SparkSession, dense: object) -> DataFrame:
     """The nonzero entries of a two-dimensional array as cells."""
-    return small_table(spark, [(i, j, float(v)) for (i, j), v in np.ndenumerate(np.array(dense)) if v], CELL_SCHEMA)
+    dense = np.array(dense, dtype=float)
+    return small_table(spark, [(i, j, dense[i, j]) for i, j in np.argwhere(dense)], CELL_SCHEMA)
 
 
 def as_dense(cells: list[tuple]) -> tuple[np.ndarray, list[int], list[int]]:

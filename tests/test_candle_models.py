@@ -5,12 +5,16 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 import numpy as np
+import pandas as pd
+import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tests.comparison import assert_rows, fetch
+from wickgrid.errors import NotConvergedError
 from wickgrid.functions.ohlc import PRICES_SCHEMA
 from wickgrid.models import candle_direction, candle_shapes, volatility_regimes
-from wickgrid.queries import models
+from wickgrid.operators.indicators import macd
+from wickgrid.queries import inputs, models
 from wickgrid.queries import sql_parts as sql
 from wickgrid.sources.scratch import small_table
 
@@ -82,6 +86,22 @@ def test_fewer_shapes_than_clusters(spark):
     assert_rows(labelled.select("body", "cluster_no"), [(1.0, 1), (1.0, 1), (-1.0, 0)])
 
 
+def test_fits_that_run_out_of_iterations_fail(spark, awkward_tables):
+    candles = inputs.archived_candles(spark, awkward_tables)
+    with pytest.raises(NotConvergedError):
+        candle_shapes.fit_shape_centers(candle_shapes.candle_shapes(candles), tolerance=-1, max_iterations=1)
+    with pytest.raises(NotConvergedError):
+        volatility_regimes.fit_regimes(volatility_regimes.range_blocks(candles), max_iterations=1)
+
+
+def test_a_signal_span_may_equal_the_fast_span(spark):
+    closes = pd.Series(np.random.default_rng(16).normal(size=700).cumsum())
+    fast, slow = (closes.ewm(span=span, adjust=False).mean() for span in (9, 26))
+    found = macd(candles_of(spark, A=[(0, 0, 0, close) for close in closes]), 9, 26, 9).orderBy("moment").collect()
+    expected = (fast - slow).ewm(span=9, adjust=False).mean()
+    np.testing.assert_allclose([row.macd_signal for row in found], expected, atol=1e-9)
+
+
 def test_directions_are_predicted_as_well_as_by_the_previous_candle_alone(spark, medium_tables):
     examples = f"""SELECT symbol, moment, close > open AS rises, moment < '2019-11-15' AS trains,
         lag(sign(close - open)) OVER (PARTITION BY symbol ORDER BY moment) AS previous FROM {sql.ARCHIVE}"""
@@ -132,6 +152,35 @@ def test_planted_regimes_are_recovered_better_than_by_any_threshold(spark):
     assert {row.regime for row in labels if row.symbol in ("FLAT", "ONE")} == {"calm"}
 
 
+def smoothed_sequentially(observations, means, deviation, leaving):
+    moves = np.array([[1 - leaving[0], leaving[0]], [leaving[1], 1 - leaving[1]]])
+    likely = np.exp(-(((observations[:, None] - means) / deviation) ** 2) / 2)
+    forward, backward = [np.array(leaving[::-1])], [np.ones(2)]
+    for early, late in zip(likely, likely[::-1]):
+        forward.append(forward[-1] / forward[-1].sum() @ moves * early)
+        backward.append(moves @ (late * backward[-1] / backward[-1].sum()))
+    both = np.array(forward[1:]) * np.array(backward[-2::-1])
+    return both[:, 1] / both.sum(axis=1)
+
+
+def test_long_faint_spells_are_recovered_and_blocks_change_no_label(spark):
+    random = np.random.default_rng(17)
+    turbulent = (random.random(15_000) < 1 / 500).cumsum() % 2 == 1
+    logs = random.normal(turbulent * 0.25, 0.4)
+    blocks = volatility_regimes.range_blocks(candles_of(spark, FAINT=[(0, size, 0, 0) for size in np.exp(logs)]))
+    fitted = volatility_regimes.fit_regimes(blocks)
+    found = np.array([row.p_turbulent for row in sorted(volatility_regimes.label_regimes(blocks, fitted).collect())])
+
+    calm, (gap, deviation, *odds) = fitted.first().model[0], np.exp(fitted.first().model[1:])
+    leaving = [chance / (1 + chance) for chance in odds]
+    observations = np.concatenate([row.observations for row in blocks.orderBy("block").collect()])
+    assert blocks.count() > 3 and max(leaving) < 0.005
+    sequential = smoothed_sequentially(observations, [calm, calm + gap], deviation + 0.01, leaving)
+    np.testing.assert_allclose(found, sequential, atol=1e-9)
+    by_true_model = smoothed_sequentially(logs, [0, 0.25], 0.4, [1 / 500] * 2)
+    assert ((found > 0.5) == turbulent).mean() > ((by_true_model > 0.5) == turbulent).mean() - 0.005 > 0.95
+
+
 def test_every_stored_candle_gets_one_regime(spark, any_tables):
     found = models.volatility_regimes(spark, any_tables)
     assert_rows(found.select("symbol", "moment"), fetch(any_tables, f"SELECT symbol, moment FROM {sql.ARCHIVE}"))

@@ -44,6 +44,55 @@ def test_dependent_columns_give_the_shortest_fit(spark, n_rows):
     assert_rows(found.drop("rmse"), list(zip(["0", "1", "2", "intercept"], shortest)))
 
 
+def padded(columns, width):
+    """Some dense columns, then as many with a single 1 as make up the width."""
+    dense = np.eye(max(len(columns), width), width)
+    dense[: len(columns), : columns.shape[1]] = columns
+    return dense
+
+
+@pytest.mark.parametrize("width", [512, 513, 2_000])
+def test_a_huge_column_does_not_drown_the_fit_at_any_width(spark, width):
+    design = np.c_[padded(np.random.default_rng(10).normal(size=(2_000, 3)) * [1e6, 1, 1], width), np.ones(2_000)]
+    target = design[:, :3] @ [1, 2, 3] + 5
+    expected = np.linalg.lstsq(design, target, rcond=1e-12)[0]
+    found = least_squares.fit_least_squares(as_cells(spark, design[:, :-1]), as_cells(spark, np.c_[target]))
+    terms = [*map(str, range(width)), "intercept"]
+    assert_rows(found, [(term, value, 0.0) for term, value in zip(terms, expected)], absolute=1e-6)
+
+
+@pytest.mark.usefixtures("tiny_limits")
+def test_many_dependent_columns_beside_a_huge_one_give_the_shortest_fit(spark):
+    x, huge, y = np.random.default_rng(11).normal(size=(3, 40))
+    features = np.c_[np.outer(x, [1, 2, 3, 5, 8, 13]), 1e6 * huge]
+    shortest = np.linalg.pinv(np.c_[features, np.ones(40)], rcond=1e-12) @ y
+    found = least_squares.fit_least_squares(as_cells(spark, features), as_cells(spark, np.c_[y]))
+    assert_rows(found.drop("rmse"), list(zip([*"0123456", "intercept"], shortest)))
+
+
+def projections(dense):
+    centered = dense - dense.mean(axis=0)
+    directions = np.linalg.svd(centered, full_matrices=False).Vh[:3].T
+    return centered @ (directions * np.sign(directions[np.abs(directions).argmax(axis=0), range(3)]))
+
+
+@pytest.mark.parametrize("width", [512, 513, 2_000])
+def test_a_huge_column_hides_no_component_at_any_width(spark, width):
+    dense = padded(np.random.default_rng(12).normal(size=(1_000, 5)) * [1e7, 4, 3, 2, 1], width)
+    cells = as_cells(spark, dense)
+    assert_singular_vectors(svd.truncated_svd(cells), dense, 5)
+    found = principal_components.project_rows(cells, principal_components.fit_principal_components(cells))
+    assert_rows(found, [(i, *row) for i, row in enumerate(projections(dense))], absolute=1e-6)
+
+
+@pytest.mark.usefixtures("either_method")
+def test_a_huge_mean_hides_no_component(spark):
+    dense = np.random.default_rng(13).normal(size=(200, 4)) * [4, 3, 2, 1] + [1e7, 0, -1e5, 3]
+    cells = as_cells(spark, dense)
+    found = principal_components.project_rows(cells, principal_components.fit_principal_components(cells))
+    assert_rows(found, [(i, *row) for i, row in enumerate(projections(dense))], absolute=1e-6)
+
+
 def test_principal_components_match_numpy(spark, tables):
     dense, rows, _ = as_dense(fetch(tables, f"FROM {sql.matrix('tall')}"))
     directions = np.linalg.eigh(np.cov(dense.T)).eigenvectors[:, :-4:-1]
@@ -99,6 +148,19 @@ def test_completion_beats_column_means_on_held_out_cells(spark, medium_tables):
     assert model_error < 0.6 * plain_error
 
 
+def test_repeated_rows_and_wild_values_do_not_spoil_the_completion(spark, medium_tables, tmp_path):
+    once = sorted(fetch(medium_tables, f"SELECT 'scores', * FROM {sql.matrix('scores')}"))
+    # Made-up damage: every twelfth row is stored twice, and one rating is absurd.
+    write_table(tmp_path, "matrix_cells", [*once, *once[::12], ("scores", 10**6 + 1, 0, 1e5)])
+    training = f"{sql.matrix('scores')} WHERE (i + j) % 10 != 0"
+    means = dict(fetch(medium_tables, f"SELECT j, avg(v) FROM {training} GROUP BY j"))
+    repeated = {cell[1:3] for cell in once[::12]}
+    rows = [row for row in models.matrix_completion(spark, str(tmp_path)).collect() if row[:2] not in repeated]
+    errors = np.array([(row.predicted - row.actual, means[row.j] - row.actual) for row in rows])
+    model_error, plain_error = np.linalg.norm(errors, axis=0)
+    assert model_error < 0.6 * plain_error
+
+
 def test_completion_ignores_held_out_values_and_covers_unseen_indices(spark, tmp_path):
     training = [("scores", i, j, 3.0) for i in range(1, 4) for j in range(1, 4)] + [
         ("scores", 1, 1, None),

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickgrid.errors import NotConvergedError
 from wickgrid.operators.archive import is_consistent
 from wickgrid.sources.scratch import collect_at_most, small_table
 
@@ -79,6 +80,8 @@ def fit_shape_centers(
             centers[clusters[:, 0].astype(int)] = clusters[:, 2:]
             if np.abs(centers - before).max() <= tolerance:
                 break
+        else:
+            raise NotConvergedError(f"the centers still move after {max_iterations} iterations")
     numbered = [(number, *center) for number, center in enumerate(sorted(centers.tolist()))]
     schema = "cluster_no int, body double, upper_wick double, lower_wick double"
     return small_table(shapes.sparkSession, numbered, schema)

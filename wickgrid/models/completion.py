@@ -13,11 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickgrid.errors import NotConvergedError
 from wickgrid.functions.numbers import hashed_uniform
 from wickgrid.operators.joins import hot_keys, lookup_join
-from wickgrid.operators.matrix import transpose
+from wickgrid.operators.matrix import is_usable_cell, transpose
 from wickgrid.operators.prepared_matrix import PreparedMatrix
-from wickgrid.sources.scratch import checkpoint, small_table, stage_measuring, store
+from wickgrid.sources.scratch import checkpoint, checkpoint_measuring, small_table, stage, store
+
+# Values are pulled back to this many times the span of the middle 98% beyond either end of it.
+_FENCE_SPANS = 1.0
 
 
 @dataclass(frozen=True)
@@ -57,7 +61,7 @@ class LowRankModel:
 
 
 def _refit(known: PreparedMatrix, other_side: DataFrame, penalty: float) -> DataFrame:
-    """The best bias and factors for each row of ``known``, given those of its columns."""
+    """The best bias and factors for each row of ``known``, given those of its columns, and the row's ``loss``."""
     terms = other_side.columns[1:]
     inputs, size = ["1D", *terms[1:]], len(terms)
 
@@ -70,20 +74,39 @@ def _refit(known: PreparedMatrix, other_side: DataFrame, penalty: float) -> Data
     products = ", ".join(f"sum({min(a, b)} * {max(a, b)})" for a in inputs for b in inputs)
     targets = ", ".join(f"sum({a} * (v - bias))" for a in inputs)
     equations = [F.expr(f"array({products}) AS products"), F.expr(f"array({targets}) AS targets")]
-    sums = known.terms(other_side).groupBy("i").agg(*equations)
-    solved = sums.select("i", ridge("products", "targets").alias("solved"))
-    return solved.selectExpr("i", *(f"solved[{n}] AS {name}" for n, name in enumerate(terms)))
+    sums = known.terms(other_side).groupBy("i").agg(*equations, F.expr("sum((v - bias) * (v - bias)) AS squares"))
+    explained = " + ".join(f"solved[{n}] * targets[{n}]" for n in range(size))
+    return sums.withColumn("solved", ridge("products", "targets")).selectExpr(
+        "i", *(f"solved[{n}] AS {name}" for n, name in enumerate(terms)), f"squares - ({explained}) AS loss"
+    )
+
+
+def _tamed(cells: DataFrame) -> DataFrame:
+    """Limit wild values, each of which would otherwise drag its whole row and column along."""
+    low, high = cells.agg(F.percentile_approx("v", [0.01, 0.99])).first()[0] or (0.0, 0.0)
+    margin = _FENCE_SPANS * (high - low)
+    return cells.withColumn("v", F.least(F.greatest("v", F.lit(low - margin)), F.lit(high + margin)))
 
 
-def fit_low_rank(cells: DataFrame, rank: int = 5, penalty: float = 1.0, iterations: int = 5) -> LowRankModel:
-    """Fit the known, clean cells of a matrix. Values are standardized first, so ``penalty`` needs no unit."""
-    cells, measured = stage_measuring(cells, mean=F.avg("v"), scale=F.stddev_pop("v"))
-    mean, scale = measured["mean"] or 0.0, measured["scale"] or 1.0
+def fit_low_rank(
+    observations: DataFrame, rank: int = 5, penalty: float = 1.0, tolerance: float = 0.002, max_iterations: int = 100
+) -> LowRankModel:
+    """Fit stored rows ``i, j, v``. Unusable ones are skipped, and several for one cell are averaged, not added.
+
+    Values are standardized first, so ``penalty`` needs no unit. The fit ends when an iteration explains no further
+    share ``tolerance`` of their variance.
+    """
+    cells = _tamed(stage(observations.where(is_usable_cell()).groupBy("i", "j").agg(F.avg("v").alias("v"))))
+    n_cells, mean, scale = cells.agg(F.count("*"), F.avg("v"), F.stddev_pop("v")).first()
+    mean, scale, loss = mean or 0.0, scale or 1.0, np.inf
     standard = cells.select("i", "j", ((F.col("v") - mean) / scale).alias("v"))
     start = [(hashed_uniform(F.lit(n), "i") / 2).alias(f"f{n}") for n in range(rank)]
     columns = cells.select(F.col("j").alias("i")).distinct().select("i", F.lit(0.0).alias("bias"), *start)
     with PreparedMatrix(standard) as by_row, PreparedMatrix(transpose(standard)) as by_column:
-        for _ in range(iterations):
-            columns = checkpoint(_refit(by_column, _refit(by_row, columns, penalty), penalty))
-        rows = checkpoint(_refit(by_row, columns, penalty))
-    return LowRankModel(rows, columns, mean, scale)
+        for _ in range(max_iterations):
+            refitted = _refit(by_column, _refit(by_row, columns, penalty).drop("loss"), penalty)
+            refitted, measured = checkpoint_measuring(refitted, loss=F.sum("loss"))
+            columns, previous_loss, loss = refitted.drop("loss"), loss, measured["loss"] or 0.0
+            if previous_loss - loss <= tolerance * n_cells:
+                return LowRankModel(checkpoint(_refit(by_row, columns, penalty).drop("loss")), columns, mean, scale)
+    raise NotConvergedError(f"the factors still improve after {max_iterations} iterations")

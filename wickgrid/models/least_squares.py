@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickgrid.errors import NotConvergedError
-from wickgrid.models.triangular_factor import RANK_TOLERANCE, factor_of_sparse_rows, narrow_columns, sparse_rows
+from wickgrid.functions.numbers import hashed_uniform
+from wickgrid.models.conjugate_gradients import solve_least_squares
+from wickgrid.models.triangular_factor import (
+    RANK_TOLERANCE,
+    factor_of_columns,
+    factor_of_sparse_rows,
+    narrow_columns,
+    sparse_rows,
+)
 from wickgrid.operators.joins import lookup_join
 from wickgrid.operators.matrix import transpose
 from wickgrid.operators.prepared_matrix import PreparedMatrix
-from wickgrid.sources.scratch import small_table, stage, stage_measuring
+from wickgrid.sources.scratch import small_table, stage, workspace
 
 INTERCEPT = "intercept"
-_GRADIENT_TOLERANCE = 1e-11
-_MAX_ITERATIONS = 10_000
+_PROBES = [f"probe{n}" for n in range(4)]
+# What a fit misses of a probe with entries up to 1: more than the first is a dependence, less than the second is noise.
+_DEPENDENCE, _NOISE = 1e-5, 1e-12
 
 
 def fit_least_squares(features: DataFrame, labels: DataFrame) -> DataFrame:
@@ -45,30 +53,55 @@ def _in_one_pass(features: DataFrame, labels: DataFrame, columns: list[int]) ->
 def _by_iteration(features: DataFrame, labels: DataFrame) -> DataFrame:
     (spare_column,) = features.agg(F.min("j") - 1).first()
     design = features.unionByName(labels.withColumns({"j": F.lit(spare_column), "v": F.lit(1.0)}))
-    target = labels.withColumnRenamed("v", "x")
-    with PreparedMatrix(design) as forward, PreparedMatrix(transpose(design)) as backward:
-        fit = _conjugate_gradients(forward, backward, target)
-        errors = forward.times(fit).join(labels, "i")
-        (rmse,) = errors.agg(F.sqrt(F.avg(F.pow(F.col("x") - F.col("v"), 2)))).first()
-    term = F.when(F.col("i") == spare_column, INTERCEPT).otherwise(F.col("i").cast("string"))
-    return fit.select(term.alias("term"), F.col("x").alias("coefficient"), F.lit(rmse).alias("rmse"))
+    with workspace() as keep:
+        norms = stage(design.groupBy("j").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm")))
+        unit = stage(lookup_join(design, norms, ["j"]).select("i", "j", _unscaled("v").alias("v")))
+        with PreparedMatrix(unit) as forward, PreparedMatrix(transpose(unit)) as backward:
+            fit = _shortest_fit(forward, backward, labels.toDF("i", "x"), norms.toDF("i", "norm"))
+            errors = forward.times(fit.select("i", "x")).join(labels, "i")
+            (rmse,) = errors.agg(F.sqrt(F.avg(F.pow(F.col("x") - F.col("v"), 2)))).first()
+        term = F.when(F.col("i") == spare_column, INTERCEPT).otherwise(F.col("i").cast("string")).alias("term")
+        return keep(stage(fit.select(term, _unscaled("x").alias("coefficient"), F.lit(rmse).alias("rmse"))))
 
 
-def _conjugate_gradients(forward: PreparedMatrix, backward: PreparedMatrix, target: DataFrame) -> DataFrame:
-    """Solve the normal equations from zero, which leads to their shortest solution.
+def _unscaled(name: str) -> Column:
+    return F.coalesce(F.try_divide(name, "norm"), F.lit(0.0))
 
-    The state is the solution ``x``, its residual ``r``, the search direction ``p`` and that direction's image ``q``.
+
+def _without_null_part(fit: DataFrame, null_space: np.ndarray) -> DataFrame:
+    """Shorten ``x``, in the columns' original scale, along some mixes of the probes' remainders."""
+    if not null_space.size:
+        return fit
+    factor = factor_of_columns(fit.select(*(_unscaled(name).alias(name) for name in [*_PROBES, "x"])))
+    shares = null_space @ np.linalg.lstsq(factor[:, :-1] @ null_space, factor[:, -1])[0]
+    return fit.withColumn("x", F.col("x") - sum(share * F.col(name) for name, share in zip(_PROBES, shares.tolist())))
+
+
+def _shortest_fit(forward: PreparedMatrix, backward: PreparedMatrix, target: DataFrame, norms: DataFrame) -> DataFrame:
+    """The fit ``i, x, norm`` by columns that were scaled to length 1, and that is shortest in their original scale.
+
+    Scaling makes the iteration fast and fair to small columns, but where columns depend on each other it changes which
+    fit is shortest. So some random coefficients are fitted too. What is not recovered of these probes lies in the null
+    space. If they span it, it is projected out. Otherwise the fit is repeated with one scale for all columns involved.
+    Lastly the residuals are fitted once more, so that the error is small beside them and not just beside the target.
     """
-    state, goal = stage(backward.times(target).selectExpr("i", "0D AS x", "x AS r", "x AS p")), None
-    inner_products = {a + b: F.sum(F.col(a) * F.col(b)) for a, b in ("rr", "pq", "rq", "qq")}
-    for _ in range(_MAX_ITERATIONS):
-        image = backward.times(forward.times(state.selectExpr("i", "p AS q")))
-        state, dot = stage_measuring(state.join(image, "i"), **inner_products)
-        goal = _GRADIENT_TOLERANCE**2 * dot["rr"] if goal is None else goal
-        if dot["rr"] <= goal:
-            return state.select("i", "x")
-        step = dot["rr"] / dot["pq"]
-        shrinkage = max(1 + step * (step * dot["qq"] - 2 * dot["rq"]) / dot["rr"], 0.0)
-        x, r = F.col("x") + step * F.col("p"), F.col("r") - step * F.col("q")
-        state = state.select("i", x.alias("x"), r.alias("r"), (r + shrinkage * F.col("p")).alias("p"))
-    raise NotConvergedError(f"the fit still improves after {_MAX_ITERATIONS} iterations")
+    drawn = {name: hashed_uniform(F.lit(name), "i") * F.signum("norm") for name in _PROBES}
+    columns = norms.withColumn("weight", F.lit(1.0))
+    targets = target.join(forward.times(norms.withColumns(drawn).drop("norm")), "i")
+    fit = solve_least_squares(forward, backward, targets, columns).join(columns, "i")
+    fit = fit.withColumns({name: probe - F.col(name) for name, probe in drawn.items()})
+    is_dependent = F.greatest(*map(F.abs, _PROBES)) > _NOISE
+    fit = stage(fit.withColumns({name: F.col(name) * is_dependent.cast("int") for name in _PROBES}))
+
+    _, lengths, mixes = np.linalg.svd(factor_of_columns(fit.select(*_PROBES)))
+    null_space = mixes[lengths > _DEPENDENCE].T
+    if null_space.shape[1] == len(_PROBES):
+        (common,) = fit.where(is_dependent).agg(F.min("norm")).first()
+        weight = F.when(is_dependent, F.pow(F.col("norm") / common, 2)).otherwise(1.0)
+        columns, null_space = fit.select("i", "norm", weight.alias("weight")), null_space[:, :0]
+        fit = solve_least_squares(forward, backward, target, columns).join(columns, "i")
+
+    fit = _without_null_part(fit, null_space).withColumnRenamed("x", "rough")
+    residuals = target.join(forward.times(fit.select("i", "rough")), "i").selectExpr("i", "x - rough AS x")
+    corrected = solve_least_squares(forward, backward, residuals, columns).join(fit, "i")
+    return _without_null_part(corrected.withColumn("x", F.col("rough") + F.col("x")), null_space)

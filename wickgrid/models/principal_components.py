@@ -6,12 +6,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickgrid.models.subspace import leading_eigenvectors
-from wickgrid.models.triangular_factor import factor_of_sparse_rows, narrow_columns, sparse_rows
+from wickgrid.models.subspace import leading_singular_vectors
+from wickgrid.models.triangular_factor import RANK_TOLERANCE, factor_of_sparse_rows, narrow_columns, sparse_rows
 from wickgrid.operators.joins import SizedLookup
 from wickgrid.operators.matrix import transpose
 from wickgrid.operators.prepared_matrix import PreparedMatrix
-from wickgrid.sources.scratch import small_table, stage
+from wickgrid.sources.scratch import small_table
 
 _TOLERANCE = 1e-10
 
@@ -19,7 +19,7 @@ _TOLERANCE = 1e-10
 def fit_principal_components(cells: DataFrame, n_components: int = 3) -> DataFrame:
     """The column means and main directions of clean cells, as ``j, mean, pc1, pc2, ...``.
 
-    Each direction is signed so that its largest entry is positive; those that the matrix is too small to have are 0.
+    Each direction is signed so that its largest entry is positive; those beyond the rank of the centered rows are 0.
     A narrow matrix needs one pass, and a wide one is handled by iteration.
     """
     names, columns = [f"pc{n + 1}" for n in range(n_components)], narrow_columns(cells)
@@ -37,25 +37,25 @@ def _in_one_pass(cells: DataFrame, columns: list[int], names: list[str]) -> Data
     if columns:
         # With a column of ones in front, the factor's first row holds the means and the rest is that of centered data.
         factor = factor_of_sparse_rows(sparse_rows(cells).withColumn("one", F.lit(1.0)), columns, ["one"])
-        directions = np.vstack([np.linalg.svd(factor[1:, 1:]).Vh, np.zeros((len(names), len(columns)))])
+        _, sigmas, vectors = np.linalg.svd(factor[1:, 1:])
+        directions = np.vstack([vectors[sigmas > RANK_TOLERANCE * sigmas[0]], np.zeros((len(names), len(columns)))])
         model = list(zip(columns, (factor[0, 1:] / factor[0, 0]).tolist(), *directions[: len(names)].tolist()))
     schema = ", ".join(["j bigint", *(f"{name} double" for name in ["mean", *names])])
     return small_table(cells.sparkSession, model, schema)
 
 
 def _by_iteration(cells: DataFrame, names: list[str]) -> DataFrame:
-    n_rows, spare_row = cells.agg(F.count_distinct("i"), F.min("i") - 1).first()
-    means = stage(cells.groupBy("j").agg((F.sum("v") / n_rows).alias("mean")))
-
-    def with_mean_row(scale: float) -> DataFrame:
-        return cells.select("i", "j", "v").union(means.select(F.lit(spare_row), "j", F.col("mean") * scale))
-
-    # The extra row subtracts the outer product of the means, which centers the Gram matrix.
-    with PreparedMatrix(with_mean_row(1)) as forward, PreparedMatrix(transpose(with_mean_row(-n_rows))) as backward:
-        columns = means.select(F.col("j").alias("i"))
-        values, vectors = leading_eigenvectors(forward, backward, columns, len(names), _TOLERANCE)
-    directions = vectors.toDF("j", *names[: len(values)]).withColumns(dict.fromkeys(names[len(values) :], F.lit(0.0)))
-    return means.join(directions, "j")
+    (n_rows,) = cells.agg(F.count_distinct("i")).first()
+    mean = F.sum("v") / n_rows
+    # Only a column without gaps can have a mean that dwarfs its spread. Centering those now keeps the matrix as sparse.
+    shift = F.when(F.count("*") == n_rows, mean).otherwise(0.0)
+    means = SizedLookup(cells.groupBy("j").agg(mean.alias("mean"), shift.alias("shift")), ["j"])
+    shifted = means.join(cells).selectExpr("i", "j", "v - shift AS v")
+    with PreparedMatrix(shifted) as forward, PreparedMatrix(transpose(shifted)) as backward:
+        columns = means.table.select(F.col("j").alias("i"))
+        sigmas, vectors = leading_singular_vectors(forward, backward, columns, len(names), _TOLERANCE, centered=True)
+    directions = vectors.toDF("j", *names[: len(sigmas)]).withColumns(dict.fromkeys(names[len(sigmas) :], F.lit(0.0)))
+    return means.table.drop("shift").join(directions, "j")
 
 
 def project_rows(cells: DataFrame, model: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The leading eigenvectors of a symmetric matrix that is too large to form and is known only by its products.
+"""The leading singular vectors of a matrix that is too wide for a dense factor, by subspace iteration.
 
 A *block* is a table of ``i, x0, x1, ...``: a few vectors of any length side by side. Blocks stay on the cluster, and
 only square matrices as small as a block is narrow are ever handled with NumPy.
@@ -12,58 +12,73 @@ from pyspark.sql import functions as F
 
 from wickgrid.errors import NotConvergedError
 from wickgrid.functions.numbers import hashed_uniform
-from wickgrid.models.triangular_factor import factor_of_columns
+from wickgrid.models.triangular_factor import RANK_TOLERANCE, factor_of_columns
 from wickgrid.operators.prepared_matrix import PreparedMatrix
-from wickgrid.sources.scratch import stage
+from wickgrid.sources.scratch import release, stage
 
-# Vectors beyond those wanted speed convergence up when the eigenvalues lie close together.
+# Vectors beyond those wanted speed convergence up when the singular values lie close together.
 _EXTRA_VECTORS = 11
-_NOISE = 1e-12
-_MAX_CYCLES = 200
+# No residual gets below this fraction of the largest singular value.
+_ROUNDING = 1e-15
+_MAX_CYCLES = 1_000
 
 
-def _mixed(block: DataFrame, weights: np.ndarray) -> DataFrame:
-    """A block multiplied from the right by a small matrix."""
-    sums = [" + ".join(f"x{n} * {weight!r}D" for n, weight in enumerate(column)) for column in weights.T.tolist()]
+def _mixed(block: DataFrame, weights: np.ndarray, origin: np.ndarray | None = None) -> DataFrame:
+    """A block, less the row ``origin``, multiplied from the right by a small matrix."""
+    offsets = np.zeros(weights.shape[1]) if origin is None else -origin @ weights
+    sums = [
+        " + ".join([*(f"x{n} * {weight!r}D" for n, weight in enumerate(column)), f"{offset!r}D"])
+        for column, offset in zip(weights.T.tolist(), offsets.tolist())
+    ]
     return block.selectExpr("i", *(f"{total} AS x{n}" for n, total in enumerate(sums)))
 
 
 def _orthonormalizer(factor: np.ndarray) -> np.ndarray:
-    """The matrix that turns a block with this triangular factor into an orthonormal basis of its span."""
-    _, lengths, directions = np.linalg.svd(factor, full_matrices=False)
-    kept = lengths > _NOISE * lengths[0]
-    return directions[kept].T / lengths[kept]
+    """What turns a block with this factor into an orthonormal basis, each vector cleared of those before it."""
+    lengths = np.linalg.norm(factor, axis=0)
+    return np.linalg.inv(np.linalg.qr(factor / lengths, mode="r")) / lengths[:, None]
 
 
-def leading_eigenvectors(
-    forward: PreparedMatrix, backward: PreparedMatrix, indices: DataFrame, count: int, tolerance: float
+def _factor_around_mean(block: DataFrame, centered: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    if not centered:
+        return factor_of_columns(block.drop("i")), None
+    factor = factor_of_columns(block.withColumn("i", F.lit(1.0)))
+    return factor[1:, 1:], factor[0, 1:] / factor[0, 0]
+
+
+def leading_singular_vectors(
+    forward: PreparedMatrix,
+    backward: PreparedMatrix,
+    columns: DataFrame,
+    count: int,
+    tolerance: float,
+    centered: bool = False,
 ) -> tuple[list[float], DataFrame]:
-    """Up to ``count`` positive eigenvalues, largest first, and the block of their vectors, by subspace iteration.
+    """Up to ``count`` nonzero singular values of ``forward``, largest first, and the block of their right vectors.
 
-    The matrix is ``backward`` times ``forward``, over the ``indices``. It is applied until each pair's residual is
-    within ``tolerance`` times its eigenvalue.
+    ``backward`` is the transpose and ``columns`` lists its rows as ``i``. With ``centered``, each column's mean counts
+    as subtracted. The block is made orthonormal after each of the two products, so no singular value is ever squared
+    and a small one is not lost beside a huge one. It ends when each residual is within ``tolerance`` times its value.
     """
-    start = [hashed_uniform(F.lit(n), "i").alias(f"x{n}") for n in range(count + _EXTRA_VECTORS)]
-    block = indices.select("i", *start)
+    width = columns.limit(count + _EXTRA_VECTORS).count()
+    pulled = stage(columns.select("i", *(hashed_uniform(F.lit(n), "i").alias(f"x{n}") for n in range(width))))
+    block = _mixed(pulled, _orthonormalizer(factor_of_columns(pulled.drop("i"))))
     for _ in range(_MAX_CYCLES):
-        block = stage(block)
-        image = stage(backward.times(forward.times(block)))
-        side_by_side = block.join(image.toDF("i", *(f"{name}_image" for name in image.columns[1:])), "i")
-        of_block, of_image = np.hsplit(factor_of_columns(side_by_side.drop("i")), 2)
-        if not of_image.any():
-            return [], indices
-
-        basis = _orthonormalizer(of_block)
-        values, rotation = np.linalg.eigh(basis.T @ of_block.T @ of_image @ basis)
-        best = [n for n in np.argsort(-values)[:count] if values[n] > _NOISE * values.max()]
-        weights = basis @ rotation[:, best]
-        residuals = np.linalg.norm(of_image @ weights - of_block @ weights * values[best], axis=0)
-        if (residuals <= tolerance * values[best]).all():
-            return values[best].tolist(), _mixed(block, weights)
+        pushed = stage(forward.times(block))
+        factor, mean = _factor_around_mean(pushed, centered)
+        _, sigmas, rotation = np.linalg.svd(factor)
+        rank = np.count_nonzero(sigmas > RANK_TOLERANCE * sigmas[0])
+        if not rank:
+            return [], columns
+        sigmas, rotation = sigmas[:rank], rotation[:rank].T
 
-        block = _mixed(image, _orthonormalizer(of_image))
-        # Products are cheaper than the steps above, so add some for as long as the weakest vector would not drown.
-        for power in (2, 3):
-            if (values.min() / values.max()) ** power > 1e-8:
-                block = backward.times(forward.times(block))
-    raise NotConvergedError(f"the eigenvectors still move after {_MAX_CYCLES} cycles")
+        previous, pulled = pulled, stage(backward.times(_mixed(pushed, rotation / sigmas, mean)))
+        renamed = pulled.toDF("i", *(f"{name}_next" for name in pulled.columns[1:]))
+        of_pulled = factor_of_columns(block.join(renamed, "i").drop("i"))[:, -rank:]
+        # The last rows hold what the new vectors have outside the span of the old ones, which is the residual.
+        residuals = np.linalg.norm(of_pulled[-rank:], axis=0)
+        if (residuals <= tolerance * sigmas + _ROUNDING * sigmas[0])[:count].all():
+            return sigmas[:count].tolist(), _mixed(block, rotation[:, :count])
+        release(previous, pushed)
+        block = _mixed(pulled, _orthonormalizer(of_pulled))
+    raise NotConvergedError(f"the singular vectors still move after {_MAX_CYCLES} cycles")

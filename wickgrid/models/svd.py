@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickgrid.models.subspace import leading_eigenvectors
+from wickgrid.models.subspace import leading_singular_vectors
 from wickgrid.models.triangular_factor import RANK_TOLERANCE, factor_of_sparse_rows, narrow_columns, sparse_rows
 from wickgrid.operators.matrix import transpose
 from wickgrid.operators.prepared_matrix import PreparedMatrix
@@ -17,7 +17,7 @@ def truncated_svd(cells: DataFrame, rank: int = 5, tolerance: float = 0.02) -> D
     """``component, j, sigma, loading`` for the ``rank`` largest nonzero singular values of clean cells.
 
     A narrow matrix is factorized exactly in one pass. A wide one is multiplied with a block of vectors until each
-    squared singular value has a relative residual within ``tolerance``.
+    singular value has a relative residual within ``tolerance``.
     """
     cells = stage(cells)
     columns = narrow_columns(cells)
@@ -38,8 +38,8 @@ def _in_one_pass(cells: DataFrame, columns: list[int], rank: int) -> DataFrame:
 def _by_iteration(cells: DataFrame, rank: int, tolerance: float) -> DataFrame:
     columns = transpose(cells).select("i").distinct()
     with PreparedMatrix(cells) as forward, PreparedMatrix(transpose(cells)) as backward:
-        squares, vectors = leading_eigenvectors(forward, backward, columns, rank, tolerance)
+        sigmas, vectors = leading_singular_vectors(forward, backward, columns, rank, tolerance)
     side_by_side = F.array(*vectors.columns[1:]).cast("array<double>")
-    sigma = F.sqrt(F.get(F.lit(squares).cast("array<double>"), "n")).alias("sigma")
+    sigma = F.get(F.lit(sigmas).cast("array<double>"), "n").alias("sigma")
     loadings = vectors.select(F.col("i").alias("j"), F.posexplode(side_by_side).alias("n", "loading"))
     return loadings.select((F.col("n") + 1).alias("component"), "j", sigma, "loading")

@@ -1,167 +1,129 @@
 """Calm and turbulent spells: a two-state hidden Markov model per instrument, on the logarithm of the candle range.
 
-Baum-Welch is spread over blocks of candles. NumPy runs the forward-backward pass on many blocks at once, Spark adds
-their statistics up per symbol, and the new parameters are joined back. A block sees some candles on both sides of it;
-the chain all but forgets anything further away, so a long history needs no sequential pass.
+A history is cut into blocks of bounded length. Tasks reduce each block to its transfer, and only those few numbers meet
+per symbol, so likelihoods and labels are exactly those of one sequential pass. Each symbol's search starts from the fit
+to its first block and goes on, over all its blocks, until its own parameters stop moving.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from wickgrid import tuning
+from wickgrid.errors import NotConvergedError
 from wickgrid.functions.numbers import floor_div
-from wickgrid.operators.joins import hot_keys, lookup_join, pinned_hot_keys
+from wickgrid.models import two_state_chain as chain
+from wickgrid.operators.joins import SizedLookup
 from wickgrid.operators.series import candle_series, with_position
+from wickgrid.session import shuffle_width
 from wickgrid.sources.scratch import stage, stage_measuring
 
-_BLOCK_CANDLES = 512
-_CONTEXT_CANDLES = 64
-_BLOCKS_PER_SLICE = 256
-_BLOCKS_PER_PASS = 1024
-_MIN_VARIANCE = 1e-4
-# Before any data, a state is expected to last this many candles, and turbulence to lie this far above the mean.
-_PRIOR_SPELL = 10
-_PRIOR_OFFSETS = {"calm": 0.0, "turbulent": 1.0}
-_STATES = tuple(_PRIOR_OFFSETS)
-# Expected values per state: candles, their summed observations, steps out of the state, and steps that stay in it.
-_PER_STATE = [f"{kind}_{state}" for kind in ("n", "sum", "steps", "stays") for state in _STATES]
-_STATISTICS = ("log_likelihood", "squares", *_PER_STATE)
+# This share of a symbol's mean range is added to its ranges, to give flat candles a logarithm.
+_FLOOR = 0.1
+_ROWS_AT_ONCE = 32
+_SEARCH_SCHEMA = "symbol string, model array<double>, value double, step array<double>, is_settled boolean"
+_Row = dict[str, Any]
 
 
 def range_blocks(candles: DataFrame) -> DataFrame:
-    """Stage each symbol's candle ranges as blocks; ``own`` tells a block's candles from those it sees as context."""
+    """Stage ``symbol, block, n_blocks`` with the ``moment``s of a block's candles and their ``observations``."""
+    ranges = candles.select("symbol", "moment", F.abs(F.col("high") - F.col("low")).alias("range"))
+    block = floor_div(F.col("position"), tuning.CHAIN_BLOCK_ROWS.of(candles))
+    numbered = stage(with_position(ranges, candle_series()).withColumn("block", block))
+    usual = F.when(F.avg("range") > 0, F.avg("range")).otherwise(1.0).alias("usual")
+    sizes = SizedLookup(numbered.groupBy("symbol").agg(usual, (F.max("block") + 1).alias("n_blocks")), ["symbol"])
+    observation = F.log(F.col("range") / F.col("usual") + _FLOOR).alias("observations")
+    spread = sizes.join(numbered).repartition(shuffle_width(candles.sparkSession), "symbol", "block")
+    rows = F.sort_array(F.collect_list(F.struct("moment", observation))).alias("rows")
+    blocks = spread.groupBy("symbol", "block", "n_blocks").agg(rows)
+    return stage(blocks.select("symbol", "block", "n_blocks", "rows.moment", "rows.observations"))
 
-    def block_at(shift: int) -> Column:
-        return floor_div(F.col("position") + shift, _BLOCK_CANDLES)
 
-    ranges = candles.select("symbol", "moment", F.abs(F.col("high") - F.col("low")).alias("range"))
-    reached = F.sequence(block_at(-_CONTEXT_CANDLES), block_at(_CONTEXT_CANDLES))
-    copies = with_position(ranges, candle_series()).withColumn("block", F.explode(reached))
-    rows = F.sort_array(F.collect_list(F.struct("moment", "range", (F.col("block") == block_at(0)).alias("own"))))
-    blocks = copies.groupBy("symbol", "block").agg(rows.alias("rows")).where(F.array_contains("rows.own", True))
-    return stage(blocks.select("symbol", "block", "rows.moment", "rows.range", "rows.own"))
-
-
-def _forward_backward(emission: np.ndarray, stay: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """On arrays of time by state by block: the chances of being in a state and of keeping it, and the evidence."""
-    forward, backward, evidence = np.empty_like(emission), np.ones_like(emission), np.empty_like(emission[:, :1])
-    expected = (1 - stay)[::-1] / (1 - stay).sum(axis=0)
-    for t in range(len(emission)):
-        evidence[t] = (expected * emission[t]).sum(axis=0)
-        forward[t] = expected * emission[t] / evidence[t]
-        expected = forward[t] * stay + (forward[t] * (1 - stay))[::-1]
-    for t in range(len(emission) - 1, 0, -1):
-        ahead = emission[t] * backward[t] / evidence[t]
-        backward[t - 1] = stay * ahead + (1 - stay) * ahead[::-1]
-    return forward * backward, forward[:-1] * stay * (emission * backward / evidence)[1:], evidence
-
-
-def _expectations(batch: pa.RecordBatch) -> tuple[pa.ListArray, list[np.ndarray]]:
-    """For blocks that carry their model: each candle's chance of turbulence, and statistics of their own candles."""
-
-    def per_state(kind: str) -> np.ndarray:
-        return np.stack([batch[f"{kind}_{state}"].to_numpy() for state in _STATES])
-
-    def padded(name: str) -> np.ndarray:
-        values = np.zeros(present.shape)
-        values[present] = batch[name].flatten().to_numpy(zero_copy_only=False)
-        return values.T[:, None]
-
-    lengths, variance = batch["range"].value_lengths().to_numpy(), batch["variance"].to_numpy()
-    present = np.arange(lengths.max()) < lengths[:, None]
-    x, own = np.log(padded("range") + batch["floor"].to_numpy()), padded("own")
-    density = np.exp(-((x - per_state("mean")) ** 2) / (2 * variance)) / np.sqrt(variance)
-    being, keeping, evidence = _forward_backward(np.where(present.T[:, None], density + 1e-100, 1.0), per_state("stay"))
-
-    per_candle = [(values * own).sum(axis=0) for values in (np.log(evidence), x * x, being, being * x)]
-    per_step = [(values * own[1:]).sum(axis=0) for values in (being[:-1], keeping)]
-    turbulence = pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), being[:, 1].T[present].clip(0, 1))
-    return turbulence, list(np.vstack(per_candle + per_step))
-
-
-def _in_passes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(at, _BLOCKS_PER_PASS) for batch in batches for at in range(0, len(batch), _BLOCKS_PER_PASS))
-
-
-def _block_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _in_passes(batches):
-        _, statistics = _expectations(batch)
-        yield pa.record_batch([batch["symbol"], batch["floor"], *statistics], names=["symbol", "floor", *_STATISTICS])
-
-
-def _block_turbulence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _in_passes(batches):
-        turbulence, _ = _expectations(batch)
-        yield batch.select(["symbol", "moment", "own"]).append_column("p_turbulent", turbulence)
-
-
-def _starting_model(blocks: DataFrame) -> DataFrame:
-    """States below and above the symbol's mean range. ``floor`` is added to all ranges to give flat candles a log."""
-    ranges = blocks.select("symbol", F.explode("range").alias("range"))
-    size = F.when(F.avg("range") > 0, F.avg("range")).otherwise(1.0)
-    return ranges.groupBy("symbol").agg(
-        (size / 10).alias("floor"),
-        F.log(size * 0.6).alias("mean_calm"),
-        F.log(size * 1.6).alias("mean_turbulent"),
-        F.lit(0.25).alias("variance"),
-        *(F.lit(1 - 1 / _PRIOR_SPELL).alias(f"stay_{state}") for state in _STATES),
-    )
-
-
-def _best_model(statistics: DataFrame) -> DataFrame:
-    """The parameters that fit each symbol's statistics best. Faint priors keep a state that is never seen defined."""
-    sums = [F.sum(name).alias(name) for name in _STATISTICS]
-    totals = statistics.groupBy("symbol").agg(F.max("floor").alias("floor"), *sums)
-    n_candles = F.col("n_calm") + F.col("n_turbulent")
-    overall = (F.col("sum_calm") + F.col("sum_turbulent")) / n_candles
-
-    means, stays, unexplained = [], [], F.col("squares")
-    for state, offset in _PRIOR_OFFSETS.items():
-        n, total, n_steps, n_stays = (F.col(f"{kind}_{state}") for kind in ("n", "sum", "steps", "stays"))
-        mean = (total + 0.01 * (overall + offset)) / (n + 0.01)
-        unexplained -= mean * (2 * total - mean * n)
-        means.append(mean)
-        stays.append(((n_stays + _PRIOR_SPELL - 1) / (n_steps + _PRIOR_SPELL)).alias(f"stay_{state}"))
-    return totals.select(
-        "symbol",
-        "floor",
-        F.least(*means).alias("mean_calm"),
-        F.greatest(*means).alias("mean_turbulent"),
-        F.greatest(unexplained / n_candles, F.lit(_MIN_VARIANCE)).alias("variance"),
-        *stays,
-        "log_likelihood",
-        n_candles.alias("n_candles"),
-    )
-
-
-def fit_regimes(blocks: DataFrame, tolerance: float = 1e-3, max_iterations: int = 30) -> DataFrame:
-    """Learn each symbol's state means, their shared variance and the chance that each state lasts another candle.
-
-    Learning stops once the log likelihood per candle gains less than ``tolerance``.
-    """
-    hot = pinned_hot_keys(blocks, ["symbol"], _BLOCKS_PER_SLICE)
-    schema = ", ".join(["symbol string", *(f"{name} double" for name in ("floor", *_STATISTICS))])
-    model, previous_fit = _starting_model(blocks), -np.inf
+def _per_row(rows: DataFrame, compute: Callable[[_Row], _Row], schema: str) -> DataFrame:
+    """Apply NumPy code to rows that hold long arrays. Columns of ``schema`` that it does not give are carried over."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def extended(row: _Row) -> _Row:
+        return row | compute({key: np.array(value) if isinstance(value, list) else value for key, value in row.items()})
+
+    def compute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                records = batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+                yield pa.RecordBatch.from_pylist(list(map(extended, records)), fields)
+
+    return rows.mapInArrow(compute_all, schema)
+
+
+def _search_of(row: _Row) -> chain.Search:
+    return chain.Search(row["model"], row["value"], row["step"])
+
+
+def _block_transfers(blocks: DataFrame, states: DataFrame, models_of: Callable[[_Row], np.ndarray]) -> DataFrame:
+    """Per symbol in ``states``, the ``transfers`` of its blocks in order, under each model that its state asks for."""
+
+    def summarize(row: _Row) -> _Row:
+        return {"transfer": chain.overall(chain.single_transfers(row["observations"], models_of(row))).ravel()}
+
+    with_state = SizedLookup(states, ["symbol"]).join(blocks.drop("moment"))
+    summaries = _per_row(with_state, summarize, "symbol string, block long, transfer array<double>")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "transfer")))
+    return summaries.groupBy("symbol").agg(F.flatten(in_order["transfer"]).alias("transfers"))
+
+
+def fit_regimes(blocks: DataFrame, tolerance: float = 0.01, max_iterations: int = 200) -> DataFrame:
+    """Each ``symbol``'s most probable ``model``, the five parameters described in ``two_state_chain``."""
+
+    def fit_first_block(row: _Row) -> _Row:
+        search = chain.Search(chain.best_start(row["observations"]), -np.inf, np.zeros(chain.N_PARAMETERS))
+        for _ in range(max_iterations):
+            if not search.is_settled(tolerance):
+                search = search.advanced(chain.overall(chain.single_transfers(row["observations"], search.trials())))
+        if row["n_blocks"] > 1:
+            search = chain.Search(search.model, -np.inf, 0 * search.step)
+        return vars(search) | {"is_settled": search.is_settled(tolerance)}
+
+    def advance(row: _Row) -> _Row:
+        transfers = row["transfers"].reshape(-1, len(chain.NO_TRANSFER), len(chain.STENCIL)).swapaxes(0, 1)
+        search = _search_of(row).advanced(chain.overall(transfers))
+        return vars(search) | {"is_settled": search.is_settled(tolerance)}
+
+    searches, settled = _per_row(blocks.where("block = 0").drop("moment"), fit_first_block, _SEARCH_SCHEMA), []
     for _ in range(max_iterations):
-        with_model = lookup_join(blocks.drop("moment"), model, ["symbol"], hot=hot)
-        improved = _best_model(with_model.mapInArrow(_block_statistics, schema))
-        model, measured = stage_measuring(improved, fit=F.sum("log_likelihood") / F.sum("n_candles"))
-        if measured["fit"] is None or measured["fit"] - previous_fit < tolerance:
-            break
-        previous_fit = measured["fit"]
-    return model
-
-
-def label_regimes(blocks: DataFrame, model: DataFrame) -> DataFrame:
-    """Each candle's ``symbol, moment``, its likelier ``regime`` in hindsight, and ``p_turbulent``."""
-    with_model = lookup_join(blocks, model, ["symbol"], hot=hot_keys(blocks, ["symbol"], _BLOCKS_PER_SLICE))
-    schema = "symbol string, moment array<timestamp_ntz>, own array<boolean>, p_turbulent array<double>"
-    labelled = with_model.mapInArrow(_block_turbulence, schema)
-    candles = labelled.select("symbol", F.inline(F.arrays_zip("moment", "own", "p_turbulent"))).where("own")
+        searches, measured = stage_measuring(searches, n_open=F.count_if(~F.col("is_settled")))
+        settled.append(searches.where("is_settled").select("symbol", "model"))
+        if not measured["n_open"]:
+            return reduce(DataFrame.union, settled)
+        still_open = searches.where("NOT is_settled")
+        transfers = _block_transfers(blocks, still_open, lambda row: _search_of(row).trials())
+        searches = _per_row(transfers.join(still_open, "symbol"), advance, _SEARCH_SCHEMA)
+    raise NotConvergedError(f"some symbols' models still move after {max_iterations} iterations")
+
+
+def label_regimes(blocks: DataFrame, models: DataFrame) -> DataFrame:
+    """Each candle's ``symbol, moment``, its likelier ``regime`` given the whole history, and ``p_turbulent``."""
+
+    def surround(row: _Row) -> _Row:
+        earlier, later = chain.running(row["transfers"].reshape(-1, len(chain.NO_TRANSFER)).T)
+        return {"surroundings": np.vstack([earlier, later]).T.tolist()}
+
+    def smooth(row: _Row) -> _Row:
+        return {"p_turbulent": chain.turbulence(row["observations"], row["model"], *np.split(row["surroundings"], 2))}
+
+    transfers = _block_transfers(blocks, models, lambda row: row["model"][None])
+    by_symbol = _per_row(transfers, surround, "symbol string, surroundings array<array<double>>").join(models, "symbol")
+    by_block = by_symbol.select("symbol", "model", F.posexplode("surroundings").alias("block", "surroundings"))
+    schema = "symbol string, moment array<timestamp_ntz>, p_turbulent array<double>"
+    labelled = _per_row(SizedLookup(by_block, ["symbol", "block"]).join(blocks), smooth, schema)
+    candles = labelled.select("symbol", F.inline(F.arrays_zip("moment", "p_turbulent")))
     regime = F.when(F.col("p_turbulent") > 0.5, "turbulent").otherwise("calm")
     return candles.select("symbol", "moment", regime.alias("regime"), "p_turbulent")

@@ -28,10 +28,8 @@ def macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) ->
     """Exponential averages of the close with spans ``fast`` and ``slow``, their difference, and its ``signal`` average.
 
     An exponential average of an exponential average is a fixed mix of the two plain averages. The signal line therefore
-    comes from a third average of the close, in the same pass, rather than from a second pass over the difference.
+    comes from a third average of the close, in the same pass. Only if two spans are equal does it take a second pass.
     """
-    if signal in (fast, slow):
-        raise ValueError("the signal span must differ from the other two")
     close, is_first = F.col("close"), F.col("position") == 0
     spans = {"ema_fast": fast, "ema_slow": slow, "ema_signal": signal}
     decays = {name: 1 - 2 / (span + 1) for name, span in spans.items()}
@@ -43,14 +41,12 @@ def macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) ->
         share = (1 - decays["ema_signal"]) * decays[name] / (decays[name] - decays["ema_signal"])
         return share * (F.col(name) - F.col("ema_signal"))
 
-    return averages.select(
-        "symbol",
-        "moment",
-        "ema_fast",
-        "ema_slow",
-        (F.col("ema_fast") - F.col("ema_slow")).alias("macd"),
-        (smoothed_lead("ema_fast") - smoothed_lead("ema_slow")).alias("macd_signal"),
-    )
+    difference, decay = F.col("ema_fast") - F.col("ema_slow"), decays["ema_signal"]
+    if signal in (fast, slow):
+        signals = decayed_sums(averages, ["symbol"], macd_signal=(decay, difference * (1 - decay)))
+    else:
+        signals = averages.withColumn("macd_signal", smoothed_lead("ema_fast") - smoothed_lead("ema_slow"))
+    return signals.select("symbol", "moment", "ema_fast", "ema_slow", difference.alias("macd"), "macd_signal")
 
 
 def rsi_and_true_range(candles: DataFrame, length: int = 14) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from wickgrid.models import candle_direction, candle_shapes, completion, least_squares, range_forecast, svd
 from wickgrid.models import volatility_regimes as regimes
 from wickgrid.models.principal_components import fit_principal_components, project_rows
+from wickgrid.operators.archive import clean_archive
 from wickgrid.operators.matrix import clean_cells, first_column
 from wickgrid.queries import inputs
 from wickgrid.sources.scratch import new_folder, stage, store
+from wickgrid.sources.tables import load_table
 
 
 def least_squares_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,10 +35,11 @@ def truncated_svd(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def matrix_completion(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn a low-rank model of the ratings and predict those held out from it: every tenth antidiagonal."""
-    known, path = stage(clean_cells(inputs.cells(spark, sf_dir, "scores"))), new_folder(spark, "low-rank-model")
+    stored, path = inputs.cells(spark, sf_dir, "scores"), new_folder(spark, "low-rank-model")
     is_held_out = (F.col("i") % 10 + F.col("j") % 10) % 10 == 0
-    completion.fit_low_rank(known.where(~is_held_out)).save(path)
-    return completion.LowRankModel.load(spark, path).predict(known.where(is_held_out).withColumnRenamed("v", "actual"))
+    completion.fit_low_rank(stored.where(~is_held_out)).save(path)
+    held_out = clean_cells(stored.where(is_held_out)).withColumnRenamed("v", "actual")
+    return completion.LowRankModel.load(spark, path).predict(held_out)
 
 
 def cluster_candle_shapes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,7 +63,16 @@ def range_forecast_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     return range_forecast.fit_range_forecasts(inputs.archived_candles(spark, sf_dir))
 
 
+def _regimes_of(candles: DataFrame) -> DataFrame:
+    blocks, path = regimes.range_blocks(candles), new_folder(candles.sparkSession, "regime-models")
+    return regimes.label_regimes(blocks, store(regimes.fit_regimes(blocks), path))
+
+
 def volatility_regimes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn each instrument's hidden calm and turbulent states and label every stored candle with its state."""
-    blocks = regimes.range_blocks(inputs.archived_candles(spark, sf_dir))
-    return regimes.label_regimes(blocks, store(regimes.fit_regimes(blocks), new_folder(spark, "regime-models")))
+    return _regimes_of(inputs.archived_candles(spark, sf_dir))
+
+
+def long_history_regimes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same for histories of years, in which a spell may be faint and last for hundreds of candles."""
+    return _regimes_of(clean_archive(load_table(spark, sf_dir, "spell_candles")))
