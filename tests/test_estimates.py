@@ -5,9 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tests.comparison import as_cells, as_dense, assert_rows, fetch
+from tests.comparison import as_cells, as_dense, assert_rows, assert_same_table, fetch
 from wickgrid.operators import market as market_operators
 from wickgrid.operators import product_estimates
+from wickgrid.operators.matrix import sum_partials
 from wickgrid.queries import market, products
 from wickgrid.queries import sql_parts as sql
 
@@ -72,6 +73,19 @@ def test_similar_columns_that_are_long_enough_to_be_sampled(spark):
     assert_similar_pairs(product_estimates.similar_columns(as_cells(spark, dense)), dense, range(5))
 
 
+def test_very_long_rows_lose_no_pair_and_cost_a_small_share_of_their_terms(spark):
+    random = np.random.default_rng(15)
+    dense = random.uniform(1, 5, (9_000, 1_500)) * (random.random((9_000, 1_500)) < 0.002)
+    dense[0], dense[1, ::2] = random.uniform(1, 3, 1_500), random.normal(size=750)
+    dense[2:, :5] = 0
+    unit = dense / np.linalg.norm(dense, axis=0)
+    exact = np.triu(unit.T @ unit, 1)
+    terms = product_estimates.cosine_terms(as_cells(spark, unit), 0.1)
+    expected = as_cells(spark, exact * (exact >= 0.1))
+    assert_same_table(sum_partials(terms).where("v >= 0.1").toArrow(), expected.toArrow())
+    assert terms.count() < 0.1 * sum(n * (n - 1) // 2 for n in np.count_nonzero(dense, axis=1))
+
+
 @pytest.mark.usefixtures("tiny_limits")
 def test_wrong_rows_are_named_and_rounding_is_forgiven(spark):
     random = np.random.default_rng(5)

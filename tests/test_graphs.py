@@ -14,6 +14,8 @@ from wickgrid.errors import NotConvergedError
 from wickgrid.operators import graph, linear_system
 from wickgrid.operators.markov_clustering import markov_clusters
 from wickgrid.operators.matrix import CELL_SCHEMA
+from wickgrid.operators.prepared_matrix import PreparedMatrix
+from wickgrid.operators.shortest_paths import shortest_paths
 from wickgrid.queries import graphs
 from wickgrid.queries import sql_parts as sql
 from wickgrid.sources.scratch import small_table
@@ -39,18 +41,34 @@ def test_a_long_path_is_one_component(spark):
     assert_rows(graph.connected_components(path).groupBy("component", "n_nodes").count(), [(-7, 3_001, 3_001)])
 
 
-def test_distances_match_dijkstra(spark, any_tables):
+def dijkstra(edges: list[tuple], sources: list[int]) -> list[tuple]:
     onward = defaultdict(list)
-    for i, j, length in positive_cells(any_tables, "links"):
+    for i, j, length in edges:
         onward[i].append((j, length))
-    queue, settled = sorted((0.0, i) for i, j, _ in positive_cells(any_tables, "sources") if j == 0), {}
+    queue, settled = sorted((0.0, i) for i in sources), {}
     while queue:
         distance, node = heapq.heappop(queue)
         if node not in settled:
             settled[node] = distance
             for neighbor, length in onward[node]:
                 heapq.heappush(queue, (distance + length, neighbor))
-    assert_rows(graphs.shortest_paths(spark, any_tables), list(settled.items()))
+    return list(settled.items())
+
+
+def test_distances_match_dijkstra(spark, any_tables):
+    sources = [i for i, j, _ in positive_cells(any_tables, "sources") if j == 0]
+    assert_rows(graphs.shortest_paths(spark, any_tables), dijkstra(positive_cells(any_tables, "links"), sources))
+
+
+def test_long_chains_take_far_fewer_products_than_hops(spark, monkeypatch):
+    lengths = np.random.default_rng(14).uniform(0.1, 2, (3, 3_000)).tolist()
+    one_way = [(n, n + 1, length) for n, length in enumerate(lengths[0])] + [(10, 700, 3.0), (3_000, 5, 1.0)]
+    two_way = [(-n - back, -n - 1 + back, lengths[1 + back][n]) for n in range(3_000) for back in (0, 1)]
+    products, terms = [], PreparedMatrix.terms
+    monkeypatch.setattr(PreparedMatrix, "terms", lambda *arguments: products.append(1) or terms(*arguments))
+    edges, sources = small_table(spark, one_way + two_way, CELL_SCHEMA), small_table(spark, [(-2_000,)], "i bigint")
+    assert_rows(shortest_paths(edges, sources), dijkstra(one_way + two_way, [-2_000]))
+    assert len(products) < 40
 
 
 def test_row_sizes_of_the_cube_are_close(spark, any_tables):
@@ -79,21 +97,34 @@ def test_markov_clustering_finds_planted_groups(spark):
     assert_rows(found.drop("attractor"), expected)
 
 
-def test_markov_clustering_matches_a_dense_version(spark, small_tables):
-    def pruned(flow: np.ndarray, always: np.ndarray) -> np.ndarray:
-        flow = flow * ((flow >= 0.02 * flow.sum(axis=1, keepdims=True)) | always)
-        return flow / flow.sum(axis=1, keepdims=True)
-
-    edges = positive_cells(small_tables, "links")
-    weights, nodes, _ = as_dense([(end, end, 0.0) for edge in edges for end in edge[:2]] + edges)
-    weights, unit = weights + weights.T, np.eye(len(nodes), dtype=bool)
-    np.fill_diagonal(weights, weights.max(axis=1))
-    flow = pruned(weights, unit)
-    for _ in range(60):
+def test_large_cliques_and_a_large_star_each_stay_one_cluster(spark):
+    groups = [range(0, 60), range(60, 120), range(200, 400), range(400, 600), range(1_000, 11_000)]
+    cliques = [(i, j, 1.0) for group in groups[:-1] for i, j in itertools.combinations(group, 2)]
+    star_and_bridges = [(10_999, leaf, 1.0) for leaf in groups[-1][:-1]] + [(0, 60, 1.0), (399, 400, 1.0)]
+    found = markov_clusters(small_table(spark, cliques + star_and_bridges, CELL_SCHEMA))
+    assert_rows(found.select("node", "cluster"), [(node, group[0]) for group in groups for node in group])
+
+
+@pytest.mark.parametrize(
+    ("query", "cells"),
+    [
+        (graphs.markov_clustering, sql.matrix("links")),
+        (graphs.peer_groups, "(SELECT i, j, sum(v) AS v FROM peer_links WHERE j = j AND isfinite(v) GROUP BY ALL)"),
+    ],
+    ids=["links", "peers"],
+)
+def test_markov_clustering_agrees_with_a_dense_version_that_never_prunes(spark, small_tables, query, cells):
+    edges = fetch(small_tables, f"FROM {cells} WHERE v > 0")
+    flow, nodes, _ = as_dense([(end, end, 0.0) for edge in edges for end in edge[:2]] + edges)
+    flow = flow + flow.T
+    np.fill_diagonal(flow, flow.max(axis=1))
+    for _ in range(40):
+        flow /= flow.sum(axis=1, keepdims=True)
         flow = (flow @ flow) ** 2
-        flow = pruned(flow, unit[flow.argmax(axis=1)])
-    expected = [(node, nodes[np.flatnonzero(row)[0]]) for node, row in zip(nodes, flow)]
-    assert_rows(graphs.markov_clustering(spark, small_tables).select("node", "attractor"), expected)
+    found = dict(query(spark, small_tables).select("node", "cluster").collect())
+    labels = [(flow > 1e-9).argmax(axis=1), np.array([found[node] for node in nodes])]
+    expected, actual = (label[:, None] == label for label in labels)
+    assert (expected & actual).sum() > 0.9 * (expected | actual).sum()
 
 
 def test_the_stored_system_is_solved_to_its_tolerance(spark, medium_tables):

@@ -7,49 +7,64 @@ from pyspark.sql import functions as F
 
 from wickgrid.errors import NotConvergedError
 from wickgrid.operators.graph import both_ways, row_shares
-from wickgrid.operators.joins import lookup_join
+from wickgrid.operators.joins import hot_keys, into_slices, lookup_join
 from wickgrid.operators.matrix import sum_partials
-from wickgrid.sources.scratch import stage, stage_measuring
+from wickgrid.session import shuffle_width
+from wickgrid.sources.scratch import release, stage, stage_measuring
 
 
-def _initial_flow(edges: DataFrame, min_share: float) -> DataFrame:
-    """Undirected weights, plus a loop as heavy as each node's heaviest edge, as pruned shares of each row."""
+def _initial_flow(edges: DataFrame) -> DataFrame:
+    """All undirected weights, plus a loop as heavy as each node's heaviest edge, as shares of each row."""
     symmetric = stage(sum_partials(both_ways(edges)))
     loops = symmetric.groupBy("i").agg(F.max("v").alias("v")).select("i", F.col("i").alias("j"), "v")
-    shares = row_shares(symmetric.where("i != j").union(loops))
-    kept = shares.where((F.col("v") >= min_share) | (F.col("i") == F.col("j")))
-    return kept.withColumn("v", F.col("v") / F.sum("v").over(Window.partitionBy("i")))
+    return row_shares(symmetric.where("i != j").union(loops))
 
 
-def _next_flow(flow: DataFrame, inflation: float, min_share: float) -> DataFrame:
-    """One squaring, sharpening and pruning; ``change`` is how far each remaining cell moved."""
+def _pruned(flow: DataFrame, max_cells: int, min_ratio: float) -> DataFrame:
+    """Each row's strongest cells, as shares again.
+
+    Equal flows, up to rounding, go to the smallest nodes. All members of a large tight group thus keep the same ones.
+    """
     row, v = Window.partitionBy("i"), F.col("v")
-    onward = flow.groupBy(F.col("i").alias("via")).agg(F.collect_list(F.struct("j", "v")).alias("onward"))
-    two_steps = lookup_join(flow.selectExpr("i", "j AS via", "v AS share"), onward, ["via"])
-    terms = two_steps.select("i", "share", F.inline("onward")).selectExpr("i", "j", "share * v AS v", "0D AS before")
-    squared = terms.union(flow.selectExpr("i", "j", "0D AS v", "v AS before")).groupBy("i", "j")
-    sharpened = squared.agg(F.pow(F.sum("v"), inflation).alias("v"), F.sum("before").alias("before"))
-    strongest = F.min(F.struct(-v, "j")).over(row)["j"]
-    kept = sharpened.withColumn("kept", (v >= min_share * F.sum(v).over(row)) | (F.col("j") == strongest)).where("kept")
-    shares = kept.withColumn("v", v / F.sum(v).over(row))
-    return shares.select("i", "j", "v", F.abs(v - F.col("before")).alias("change"))
+    place = F.row_number().over(row.orderBy(v.cast("float").desc(), "j"))
+    strongest = flow.withColumn("place", place).where(F.col("place") <= max_cells)
+    kept = strongest.withColumn("is_kept", v >= min_ratio * F.max(v).over(row)).where("is_kept")
+    return kept.withColumn("v", v / F.sum(v).over(row)).drop("place", "is_kept")
+
+
+def _squared(first: DataFrame, second: DataFrame, inflation: float) -> DataFrame:
+    """The sharpened flow of two steps, with the flow ``before``. The rows of the second step must be short."""
+    onward = second.groupBy(F.col("i").alias("via")).agg(F.collect_list(F.struct("j", "v")).alias("onward"))
+    two_steps = lookup_join(first.selectExpr("i", "j AS via", "v AS share"), onward, ["via"])
+    # A row's terms mostly fall on the same cells, so they are made in one task, which adds them before the shuffle.
+    by_row = into_slices(two_steps, hot_keys(first, ["i"]), ["i"])
+    by_row = by_row.repartition(shuffle_width(first.sparkSession), "i", "slice")
+    terms = by_row.select("i", "share", F.inline("onward")).selectExpr("i", "j", "share * v AS v", "0D AS before")
+    cells = terms.union(first.selectExpr("i", "j", "0D AS v", "v AS before")).groupBy("i", "j")
+    return cells.agg(F.pow(F.sum("v"), inflation).alias("v"), F.sum("before").alias("before"))
 
 
 def markov_clusters(
     edges: DataFrame,
     inflation: float = 2.0,
-    min_share: float = 0.02,
-    tolerance: float = 1e-3,
+    max_cells: int = 48,
+    min_ratio: float = 0.01,
+    tolerance: float = 1e-4,
     max_iterations: int = 100,
 ) -> DataFrame:
     """Each ``node`` with the smallest node of its ``cluster``, the cluster's ``n_nodes`` and its ``attractor``.
 
-    Higher ``inflation`` gives smaller clusters. Pruning drops flows below ``min_share`` of their row, though never a
-    whole row. A row thus has at most ``1 / min_share`` cells, and an iteration is linear in the nodes despite any hub.
+    Higher ``inflation`` gives smaller clusters. Pruning is relative to each row: it keeps the ``max_cells`` strongest
+    flows that reach ``min_ratio`` of the strongest, so a node never loses its neighbourhood however large that is.
+    Every edge is a first step of the first squaring, and an iteration is linear in the edges despite any hub.
     """
-    flow = stage(_initial_flow(edges, min_share))
+    flow = stage(_initial_flow(edges))
+    onward = _pruned(flow, max_cells, 0.0)
     for _ in range(max_iterations):
-        flow, measured = stage_measuring(_next_flow(flow, inflation, min_share), change=F.max("change"))
+        sharper = _pruned(_squared(flow, onward, inflation), max_cells, min_ratio)
+        onward, measured = stage_measuring(sharper, change=F.max(F.abs(F.col("v") - F.col("before"))))
+        release(flow)
+        flow = onward
         if (measured["change"] or 0.0) <= tolerance:
             break
     else:

@@ -5,17 +5,59 @@ All randomness is a hash of the coordinates, so a retried task makes the same ch
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickgrid.functions.numbers import hashed_uniform
-from wickgrid.operators.joins import lookup_join
+from wickgrid.operators.joins import SizedLookup, lookup_join, product_join
 from wickgrid.operators.matrix import nonzero_cells, sum_partials, transpose
 from wickgrid.operators.product import cell_products, with_column_norms
 from wickgrid.sources.scratch import stage
 
 # Sums of doubles are trusted to this fraction of the absolute size of their terms.
 _SUMMATION_ERROR = 1e-14
+# Columns are sorted into this many bands by their norm over the long rows, between the threshold and 1.
+_N_BANDS = 16
+
+
+def _pairs_within_rows(cells: DataFrame) -> DataFrame:
+    return cell_products(transpose(cells), cells).where("i < j").drop("k")
+
+
+def cosine_terms(unit: DataFrame, threshold: float, long_row: int = 256) -> DataFrame:
+    """Terms ``i < j, v`` that add up to the inner product of each pair of unit columns that can reach ``threshold``.
+
+    Short rows pair all their cells, which is linear in the cells. What rows of more than ``long_row`` cells add to a
+    pair is at most the product of the two columns' norms over those rows. They are multiplied out only for the pairs
+    that this bound, alone or with the short rows' part, leaves a chance.
+    """
+    lengths = unit.groupBy("i").agg(F.count("*").alias("length"))
+    long_rows = SizedLookup(lengths.where(F.col("length") > long_row).select("i"), ["i"])
+    if not long_rows.n_rows:
+        return _pairs_within_rows(unit)
+    heavy = stage(with_column_norms(long_rows.join(unit, "semi")))
+    band = F.greatest(F.floor(F.log("norm") / math.log(min(threshold, 0.99)) * _N_BANDS), F.lit(0))
+    heavy = heavy.withColumn("band", band)
+
+    partner_bands = F.explode(F.sequence(F.lit(0), _N_BANDS - F.col("band"))).alias("band")
+    strong = heavy.where(F.col("band") <= _N_BANDS)
+    seeking = strong.select("i", partner_bands, F.col("j").alias("j1"), F.col("v").alias("v1"))
+    by_bound = product_join(seeking, strong, ["i", "band"]).where("j1 < j")
+
+    pairs = sum_partials(_pairs_within_rows(long_rows.join(unit, "anti"))).toDF("j1", "j2", "v")
+    norms = heavy.select("j", "norm", "band").distinct()
+    for n in (1, 2):
+        pairs = SizedLookup(norms.toDF(f"j{n}", f"norm{n}", f"band{n}"), [f"j{n}"]).join(pairs, "left")
+    is_covered = F.col("band1") + F.col("band2") <= _N_BANDS
+    has_chance = F.col("v") + F.coalesce(F.col("norm1") * F.col("norm2"), F.lit(0.0)) >= threshold
+    pairs = stage(pairs.where(is_covered | has_chance))
+    to_verify = pairs.where(~is_covered).selectExpr("j1", "j2 AS j")
+    verified = product_join(to_verify, heavy.selectExpr("i", "j AS j1", "v AS v1"), ["j1"]).join(heavy, ["i", "j"])
+
+    of_long_rows = [terms.selectExpr("j1 AS i", "j", "v1 * v AS v") for terms in (by_bound, verified)]
+    return of_long_rows[0].union(of_long_rows[1]).union(pairs.select("j1", "j2", "v"))
 
 
 def similar_columns(cells: DataFrame, threshold: float = 0.1, precision: float = 0.05) -> DataFrame:
@@ -23,13 +65,14 @@ def similar_columns(cells: DataFrame, threshold: float = 0.1, precision: float =
 
     In the manner of DIMSUM (Zadeh and Carlsson, 2013), columns are scaled to unit length, and a cell below a floor is
     either raised to the floor or left out, with odds that keep every cosine unbiased. The longer a column, the fewer of
-    its cells take part. At the threshold, the relative standard error stays within about ``precision``.
+    its cells take part. At the threshold, the relative standard error stays within about ``precision``. Long rows are
+    spared by :func:`cosine_terms`, without any further error.
     """
     floor = 2 * threshold * precision
     unit = F.try_divide("v", "norm")
     drawn = with_column_norms(nonzero_cells(cells)).where(F.abs(hashed_uniform("i", "j")) * floor <= F.abs(unit))
     sample = stage(drawn.select("i", "j", (F.signum(unit) * F.greatest(F.abs(unit), F.lit(floor))).alias("v")))
-    cosines = sum_partials(cell_products(transpose(sample), sample).where("i < j"))
+    cosines = sum_partials(cosine_terms(sample, threshold))
     return cosines.where(F.col("v") >= threshold).selectExpr("i AS j1", "j AS j2", "least(v, 1D) AS cosine")
 
 

@@ -1,4 +1,4 @@
-"""Repeated products of a link matrix with a vector: walks, rankings and distances."""
+"""Repeated products of a link matrix with a vector: walks and rankings."""
 
 from __future__ import annotations
 
@@ -79,24 +79,3 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
         hubs = _unit_length(forward.times(authorities))
     both = hubs.withColumnRenamed("x", "hub").join(authorities.withColumnRenamed("x", "authority"), "i", "full")
     return both.fillna(0.0, ["hub", "authority"]).withColumnRenamed("i", "node")
-
-
-def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each reachable ``node`` with its ``distance`` from the nearest source ``i``; weights are lengths.
-
-    This is the product with minimum and plus, repeated until nothing changes. Only nodes that just got nearer take part
-    in the next product.
-    """
-    known = sources.select("i", F.lit(0.0).alias("distance"), F.lit(True).alias("improved"))
-    with PreparedMatrix(transpose(edges)) as lengths:
-        while True:
-            for _ in range(2):
-                offers = lengths.terms(known.where("improved")).selectExpr("i", "distance + v AS offer")
-                best = known.unionByName(offers, allowMissingColumns=True).groupBy("i")
-                known = best.agg(
-                    F.least(F.min("distance"), F.min("offer")).alias("distance"),
-                    (F.min("distance").isNull() | (F.min("offer") < F.min("distance"))).alias("improved"),
-                )
-            known, measured = checkpoint_measuring(known, n_improved=F.count_if("improved"))
-            if not measured["n_improved"]:
-                return known.select(F.col("i").alias("node"), "distance")

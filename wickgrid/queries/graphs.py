@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wickgrid.operators import graph, linear_system, walks
+from wickgrid.operators import shortest_paths as paths
 from wickgrid.operators.markov_clustering import markov_clusters
 from wickgrid.operators.matrix import clean_cells, first_column
 from wickgrid.queries import inputs
 from wickgrid.queries import sql_parts as sql
 from wickgrid.sources.scratch import new_folder, small_table, store
+from wickgrid.sources.tables import load_table
 
 _GRAPH_SQL = f"""
 edges AS MATERIALIZED (SELECT *, v / sum(v) OVER (PARTITION BY i) AS share FROM {sql.matrix("links")} WHERE v > 0),
@@ -66,6 +68,11 @@ def markov_clustering(spark: SparkSession, sf_dir: str) -> DataFrame:
     return markov_clusters(_edges(spark, sf_dir))
 
 
+def peer_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the tight groups, of a few to hundreds of nodes, among the peer links by Markov clustering."""
+    return markov_clusters(graph.edges_of(load_table(spark, sf_dir, "peer_links")))
+
+
 def approx_power_row_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate how many cells each row of the link matrix's third power will have, before paying for it."""
     return graph.estimate_power_row_sizes(_edges(spark, sf_dir), power=3)
@@ -118,7 +125,7 @@ def dominant_singular_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def shortest_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each node's distance from the nearest source."""
-    return walks.shortest_paths(_edges(spark, sf_dir), _sources(spark, sf_dir))
+    return paths.shortest_paths(_edges(spark, sf_dir), _sources(spark, sf_dir))
 
 
 def solve_linear_system(spark: SparkSession, sf_dir: str) -> DataFrame:
