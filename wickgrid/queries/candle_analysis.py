@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickgrid.operators import archive, indicators, patterns, risk
+from wickgrid.operators import archive, backtests, indicators, patterns, risk
 from wickgrid.queries import inputs
 from wickgrid.queries import sql_parts as sql
 from wickgrid.sources.tables import load_table
@@ -178,3 +178,31 @@ FROM troughs t JOIN peaks c USING (symbol) GROUP BY ALL"""
 def max_drawdown(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each instrument's worst fall from a peak, and when it recovered."""
     return risk.max_drawdown(inputs.archived_candles(spark, sf_dir))
+
+
+BACKTEST_CROSSOVER_RULES_SQL = f"""
+WITH prices AS (
+    SELECT symbol, n, moment::DATE AS trade_date, round(open * 10) AS open, round(close * 10) AS close,
+        unnest([5, 10, 20, 40]) AS span
+    FROM {sql.NUMBERED_ARCHIVE}),
+positions AS (
+    SELECT *, if(n > 4 * span, sign(
+        4 * sum(close) OVER (history ROWS BETWEEN span PRECEDING AND 1 PRECEDING)
+        - sum(close) OVER (history ROWS BETWEEN 4 * span PRECEDING AND 1 PRECEDING)), 0) AS held
+    FROM prices WINDOW history AS (PARTITION BY symbol, span ORDER BY n)),
+days AS (
+    SELECT symbol, trade_date, span, (sum(abs(bought)) + abs(arg_max(held, n)))::BIGINT AS n_units,
+        arg_max(held * close, n) - sum(bought * open) - n_units AS profit
+    FROM (SELECT *, held - lag(held, 1, 0) OVER (PARTITION BY symbol, span, trade_date ORDER BY n) AS bought
+        FROM positions)
+    GROUP BY symbol, trade_date, span),
+leaders AS (
+    FROM (SELECT *, sum(profit) OVER (PARTITION BY symbol, span ORDER BY trade_date
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earned FROM days)
+    WHERE earned IS NOT NULL QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY earned DESC, span) = 1)
+SELECT * EXCLUDE earned, sum(profit) OVER (PARTITION BY symbol ORDER BY trade_date) AS total_profit FROM leaders"""
+
+
+def backtest_crossover_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Backtest four trend rules with trading costs, each day following the one that has earned most so far."""
+    return backtests.follow_the_leader(backtests.daily_rule_results(inputs.archived_candles(spark, sf_dir)))

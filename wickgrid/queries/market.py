@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wickgrid.operators import market, portfolios
+from wickgrid.operators import volume_profile as profiles
 from wickgrid.operators.futures import FUTURE_PATTERN
 from wickgrid.queries import inputs
 from wickgrid.queries import sql_parts as sql
@@ -108,3 +109,23 @@ SELECT portfolio_id, min(loss) AS value_at_risk, avg(loss) AS expected_shortfall
 def portfolio_value_at_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each portfolio's historical 95% value at risk and expected shortfall over one hour."""
     return portfolios.value_at_risk(load_table(spark, sf_dir, "holdings"), inputs.trades(spark, sf_dir))
+
+
+VOLUME_PROFILE_SQL = f"""
+WITH levels AS MATERIALIZED (
+    SELECT *, sum(volume) OVER (day ORDER BY price) AS through, sum(volume) OVER day AS total,
+        row_number() OVER (day ORDER BY volume DESC, price) = 1 AS is_peak
+    FROM (SELECT symbol, ts::DATE AS trade_date, price, sum(volume)::BIGINT AS volume FROM {sql.SIZED_TRADES}
+        GROUP BY ALL)
+    WINDOW day AS (PARTITION BY symbol, trade_date)),
+bands AS (
+    SELECT symbol, trade_date, a.price AS low, b.price AS high FROM levels a JOIN levels b USING (symbol, trade_date)
+    WHERE 10 * (b.through - a.through + a.volume) >= 7 * a.total
+    QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY round(high - low, 5), low, high) = 1)
+SELECT symbol, trade_date, price, volume, is_peak, price BETWEEN low AND high AS in_value_area
+FROM levels JOIN bands USING (symbol, trade_date)"""
+
+
+def volume_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each instrument's daily volume by price, with its busiest price and the narrowest band holding 70% of it."""
+    return profiles.volume_profile(inputs.trades(spark, sf_dir))
