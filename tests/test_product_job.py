@@ -119,7 +119,8 @@ def test_each_request_is_written_in_its_own_way_and_failures_write_nothing(spark
         small_table(spark, requests, SCHEMAS["product_jobs"]), str(tmp_path / "in"), str(tmp_path / "out")
     )
 
-    failures = [(*failure, None, None, None) for failure in enumerate(["shape_mismatch", *["bad_setting"] * 2], start=3)]
+    reasons = {3: "shape_mismatch", 4: "bad_setting", 5: "bad_setting"}
+    failures = [(*failure, None, None, None) for failure in reasons.items()]
     assert_rows(outcomes.drop("abs_sum"), [(1, "ok", 3, 3, 9), (2, "ok", 3, 2, 0), *failures])
     assert contents(tmp_path / "out" / "1") == ("3\t3", lines_of("R", SQUARE, "%.5f"))
     assert contents(tmp_path / "out" / "2") == ("3\t2", [])

@@ -73,7 +73,9 @@ def test_foreign_cells_are_quarantined_or_fail_a_strict_split(spark, tmp_path):
         route_operands(tagged, None)
 
 
-@pytest.mark.parametrize(("right", "status"), [(Shape(3, 2), "ok"), (Shape(7, 2), "shape_mismatch"), (None, "no_shape")])
+@pytest.mark.parametrize(
+    ("right", "status"), [(Shape(3, 2), "ok"), (Shape(7, 2), "shape_mismatch"), (None, "no_shape")]
+)
 def test_the_audit_stores_its_verdict_on_the_shapes_and_still_reports(spark, tmp_path, right, status):
     left = small_table(
         spark, [("A", 0, 0, 1.0)] * 3 + [("A", 5, 0, 1.0), ("B", 0, 0, 1.0)], f"tag string, {CELL_SCHEMA}"

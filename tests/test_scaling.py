@@ -113,6 +113,17 @@ def test_lines_are_numbered_through_the_splits_of_a_large_file(spark, tmp_path):
     assert_rows(found.select("file_name", "line_no", "line", "header"), expected)
 
 
+def test_reading_lines_leaves_the_session_alone_and_still_fixes_the_splits(spark, tmp_path):
+    (tmp_path / "file").write_text("line\n" * 10_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    tasks = read_lines(session, [str(tmp_path)]).select(F.spark_partition_id()).distinct()
+    assert tasks.sparkSession is session and session.conf.get("spark.sql.files.minPartitionNum", None) is None
+    n_tasks = tasks.count()
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", 3 * n_tasks)
+    assert tasks.count() == n_tasks
+
+
 def test_candles_need_one_shuffle_and_four_columns(spark, small_tables):
     plan = plan_of(candles.build_candles(spark, small_tables))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1

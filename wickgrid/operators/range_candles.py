@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from wickgrid.operators.series import cut_evenly
 from wickgrid.operators.trades import distinct_trades, trade_date
+from wickgrid.sources.scratch import stage
 
 _DAY = ["symbol", "trade_date"]
 _STRETCH = [*_DAY, "stretch"]
@@ -177,7 +178,7 @@ def range_candles(trades: DataFrame, divisor: float = 200) -> DataFrame:
     """
     if divisor < 2:
         raise ValueError(f"divisor must be at least 2, not {divisor}")
-    stretches = _stretches(trades)
+    stretches = stage(_stretches(trades))
     pieces = _pieces(stretches.join(_entries(stretches, divisor), _STRETCH), divisor)
     return pieces.groupBy(*_DAY, "candle_no").agg(
         F.min("first_ts").alias("first_ts"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickgrid.functions.text import escape_file_name
 from wickgrid.sources.ordered_files import write_named_files
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def _restored_line() -> Column:

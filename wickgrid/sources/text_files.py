@@ -56,20 +56,30 @@ def number_lines(
     return joined.withColumn("line_no", line_no).drop("split", "row_id", "first_id", "n_lines", "lines_before")
 
 
+def _scan_with_fixed_splits(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """A scan that cuts the files alike each time it runs, even if an executor is lost in between.
+
+    By default Spark sizes splits by the cores that are alive at that moment. A scan takes that setting from the session
+    that opened the files, so a private one with the caller's file settings does, and the caller's stays as it is.
+    """
+    if spark.conf.get(_MIN_SPLITS_SETTING, None) is not None:
+        return scan_lines(spark.read.text(list(paths)))
+    private = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.files.") or not key.startswith("spark."):
+            private.conf.set(key, value)
+    private.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    return scan_lines(spark.read.text([])).limit(0).union(scan_lines(private.read.text(list(paths))))
+
+
 def read_lines(
     spark: SparkSession,
     paths: Sequence[str],
     series: Column | None = None,
     header: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
-    """Read files or folders of files as ``path, file_name, line_no, line``; see :func:`number_lines`.
-
-    By default Spark sizes splits by the cores that are alive at that moment. Both scans must cut the files alike even
-    if an executor is lost between them, so the session's current value is fixed here unless one is configured.
-    """
-    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
-        spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
-    return number_lines(scan_lines(spark.read.text(list(paths))), series, header)
+    """Read files or folders of files as ``path, file_name, line_no, line``; see :func:`number_lines`."""
+    return number_lines(_scan_with_fixed_splits(spark, paths), series, header)
 
 
 def read_in_file_order(spark: SparkSession, folder: str) -> DataFrame:

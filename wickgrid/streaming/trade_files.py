@@ -19,7 +19,7 @@ from wickgrid.streaming.trades import hourly_table
 
 
 def watch_trade_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files below a folder as a stream. None is too old, though Spark would skip those a week behind."""
+    """The lines of the files below a folder as a stream. None is too old; Spark would skip those a week behind."""
     return scan_lines(spark.readStream.option("maxFileAge", "36500d").text(folder, recursiveFileLookup=True))
 
 
