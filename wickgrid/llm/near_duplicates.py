@@ -75,22 +75,26 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return ranked.select("node", F.slice("tokens", 1, F.size("tokens") - needed + 1).alias("prefix"), "centrality")
 
 
-def _neighbourhoods(prefixes: DataFrame) -> DataFrame:
-    """``pivot, node`` such that any two nodes with a common prefix token have a common pivot."""
+def _with_pivots(prefixes: DataFrame) -> DataFrame:
+    """``node, prefix, pivots`` such that any two nodes with a common prefix token have a common pivot."""
     postings = prefixes.select("node", "centrality", F.explode("prefix").alias("token"))
     pivot = F.max(F.struct("centrality", "node"))["node"].alias("pivot")
     pivots = postings.groupBy("token").agg(pivot, F.count("*").alias("n")).where("n > 1").drop("n")
-    return SizedLookup(pivots, ["token"]).join(postings).select("pivot", "node").distinct()
+    by_node = SizedLookup(pivots, ["token"]).join(postings).groupBy("node").agg(F.collect_set("pivot").alias("pivots"))
+    return prefixes.drop("centrality").join(by_node, "node")
 
 
 def _with_full_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add ``shingles`` to nodes by reading their texts again, which is cheaper than having stored every set."""
+    """Add ``shingles, signature`` to nodes by reading their texts again, which is cheaper than storing every set."""
+    multipliers = permutations(similarity.n_coordinates)
 
     def describe(text: bytes) -> tuple:
-        return (shingle_set(word_hashes(text), similarity.shingle_words).view(np.int64),)
+        shingles = shingle_set(word_hashes(text), similarity.shingle_words)
+        return shingles.view(np.int64), signature(shingles, multipliers)
 
     texts = only_documents(docs, wanted).select(identity(), "text").dropDuplicates(["identity"])
-    return map_texts(texts.join(wanted, "identity").drop("identity"), "text", describe, "shingles array<long>")
+    added = "shingles array<long>, signature array<long>"
+    return map_texts(texts.join(wanted, "identity").drop("identity"), "text", describe, added)
 
 
 def _block_counts(members: DataFrame, name: str, spread: int | None = None) -> DataFrame:
@@ -118,15 +122,15 @@ def _search(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
 
 
 def _connect(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges ``i, j`` that connect exactly the nodes that links inside their neighbourhoods connect."""
+    """Each ``node`` with its ``roots`` in all its tiles. Links connect exactly the nodes that shared roots connect."""
     node, pivot = F.col("node"), F.col("pivot")
-    counts, size = stage_measuring(_block_counts(members, "n_blocks"), most_blocks=F.max("n_blocks"))
-    members = SizedLookup(counts, ["pivot"]).join(members)
+    counts = SizedLookup(_block_counts(members, "n_blocks"), ["pivot"], most_blocks=F.max("n_blocks"))
+    members = counts.join(members)
     tile = F.explode(F.when(node == pivot, _all_blocks("n_blocks")).otherwise(F.array(_own_block("n_blocks"))))
     seats = members.select(pivot, tile.alias("tile"), node, node.alias("label"), F.lit(True).alias("is_probe"))
     merged = _search(seats, sets, similarity)
 
-    if (size["most_blocks"] or 0) > 1:
+    if (counts.measured["most_blocks"] or 0) > 1:
         rooted = merged.selectExpr("pivot", "label AS node", "root AS label")
         divided = stage(members.where("n_blocks > 1").join(rooted, ["pivot", "node"]))
         is_stray, side = F.col("label") != pivot, math.isqrt(shuffle_width(members.sparkSession)) + 1
@@ -140,24 +144,25 @@ def _connect(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
             for rows, tiles, is_probe in [(placed.where(is_stray), as_probe, True), (placed, as_target, False)]
         )
         merged = merged.union(_search(probes.union(targets), sets, similarity))
-    return merged.where("label != root").selectExpr("label AS i", "root AS j")
+    return merged.groupBy(F.col("label").alias("node")).agg(F.sort_array(F.collect_set("root")).alias("roots"))
 
 
 def _group_ids(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """``fingerprint, component_id`` of each set that has copies or links."""
+    """``fingerprint, component_id`` of each set that has copies or candidates."""
     nodes = stage(_distinct_sets(signed))
-    prefixes = stage(_prefixes(nodes, similarity))
-    sizes = nodes.select("node", (F.col("n_shingles") + 2 * similarity.n_coordinates).alias("n_hashes"))
-    members = stage(_neighbourhoods(prefixes).join(sizes, "node"))
-    wanted = SizedLookup(prefixes.join(members, "node", "left_semi"), ["node"]).hinted()
-    described = stage(nodes.join(wanted, "node").select("node", "identity", "signature", "prefix"))
-    sets = stage(_with_full_sets(docs, described, similarity))
-
-    components = connected_components(_connect(members, sets, similarity)).select("node", "component")
-    grouped = nodes.join(components, "node", "left").where("n_copies > 1 OR component IS NOT NULL")
-    grouped = stage(grouped.select("fingerprint", "first_id", F.coalesce("component", "node").alias("component")))
-    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return SizedLookup(smallest, ["component"]).join(grouped).select("fingerprint", "component_id")
+    candidates = stage(_with_pivots(stage(_prefixes(nodes, similarity))).join(nodes.drop("signature"), "node"))
+    sets = stage(_with_full_sets(docs, candidates.select("node", "identity", "prefix"), similarity))
+    n_hashes = (F.col("n_shingles") + 2 * similarity.n_coordinates).alias("n_hashes")
+    members = candidates.select(F.explode("pivots").alias("pivot"), "node", n_hashes)
+    rooted = _connect(members, sets, similarity).join(candidates.select("node", "fingerprint", "first_id"), "node")
+    rooted = stage(rooted.withColumn("node", F.col("roots")[0]))
+
+    between_roots = rooted.selectExpr("node AS i", "explode(roots) AS j").where("i != j")
+    components = SizedLookup(connected_components(between_roots).select("node", "component"), ["node"])
+    grouped = components.join(rooted, "left").withColumn("component", F.coalesce("component", "node"))
+    smallest = SizedLookup(grouped.groupBy("component").agg(F.min("first_id").alias("component_id")), ["component"])
+    only_copied = nodes.where("n_copies > 1").join(candidates, "node", "left_anti").select("fingerprint", "first_id")
+    return smallest.join(grouped).select("fingerprint", "component_id").union(only_copied)
 
 
 def _group(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
