@@ -35,7 +35,7 @@ class CoTraining:
     """
 
     metadata: Sequence[str] = ("source", "lang")
-    max_labelled: int = 20_000
+    max_labelled: int = 10_000
     rounds: int = 3
     confidence: float = 0.95
     pseudo_weight: float = 0.25
