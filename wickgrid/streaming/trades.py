@@ -82,9 +82,9 @@ class FixMatcher(StreamingJob):
         new_fixes, new_trades = self._fixes.read_load(load), self._trades.read_load(load)
         near_trades = self._trades.read(_shifted(self._fixes.partitions(load), range(-reach, 1)))
         near_fixes = self._fixes.read(_shifted(self._trades.partitions(load), range(reach + 1)))
-        of_new_fixes = self._match(new_fixes, rows_matching(near_trades, new_fixes, "deal_id"))
-        of_new_trades = self._match(rows_matching(near_fixes, new_trades, "deal_id"), new_trades)
-        self._matches.append(load, of_new_fixes.union(of_new_trades).distinct())
+        fixes = new_fixes.union(rows_matching(near_fixes, new_trades, "deal_id"))
+        trades = new_trades.union(rows_matching(near_trades, new_fixes, "deal_id"))
+        self._matches.append(load, self._match(fixes.distinct(), trades.distinct()))
 
     def _match(self, fixes: DataFrame, trades: DataFrame) -> DataFrame:
         in_window = F.col("issued").between(F.col("ts"), F.col("ts") + millis(self._window_ms))
