@@ -17,6 +17,8 @@ from wickgrid.llm.shingles import shingle_set, word_hashes
 VIEWS = ("content", "page")
 
 _WORD_BUCKETS = 64
+# Word shares are taken as if a text had this many more words, so that one word of two does not look like spam.
+_PADDING_WORDS = 20
 _METADATA_BUCKETS = 64
 _N_SHAPES = 5
 # The page view is piecewise linear in each shape figure, with bends at these values.
@@ -40,7 +42,7 @@ def _describe(text: bytes) -> tuple[bytes, bytes]:
     n_bytes, n_words, n_lines = max(len(text), 1), max(len(words), 1), text.count(b"\n") + 1
     classes = np.frombuffer(text.translate(_CLASS_OF), np.uint8)
     class_pairs = np.bincount(classes[:-1] * _N_CLASSES + classes[1:], minlength=_N_CLASSES**2) / n_bytes
-    buckets = np.bincount((words % _WORD_BUCKETS).astype(np.intp), minlength=_WORD_BUCKETS) / n_words
+    buckets = np.bincount((words % _WORD_BUCKETS).astype(np.intp), minlength=_WORD_BUCKETS) / (n_words + _PADDING_WORDS)
     repetition = [
         1 - len(shingle_set(words, 1)) / n_words,
         1 - len(shingle_set(words, 3)) / max(n_words - 2, 1),
