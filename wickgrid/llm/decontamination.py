@@ -19,6 +19,8 @@ from wickgrid.operators.joins import SizedLookup
 from wickgrid.sources.scratch import stage, stage_measuring, workspace
 
 _READINGS = ("literal", "template")
+# The first pass hashes a seed at every third token. Seeds are two tokens shorter than a window, which so holds one.
+_STRIDE = 3
 
 
 @dataclass(frozen=True)
@@ -37,15 +39,19 @@ class LeakRules:
     min_coverage: float = 0.8
     slot_tolerance: float = 0.25
 
+    def __post_init__(self) -> None:
+        if not _STRIDE <= self.min_words <= self.window:
+            raise ValueError(f"min_words must lie between {_STRIDE} and the window")
 
-def _windows(read: Column, width: int, describe: Callable[[Column, Column, str], Column]) -> Column:
-    """``describe(hash, position, reading)`` for every window of both readings of a text."""
+
+def _windows(read: Column, width: int, describe: Callable[[Column, Column, str], Column], stride: int = 1) -> Column:
+    """``describe(hash, position, reading)`` for the windows of both readings of a text."""
 
     def of_reading(reading: str, tokens: Column) -> Column:
         def at(position: Column) -> Column:
             return describe(F.xxhash64(*(tokens[position + step] for step in range(width))), position, reading)
 
-        return F.transform(F.sequence(F.lit(0), F.size(tokens) - width), at)
+        return F.transform(F.sequence(F.lit(0), F.size(tokens) - width, F.lit(stride)), at)
 
     both = F.concat(*(of_reading(reading, read[reading]) for reading in _READINGS))
     return F.when(F.size(read["literal"]) >= width, both).otherwise(F.array())
@@ -77,14 +83,17 @@ def _index_items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     return benchmark.select("item_id", F.inline(windows)).where(n_words >= rules.min_words).distinct()
 
 
-def _suspects(docs: DataFrame, hashes: SizedLookup, widths: Sequence[int]) -> DataFrame:
-    def all_hashes(read: Column) -> Column:
-        return F.concat(*(_windows(read, width, lambda hashed, *_: hashed) for width in widths))
+def _suspects(docs: DataFrame, index: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The ``identity`` of each document with a seed of some indexed window; all that hold a window are among them."""
 
-    windows = docs.select(identity(), "text").select(
-        "identity.*", F.explode(let(readings(F.col("text")), all_hashes)).alias("hash")
-    )
-    return hashes.join(windows, "left_semi").select(F.struct("doc_id", "text_hash").alias("identity")).distinct()
+    def all_seeds(read: Column) -> Column:
+        return F.concat(*(_windows(read, width - _STRIDE + 1, lambda hashed, *_: hashed, _STRIDE) for width in widths))
+
+    seeds = [F.slice("item_template", 1 + skip, F.size("item_template") - _STRIDE + 1) for skip in range(_STRIDE)]
+    known = SizedLookup(index.select(F.explode(F.array(*map(F.xxhash64, seeds))).alias("hash")).distinct(), ["hash"])
+    hashed = F.explode(let(readings(F.col("text")), all_seeds)).alias("hash")
+    hits = known.join(docs.select(identity(), "text").select("identity.*", hashed), "left_semi")
+    return hits.select(F.struct("doc_id", "text_hash").alias("identity")).distinct()
 
 
 def _located_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
@@ -129,12 +138,13 @@ def _align(hits: DataFrame, rules: LeakRules) -> DataFrame:
         ),
     )
     shift = (F.col("position") - F.col("item_position")).alias("shift")
+    if_unchanged = F.when(F.col("values") == F.col("item_values"), F.col("pairs"))
     alignments = (
         hits.withColumn("pairs", pairs)
         .groupBy("doc_id", "text_hash", "item_id", "item_tokens", shift)
         .agg(
             F.flatten(F.collect_set("pairs")).alias("pairs"),
-            F.flatten(F.collect_set(F.when(F.col("values") == F.col("item_values"), F.col("pairs")))).alias("unchanged"),
+            F.flatten(F.collect_set(if_unchanged)).alias("unchanged"),
             F.min("position").alias("position"),
         )
     )
@@ -161,7 +171,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     with workspace() as keep:
         index, found = stage_measuring(_index_items(benchmark, rules), widths=F.collect_set(F.size("item_values")))
         widths = sorted(found["widths"]) or [rules.window]
-        suspects = only_documents(docs, _suspects(docs, SizedLookup(index.select("hash").distinct(), ["hash"]), widths))
+        suspects = only_documents(docs, _suspects(docs, index, widths))
         hits = SizedLookup(index, ["hash"]).join(_located_windows(suspects, widths))
         matches = (
             _align(hits, rules)
@@ -178,7 +188,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
 
 def flag_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """Per input row: ``doc_id, contaminated, n_items``, and ``item_id, coverage, n_changed`` of the best-covered item."""
+    """Per input row: ``doc_id, contaminated, n_items``, and ``item_id, coverage, n_changed`` of the best match."""
     best = F.max(F.struct("coverage", "item_id", "n_changed")).alias("best")
     leaks = find_leaks(docs, benchmark, rules).groupBy("identity").agg(F.count("*").alias("n_items"), best)
     return (

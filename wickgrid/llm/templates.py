@@ -11,9 +11,10 @@ NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 PLACEHOLDERS = (NUMBER, NAME, UNIT)
 
 # A word, a number with its separators, a character of a script without spaces, or a unit sign next to a number.
+# The commonest kind comes first and takes its space along, so that the others are seldom tried.
 _TOKEN = (
-    r"(?:[a-zA-Z]++|[\p{L}\p{M}&&[^぀-鿿]])++|[0-9]++(?:[.,][0-9]++)*+|[぀-鿿]"
-    r"|[$€£¥](?=[0-9])|[%°](?<=[0-9].)"
+    r"(\p{LC}++(?:\p{M}++\p{LC}*+)*+|[0-9]++(?:[.,][0-9]++)*+|[\u3040-\u9fff]|[\p{L}\p{M}&&[^\u3040-\u9fff]]++"
+    r"|[$€£¥](?=[0-9])|[%°](?<=[0-9].))[ .,]*+"
 )
 
 # English words for amounts.
@@ -31,8 +32,8 @@ _OTHER_UNITS = "$ € £ ¥ % ° percent yen inch inches foot feet mm cm km ft m
 # Words that often open an English sentence, so that their capital does not make them names.
 _OPENERS = (
     "the an this that these those there it he she we they you his her its their each every all some if when while after"
-    " before then but and so in on at for from with by to of as how what which who where why is are was were do does did"
-    " can find compute calculate solve let suppose given"
+    " before then but and so in on at for from with by to of as how what which who where why is are was were do does"
+    " did can find compute calculate solve let suppose given"
 ).split()
 
 
@@ -41,10 +42,16 @@ def _folded(*word_lists: list[str]) -> list[str]:
 
 
 def _generalize(token: Column, folded: Column) -> Column:
-    is_number = folded.between("0", ":") | folded.isin(_folded(_NUMBER_WORDS))
-    is_unit = folded.isin(_folded(_REGULAR_UNITS, [f"{unit}s" for unit in _REGULAR_UNITS], _OTHER_UNITS))
+    numbers = _folded(_NUMBER_WORDS)
+    units = _folded(_REGULAR_UNITS, [f"{unit}s" for unit in _REGULAR_UNITS], _OTHER_UNITS)
     is_name = folded.startswith(token.substr(1, 1)) & (token != folded) & ~folded.isin(_folded(_OPENERS))
-    return F.when(is_number, NUMBER).when(is_unit, UNIT).when(is_name, NAME).otherwise(folded)
+    return (
+        F.when(folded.isin(numbers + units), F.when(folded.isin(numbers), NUMBER).otherwise(UNIT))
+        .when(token.between("a", "{"), folded)
+        .when(token.between("0", ":"), NUMBER)
+        .when(is_name, NAME)
+        .otherwise(folded)
+    )
 
 
 def readings(text: Column) -> Column:
@@ -57,6 +64,6 @@ def readings(text: Column) -> Column:
         return F.struct(literal.alias("literal"), F.zip_with(tokens, literal, _generalize).alias("template"))
 
     return let(
-        F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0),
+        F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 1),
         lambda tokens: let(F.transform(tokens, lambda token: F.upper(token)), lambda literal: both(tokens, literal)),
     )
