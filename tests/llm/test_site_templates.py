@@ -23,6 +23,11 @@ LONE_PAGES = {
     '</div><p title="a>b"><b>1 < 2<p>still</b> here</i><img alt="x"><svg><text>s</text></svg>': "1 < 2\n\nstill here",
     "<p class=notice>cookies<p>text</html>after": "text\n\nafter",
     "plain \U0001f600 text": "plain \U0001f600 text",
+    "<div><h1>T</h1><div><p>first part</div><div><p>next</div><div><a>a</a> | <a>b</a></div></div><div><p>me too": (
+        "T\n\nfirst part\n\nnext"
+    ),
+    "<form><main><article><p>the <a>story</a><article>a reply</article></article><div>more</div></main>": "the story",
+    "<main><header><h1>T</h1></header><p>a long story</p><article>teaser</article></main>": "T\n\na long story",
     "<nav>only a menu</nav>": "",
     "<div><b>" * 30_000 + "deep": "deep",
     "<p>long " * 50_000 + '<a href="cut off': "\n\n".join(["long"] * 50_000),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -11,9 +11,11 @@ import xxhash
 
 # Where a block lies: nowhere in particular, in the article, or in an element whose markup says that it is not content.
 PLAIN, ARTICLE, CHROME = 0, 1, 2
+# Inside ``main`` but no ``article``. That is the article unless an ``article`` holds more text.
+_MAIN = 3
 
 OUTLINE_SCHEMA = (
-    "blocks array<string>, zones array<byte>, marks_article boolean, fingerprint long,"
+    "blocks array<string>, zones array<byte>, fingerprint long,"
     " subtrees array<struct<hash: long, in_article: boolean, first_block: int, last_block: int>>"
 )
 
@@ -44,6 +46,7 @@ _DESCRIBING = ("has-", "with-", "no-", "tag-", "category-")
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"?|=\s*'[^']*'?|[^>=]+|=)*)>?""", re.DOTALL
 )
+_WORD = re.compile(r"\w")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 
@@ -53,7 +56,10 @@ def _digest(*parts: object) -> int:
 
 
 def _zone_named_by(tag: str, attribute_text: str, outer_zone: int) -> int:
-    if outer_zone == CHROME or tag in _CHROME_TAGS:
+    if tag == "main":
+        return ARTICLE if outer_zone == ARTICLE else _MAIN
+    # By the standard, an article inside an article is a comment on it.
+    if outer_zone == CHROME or tag in _CHROME_TAGS or (tag == "article" and outer_zone == ARTICLE):
         return CHROME
     if tag in ("html", "body"):
         return outer_zone
@@ -61,9 +67,11 @@ def _zone_named_by(tag: str, attribute_text: str, outer_zone: int) -> int:
     names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
     words = {word for name in names if not name.startswith(_DESCRIBING) for word in re.split(r"[^a-z]+", name)}
     hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    if hidden or words & _CHROME_WORDS or (outer_zone != ARTICLE and "header" in {tag, *words}):
+    if hidden or words & _CHROME_WORDS or (outer_zone == PLAIN and "header" in {tag, *words}):
         return CHROME
-    return ARTICLE if tag in ("article", "main") or attributes.get("role") == "main" else outer_zone
+    if tag == "article":
+        return ARTICLE
+    return _MAIN if outer_zone == PLAIN and attributes.get("role") == "main" else outer_zone
 
 
 @dataclass(slots=True)
@@ -83,7 +91,12 @@ class _Outline:
         self.blocks: list[str] = []
         self.zones: list[int] = []
         self.subtrees: list[tuple[int, bool, int, int]] = []
+        self.only_links: set[int] = set()
+        # The most paragraph text under one parent, with its blocks; and the blocks of each element with a headline.
         self.densest = (0, 0, 0)
+        self.headed: list[range] = []
+        self._last_headline = -1
+        self._has_unlinked_word = False
         self._open = [_Element("", PLAIN, 0, 0)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pending: list[str] = []
@@ -92,6 +105,7 @@ class _Outline:
         inner = self._open[-1]
         if raw and (inner.zone != CHROME or self._open[inner.block_depth].zone == CHROME):
             self._pending.append(unescape(raw))
+            self._has_unlinked_word |= not self._depths["a"] and bool(_WORD.search(self._pending[-1]))
 
     def start(self, tag: str, attribute_text: str) -> None:
         if tag in _BLOCKS:
@@ -125,6 +139,8 @@ class _Outline:
                 self._open[-1].child_hashes.append(digest)
                 if len(element.child_hashes) > 1:
                     self.subtrees.append((digest, False, element.first_block, len(self.blocks) - 1))
+                if element.first_block <= self._last_headline:
+                    self.headed.append(range(element.first_block, len(self.blocks)))
                 if element.tag == "p" and element.zone != CHROME:
                     self._open[-1].paragraph_chars += len(self.blocks[-1])
                 self.densest = max(self.densest, (element.paragraph_chars, element.first_block, len(self.blocks)))
@@ -135,8 +151,13 @@ class _Outline:
             holder = self._open[self._open[-1].block_depth]
             holder.child_hashes.append(_digest(holder.tag, text))
             self.subtrees.append((holder.child_hashes[-1], holder.tag in _LABELS, len(self.blocks), len(self.blocks)))
+            if holder.tag == "h1" and holder.zone != CHROME:
+                self._last_headline = len(self.blocks)
+            if not self._has_unlinked_word:
+                self.only_links.add(len(self.blocks))
             self.blocks.append(text)
             self.zones.append(holder.zone)
+            self._has_unlinked_word = False
 
 
 def _parse(page: str) -> _Outline:
@@ -158,18 +179,38 @@ def _parse(page: str) -> _Outline:
     return outline
 
 
+def _settle_zones(outline: _Outline) -> list[int]:
+    """Decide where the article is; what lies beside a marked one is chrome.
+
+    An unmarked article is where most paragraph text shares one parent. Chrome is then what is nothing but links, and
+    what lies outside the smallest element that holds both those paragraphs and a headline.
+    """
+    sizes = Counter()
+    for block, zone in zip(outline.blocks, outline.zones):
+        sizes[zone] += len(block)
+    if sizes[marked := max(ARTICLE, _MAIN, key=sizes.__getitem__)]:
+        return [ARTICLE if zone == marked else CHROME for zone in outline.zones]
+
+    n_chars, first, end = outline.densest
+    paragraphs, everything = range(first, end if n_chars else first), range(len(outline.blocks))
+    story = next((span for span in outline.headed if paragraphs and first in span and end - 1 in span), everything)
+
+    def settle(number: int, zone: int) -> int:
+        if zone == PLAIN and number in paragraphs:
+            return ARTICLE
+        return zone if number in story and number not in outline.only_links else CHROME
+
+    return [settle(number, zone) for number, zone in enumerate(outline.zones)]
+
+
 def outline_page(html: bytes) -> tuple:
     """The values of ``OUTLINE_SCHEMA`` for a page.
 
-    A subtree's hash covers its tags and texts but no attributes, which vary from page to page. A page that does not
-    mark its article has it where most paragraph text shares one parent. Pages with equal articles share a fingerprint.
+    A subtree's hash covers its tags and texts but no attributes, which vary from page to page. Pages with equal
+    articles share a fingerprint.
     """
     outline = _parse(html.decode("utf-8-sig", errors="replace"))
-    zones = outline.zones
-    marks_article = ARTICLE in zones
-    n_chars, first, end = outline.densest
-    if n_chars and not marks_article:
-        zones[first:end] = [ARTICLE if zone == PLAIN else zone for zone in zones[first:end]]
+    zones = _settle_zones(outline)
     article, n_before = [], [0]
     for block, zone in zip(outline.blocks, zones):
         if zone == ARTICLE:
@@ -180,4 +221,4 @@ def outline_page(html: bytes) -> tuple:
         in_article = n_before[last + 1] > n_before[first]
         if not (in_article and is_label):
             subtrees.append((digest ^ in_article, in_article, first, last))
-    return outline.blocks, zones, marks_article, _digest(article or outline.blocks), subtrees
+    return outline.blocks, zones, _digest(article or outline.blocks), subtrees

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wickgrid.llm.batches import map_texts
 from wickgrid.llm.expressions import host_of, let
-from wickgrid.llm.page_outline import ARTICLE, OUTLINE_SCHEMA, PLAIN, outline_page
+from wickgrid.llm.page_outline import CHROME, OUTLINE_SCHEMA, outline_page
 from wickgrid.operators.joins import SizedLookup
 from wickgrid.sources.scratch import stage, workspace
 
@@ -64,7 +64,7 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules(),
     """``page_id, url, text, n_chars``, and the numbers of blocks deleted as template and by markup.
 
     Recurrence cannot show reader comments, changing adverts or the frame of a host with few pages. With ``use_markup``,
-    what is left of those goes too if tags or class names declare it, or if it lies outside a marked article. The other
+    what is left of those goes too if tags or class names declare it, or if it lies outside the article. The other
     blocks are joined in page order by an empty line, with references decoded and white space reduced to one space.
 
     A null or empty html gives an empty text, and a page of any length is parsed whole. A page without a host has no
@@ -72,10 +72,9 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules(),
     """
 
     def is_content(number: Column) -> Column:
-        zone = F.col("zones")[number]
-        return (zone == ARTICLE) | ((zone == PLAIN) & ~F.col("marks_article"))
+        return F.col("zones")[number] != CHROME
 
-    outlines = stage(outline_pages(pages))
+    outlines = outline_pages(pages)
     # A template recurs on a fixed share of the pages, so a host has at most a fixed multiple of one page's subtrees.
     templates = find_templates(outlines, rules).groupBy("host").agg(F.collect_list("hash").alias("templates"))
     return (
