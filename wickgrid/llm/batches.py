@@ -3,17 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wickgrid.sources.scratch import stage
+
 SLICE_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs that run inside send texts to Python in small batches, unless the session has chosen their size.
+
+    Spark's default is sized for short rows. With texts it pins some hundred megabytes per task outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 3 // 4)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES_SETTING)
 
 
 def utf8(text: Column | str) -> Column:
@@ -31,7 +51,7 @@ def in_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Rec
 
 
 def map_texts(rows: DataFrame, column: str, describe: Callable[[bytes], tuple], added: str) -> DataFrame:
-    """Replace a text column with the values that ``describe`` gives for its bytes; ``added`` is their schema."""
+    """Stage the rows with a text column replaced by what ``describe`` gives for its bytes, of the schema ``added``."""
     fields = StructType.fromDDL(added)
     carried = rows.drop(column).schema
     arrow_fields = to_arrow_schema(fields)
@@ -43,4 +63,5 @@ def map_texts(rows: DataFrame, column: str, describe: Callable[[bytes], tuple],
                 described = described.append_column(field, pa.array(values, field.type))
             yield described
 
-    return rows.withColumn(column, utf8(column)).mapInArrow(describe_all, StructType([*carried, *fields]))
+    with small_batches(rows.sparkSession):
+        return stage(rows.withColumn(column, utf8(column)).mapInArrow(describe_all, StructType([*carried, *fields])))

@@ -111,7 +111,7 @@ def _as_penalty(summary: np.ndarray, around: np.ndarray, n_labelled: int, settin
 
 
 def co_train(described: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:
-    """Train on the output of ``describe_documents``, best staged, and on ``labels`` of ``doc_id, quality``."""
+    """Train on the output of ``describe_documents`` and on ``labels`` of ``doc_id, quality``."""
     rows = described.select("identity.doc_id", "content", "shape", "tags")
     with workspace():
         sample = F.broadcast(stage(sample_labels(labels, "quality", rows, settings.max_labelled)))
@@ -148,7 +148,7 @@ def apply_model(described: DataFrame, model: QualityModel) -> DataFrame:
 
 def _judge(docs: DataFrame, labels: DataFrame, settings: CoTraining) -> DataFrame:
     with workspace() as keep:
-        described = stage(describe_documents(docs, settings.metadata))
+        described = describe_documents(docs, settings.metadata)
         scored = apply_model(described, co_train(described, labels, settings))
         return keep(stage(scored.withColumn("kept", F.col("score") >= settings.threshold)))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wickgrid.llm.batches import map_texts
 from wickgrid.operators.joins import SizedLookup
-from wickgrid.sources.scratch import stage, stage_measuring
+from wickgrid.sources.scratch import stage_measuring
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -127,7 +127,7 @@ def apply_host_rules(docs: DataFrame, host: Column | None = None, rules: HostRul
     A null text is empty and fails. A text of any length is measured whole. A null host has no rate and is accepted.
     Every input row, repeated or without an id, counts and gives one row. Other columns are ignored.
     """
-    measured = stage(measure_documents(docs, F.col("source") if host is None else host))
+    measured = measure_documents(docs, F.col("source") if host is None else host)
     verdicts = judge_hosts(measured, rules).select("host", F.col("shrunk_rate").alias("host_rate"), "accepted")
     failures = rules.failures()
     base_failed = failures["too_short"] | failures["repetitive"]

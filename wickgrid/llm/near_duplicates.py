@@ -45,8 +45,8 @@ def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return len(shingles), xxhash.xxh3_128_digest(shingles), signature(shingles, multipliers)
 
     added = "n_shingles long, fingerprint binary, signature array<long>"
-    signed = map_texts(docs.select(identity(), "text"), "text", describe, added)
-    return signed.withColumn("row", F.monotonically_increasing_id())
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), identity(), "text")
+    return map_texts(numbered, "text", describe, added)
 
 
 def _distinct_sets(signed: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def _group_ids(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> Da
     """``fingerprint, component_id`` of each set that has copies or candidates."""
     nodes = stage(_distinct_sets(signed))
     candidates = stage(_with_pivots(stage(_prefixes(nodes, similarity))).join(nodes.drop("signature"), "node"))
-    sets = stage(_with_full_sets(docs, candidates.select("node", "identity", "prefix"), similarity))
+    sets = _with_full_sets(docs, candidates.select("node", "identity", "prefix"), similarity)
     n_hashes = (F.col("n_shingles") + 2 * similarity.n_coordinates).alias("n_hashes")
     members = candidates.select(F.explode("pivots").alias("pivot"), "node", n_hashes)
     rooted = _connect(members, sets, similarity).join(candidates.select("node", "fingerprint", "first_id"), "node")
@@ -179,7 +179,7 @@ def _group(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFr
 def _decide(docs: DataFrame, similarity: Similarity) -> DataFrame:
     docs = docs.select("doc_id", "text")
     with workspace() as keep:
-        return keep(stage(_group(docs, stage(_sign(docs, similarity)), similarity)))
+        return keep(stage(_group(docs, _sign(docs, similarity), similarity)))
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

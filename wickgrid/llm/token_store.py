@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickgrid.llm.batches import in_slices, utf8
+from wickgrid.llm.batches import in_slices, small_batches, utf8
 from wickgrid.llm.piece_encoder import PieceEncoder
 from wickgrid.operators.series import Series, sum_before
 from wickgrid.session import shuffle_width
@@ -101,7 +101,8 @@ def write_tokens(
         n_shards or shuffle_width(docs.sparkSession), by_id
     )
     encoded = encode_documents(shards.sortWithinPartitions(by_id, "text"), tokenizer_file, end_id)
-    encoded.write.options(**layout.writer_options()).parquet(folder)
+    with small_batches(docs.sparkSession):
+        encoded.write.options(**layout.writer_options()).parquet(folder)
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +126,8 @@ def describe_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """
     stored = read_tokens(spark, folder).select("doc_id", "file", "row", "tokens")
     added = StructType.fromDDL("n_tokens long, ids_crc32 long")
-    summed = stage(stored.mapInArrow(_checksums, StructType([*stored.drop("tokens").schema, *added])))
+    with small_batches(spark):
+        summed = stage(stored.mapInArrow(_checksums, StructType([*stored.drop("tokens").schema, *added])))
     shard = F.regexp_extract("file", r"/part-([0-9]+)[^/]*\z", 1).cast("int")
     placed = sum_before(summed, Series([], ["row"], shard), start=F.col("n_tokens"))
     return placed.select("doc_id", "start", "n_tokens", "ids_crc32", "file", "row")

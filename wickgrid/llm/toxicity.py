@@ -111,11 +111,11 @@ def _count_terms(docs: DataFrame, numbers: dict[str, int]) -> DataFrame:
     return map_texts(docs, "text", describe, "terms array<int>, counts array<int>")
 
 
-def _inverse_frequencies(vectors: DataFrame, n_docs: int, n_terms: int) -> np.ndarray:
+def _inverse_frequencies(vectors: DataFrame, n_terms: int) -> np.ndarray:
     frequencies = np.zeros(n_terms)
     for term, count in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
         frequencies[term] = count
-    return np.log((n_docs + 1) / (frequencies + 1)) + 1
+    return np.log((vectors.count() + 1) / (frequencies + 1)) + 1
 
 
 class NeighbourVote:
@@ -170,9 +170,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: NeighbourSettin
     with workspace() as keep:
         chosen, sizes = stage_measuring(_choose_examples(docs, labels, settings.max_examples), **_training_counts())
         numbers, in_use = _choose_terms(chosen, sizes, settings)
-        vectors, corpus = stage_measuring(_count_terms(docs, numbers), n_docs=F.count("*"))
-        keep(vectors)
-        idf = _inverse_frequencies(vectors, corpus["n_docs"], len(numbers))
+        vectors = keep(_count_terms(docs, numbers))
+        idf = _inverse_frequencies(vectors, len(numbers))
         labelled = SizedLookup(chosen.drop("terms"), ["doc_id", "text_hash"]).join(vectors)
         one_per_id = labelled.groupBy("doc_id").agg(F.min(F.struct("label", "fold", "terms", "counts")).alias("first"))
         examples = one_per_id.select("doc_id", "first.*").toArrow().sort_by("doc_id")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wickgrid.llm.batches import SLICE_BYTES, in_slices
+from wickgrid.llm.batches import SLICE_BYTES, in_slices, small_batches
 from wickgrid.sources.storage import Storage
 from wickgrid.sources.task_files import create_file, open_file
 
@@ -82,7 +82,8 @@ def write_archives(records: DataFrame, folder: str) -> None:
 
     payload = F.coalesce("payload", F.lit(b"")).alias("payload")
     written = records.select(*HEADER_FIELDS, "payload_digest", "payload_bytes", payload)
-    written.mapInArrow(write_partition, _INDEX_SCHEMA).write.parquet(f"{folder}/index")
+    with small_batches(records.sparkSession):
+        written.mapInArrow(write_partition, _INDEX_SCHEMA).write.parquet(f"{folder}/index")
 
 
 def _split_records(stream: BinaryIO, path: str) -> Iterator[tuple[dict[str, str], bytes]]:
