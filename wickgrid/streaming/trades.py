@@ -82,8 +82,8 @@ class FixMatcher(StreamingJob):
         new_fixes, new_trades = self._fixes.read_load(load), self._trades.read_load(load)
         near_trades = self._trades.read(_shifted(self._fixes.partitions(load), range(-reach, 1)))
         near_fixes = self._fixes.read(_shifted(self._trades.partitions(load), range(reach + 1)))
-        fixes = new_fixes.union(rows_matching(near_fixes, new_trades, "deal_id"))
-        trades = new_trades.union(rows_matching(near_trades, new_fixes, "deal_id"))
+        fixes = new_fixes.unionByName(rows_matching(near_fixes, new_trades, "deal_id"))
+        trades = new_trades.unionByName(rows_matching(near_trades, new_fixes, "deal_id"))
         self._matches.append(load, self._match(fixes.distinct(), trades.distinct()))
 
     def _match(self, fixes: DataFrame, trades: DataFrame) -> DataFrame:
