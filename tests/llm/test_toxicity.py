@@ -81,6 +81,26 @@ def test_planted_insults_are_caught_with_evidence_and_odd_rows_are_left_alone(sp
     assert len(evidence) == 3 and all(toxic and "snarf" in texts[doc_id] for doc_id, toxic, _ in evidence)
 
 
+def test_an_unseen_form_of_an_insult_is_caught_by_its_stem(spark):
+    rng = random.Random(11)
+    texts = [f"{prose(rng, 60)} grümph{number}" if number % 5 == 0 else prose(rng, 60) for number in range(300)]
+    labels = labels_of(spark, [(number, int(number % 5 == 0)) for number in range(300)])
+    found = score_toxicity(documents(spark, [*texts, f"{prose(rng, 60)} GRÜMPHERS", prose(rng, 60)]), labels)
+    assert_rows(found.where("doc_id >= 300").select("doc_id", F.col("score") >= 0.5), [(300, True), (301, False)])
+
+
+def test_a_stray_word_in_a_long_text_is_excused_where_the_labels_excuse_it(spark):
+    rng = random.Random(12)
+
+    def text_of(number):
+        return prose(rng, 2_000 if number % 4 == 1 else 40) + (" snarf" if number % 4 < 2 else "")
+
+    numbers = [number for number in range(600) if number % 4 != 1 or number % 40 == 1]
+    labels = labels_of(spark, [(number, int(number % 4 == 0)) for number in numbers])
+    found = score_toxicity(documents(spark, [(number, text_of(number)) for number in [*numbers, 600, 601]]), labels)
+    assert_rows(found.where("doc_id >= 600").select("doc_id", F.col("score") >= 0.5), [(600, True), (601, False)])
+
+
 def test_empty_tables(spark):
     assert_rows(score_toxicity(documents(spark, []), labels_of(spark, [(1, 1)])), [])
     assert_rows(score_toxicity(documents(spark, ["snarf"]), labels_of(spark, [])), [(0, 0.5, 0, [])])

@@ -1,7 +1,8 @@
 """Score toxicity by the nearest labelled examples, which are returned as the evidence for each score.
 
-Texts are TF-IDF vectors over the terms that the labels single out. A few abusive words make a long text toxic, so over
-all words its neighbours would be the texts on the same topic.
+Texts are TF-IDF vectors over the words and word stems that the labels single out. A few abusive words make a long text
+toxic, so over all words its neighbours would be the texts on the same topic. The bulk of a text only lengthens its
+vector, in a direction of its own, which tells a stray word in a book from an insult in a comment.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from wickgrid.operators.joins import SizedLookup
 from wickgrid.sources.scratch import stage_measuring, workspace
 
 _WORD = re.compile(r"\w+")
+# A stem is a word's first letters. It pools the evidence of inflected forms, in any language.
+_STEM_LETTERS = (5, 7)
 _N_FOLDS = 5
 _FAMILY_SHINGLE_WORDS = 8
 _ADDED = "score double, n_neighbours int, evidence array<struct<doc_id: long, toxic: boolean, similarity: double>>"
@@ -43,7 +46,7 @@ class NeighbourSettings:
 
     max_examples: int = 30_000
     max_terms: int = 4_096
-    min_evidence: float = 6.0
+    min_evidence: float = 4.0
     min_lift: float = 8.0
     n_neighbours: int = 15
     n_evidence: int = 3
@@ -53,6 +56,20 @@ def _count_words(text: bytes) -> Counter[str]:
     return Counter(_WORD.findall(text.decode(errors="replace").casefold()))
 
 
+def _stems(word: str) -> list[str]:
+    return [f"{word[:n_letters]}*" for n_letters in _STEM_LETTERS if len(word) > n_letters]
+
+
+def _with_stems(words: Column) -> Column:
+    """Distinct words together with their :func:`_stems`."""
+
+    def cut(n_letters: int) -> Column:
+        longer = F.filter(words, lambda word: F.length(word) > n_letters)
+        return F.transform(longer, lambda word: F.concat(word.substr(1, n_letters), F.lit("*")))
+
+    return F.concat(words, *(F.array_distinct(cut(n_letters)) for n_letters in _STEM_LETTERS))
+
+
 def _describe_example(text: bytes) -> tuple[int, list[str]]:
     smallest = shingle_set(word_hashes(text), _FAMILY_SHINGLE_WORDS)[:1]
     return int(smallest.view(np.int64).sum()), list(_count_words(text))
@@ -61,8 +78,8 @@ def _describe_example(text: bytes) -> tuple[int, list[str]]:
 def _choose_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """One example for each family of near copies, since all words of a much-copied text would look like its label."""
     sampled = docs.join(F.broadcast(sample_labels(labels, "toxic", docs, limit)), "doc_id")
-    described = map_texts(sampled, "text", _describe_example, "family long, terms array<string>")
-    first = F.min(F.struct("doc_id", "text_hash", "terms")).alias("first")
+    described = map_texts(sampled, "text", _describe_example, "family long, words array<string>")
+    first = F.min(F.struct("doc_id", "text_hash", "words")).alias("first")
     families = described.groupBy("family", "label").agg(first)
     return families.select("first.*", "label", F.pmod("family", F.lit(_N_FOLDS)).alias("fold"))
 
@@ -93,7 +110,7 @@ def _choose_terms(examples: DataFrame, sizes: dict[str, int], settings: Neighbou
         n_toxic, n_clean = sizes[f"toxic_{fold}"], sizes[f"clean_{fold}"]
         share = (n_toxic + 1) / (n_toxic + n_clean + 2)
         evidence.append(_evidence(F.col(f"toxic_{fold}"), F.col(f"clean_{fold}"), share, settings))
-    postings = examples.select("label", "fold", F.explode("terms").alias("term"))
+    postings = examples.select("label", "fold", F.explode(_with_stems(F.col("words"))).alias("term"))
     counted = postings.groupBy("term").agg(*(count.alias(name) for name, count in _training_counts().items()))
     telling = counted.select("term", F.array(*evidence).alias("evidence")).withColumn("best", F.array_max("evidence"))
     ranked = telling.where(F.col("best") >= settings.min_evidence).orderBy(F.desc("best"), "term")
@@ -103,12 +120,17 @@ def _choose_terms(examples: DataFrame, sizes: dict[str, int], settings: Neighbou
 
 
 def _count_terms(docs: DataFrame, numbers: dict[str, int]) -> DataFrame:
-    def describe(text: bytes) -> tuple[list[int], list[int]]:
-        counts = _count_words(text)
-        present = sorted(counts.keys() & numbers.keys(), key=numbers.get)
-        return [numbers[term] for term in present], [counts[term] for term in present]
+    shortest = min(_STEM_LETTERS)
+    openings = {term[:shortest] for term in numbers}
+
+    def describe(text: bytes) -> tuple[list[int], list[int], int]:
+        words, counts = _count_words(text), Counter()
+        for word in [word for word in words if word[:shortest] in openings]:
+            counts.update({numbers[term]: words[word] for term in (word, *_stems(word)) if term in numbers})
+        present = sorted(counts)
+        return present, [counts[term] for term in present], words.total()
 
-    return map_texts(docs, "text", describe, "terms array<int>, counts array<int>")
+    return map_texts(docs, "text", describe, "terms array<int>, counts array<int>, n_words long")
 
 
 def _inverse_frequencies(vectors: DataFrame, n_terms: int) -> np.ndarray:
@@ -119,7 +141,10 @@ def _inverse_frequencies(vectors: DataFrame, n_terms: int) -> np.ndarray:
 
 
 class NeighbourVote:
-    """Examples ``doc_id, label, terms, counts`` as unit TF-IDF vectors. A term whose ``idf`` is 0 does not count."""
+    """Examples ``doc_id, label, terms, counts, n_words`` as unit TF-IDF vectors.
+
+    A term whose ``idf`` is 0 does not count. Each word adds 1, the least weight of a term, to the squared norm.
+    """
 
     def __init__(self, examples: pa.Table, idf: np.ndarray, n_neighbours: int):
         self._idf, self._n_neighbours = idf, n_neighbours
@@ -128,31 +153,38 @@ class NeighbourVote:
         rows, terms = terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()
         weights = self._weigh(terms, counts.flatten().to_numpy())
         rows, terms, weights = (values[weights > 0] for values in (rows, terms, weights))
-        self._index = BlockMaxIndex(terms, rows, weights / np.sqrt(np.bincount(rows, weights**2))[rows], len(idf))
+        norms = np.sqrt(np.bincount(rows, weights**2, len(examples)) + examples["n_words"].to_numpy())
+        self._index = BlockMaxIndex(terms, rows, weights / norms[rows], len(idf))
 
     def _weigh(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return (1 + np.log(counts)) * self._idf[terms]
 
-    def vote(self, terms: list[int], counts: list[int]) -> tuple[float, list[tuple[int, bool, float]]]:
-        """The toxic neighbours' share of the largest possible vote, and all neighbours' ``doc_id, label, cosine``."""
+    def vote(self, terms: list[int], counts: list[int], n_words: int) -> tuple[list[float], list[tuple]]:
+        """The toxic neighbours' share of the largest possible vote, and all neighbours' ``doc_id, label, cosine``.
+
+        The share is given for the whole text and for its terms alone, so that the labels decide how much bulk excuses.
+        """
         if not terms or not (weights := self._weigh(np.array(terms), np.array(counts))).any():
-            return 0.0, []
-        nearest, cosines = self._index.nearest(np.array(terms), weights / np.linalg.norm(weights), self._n_neighbours)
+            return [0.0, 0.0], []
+        norm = np.sqrt(weights @ weights + n_words)
+        nearest, cosines = self._index.nearest(np.array(terms), weights / norm, self._n_neighbours)
         labels = self._labels[nearest]
+        share = cosines @ labels / self._n_neighbours
         neighbours = list(zip(self._ids[nearest].tolist(), labels.tolist(), cosines.tolist()))
-        return float(cosines @ labels) / self._n_neighbours, neighbours
+        return [share, share * norm / np.linalg.norm(weights)], neighbours
 
-    def vote_on(self, vectors: pa.Table | pa.RecordBatch) -> list[tuple[float, list]]:
-        """:meth:`vote` for each row of ``terms, counts``."""
-        return list(map(self.vote, vectors["terms"].to_pylist(), vectors["counts"].to_pylist()))
+    def vote_on(self, vectors: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, list[list[tuple]]]:
+        """:meth:`vote` for each row of ``terms, counts, n_words``: the shares as a matrix, and the neighbours."""
+        outcomes = list(map(self.vote, *(vectors[name].to_pylist() for name in ("terms", "counts", "n_words"))))
+        return np.reshape([shares for shares, _ in outcomes], (-1, 2)), [neighbours for _, neighbours in outcomes]
 
 
 def _calibrate_votes(examples: pa.Table, idf: np.ndarray, in_use: np.ndarray, n_neighbours: int) -> np.ndarray:
     """Fit the log odds to the votes that each fold gets from the others, with terms that it had no part in choosing."""
-    folds, votes = examples["fold"].to_numpy(), np.zeros(len(examples))
+    folds, votes = examples["fold"].to_numpy(), np.zeros((len(examples), 2))
     for fold in range(_N_FOLDS):
         others = NeighbourVote(examples.filter(folds != fold), idf * in_use[fold], n_neighbours)
-        votes[folds == fold] = [vote for vote, _ in others.vote_on(examples.filter(folds == fold))]
+        votes[folds == fold] = others.vote_on(examples.filter(folds == fold))[0]
     return calibrate(votes, examples["label"].to_numpy())
 
 
@@ -173,21 +205,21 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: NeighbourSettin
         vectors = keep(_count_terms(docs, numbers))
         idf = _inverse_frequencies(vectors, len(numbers))
         labelled = SizedLookup(chosen.drop("terms"), ["doc_id", "text_hash"]).join(vectors)
-        one_per_id = labelled.groupBy("doc_id").agg(F.min(F.struct("label", "fold", "terms", "counts")).alias("first"))
-        examples = one_per_id.select("doc_id", "first.*").toArrow().sort_by("doc_id")
-    slope, intercept = _calibrate_votes(examples, idf, in_use, settings.n_neighbours)
+        first = F.min(F.struct("label", "fold", "terms", "counts", "n_words")).alias("first")
+        examples = labelled.groupBy("doc_id").agg(first).select("doc_id", "first.*").toArrow().sort_by("doc_id")
+    *slopes, intercept = _calibrate_votes(examples, idf, in_use, settings.n_neighbours)
     model = NeighbourVote(examples, idf * in_use[_N_FOLDS], settings.n_neighbours)
     schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(_ADDED)])
     arrow_schema = to_arrow_schema(schema)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            outcomes = model.vote_on(batch)
+            votes, neighbours = model.vote_on(batch)
             columns = {
                 "doc_id": batch["doc_id"],
-                "score": sigmoid(slope * np.array([vote for vote, _ in outcomes]) + intercept),
-                "n_neighbours": [len(neighbours) for _, neighbours in outcomes],
-                "evidence": [neighbours[: settings.n_evidence] for _, neighbours in outcomes],
+                "score": sigmoid(votes @ slopes + intercept),
+                "n_neighbours": [len(nearest) for nearest in neighbours],
+                "evidence": [nearest[: settings.n_evidence] for nearest in neighbours],
             }
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
