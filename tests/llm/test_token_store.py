@@ -12,13 +12,14 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.comparison import assert_rows, plan_of
 from tests.llm.corpora import documents, odd_rows, prose, raw_rows, with_clashing_columns
 from wickgrid.llm import piece_encoder, queries
 from wickgrid.llm.piece_encoder import PieceEncoder
-from wickgrid.llm.token_store import DEFAULT_TOKENIZER, Layout, describe_tokens, read_tokens, write_tokens
+from wickgrid.llm.token_store import DEFAULT_TOKENIZER, Layout, describe_tokens, read_tokens, stored_order, write_tokens
 
 FRAGMENTS = [*"ab Z1'.,!?;:<|\n\t\r\x1c\x85\u00a0\u2003\u3000é日\U0001f600", "  ", "'s", "'ll", "<|endoftext|>"]
 
@@ -102,3 +103,17 @@ def test_metadata_may_not_take_the_names_of_the_store(spark, tmp_path):
 
 def test_no_documents(spark):
     assert_rows(queries.store_and_describe(documents(spark, [])), [])
+
+
+def test_a_store_can_follow_the_order_of_a_table_with_uneven_files(spark, tmp_path):
+    rng = random.Random(21)
+    docs = with_clashing_columns(documents(spark, [prose(rng, 600 - 10 * number) for number in range(60)]))
+    assert stored_order(docs) is None
+    backwards = docs.withColumn("_metadata", F.lit("extra")).repartitionByRange(5, F.desc("doc_id"))
+    backwards.sortWithinPartitions(F.desc("doc_id")).write.parquet(f"{tmp_path}/mix")
+    mix = spark.read.parquet(f"{tmp_path}/mix")
+    write_tokens(mix, f"{tmp_path}/tokens", n_shards=3, order=stored_order(mix))
+
+    rows = describe_tokens(spark, f"{tmp_path}/tokens").orderBy("start").collect()
+    assert [row.doc_id for row in rows] == list(range(59, -1, -1))
+    assert rows[-1].start == sum(row.n_tokens for row in rows[:-1])

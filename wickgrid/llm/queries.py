@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickgrid.llm.co_training import score_quality
@@ -77,10 +77,10 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return group_near_duplicates(load_table(spark, sf_dir, "documents"), Similarity(shingle_words=3, percent=85))
 
 
-def store_and_describe(docs: DataFrame) -> DataFrame:
+def store_and_describe(docs: DataFrame, order: Column | None = None) -> DataFrame:
     """Encode documents into a token store in the shared folder, and describe them as they read back."""
     folder = new_folder(docs.sparkSession, "tokens")
-    write_tokens(docs, folder, metadata=["lang", "source"])
+    write_tokens(docs, folder, metadata=["lang", "source"], order=order)
     return describe_tokens(docs.sparkSession, folder)
 
 

@@ -11,7 +11,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,6 +78,21 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id:
     return texts.mapInArrow(encode, StructType([*texts.drop("text").schema, *added]))
 
 
+def stored_order(docs: DataFrame) -> Column | None:
+    """The key that restores the order in which a Parquet table was written; None for rows from anywhere else.
+
+    A scan does not keep that order by itself, because Spark deals out the largest files first.
+    """
+    try:
+        origin = docs.metadataColumn("_metadata")
+        part = F.regexp_extract(origin["file_name"], r"\Apart-([0-9]+)", 1).try_cast("long")
+        key = F.struct(part, origin["file_name"], origin["row_index"])
+        docs.select(key)
+    except AnalysisException:
+        return None
+    return key
+
+
 def write_tokens(
     docs: DataFrame,
     folder: str,
@@ -85,22 +101,24 @@ def write_tokens(
     end_id: int = 0,
     n_shards: int | None = None,
     layout: Layout = Layout(),
+    order: Column | None = None,
 ) -> None:
     """Write ``doc_id``, the ``metadata`` columns, ``n_tokens`` and ``tokens`` to a new folder, in the order of the ids.
 
-    There is a file per shard, as many as shuffle partitions by default. Texts are sorted before they are encoded,
-    because they are smaller than their ids.
+    That order suits lookups by id. For a store that is read from end to end, give the reading ``order``; the ids then
+    only break its ties. There is a file per shard, as many as shuffle partitions by default. Texts are sorted before
+    they are encoded, because they are smaller than their ids.
 
     A null or empty text gives the end id alone, and a text of any length is encoded whole. Null ids come last. Rows
     with equal ids are all written, in the order of their texts. Other columns are ignored.
     """
     if clashing := _OWN_COLUMNS & set(metadata):
         raise ValueError(f"the store has its own columns {sorted(clashing)}")
-    by_id = F.col("doc_id").asc_nulls_last()
-    shards = docs.select("doc_id", *metadata, "text").repartitionByRange(
-        n_shards or shuffle_width(docs.sparkSession), by_id
-    )
-    encoded = encode_documents(shards.sortWithinPartitions(by_id, "text"), tokenizer_file, end_id)
+    columns, keys = ["doc_id", *metadata, "text"], [F.asc_nulls_last("doc_id")]
+    if order is not None:
+        columns, keys = [*columns, order.alias("row")], [F.asc_nulls_last("row"), *keys]
+    shards = docs.select(columns).repartitionByRange(n_shards or shuffle_width(docs.sparkSession), *keys)
+    encoded = encode_documents(shards.sortWithinPartitions(*keys, "text").drop("row"), tokenizer_file, end_id)
     with small_batches(docs.sparkSession):
         encoded.write.options(**layout.writer_options()).parquet(folder)
 
