@@ -14,6 +14,7 @@ from wickgrid.llm.decontamination import drop_leaks
 from wickgrid.llm.mixing import mix_sources, tempered_targets
 from wickgrid.llm.near_duplicates import drop_near_duplicates
 from wickgrid.llm.queries import store_and_describe
+from wickgrid.llm.token_store import stored_order
 from wickgrid.session import open_session
 from wickgrid.sources.scratch import new_folder
 from wickgrid.sources.tables import load_table
@@ -40,8 +41,12 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token store, and return the file and row from which a loader fetches each document of the mix."""
-    return store_and_describe(docs)
+    """Write the token store in the order of the stored mix, and return each document's place and checksum in it.
+
+    A trainer that reads the files one after the other so meets the sources as they were interleaved. Documents that do
+    not come from a Parquet table have no such order and are stored by id.
+    """
+    return store_and_describe(docs, stored_order(docs))
 
 
 STAGES = [
