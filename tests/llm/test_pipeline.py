@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -41,6 +42,14 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert mixed["small0"] == mixed["small1"] == 50 < mixed["web"] < 160
     assert_rows(stored.select("doc_id"), tables[-1].select("doc_id").collect())
 
+    def read_in_turn(paths):
+        return [row for path in sorted(paths) for row in pq.read_table(path, columns=["doc_id", "source"]).to_pylist()]
+
+    stream = read_in_turn({row.file.removeprefix("file:") for row in stored.collect()})
+    assert stream == read_in_turn((tmp_path / "out" / "source_mixing").glob("part-*"))
+    for source in ("small0", "small1"):
+        assert abs(sum(row["source"] == source for row in stream[: len(stream) // 2]) - 25) <= 8
+
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
