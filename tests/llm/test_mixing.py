@@ -67,9 +67,19 @@ def test_blocks_can_be_measured_in_characters(spark):
     assert totals["a"] > 900
 
 
-def test_tempering_damps_the_large_source_and_pools_the_tiny_ones(spark):
-    docs = corpus(spark, {"hot": 900, "mid": 76, None: 10, **{f"tiny{number}": 2 for number in range(7)}})
-    assert tempered_targets(docs, period=100) == Targets({"hot": 75, "mid": 19}, others=6)
+def test_tempering_damps_the_large_source_and_leaves_the_tiny_ones_whole(spark):
+    small = {"mid": 76, None: 10, **{f"tiny{number}": 2 for number in range(7)}}
+    docs = corpus(spark, {"hot": 900, **small})
+    targets, quotas = tempered_targets(docs), [("hot", 300), *small.items()]
+    assert_rows(targets, quotas)
+    assert_rows(mix_sources(docs, targets).groupBy("source").count(), quotas)
+
+
+def test_sources_below_the_mean_stay_whole_in_a_large_corpus(spark):
+    small = {"mid": 1_003, "few": 11, "": 2, None: 1}
+    docs = corpus(spark, {"a": 20_000, "b": 8_983, **small})
+    mixed = mix_sources(docs, tempered_targets(docs))
+    assert_rows(mixed.groupBy("source").count(), [("a", 10_000), ("b", 6_702), *small.items()])
 
 
 def test_the_stored_sources_are_equal_and_stay_whole(spark, medium_tables):

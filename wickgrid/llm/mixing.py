@@ -3,7 +3,7 @@
 This is Pfair scheduling (Baruah, Cohen, Plaxton and Varvel, 1996). Block ``k``, from 0, of a source with share ``w`` is
 released at slot ``floor(k / w)`` and is due before slot ``ceil((k + 1) / w)``. Each slot takes the released block with
 the earliest deadline. With whole-number weights that order repeats after as many slots as the weights add up to, so one
-period is worked out and every block finds its slot by arithmetic.
+period is worked out and every block finds its slot by arithmetic. With quotas, that period is the whole mix.
 """
 
 from __future__ import annotations
@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from wickgrid import tuning
 from wickgrid.errors import require_positive
 from wickgrid.functions.numbers import floor_div
-from wickgrid.llm.expressions import let
+from wickgrid.llm.deadlines import earliest_deadline_first
+from wickgrid.operators.joins import SizedLookup
 from wickgrid.operators.series import Series, sum_before
 from wickgrid.session import shuffle_width
 from wickgrid.sources.scratch import stage, stage_measuring, workspace
 
-# The largest sum of weights. It bounds the period, the number of named sources and so every broadcast here.
+# The largest sum of weights that are written out as ``Targets``. A table of quotas has no such bound.
 MAX_PERIOD = 10_000
 SCHEDULE_COLUMNS = ("target_share", "block", "block_offset", "release", "deadline", "slot", "selected")
 
@@ -46,23 +47,16 @@ def _size_of(size: Column | None) -> Column:
     return (F.lit(1) if size is None else F.greatest(size, F.lit(1))).cast("long")
 
 
-def tempered_targets(
-    docs: DataFrame, exponent: float = 0.5, size: Column | None = None, period: int = 2_000
-) -> Targets:
-    """Targets that damp the sources above the mean size by a power of their excess and leave the others as they are.
+def tempered_targets(docs: DataFrame, exponent: float = 0.5, size: Column | None = None) -> DataFrame:
+    """``source, quota``: sources above the mean size are damped by a power of their excess, and the others stay whole.
 
-    The weights add up to at most ``period``. Sources too small for a weight of their own are pooled as the others.
+    Every source has a row, however small it is. Documents without a source count as one more.
     """
     sizes = docs.groupBy("source").agg(F.sum(_size_of(size)).alias("size"))
-    with workspace():
-        sizes, measured = stage_measuring(sizes, mean=F.avg("size"))
-        mean = measured["mean"] or 1.0
-        damped = F.ceil(mean * F.pow(F.col("size") / mean, exponent))
-        quotas = sizes.select("source", F.least("size", damped).alias("quota"))
-        total = quotas.agg(F.sum("quota")).first()[0] or 0
-        unit = max(math.ceil(total / period), 1)
-        named = dict(quotas.where(F.col("source").isNotNull() & (F.col("quota") >= unit)).collect())
-    return Targets({name: named[name] // unit for name in sorted(named)}, (total - sum(named.values())) // unit)
+    sizes, measured = stage_measuring(sizes, mean=F.avg("size"))
+    mean = measured["mean"] or 1.0
+    damped = F.ceil(mean * F.pow(F.col("size") / mean, exponent))
+    return sizes.select("source", F.least("size", damped).alias("quota"))
 
 
 def _div(dividend: Column, divisor: Column) -> Column:
@@ -85,39 +79,53 @@ def _table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(_constant(rows, f"array<struct<{fields}>>")))
 
 
-def one_period(spark: SparkSession, weights: Mapping[int, int]) -> DataFrame:
-    """Earliest deadline first for lanes with positive weights: the ``phase`` at which a ``lane`` has each ``turn``.
+def _into_lanes(rows: DataFrame, targets: Targets | DataFrame) -> DataFrame:
+    """Replace ``source`` by a ``lane``, never null. Lanes sort as the weights are listed, and for quotas by name."""
+    if isinstance(targets, DataFrame):
+        return rows.withColumn("lane", F.coalesce(F.concat(F.lit("named "), "source"), F.lit("unnamed"))).drop("source")
+    listed = [{"source": name, "lane": lane} for lane, name in enumerate(targets.weights)]
+    names = _table(rows.sparkSession, listed, "source string, lane int")
+    return rows.join(F.broadcast(names), "source", "left").drop("source").fillna({"lane": len(listed)})
 
-    Equal deadlines go to the lower lane.
-    """
-    period = sum(weights.values())
-    waiting = [{"lane": lane, "weight": weight, "turn": 0} for lane, weight in weights.items()]
-    entry = "struct<lane: int, weight: long, turn: long>"
-    start = _constant({"waiting": waiting, "served": []}, f"waiting array<{entry}>, served array<{entry}>")
 
-    def serve(state: Column, phase: Column) -> Column:
-        released = F.filter(state["waiting"], lambda block: _release(block["turn"], block["weight"], period) <= phase)
-        by_deadline = F.transform(
-            released, lambda block: F.struct(_deadline(block["turn"], block["weight"], period), block.alias("block"))
-        )
+def _weighted_lanes(rows: DataFrame, targets: Targets | DataFrame, block_size: int) -> DataFrame:
+    """``lane, n_rows, n_blocks``, a positive or null ``weight`` and any ``quota``, of the lanes that have rows."""
+
+    def in_blocks(amount: str) -> Column:
+        return floor_div(F.col(amount) + block_size - 1, block_size)
+
+    stocks = rows.groupBy("lane").agg(F.sum("size").alias("stock"), F.count("*").alias("n_rows"))
+    if isinstance(targets, DataFrame):
+        quotas = _into_lanes(targets, targets).groupBy("lane").agg(F.sum("quota").alias("quota"))
+        available = F.when(F.col("quota") > 0, F.least("quota", "stock"))
+        lanes = stocks.join(quotas, "lane", "left").withColumn("quota", available)
+        lanes = lanes.withColumn("weight", in_blocks("quota"))
+    else:
+        weights = [*targets.weights.values(), targets.others]
+        listed = [{"lane": lane, "weight": weight} for lane, weight in enumerate(weights) if weight]
+        lanes = stocks.join(F.broadcast(_table(rows.sparkSession, listed, "lane int, weight long")), "lane", "left")
+    return lanes.withColumn("n_blocks", in_blocks("stock")).drop("stock")
 
-        def advance(chosen: Column) -> Column:
-            following = chosen.withField("turn", chosen["turn"] + 1)
-            waiting = F.transform(state["waiting"], lambda block: F.when(block == chosen, following).otherwise(block))
-            return F.struct(waiting.alias("waiting"), F.array_append(state["served"], chosen).alias("served"))
 
-        return let(F.array_min(by_deadline)["block"], advance)
+def one_period(lanes: DataFrame, period: int) -> DataFrame:
+    """Earliest deadline first for weights that add up to ``period``: the ``phase`` of each ``turn`` of a ``lane``.
 
-    served = F.aggregate(_constant(list(range(period)), "array<long>"), start, serve)["served"]
-    phases = spark.range(1, numPartitions=1).select(F.posexplode(served).alias("phase", "block"))
-    return phases.select("phase", "block.lane", "block.turn")
+    Equal deadlines go to the lower lane.
+    """
+    step, first, turn, weight = tuning.STRETCH_ROWS.of(lanes), F.col("first"), F.col("turn"), F.col("weight")
+    firsts = F.explode(F.sequence(F.lit(0), weight - 1, F.lit(step))).alias("first")
+    n_tasks = min(period // step + 1, shuffle_width(lanes.sparkSession))
+    runs = lanes.where(weight > 0).select("lane", weight, firsts).repartition(n_tasks, "lane", "first")
+    turns = runs.withColumn("turn", F.explode(F.sequence(first, F.least(first + step, weight) - 1)))
+    window = {"release": _release(turn, weight, period), "deadline": _deadline(turn, weight, period)}
+    return earliest_deadline_first(turns.withColumns(window).select("lane", "turn", *window), period)
 
 
-def _with_slots(blocks: DataFrame, phases: DataFrame, period: int) -> DataFrame:
+def _with_slots(blocks: DataFrame, phases: SizedLookup, period: int) -> DataFrame:
     """Add the ``slot`` of each ``block`` of a ``lane`` with a ``weight``."""
     in_turn = blocks.withColumn("turn", F.col("block") % F.col("weight"))
     slot = _div(F.col("block"), F.col("weight")) * period + F.col("phase")
-    return in_turn.join(F.broadcast(phases), ["lane", "turn"], "left").withColumn("slot", slot)
+    return phases.join(in_turn, "left").withColumn("slot", slot)
 
 
 def _shuffled_offsets(rows: DataFrame, n_rows: int) -> DataFrame:
@@ -128,41 +136,41 @@ def _shuffled_offsets(rows: DataFrame, n_rows: int) -> DataFrame:
 
 
 def schedule_sources(
-    docs: DataFrame, targets: Targets, block_size: int = 8, size: Column | None = None, seed: int = 0
+    docs: DataFrame, targets: Targets | DataFrame, block_size: int = 8, size: Column | None = None, seed: int = 0
 ) -> DataFrame:
     """Add the ``SCHEDULE_COLUMNS`` to all documents. The mix is the ``selected`` ones by ``slot, block_offset``.
 
     Each source is shuffled by a hash of the ids and cut into blocks of ``block_size``. Sizes count documents, or the
-    units of ``size``, such as tokens; a document belongs to the block in which it starts. The mix ends at the first
-    slot whose source has run out, because no longer one could keep the shares. Nothing is repeated.
+    units of ``size``, such as tokens; a document belongs to the block in which it starts. ``target_share`` is a
+    source's share of the slots. Nothing is repeated.
+
+    With ``Targets``, the mix ends at the first slot whose source has run out, because no longer one could keep the
+    shares. With a table of ``source, quota``, it holds exactly the documents that start within their source's quota.
+    A source's weight is then the number of blocks that its quota takes. A partly filled block counts, because it needs
+    a slot as well: otherwise the mix would end before most sources smaller than a block have had their turn.
 
     A source without documents is left out of the shares, and one without weight gets no slots. A null or smaller size
     counts as 1. Texts are never looked at. Every input row, repeated or without an id, gets a place of its own, those
     with equal ids next to each other. Other columns are carried along, unless they are named like those added.
     """
     require_positive(block_size=block_size)
-    spark = docs.sparkSession
-    names = _table(
-        spark, [{"source": name, "lane": lane} for lane, name in enumerate(targets.weights)], "source string, lane int"
-    )
     draw = F.xxhash64("doc_id", F.lit(seed)).alias("draw")
-    packed = docs.select(F.struct("*").alias("doc"), "source", _size_of(size).alias("size"), draw)
-    rows = packed.join(F.broadcast(names), "source", "left").drop("source").fillna({"lane": len(targets.weights)})
-
-    stocks = rows.groupBy("lane").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows")).collect()
-    weights = [*targets.weights.values(), targets.others]
-    active = [
-        {"lane": lane, "weight": weights[lane], "n_blocks": -(-stock // block_size)}
-        for lane, stock, _ in sorted(stocks)
-        if weights[lane]
-    ]
-    lanes = _table(spark, active, "lane int, weight long, n_blocks long")
-    period = sum(lane["weight"] for lane in active)
-    phases = stage(one_period(spark, {lane["lane"]: lane["weight"] for lane in active}))
-    end = _with_slots(lanes.withColumnRenamed("n_blocks", "block"), phases, period).agg(F.min("slot")).first()[0]
-
-    placed = _shuffled_offsets(rows, max((stock["n_rows"] for stock in stocks), default=0))
-    blocks = placed.withColumn("block", floor_div(F.col("offset"), block_size)).join(F.broadcast(lanes), "lane", "left")
+    rows = _into_lanes(docs.select(F.struct("*").alias("doc"), "source", _size_of(size).alias("size"), draw), targets)
+
+    weighted = _weighted_lanes(rows, targets, block_size)
+    lanes = SizedLookup(weighted, ["lane"], period=F.sum("weight"), most_rows=F.max("n_rows"))
+    period = lanes.measured["period"] or 0
+    with workspace() as keep:
+        phases = SizedLookup(one_period(lanes.table, period), ["lane", "turn"])
+        keep(phases.table)
+    if isinstance(targets, DataFrame):
+        selected = F.col("offset") < F.col("quota")
+    else:
+        missing = _with_slots(lanes.table.withColumnRenamed("n_blocks", "block"), phases, period)
+        selected = F.col("slot") < (missing.agg(F.min("slot")).first()[0] or 0)
+
+    placed = _shuffled_offsets(rows, lanes.measured["most_rows"] or 0)
+    blocks = lanes.join(placed.withColumn("block", floor_div(F.col("offset"), block_size)), "left")
     block, weight = F.col("block"), F.col("weight")
     return _with_slots(blocks, phases, period).select(
         *(F.col("doc")[name].alias(name) for name in docs.drop(*SCHEDULE_COLUMNS).columns),
@@ -172,12 +180,12 @@ def schedule_sources(
         _release(block, weight, period).alias("release"),
         _deadline(block, weight, period).alias("deadline"),
         "slot",
-        F.coalesce(F.col("slot") < (end or 0), F.lit(False)).alias("selected"),
+        F.coalesce(selected, F.lit(False)).alias("selected"),
     )
 
 
 def mix_sources(
-    docs: DataFrame, targets: Targets, block_size: int = 8, size: Column | None = None, seed: int = 0
+    docs: DataFrame, targets: Targets | DataFrame, block_size: int = 8, size: Column | None = None, seed: int = 0
 ) -> DataFrame:
     """The documents that :func:`schedule_sources` selects, with their own columns, sorted into the order of the mix."""
     packed = docs.select("doc_id", "source", _size_of(size).alias("size"), F.struct("*").alias("whole"))
