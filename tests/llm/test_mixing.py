@@ -82,6 +82,30 @@ def test_sources_below_the_mean_stay_whole_in_a_large_corpus(spark):
     assert_rows(mixed.groupBy("source").count(), [("a", 10_000), ("b", 6_702), *small.items()])
 
 
+def test_each_of_thousands_of_sources_keeps_its_own_share_in_every_prefix(spark):
+    sizes = {f"host{number}": 30 if number % 3 == 0 else 10 for number in range(3_000)}
+    quotas = {source: min(size, 23) for source, size in sizes.items()}
+    docs = corpus(spark, sizes)
+    rows = schedule_sources(docs, tempered_targets(docs)).where("selected").collect()
+    assert Counter(row.source for row in rows) == quotas
+    blocks = sorted({(row.slot, row.source, row.block, row.target_share) for row in rows})
+    assert [slot for slot, *_ in blocks] == list(range(7_000))
+    for slot, source, block, target_share in blocks:
+        share = Fraction(math.ceil(quotas[source] / 8), 7_000)
+        assert target_share == float(share)
+        assert abs(block - share * slot) < 1 and abs(block + 1 - share * (slot + 1)) < 1
+
+
+@pytest.mark.parametrize("spread", [False, True])
+def test_quotas_follow_earliest_deadline_first(spark, request, spread):
+    if spread:
+        request.getfixturevalue("tiny_limits")
+    sizes = {f"s{number:02}": size for number, size in enumerate([170, 1, 1, 61, *range(1, 20)])}
+    docs = corpus(spark, sizes)
+    schedule = schedule_sources(docs, tempered_targets(docs, exponent=1), block_size=1)
+    assert_rows(schedule.where("selected").select("slot", "source", "block"), list(scheduled_by_hand(sizes, sizes)))
+
+
 def test_the_stored_sources_are_equal_and_stay_whole(spark, medium_tables):
     found = queries.source_schedule(spark, medium_tables)
     assert_rows(found.groupBy("target_share", "selected").count(), [(0.05, True, 1_000)])
