@@ -101,6 +101,19 @@ def test_a_stray_word_in_a_long_text_is_excused_where_the_labels_excuse_it(spark
     assert_rows(found.where("doc_id >= 600").select("doc_id", F.col("score") >= 0.5), [(600, True), (601, False)])
 
 
+def test_examples_that_share_a_passage_all_count_and_near_copies_count_once(spark):
+    rng = random.Random(13)
+    # The shared passage and the insult are made up for this test.
+    passage, original = prose(rng, 60), f"snarf {prose(rng, 400)}"
+    different = [f"{passage} {prose(rng, 30)} snarf" for _ in range(20)]
+    copies = [original, original, *(f"{original} end{number}" for number in range(4))]
+    texts = [*different, *copies, *(prose(rng, 60) for _ in range(100))]
+    labels = labels_of(spark, [(number, int("snarf" in text)) for number, text in enumerate(texts)])
+    found = score_toxicity(documents(spark, texts), labels, NeighbourSettings(n_neighbours=50, n_evidence=50))
+    evidence = found.where("doc_id = 0").first().evidence
+    assert sorted(doc_id for doc_id, toxic, _ in evidence if toxic) == list(range(21))
+
+
 def test_empty_tables(spark):
     assert_rows(score_toxicity(documents(spark, []), labels_of(spark, [(1, 1)])), [])
     assert_rows(score_toxicity(documents(spark, ["snarf"]), labels_of(spark, [])), [(0, 0.5, 0, [])])

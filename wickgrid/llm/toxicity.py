@@ -21,17 +21,19 @@ from pyspark.sql.types import StructType
 
 from wickgrid.llm.batches import map_texts
 from wickgrid.llm.block_max import BlockMaxIndex
+from wickgrid.llm.collisions import Similarity
 from wickgrid.llm.labels import sample_labels
 from wickgrid.llm.logistic import calibrate, sigmoid
-from wickgrid.llm.shingles import shingle_set, word_hashes
+from wickgrid.llm.shingles import permutations, shingle_set, signature, word_hashes
 from wickgrid.operators.joins import SizedLookup
-from wickgrid.sources.scratch import stage_measuring, workspace
+from wickgrid.sources.scratch import stage, stage_measuring, workspace
 
 _WORD = re.compile(r"\w+")
 # A stem is a word's first letters. It pools the evidence of inflected forms, in any language.
 _STEM_LETTERS = (5, 7)
 _N_FOLDS = 5
 _FAMILY_SHINGLE_WORDS = 8
+_NEAR_COPY = Similarity()
 _ADDED = "score double, n_neighbours int, evidence array<struct<doc_id: long, toxic: boolean, similarity: double>>"
 
 
@@ -70,18 +72,52 @@ def _with_stems(words: Column) -> Column:
     return F.concat(words, *(F.array_distinct(cut(n_letters)) for n_letters in _STEM_LETTERS))
 
 
-def _describe_example(text: bytes) -> tuple[int, list[str]]:
-    smallest = shingle_set(word_hashes(text), _FAMILY_SHINGLE_WORDS)[:1]
-    return int(smallest.view(np.int64).sum()), list(_count_words(text))
+def _describe_example(text: bytes) -> tuple[int, np.ndarray, list[str]]:
+    hashes = word_hashes(text)
+    smallest = shingle_set(hashes, _FAMILY_SHINGLE_WORDS)[:1]
+    shingles = shingle_set(hashes, _NEAR_COPY.shingle_words)
+    return int(smallest.view(np.int64).sum()), shingles.view(np.int64), list(_count_words(text))
+
+
+def _near_copies(family: pa.Table) -> pa.Table:
+    """``doc_id, text_hash`` of the members that are, by their full ``shingles``, near copies of an earlier kept one."""
+    family = family.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
+    sets = [shingles.values.to_numpy().view(np.uint64) for shingles in family["shingles"]]
+    multipliers, needed = permutations(_NEAR_COPY.n_coordinates), _NEAR_COPY.min_collisions()
+    signatures = np.array([signature(shingles, multipliers) for shingles in sets])
+
+    def confirmed(one: np.ndarray, other: np.ndarray) -> bool:
+        common = len(np.intersect1d(one, other, assume_unique=True))
+        return 100 * common >= _NEAR_COPY.percent * (len(one) + len(other) - common)
+
+    is_kept = np.zeros(len(sets), bool)
+    for member, shingles in enumerate(sets):
+        kept = np.flatnonzero(is_kept)
+        likely = kept[(signatures[kept] == signatures[member]).sum(axis=1) >= needed]
+        is_kept[member] = not any(confirmed(shingles, sets[other]) for other in likely)
+    return family.select(["doc_id", "text_hash"]).filter(~is_kept)
 
 
 def _choose_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """One example for each family of near copies, since all words of a much-copied text would look like its label."""
+    """The examples without their near copies, since all words of a much-copied text would look like its label.
+
+    A family shares its smallest shingle. That may be just a common passage, so it only says which texts to compare.
+    """
     sampled = docs.join(F.broadcast(sample_labels(labels, "toxic", docs, limit)), "doc_id")
-    described = map_texts(sampled, "text", _describe_example, "family long, words array<string>")
-    first = F.min(F.struct("doc_id", "text_hash", "words")).alias("first")
-    families = described.groupBy("family", "label").agg(first)
-    return families.select("first.*", "label", F.pmod("family", F.lit(_N_FOLDS)).alias("fold"))
+    described = map_texts(sampled, "text", _describe_example, "family long, shingles array<long>, words array<string>")
+    key, family = ["doc_id", "text_hash"], ["family", "label"]
+    by_set = described.groupBy(*family, F.xxhash64("shingles"))
+    distinct = stage(by_set.agg(F.min(F.struct(*key)).alias("first")).select(*family, "first.*"))
+
+    def described_once(wanted: DataFrame, column: str) -> DataFrame:
+        rows = described.select(*key, *family, column)
+        return rows.join(F.broadcast(wanted.select(*key)), key, "left_semi").dropDuplicates(key)
+
+    related = distinct.join(F.broadcast(distinct.groupBy(*family).count().where("count > 1")), family)
+    by_family = described_once(related, "shingles").groupBy(*family)
+    copies = by_family.applyInArrow(_near_copies, described.select(*key).schema)
+    chosen = described_once(distinct.join(F.broadcast(copies), key, "left_anti"), "words")
+    return chosen.select(*key, "words", "label", F.pmod("family", F.lit(_N_FOLDS)).alias("fold"))
 
 
 def _evidence(n_toxic: Column, n_clean: Column, toxic_share: float, settings: NeighbourSettings) -> Column:
