@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickgrid import tuning
 from wickgrid.errors import NotConvergedError
+from wickgrid.operators.flow_blocks import as_rows, squared_rows
 from wickgrid.operators.graph import both_ways, row_shares
-from wickgrid.operators.joins import hot_keys, into_slices, lookup_join
+from wickgrid.operators.joins import SizedLookup, lookup_join
 from wickgrid.operators.matrix import sum_partials
-from wickgrid.session import shuffle_width
-from wickgrid.sources.scratch import release, stage, stage_measuring
+from wickgrid.sources.scratch import release, stage, stage_measuring, workspace
 
 
-def _initial_flow(edges: DataFrame) -> DataFrame:
-    """All undirected weights, plus a loop as heavy as each node's heaviest edge, as shares of each row."""
-    symmetric = stage(sum_partials(both_ways(edges)))
+def _with_loops(symmetric: DataFrame) -> DataFrame:
+    """All undirected weights, plus a loop as heavy as each node's heaviest edge."""
     loops = symmetric.groupBy("i").agg(F.max("v").alias("v")).select("i", F.col("i").alias("j"), "v")
-    return row_shares(symmetric.where("i != j").union(loops))
+    return symmetric.where("i != j").union(loops)
 
 
 def _pruned(flow: DataFrame, max_cells: int, min_ratio: float) -> DataFrame:
@@ -32,18 +32,46 @@ def _pruned(flow: DataFrame, max_cells: int, min_ratio: float) -> DataFrame:
     return kept.withColumn("v", v / F.sum(v).over(row)).drop("place", "is_kept")
 
 
-def _squared(first: DataFrame, second: DataFrame, inflation: float) -> DataFrame:
-    """The sharpened flow of two steps, with the flow ``before``. The rows of the second step must be short."""
-    onward = second.groupBy(F.col("i").alias("via")).agg(F.collect_list(F.struct("j", "v")).alias("onward"))
+def _squared_cells(first: DataFrame, rows: DataFrame, inflation: float, max_cells: int) -> DataFrame:
+    """The sharpened flow of two steps, with the flow ``before``, for first steps whose rows may have any length."""
+    onward = rows.select(F.col("i").alias("via"), *(F.slice(f"{name}s", 1, max_cells).alias(name) for name in "jv"))
+    onward = onward.withColumn("total", F.aggregate("v", F.lit(0.0), lambda total, v: total + v))
     two_steps = lookup_join(first.selectExpr("i", "j AS via", "v AS share"), onward, ["via"])
-    # A row's terms mostly fall on the same cells, so they are made in one task, which adds them before the shuffle.
-    by_row = into_slices(two_steps, hot_keys(first, ["i"]), ["i"])
-    by_row = by_row.repartition(shuffle_width(first.sparkSession), "i", "slice")
-    terms = by_row.select("i", "share", F.inline("onward")).selectExpr("i", "j", "share * v AS v", "0D AS before")
+    terms = two_steps.select("i", "share", "total", F.inline(F.arrays_zip("j", "v")))
+    terms = terms.selectExpr("i", "j", "share * (v / total) AS v", "0D AS before")
     cells = terms.union(first.selectExpr("i", "j", "0D AS v", "v AS before")).groupBy("i", "j")
     return cells.agg(F.pow(F.sum("v"), inflation).alias("v"), F.sum("before").alias("before"))
 
 
+def _staged(rows: DataFrame) -> tuple[DataFrame, int, float]:
+    """The rows, staged, with their number of cells and their largest change."""
+    rows, measured = stage_measuring(rows, n_cells=F.sum(F.size("js")), change=F.max("change"))
+    return rows, measured["n_cells"] or 0, measured["change"] or 0.0
+
+
+def _first_iteration(
+    edges: DataFrame, inflation: float, max_cells: int, min_ratio: float
+) -> tuple[DataFrame, int, float]:
+    """The only iteration that starts from unpruned rows. Those too long for a block are squared cell by cell."""
+    with workspace() as keep:
+        symmetric = stage(sum_partials(both_ways(edges)))
+        too_long = F.col("count") > tuning.FLOW_BLOCK_CELLS.of(edges)
+        hubs = SizedLookup(symmetric.groupBy("i").count().where(too_long).select("i"), ["i"])
+        short = _with_loops(symmetric)
+        if hubs.n_rows:
+            long = stage(row_shares(_with_loops(hubs.join(symmetric, "semi"))))
+            short = hubs.join(short, "anti").unionByName(_pruned(long, max_cells, 0.0))
+        rows, n_cells, _ = _staged(as_rows(short.withColumn("change", F.lit(0.0))))
+        sharper = squared_rows(rows, n_cells, inflation, max_cells, min_ratio)
+        if hubs.n_rows:
+            # A hub's pruned row serves only as a second step: its own square starts from all its edges.
+            cells = _pruned(_squared_cells(long, rows, inflation, max_cells), max_cells, min_ratio)
+            hub_rows = as_rows(cells.withColumn("change", F.abs(F.col("v") - F.col("before"))))
+            sharper = sharper.join(hubs.hinted(), "i", "anti").unionByName(hub_rows)
+        flow, n_cells, change = _staged(sharper)
+        return keep(flow), n_cells, change
+
+
 def markov_clusters(
     edges: DataFrame,
     inflation: float = 2.0,
@@ -58,18 +86,19 @@ def markov_clusters(
     flows that reach ``min_ratio`` of the strongest, so a node never loses its neighbourhood however large that is.
     Every edge is a first step of the first squaring, and an iteration is linear in the edges despite any hub.
     """
-    flow = stage(_initial_flow(edges))
-    onward = _pruned(flow, max_cells, 0.0)
+    flow, n_cells = None, 0
     for _ in range(max_iterations):
-        sharper = _pruned(_squared(flow, onward, inflation), max_cells, min_ratio)
-        onward, measured = stage_measuring(sharper, change=F.max(F.abs(F.col("v") - F.col("before"))))
-        release(flow)
-        flow = onward
-        if (measured["change"] or 0.0) <= tolerance:
+        previous = flow
+        if previous is None:
+            flow, n_cells, change = _first_iteration(edges, inflation, max_cells, min_ratio)
+        else:
+            flow, n_cells, change = _staged(squared_rows(previous, n_cells, inflation, max_cells, min_ratio))
+        release(previous)
+        if change <= tolerance:
             break
     else:
         raise NotConvergedError(f"the flow still changes after {max_iterations} iterations")
     # A settled row is spread evenly over the attractors of its cluster, so their smallest names the cluster.
-    members = flow.groupBy(F.col("i").alias("node")).agg(F.min("j").alias("attractor"))
+    members = flow.select(F.col("i").alias("node"), F.array_min("js").alias("attractor"))
     clusters = members.groupBy("attractor").agg(F.min("node").alias("cluster"), F.count("*").alias("n_nodes"))
     return lookup_join(members, clusters, ["attractor"]).select("node", "cluster", "n_nodes", "attractor")

@@ -31,3 +31,5 @@ STRETCH_ROWS = Limit("spark.wickgrid.stretchRows", 65_536)
 CHAIN_BLOCK_ROWS = Limit("spark.wickgrid.chainBlockRows", 4_096)
 # Up to this many columns, a matrix is factorized in one dense pass; beyond it, by repeated sparse products.
 DENSE_COLUMNS = Limit("spark.wickgrid.denseColumns", 512)
+# The cells that Markov clustering squares together, on average. A longer row is squared by many tasks.
+FLOW_BLOCK_CELLS = Limit("spark.wickgrid.flowBlockCells", 8_192)
