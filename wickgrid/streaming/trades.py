@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from wickgrid import tuning
 from wickgrid.functions.clock import DAY_MS, HOUR_MS, hour_label, millis
 from wickgrid.operators.joins import product_join, rows_matching
-from wickgrid.operators.trades import TRADE_KEY, TRADE_SCHEMA, distinct_trades, is_usable, unseen_trades, usable_trades
+from wickgrid.operators.trades import TRADE_KEY, TRADE_SCHEMA, is_usable, unseen_trades, usable_trades
+from wickgrid.sources.scratch import stage, workspace
 from wickgrid.sources.stored_table import StoredTable
 from wickgrid.streaming.job import StreamingJob
 
@@ -59,6 +60,7 @@ class FixMatcher(StreamingJob):
 
     Either side may arrive first, by any margin, which a watermarked stream join cannot allow. Both sides are stored by
     hour. What is new on each meets just the rows of the other with its deals, in the hours that the window can reach.
+    Most trades are never corrected, so they are stored as they come; only those that a fix names are freed of copies.
     """
 
     def __init__(self, spark: SparkSession, root: str, window_ms: int = DAY_MS):
@@ -77,14 +79,16 @@ class FixMatcher(StreamingJob):
 
     def process(self, batch: DataFrame, load: str) -> None:
         self._fixes.append(load, batch.where(F.col("fix_id").isNotNull()).select(*_FIX).distinct())
-        self._trades.append(load, distinct_trades(batch))
+        self._trades.append(load, usable_trades(batch).select(*TRADE_KEY))
         reach = math.ceil(self._window_ms / HOUR_MS)
         new_fixes, new_trades = self._fixes.read_load(load), self._trades.read_load(load)
         near_trades = self._trades.read(_shifted(self._fixes.partitions(load), range(-reach, 1)))
         near_fixes = self._fixes.read(_shifted(self._trades.partitions(load), range(reach + 1)))
-        fixes = new_fixes.unionByName(rows_matching(near_fixes, new_trades, "deal_id"))
-        trades = new_trades.unionByName(rows_matching(near_trades, new_fixes, "deal_id"))
-        self._matches.append(load, self._match(fixes.distinct(), trades.distinct()))
+        with workspace():
+            corrected = stage(rows_matching(new_trades, near_fixes, "deal_id").distinct())
+            fixes = new_fixes.unionByName(rows_matching(near_fixes, corrected, "deal_id"))
+            trades = corrected.unionByName(rows_matching(near_trades, new_fixes, "deal_id"))
+            self._matches.append(load, self._match(stage(fixes.distinct()), stage(trades.distinct())))
 
     def _match(self, fixes: DataFrame, trades: DataFrame) -> DataFrame:
         in_window = F.col("issued").between(F.col("ts"), F.col("ts") + millis(self._window_ms))
