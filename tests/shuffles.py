@@ -13,7 +13,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def counting_shuffles(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """Yield a counter that holds the shuffled ``rows`` and ``bytes`` once the block has ended."""
+    """Yield a counter that holds the shuffled ``rows`` and ``bytes`` once the block has ended.
+
+    Its ``task_bytes`` are the most that one task read from shuffles.
+    """
     folder.mkdir()
     jvm, context, shuffled = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -32,3 +35,5 @@ def counting_shuffles(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         if '"SparkListenerTaskEnd"' in line and (metrics := json.loads(line).get("Task Metrics")):
             written = metrics["Shuffle Write Metrics"]
             shuffled.update(rows=written["Shuffle Records Written"], bytes=written["Shuffle Bytes Written"])
+            read = sum(metrics["Shuffle Read Metrics"][f"{place} Bytes Read"] for place in ("Local", "Remote"))
+            shuffled["task_bytes"] = max(shuffled["task_bytes"], read)

@@ -3,17 +3,38 @@
 A row is its node ``i``, its columns ``js`` and shares ``vs``, strongest first, and a ``home``. Rows with the same home
 share a block, which fetches each row that they flow to once and adds and prunes its terms without shuffling them.
 Homes decide only where a row is computed, never its value.
+
+A row ``is_settled`` once an iteration leaves it exactly as it was and every row that it flows to equals it. Those rows
+flow only to each other and repeat the same arithmetic, so none of them can change again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from wickgrid import tuning
+from wickgrid.operators.parcels import packed, packed_type, unpacked
+
+# A task should sort in memory all that its blocks fetch, which is up to ``max_cells`` times their own cells.
+_BLOCKS_PER_TASK = 16
+
+
+def spread(rows: DataFrame, n_cells: int, key: str) -> DataFrame:
+    """Shuffle by ``key`` into so many tasks that each handles a bounded part of a flow of ``n_cells``.
+
+    The session's shuffle width suits the input, which is far smaller than what its square fetches.
+    """
+    n_blocks = n_cells // tuning.FLOW_BLOCK_CELLS.of(rows) + 1
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(n_blocks // _BLOCKS_PER_TASK + 1, min(n_blocks, n_cores)), key)
 
 
 def as_rows(cells: DataFrame) -> DataFrame:
@@ -25,7 +46,7 @@ def as_rows(cells: DataFrame) -> DataFrame:
     rows = cells.groupBy("i").agg(
         F.collect_list(F.struct("j", "v")).alias("cells"),
         F.sum("v").alias("total"),
-        F.max_by(F.xxhash64("j"), F.col("v") / -F.log(uniform)).alias("home"),
+        F.max_by(F.hash("j"), F.col("v") / -F.log(uniform)).alias("home"),
         F.max("change").alias("change"),
     )
 
@@ -34,35 +55,64 @@ def as_rows(cells: DataFrame) -> DataFrame:
         return F.struct((-share).cast("float").alias("rank"), cell["j"].alias("j"), share.alias("v"))
 
     rows = rows.withColumn("cells", F.sort_array(F.transform("cells", ranked)))
-    return rows.selectExpr("i", "cells.j AS js", "cells.v AS vs", "home", "change")
+    return rows.selectExpr("i", "cells.j AS js", "cells.v AS vs", "home", "change", "false AS is_settled")
 
 
 def squared_rows(rows: DataFrame, n_cells: int, inflation: float, max_cells: int, min_ratio: float) -> DataFrame:
     """The sharpened and pruned rows after two steps, of which the second follows a row's first ``max_cells`` cells."""
-    placed = _in_blocks(rows.drop("change"), n_cells)
-    wanted = placed.select(F.explode(F.concat("js", F.array("i"))).alias("i"), F.col("block").alias("wanted_by"))
-    is_own = F.col("block") == F.col("wanted_by")
-    # Rows that compress to almost nothing on disk would otherwise be broadcast at their full size.
-    fetched = placed.join(wanted.distinct().hint("merge"), "i").select(
-        "wanted_by",
-        "i",
-        *(F.when(is_own, F.col(name)).otherwise(F.slice(name, 1, max_cells)).alias(name) for name in ("js", "vs")),
-        "home",
-        is_own.alias("is_own"),
+    crowded = _crowded_homes(rows)
+    asking = _in_blocks(rows, crowded, n_cells).select("i", "js", F.col("block").alias("wanted_by"))
+    wanted = spread(asking, n_cells, "wanted_by").select(_itself_and_targets(), "wanted_by").distinct()
+    requests = spread(wanted, n_cells, "i").groupBy("i").agg(F.collect_list("wanted_by").alias("wanted_by"))
+    requested = _in_blocks(spread(rows, n_cells, "i"), crowded, n_cells).join(requests.hint("merge"), "i")
+
+    node_type = to_arrow_type(rows.schema["i"].dataType)
+    parcels = requested.drop("change", "is_settled").mapInArrow(
+        lambda batches: _parcels(batches, node_type, max_cells), from_arrow_schema(_parcel_schema(node_type))
+    )
+    blocks = spread(parcels, n_cells, "block").groupBy("block")
+    return blocks.applyInArrow(
+        lambda block: _squared_block(block, node_type, inflation, max_cells, min_ratio), rows.schema
     )
-    blocks = fetched.groupBy("wanted_by")
-    return blocks.applyInArrow(lambda block: _squared_block(block, inflation, max_cells, min_ratio), rows.schema)
 
 
-def _in_blocks(rows: DataFrame, n_cells: int) -> DataFrame:
-    """Give each row the ``block`` of its home. A home with too many cells for one block is spread over several."""
+def mark_needed(rows: DataFrame) -> DataFrame:
+    """Add whether a row ``is_needed`` by later iterations: it may still change, or a row that may can reach it.
+
+    Two steps find all such rows, because a settled row leads only to its equals.
+    """
+    near = rows.where("NOT is_settled").select(_itself_and_targets()).distinct()
+    reached = rows.join(near.hint("merge"), "i", "semi").select(_itself_and_targets()).distinct()
+    marked = rows.join(reached.withColumn("is_needed", F.lit(True)).hint("merge"), "i", "left")
+    return marked.fillna({"is_needed": False})
+
+
+def _itself_and_targets() -> Column:
+    return F.explode(F.concat("js", F.array("i"))).alias("i")
+
+
+def _crowded_homes(rows: DataFrame) -> DataFrame:
+    """The homes with too many cells for one block, and the ``n_slices`` that each needs."""
+    n_slices = F.ceil(F.sum(F.size("js")) / tuning.FLOW_BLOCK_CELLS.of(rows))
+    return rows.groupBy("home").agg(n_slices.alias("n_slices")).where("n_slices > 1")
+
+
+def _in_blocks(rows: DataFrame, crowded: DataFrame, n_cells: int) -> DataFrame:
+    """Give each row the ``block`` of its home. A crowded home is spread over several."""
     block_cells = tuning.FLOW_BLOCK_CELLS.of(rows)
-    homes = rows.groupBy("home").agg(F.ceil(F.sum(F.size("js")) / block_cells).alias("n_slices"))
-    marked = rows.join(F.broadcast(homes.where("n_slices > 1")), "home", "left")
+    marked = rows.join(F.broadcast(crowded), "home", "left")
     place = F.hash("home") + F.pmod(F.xxhash64("i"), F.coalesce("n_slices", F.lit(1)))
     return marked.withColumn("block", F.pmod(place, F.lit(n_cells // block_cells + 1))).drop("n_slices")
 
 
+class _Rows(NamedTuple):
+    """The cells of some rows, laid end to end."""
+
+    lengths: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+
 def _starts(lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(lengths) - lengths
 
@@ -85,17 +135,63 @@ def _heaviest(row: np.ndarray, label: np.ndarray, v: np.ndarray) -> np.ndarray:
     return labels[label[order[_starts(np.bincount(row))]]]
 
 
-def _squared_block(block: pa.Table, inflation: float, max_cells: int, min_ratio: float) -> pa.Table:
+def _differ(left: _Rows, left_row: np.ndarray, right: _Rows, right_row: np.ndarray) -> np.ndarray:
+    """For each pair of a left and a right row, whether they differ at all, be it in order or in a last bit."""
+    differ = left.lengths[left_row] != right.lengths[right_row]
+    n_compared = np.where(differ, 0, left.lengths[left_row])
+    pair, place = np.repeat(np.arange(len(differ)), n_compared), _places(n_compared)
+    a, b = _starts(left.lengths)[left_row[pair]] + place, _starts(right.lengths)[right_row[pair]] + place
+    differ[pair[(left.columns[a] != right.columns[b]) | (left.values[a] != right.values[b])]] = True
+    return differ
+
+
+def _parcel_contents(node_type: pa.DataType) -> dict[str, pa.DataType]:
+    """The types of what a parcel holds for each of its rows and, as ``j`` and ``v``, for each of their cells."""
+    per_row = {"i": node_type, "home": pa.int32(), "length": pa.int32(), "is_own": pa.int8()}
+    return per_row | {"j": node_type, "v": pa.float64()}
+
+
+def _parcel_schema(node_type: pa.DataType) -> pa.Schema:
+    contents = {name: packed_type(value_type) for name, value_type in _parcel_contents(node_type).items()}
+    return pa.schema({"block": pa.int64(), **contents})
+
+
+def _parcels(batches: Iterable[pa.RecordBatch], node_type: pa.DataType, max_cells: int) -> Iterator[pa.RecordBatch]:
+    """One parcel for each block, with all that it wants of a task's rows: its own whole, of others ``max_cells``."""
+    if not (batches := [batch for batch in batches if batch.num_rows]):
+        return
+    rows = pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
+    block = rows["wanted_by"].flatten().to_numpy()
+    order = np.argsort(block, kind="stable")
+    block, row = block[order], rows["wanted_by"].value_parent_indices().to_numpy()[order]
+    is_own, whole = rows["block"].to_numpy()[row] == block, rows["js"].value_lengths().to_numpy()
+    lengths = np.where(is_own, whole[row], np.minimum(whole[row], max_cells))
+    cell = np.repeat(_starts(whole)[row], lengths) + _places(lengths)
+
+    blocks, starts = np.unique(block, return_index=True)
+    fields = {
+        "block": blocks,
+        **{name: packed(rows[name].take(row), starts) for name in ("i", "home")},
+        "length": packed(pa.array(lengths), starts),
+        "is_own": packed(pa.array(is_own.view(np.int8)), starts),
+        **{name: packed(rows[f"{name}s"].flatten().take(cell), _starts(lengths)[starts]) for name in "jv"},
+    }
+    yield pa.RecordBatch.from_pydict(fields, _parcel_schema(node_type))
+
+
+def _squared_block(
+    parcels: pa.Table, node_type: pa.DataType, inflation: float, max_cells: int, min_ratio: float
+) -> pa.Table:
     """The next version of a block's own rows. Each moves to the home that takes most of its flow."""
-    js, vs = (block[name].combine_chunks() for name in ("js", "vs"))
-    lengths, is_own = js.value_lengths().to_numpy(), block["is_own"].to_numpy()
-    column, nodes = pd.factorize(js.flatten().to_numpy(zero_copy_only=False), sort=True)
-    values = vs.flatten().to_numpy()
+    block = {name: unpacked(parcels[name], value_type) for name, value_type in _parcel_contents(node_type).items()}
+    lengths, is_own, values = block["length"], block["is_own"].view(bool), block["v"]
+    column, nodes = pd.factorize(block["j"], sort=True)
+    old = _Rows(lengths, column, values)
 
     is_first = np.repeat(is_own, lengths)
     first_row = np.repeat(np.arange(is_own.sum()), lengths[is_own])
     first_column, first_v = column[is_first], values[is_first]
-    via = pd.Index(block["i"].to_numpy()).get_indexer(nodes)[first_column]
+    via = pd.Index(block["i"]).get_indexer(nodes)[first_column]
 
     is_second, second_lengths = _places(lengths) < max_cells, np.minimum(lengths, max_cells)
     second_v = _shares(np.repeat(np.arange(len(lengths)), second_lengths), values[is_second])
@@ -114,12 +210,18 @@ def _squared_block(block: pa.Table, inflation: float, max_cells: int, min_ratio:
     strongest = np.maximum.reduceat(v[kept], _starts(np.minimum(widths, max_cells)))
     kept = kept[~(v[kept] < min_ratio * strongest[row[kept]])]
     shares, offsets = _shares(row[kept], v[kept]), np.r_[0, np.cumsum(np.bincount(row[kept]))].astype(np.int32)
+
+    own, new = np.flatnonzero(is_own), _Rows(np.diff(offsets), column[kept], shares)
+    is_settled = ~_differ(old, own, new, np.arange(len(own)))
+    steps = np.flatnonzero(is_settled[first_row])
+    is_settled[first_row[steps[_differ(old, own[first_row[steps]], old, via[steps])]]] = False
     return pa.table(
         {
-            "i": block["i"].filter(is_own),
-            "js": pa.ListArray.from_arrays(offsets, pa.array(nodes[column[kept]], js.type.value_type)),
+            "i": pa.array(block["i"][own], node_type),
+            "js": pa.ListArray.from_arrays(offsets, pa.array(nodes[column[kept]], node_type)),
             "vs": pa.ListArray.from_arrays(offsets, shares),
-            "home": _heaviest(first_row, block["home"].to_numpy()[via], first_v),
+            "home": _heaviest(first_row, block["home"][via], first_v),
             "change": np.maximum.reduceat(np.abs(shares - before[kept]), offsets[:-1]),
+            "is_settled": is_settled,
         }
     )

@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickgrid import tuning
 from wickgrid.errors import NotConvergedError
-from wickgrid.operators.flow_blocks import as_rows, squared_rows
+from wickgrid.operators.flow_blocks import as_rows, mark_needed, spread, squared_rows
 from wickgrid.operators.graph import both_ways, row_shares
 from wickgrid.operators.joins import SizedLookup, lookup_join
 from wickgrid.operators.matrix import sum_partials
 from wickgrid.sources.scratch import release, stage, stage_measuring, workspace
 
+# Setting rows aside costs about one iteration, so it waits until the unsettled cells have shrunk by this factor.
+_SHRINK_FACTOR = 4
+
+
+class _Flow(NamedTuple):
+    """Staged rows, with the number of their cells, of those in unsettled rows, and their largest change."""
+
+    rows: DataFrame
+    n_cells: int
+    n_unsettled: int
+    change: float
+
 
 def _with_loops(symmetric: DataFrame) -> DataFrame:
     """All undirected weights, plus a loop as heavy as each node's heaviest edge."""
@@ -43,33 +58,43 @@ def _squared_cells(first: DataFrame, rows: DataFrame, inflation: float, max_cell
     return cells.agg(F.pow(F.sum("v"), inflation).alias("v"), F.sum("before").alias("before"))
 
 
-def _staged(rows: DataFrame) -> tuple[DataFrame, int, float]:
-    """The rows, staged, with their number of cells and their largest change."""
-    rows, measured = stage_measuring(rows, n_cells=F.sum(F.size("js")), change=F.max("change"))
-    return rows, measured["n_cells"] or 0, measured["change"] or 0.0
+def _staged(rows: DataFrame) -> _Flow:
+    size = F.size("js")
+    rows, measured = stage_measuring(
+        rows, n_cells=F.sum(size), n_unsettled=F.sum(F.when(~F.col("is_settled"), size)), change=F.max("change")
+    )
+    return _Flow(rows, measured["n_cells"] or 0, measured["n_unsettled"] or 0, measured["change"] or 0.0)
+
+
+def _set_aside(flow: _Flow) -> tuple[_Flow, DataFrame]:
+    """Split a flow into the part that later iterations need and the rows that are final."""
+    marked, measured = stage_measuring(mark_needed(flow.rows), n_cells=F.sum(F.when(F.col("is_needed"), F.size("js"))))
+    release(flow.rows)
+    needed = marked.where("is_needed").drop("is_needed")
+    return flow._replace(rows=needed, n_cells=measured["n_cells"] or 0), marked.where("NOT is_needed").drop("is_needed")
 
 
-def _first_iteration(
-    edges: DataFrame, inflation: float, max_cells: int, min_ratio: float
-) -> tuple[DataFrame, int, float]:
+def _first_iteration(edges: DataFrame, inflation: float, max_cells: int, min_ratio: float) -> _Flow:
     """The only iteration that starts from unpruned rows. Those too long for a block are squared cell by cell."""
     with workspace() as keep:
-        symmetric = stage(sum_partials(both_ways(edges)))
+        symmetric, size = stage_measuring(sum_partials(both_ways(edges)), n_cells=F.count("*"))
         too_long = F.col("count") > tuning.FLOW_BLOCK_CELLS.of(edges)
         hubs = SizedLookup(symmetric.groupBy("i").count().where(too_long).select("i"), ["i"])
         short = _with_loops(symmetric)
         if hubs.n_rows:
             long = stage(row_shares(_with_loops(hubs.join(symmetric, "semi"))))
             short = hubs.join(short, "anti").unionByName(_pruned(long, max_cells, 0.0))
-        rows, n_cells, _ = _staged(as_rows(short.withColumn("change", F.lit(0.0))))
+        rows, n_cells, *_ = _staged(as_rows(spread(short, size["n_cells"], "i").withColumn("change", F.lit(0.0))))
         sharper = squared_rows(rows, n_cells, inflation, max_cells, min_ratio)
         if hubs.n_rows:
             # A hub's pruned row serves only as a second step: its own square starts from all its edges.
             cells = _pruned(_squared_cells(long, rows, inflation, max_cells), max_cells, min_ratio)
             hub_rows = as_rows(cells.withColumn("change", F.abs(F.col("v") - F.col("before"))))
             sharper = sharper.join(hubs.hinted(), "i", "anti").unionByName(hub_rows)
-        flow, n_cells, change = _staged(sharper)
-        return keep(flow), n_cells, change
+        # Blocks saw only the strongest cells of the longer rows, which cannot show that two rows are equal.
+        flow = _staged(sharper.withColumn("is_settled", F.lit(False)))
+        keep(flow.rows)
+        return flow
 
 
 def markov_clusters(
@@ -85,20 +110,27 @@ def markov_clusters(
     Higher ``inflation`` gives smaller clusters. Pruning is relative to each row: it keeps the ``max_cells`` strongest
     flows that reach ``min_ratio`` of the strongest, so a node never loses its neighbourhood however large that is.
     Every edge is a first step of the first squaring, and an iteration is linear in the edges despite any hub.
+    Rows that can never change again are set aside, so the few nodes that settle late do not keep the rest moving.
     """
-    flow, n_cells = None, 0
+    flow, final_rows, n_unsettled = None, [], float("inf")
     for _ in range(max_iterations):
-        previous = flow
-        if previous is None:
-            flow, n_cells, change = _first_iteration(edges, inflation, max_cells, min_ratio)
+        if flow is None:
+            flow = _first_iteration(edges, inflation, max_cells, min_ratio)
         else:
-            flow, n_cells, change = _staged(squared_rows(previous, n_cells, inflation, max_cells, min_ratio))
-        release(previous)
-        if change <= tolerance:
+            previous = flow.rows
+            flow = _staged(squared_rows(previous, flow.n_cells, inflation, max_cells, min_ratio))
+            release(previous)
+        if flow.change <= tolerance:
             break
+        has_shrunk = _SHRINK_FACTOR * flow.n_unsettled <= min(flow.n_cells, n_unsettled)
+        if has_shrunk and flow.n_cells > tuning.FLOW_BLOCK_CELLS.of(edges):
+            flow, final = _set_aside(flow)
+            final_rows.append(final)
+            n_unsettled = flow.n_unsettled
     else:
         raise NotConvergedError(f"the flow still changes after {max_iterations} iterations")
+    rows = reduce(DataFrame.unionByName, final_rows, flow.rows)
     # A settled row is spread evenly over the attractors of its cluster, so their smallest names the cluster.
-    members = flow.select(F.col("i").alias("node"), F.array_min("js").alias("attractor"))
+    members = rows.select(F.col("i").alias("node"), F.array_min("js").alias("attractor"))
     clusters = members.groupBy("attractor").agg(F.min("node").alias("cluster"), F.count("*").alias("n_nodes"))
     return lookup_join(members, clusters, ["attractor"]).select("node", "cluster", "n_nodes", "attractor")
