@@ -5,12 +5,15 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_rows
+from tests.shuffles import counting_shuffles
 from wickgrid import tuning
+from wickgrid.operators import range_candles as price_ranges
 from wickgrid.operators.range_candles import range_candles
-from wickgrid.operators.trades import TRADE_SCHEMA
+from wickgrid.operators.trades import TRADE_KEY, TRADE_SCHEMA, distinct_trades
 from wickgrid.sources.scratch import small_table
 
 START = datetime(2019, 12, 24, 10)
@@ -54,3 +57,42 @@ def test_any_stretch_size_gives_the_same_candles(spark, stretch_rows):
     odd_rows = [*trades[:50], ("calm", None, 1, 1.0), ("calm", START, 1, float("nan")), (None, START, 1, 1.0)]
     expected = [candle for symbol, prices in PRICE_PATHS.items() for candle in in_one_pass(symbol, prices.tolist())]
     assert_rows(range_candles(small_table(session, trades + odd_rows, TRADE_SCHEMA)), expected, absolute=0)
+
+
+@pytest.mark.parametrize("batch_rows, broadcast_bytes", [(2, "-1"), (10_000, "10m")])
+def test_odd_rows_and_neighbouring_days_in_any_batches(spark, batch_rows, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    midnight = datetime(2019, 12, 25)
+    # Made-up rows, some of them deliberately broken.
+    broken = [(None, START, 1, 1.0), ("A", None, 1, 1.0), ("A", START, None, 1.0), ("A", START, 1, float("inf"))]
+    prices = [100.0, 100.2, 100.4, 100.6, 100.8]
+    points = [(START + timedelta(seconds=index // 3), 1, price) for index, price in enumerate(prices)]
+    one_deal = [(symbol, *point) for symbol in ("", "A", "a") for point in reversed(points)]
+    trades = [*broken, *one_deal * 2, ("A", midnight, 1, 0.0), ("A", midnight, 1, -0.0)]
+    expected = [candle for symbol in ("", "A", "a") for candle in in_one_pass(symbol, prices)]
+    expected.append(("A", midnight.date(), 1, midnight, midnight, 0.0, 0.0, 0.0, 0.0, 1, False))
+    assert_rows(range_candles(small_table(session, trades, TRADE_SCHEMA)), expected, absolute=0)
+    assert_rows(range_candles(small_table(session, broken, TRADE_SCHEMA)), [])
+    assert_rows(range_candles(small_table(session, [], TRADE_SCHEMA)), [])
+
+
+def test_a_day_that_another_task_reads_part_of_is_not_taken_for_whole():
+    ranks, symbols = [0, 1, 2, 7, 8, 20, 21, 22], list("ABBBCDEF")
+    constants = {"trade_date": START.date(), "stretch": 0, "ts": START, "price": 1.0}
+    rows = [{"rank": rank, "symbol": symbol, **constants} for rank, symbol in zip(ranks, symbols)]
+    (stretches,) = price_ranges._gather([pa.RecordBatch.from_pylist(rows)])
+    assert stretches["stretch"].to_pylist() == [0, 1, 7, 8, 20, 21, 22]
+    assert stretches.filter(stretches["is_whole_day"])["symbol"].to_pylist() == ["E"]
+
+
+def test_trades_are_not_shuffled_again_after_their_sort(spark, tmp_path):
+    ts = "TIMESTAMP_NTZ '2019-12-24 10:00:00' + INTERVAL 1 SECOND * id AS ts"
+    trades = spark.range(40_000).selectExpr("'A' AS symbol", ts, "id AS deal_id", "100 + sin(id / 500) AS price")
+    with counting_shuffles(spark, tmp_path / "sort") as sort:
+        distinct_trades(trades).orderBy(*TRADE_KEY).write.format("noop").mode("append").save()
+    with counting_shuffles(spark, tmp_path / "candles") as whole_job:
+        candles = range_candles(trades).collect()
+    assert sum(candle.n_trades for candle in candles) == 40_000
+    assert 0 < whole_job["bytes"] < 1.1 * sort["bytes"]

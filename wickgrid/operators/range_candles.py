range_candles: leave the trades where their sort put them

Symptom: Cutting range candles wrote nearly four times the input's size to shuffles and read back five times.
Evidence: On 3.55 million trades (62 MB), the sorted trades were shuffled twice more: 55 MB to group them into stretches and 27 MB to join each stretch with its starting state.
Fix: Stretches are gathered from neighbouring sorted rows without a shuffle, and only those that continue a day get a starting state; Spark broadcasts that table only while it is under its own size limit.
Effect: at 1 GB of input CPU 787 -> 723 s, shuffle 2.40 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3321 -> 2971 s, shuffle 14.40 -> 9.47 GB, spill 2.29 -> 0.00 GB, read 4.21 -> 4.15 GB, longest task 36 -> 58 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 808 -> 721 s, shuffle 2.58 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -16,6 +16,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,6 +28,7 @@ from wickgrid.sources.scratch import stage
 
 _DAY = ["symbol", "trade_date"]
 _STRETCH = [*_DAY, "stretch"]
+_STRETCH_SCHEMA = "symbol string, trade_date date, stretch bigint"
 # A case: the index at which the entering candle ends and the stretch's extremes up to there, then the number of candles
 # completed after it and the candle that is left unfinished, if any.
 _CASE = {
@@ -131,18 +133,41 @@ def _piece(start: Column, number: Column) -> Column:
     )
 
 
+def _changes(values: pa.Array) -> np.ndarray:
+    return np.asarray(pc.not_equal(values[1:], values[:-1]))
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make a stretch of each unbroken run of a day's sorted trades, numbered by its first rank.
+
+    Any cut of a day gives the same candles, so a stretch simply ends where a batch or a file split does. It is known to
+    be a whole day if the trades ranked just before and after it belong to other days.
+    """
+    for batch in filter(len, batches):
+        gap = np.diff(batch["rank"].to_numpy()) != 1
+        new_day = _changes(batch["symbol"]) | _changes(batch["trade_date"])
+        bounds = np.flatnonzero(np.pad(gap | new_day | _changes(batch["stretch"]), 1, constant_values=True))
+        between_days = np.pad(new_day & ~gap, 1, constant_values=False)[bounds]
+        keys = batch.select([*_DAY, "rank"]).take(bounds[:-1]).columns
+        lists = [pa.ListArray.from_arrays(bounds, batch[name]) for name in ("ts", "price")]
+        columns = [*keys, *lists, pa.array(between_days[:-1] & between_days[1:])]
+        yield pa.RecordBatch.from_arrays(columns, [*_STRETCH, "times", "prices", "is_whole_day"])
+
+
 def _stretches(trades: DataFrame) -> DataFrame:
-    """One row per stretch of a symbol's day, with the ``times`` and ``prices`` of its trades in order."""
-    dated = distinct_trades(trades).withColumn("trade_date", trade_date())
-    rows, days = cut_evenly(dated, _DAY, ["ts", "deal_id", "price"], drop=["deal_id"])
-    in_order = F.sort_array(F.collect_list(F.struct(*days.order, "ts", "price")))
-    gathered = rows.groupBy(*_DAY, days.stretch.alias("stretch")).agg(in_order.alias("trades"))
-    return gathered.select(*_STRETCH, F.col("trades.ts").alias("times"), F.col("trades.price").alias("prices"))
+    """One row per stretch of a symbol's day, with the ``times`` and ``prices`` of its trades in order.
+
+    The sort has already put a stretch's trades side by side; grouping them would shuffle them all again.
+    """
+    rows, series = cut_evenly(distinct_trades(trades), ["symbol"], ["ts", "deal_id", "price"], drop=["deal_id"])
+    marked = rows.withColumns({"trade_date": trade_date(), "stretch": series.stretch})
+    schema = f"{_STRETCH_SCHEMA}, times array<timestamp_ntz>, prices array<double>, is_whole_day boolean"
+    return marked.mapInArrow(_gather, schema)
 
 
 def _entries(stretches: DataFrame, divisor: float) -> DataFrame:
-    """The first two passes: each stretch's ``first_no`` and ``entering_end``."""
-    schema = StructType.fromDDL("symbol string, trade_date date, stretch bigint, first_no bigint, entering_end bigint")
+    """The first two passes: ``first_no`` and ``entering_end`` of each stretch that is not the first of its day."""
+    schema = StructType.fromDDL(f"{_STRETCH_SCHEMA}, first_no bigint, entering_end bigint")
     fields = to_arrow_schema(schema)
 
     @F.arrow_udf(f"array<struct<{','.join(map(':'.join, _CASE.items()))}>>")
@@ -154,8 +179,17 @@ def _entries(stretches: DataFrame, divisor: float) -> DataFrame:
         while chunk := list(islice(steps, 10_000)):
             yield pa.RecordBatch.from_pylist(chunk, fields)
 
-    summaries = stretches.select(*_STRETCH, cases("prices").alias("cases"))
-    return summaries.repartition(*_DAY).sortWithinPartitions(*_STRETCH).mapInArrow(walk, schema)
+    summaries = stretches.where("NOT is_whole_day").select(*_STRETCH, cases("prices").alias("cases"))
+    entries = summaries.repartition(*_DAY).sortWithinPartitions(*_STRETCH).mapInArrow(walk, schema)
+    starts_day = (F.col("first_no") == 1) & F.col("entering_end").eqNullSafe(-1)
+    return entries.where(~starts_day).drop(*_DAY)
+
+
+def _entered(stretches: DataFrame, divisor: float) -> DataFrame:
+    """Add each stretch's entry. Staging tells Spark how few there are, so it can leave the trades where they lie."""
+    entered = stretches.join(stage(_entries(stretches, divisor)), "stretch", "left")
+    entering_end = F.when(F.col("first_no").isNull(), -1).otherwise(F.col("entering_end"))
+    return entered.withColumns({"first_no": F.coalesce("first_no", F.lit(1)), "entering_end": entering_end})
 
 
 def _pieces(entered: DataFrame, divisor: float) -> DataFrame:
@@ -178,8 +212,7 @@ def range_candles(trades: DataFrame, divisor: float = 200) -> DataFrame:
     """
     if divisor < 2:
         raise ValueError(f"divisor must be at least 2, not {divisor}")
-    stretches = stage(_stretches(trades))
-    pieces = _pieces(stretches.join(_entries(stretches, divisor), _STRETCH), divisor)
+    pieces = _pieces(_entered(stage(_stretches(trades)), divisor), divisor)
     return pieces.groupBy(*_DAY, "candle_no").agg(
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
